@@ -8,13 +8,15 @@ not so when the lookup side is aggregated first. The hot keys are therefore spli
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The search for hot keys looks at one row in a hundred, so it notices keys from about 5,000 rows upwards.
-# It only decides how the work is spread: every row is joined, whichever keys it finds.
-PROBE_FRACTION = 0.01
-MIN_PROBE_HITS = 50
+# A key is hot from about this many rows upwards, unless the session sets another number.
+HOT_KEY_SETTING = "spark.reckonry.hotKeyRows"
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 200
 SLICES_PER_PARTITION = 4
 
+# The search for hot keys looks at just enough rows to meet each of them this often.
+_PROBE_HITS = 50
+
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -23,9 +25,14 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of ``key``, null included, that are frequent enough to slow a task down."""
-    hits = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    hottest = hits.where(F.col("count") >= MIN_PROBE_HITS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    """The most frequent values of ``key``, null included, that are frequent enough to slow a task down.
+
+    The answer is an estimate. It only decides how work is spread: every row is joined, whichever keys it names.
+    """
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    fraction = min(1.0, _PROBE_HITS / hot_rows)
+    hits = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    hottest = hits.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return [row[key] for row in hottest]
 
 

@@ -1,14 +1,21 @@
 """File operations through Hadoop, so that a path can name any storage that Spark reads."""
 
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as an object of it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from reckonry.model import Table
 
@@ -17,6 +18,15 @@ from reckonry.model import Table
 SETTING_PREFIX = "spark.reckonry.jdbc."
 
 
+def _text_column_types(rows: DataFrame, table: Table) -> str:
+    """Text columns as wide as the ledger allows, or as their longest value in bytes, which some databases count."""
+    widths = [
+        F.greatest(F.max(F.octet_length(f.name)), F.lit(f.max_length)).alias(f.name) for f in table.fields if f.max_length
+    ]
+    measured = rows.select(widths).first().asDict() if widths else {}
+    return ", ".join(f"{name} VARCHAR({width})" for name, width in measured.items())
+
+
 @dataclass(frozen=True)
 class Database:
     """A connection, given as the options of Spark's JDBC source. At most ``connections`` are used at once."""
@@ -39,8 +49,7 @@ class Database:
 
     def write_table(self, rows: DataFrame, table: Table) -> None:
         """Replace the database's copy of a ledger table."""
-        # Some databases measure text in bytes, of which a character takes up to four.
-        types = ", ".join(f"{f.name} VARCHAR({4 * f.max_length})" for f in table.fields if f.max_length)
+        types = _text_column_types(rows, table)
         defaults = {"batchsize": "10000"} | ({"createTableColumnTypes": types} if types else {})
         writer = rows.select(table.columns).write.format("jdbc").options(**defaults | dict(self.options))
         writer.options(dbtable=table.public_name, numPartitions=self.connections).mode("overwrite").save()

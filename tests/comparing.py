@@ -61,8 +61,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, kind(field.type)) for field in table.schema]
 
 
-def assert_as_specified(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_as_specified(actual: pa.Table, name: str, data_dir: str) -> None:
     """The result has the column names, types and rows of the SQL called ``name``."""
-    actual, expected = result.toArrow(), specified(name, data_dir)
+    expected = specified(name, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
