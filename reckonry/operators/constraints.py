@@ -64,6 +64,12 @@ def as_typed(screened: DataFrame, table: Table) -> DataFrame:
     return screened.drop(*table.columns).select("*", "typed.*").drop("typed")
 
 
+def keeping_originals(screened: DataFrame, table: Table) -> DataFrame:
+    """Like ``as_typed``, with a struct ``original`` that holds the whole delivered row if it has a ``reason``."""
+    delivered = F.struct(*screened.drop("typed").columns)
+    return as_typed(screened.withColumn("original", F.when(F.col("reason").isNotNull(), delivered)), table)
+
+
 def sound_rows(raw: DataFrame, table: Table) -> DataFrame:
     """The delivered rows that keep every field rule, typed, with text untouched."""
     return as_typed(screen(raw, table), table).where("reason IS NULL").drop("reason")
@@ -130,13 +136,10 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def unknown_references(children: DataFrame, key: str, *parents: DataFrame) -> DataFrame:
-    """The non-null values of ``key`` that none of the ``parents`` holds, with their ``count`` of child rows.
-
-    Each parent table must hold a key at most once.
-    """
+    """The non-null values of ``key`` that none of the ``parents`` holds, with their ``count`` of child rows."""
     unknown = children.where(F.col(key).isNotNull()).groupBy(key).count()
     for parent in parents:
-        unknown = unknown.join(parent.select(key), key, "left_anti")
+        unknown = unknown.join(parent.select(key).distinct(), key, "left_anti")
     return unknown
 
 
@@ -156,8 +159,7 @@ def _table_integrity(tables: Mapping[Table, DataFrame], table: Table) -> DataFra
     ]
     if table.parent:
         reference = table.parent.key
-        parents = tables[table.parent].select(reference).distinct()
-        checks.append(tally(unknown_references(rows, reference, parents), reference, "foreign_key"))
+        checks.append(tally(unknown_references(rows, reference, tables[table.parent]), reference, "foreign_key"))
     return reduce(DataFrame.unionByName, checks).select(F.lit(table.name).alias("table_name"), "*")
 
 

@@ -5,35 +5,51 @@ null. Adaptive execution splits a skewed partition only if both sides come strai
 not so when the lookup side is aggregated first. The hot keys are therefore split here.
 """
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows upwards, unless the session sets another number.
-HOT_KEY_SETTING = "spark.reckonry.hotKeyRows"
-HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 200
-SLICES_PER_PARTITION = 4
+from reckonry.runtime.session import hot_key_rows, shuffle_partitions
 
 # The search for hot keys looks at just enough rows to meet each of them this often.
 _PROBE_HITS = 50
+# Slices reach their partitions by a hash, so it takes many of them to fill all partitions evenly.
+_SLICES_PER_PARTITION = 32
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of ``key``, null included, that are frequent enough to slow a task down.
+def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
+    """The values of ``key``, null included, that are frequent enough to slow a task down, with their row counts.
 
     The answer is an estimate. It only decides how work is spread: every row is joined, whichever keys it names.
+    It names two keys per shuffle partition at most, since a key beyond those fills less than half of one.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _PROBE_HITS / hot_rows)
-    hits = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hottest = hits.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return [row[key] for row in hottest]
+    spark = rows.sparkSession
+    threshold = hot_key_rows(spark)
+    fraction = min(1.0, _PROBE_HITS / threshold)
+    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("rows"))
+    return dict(sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(2 * shuffle_partitions(spark)))
+
+
+def _slice_count(rows: DataFrame, key: str) -> Column | None:
+    """The number of slices for each value of ``key``: a power of two, and 1 unless it is hot. ``None`` if none is."""
+    spark = rows.sparkSession
+    most, slice_rows = _SLICES_PER_PARTITION * shuffle_partitions(spark), hot_key_rows(spark) / 4
+    values_by_count = defaultdict(list)
+    for value, size in hot_keys(rows, key).items():
+        values_by_count[2 ** math.ceil(math.log2(min(size / slice_rows, most)))].append(value)
+    counts = [
+        F.when(F.col(key).isin(values) | (F.col(key).isNull() & F.lit(None in values)), count)
+        for count, values in values_by_count.items()
+    ]
+    return F.coalesce(*counts, F.lit(1)) if counts else None
 
 
 def lookup_join(
@@ -58,26 +74,19 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti", "right") or (keeps_lookup and where is not None):
         raise ValueError(f"unsupported lookup join: {how}")
     spread_by = spread_by or ("line_id" if "line_id" in rows.columns else rows.columns[0])
-    is_balanced = spread_by == key or (not keeps_lookup and _fits_broadcast(lookup)) or _fits_broadcast(rows)
-    hot = [] if is_balanced else hot_keys(rows, key)
-
-    row_key, lookup_key = F.col(key), F.col("_lookup_key")
-    lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    matches = row_key == lookup_key if where is None else (row_key == lookup_key) & where
-    if hot:
-        slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        values = [value for value in hot if value is not None]
-        own_slice = F.pmod(F.xxhash64(spread_by), F.lit(slices)).cast("int")
-        is_copied = F.coalesce(lookup_key.isin(values), F.lit(False))
-        copies = F.when(is_copied, F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.array(F.lit(0)))
-        rows = rows.withColumn("_slice", F.when(row_key.isNull() | row_key.isin(values), own_slice).otherwise(0))
-        lookup = lookup.withColumn("_lookup_slice", F.explode(copies))
-        joined = rows.join(lookup, matches & (F.col("_slice") == F.col("_lookup_slice")), how)
-        if keeps_lookup:
-            # A hot key is known to have rows, so a copy that met none in its slice is not an unmatched row.
-            joined = joined.where(row_key.isNotNull() | ~is_copied)
-    else:
-        joined = rows.join(lookup, matches, how)
+    is_balanced = spread_by == key or (not keeps_lookup and fits_broadcast(lookup)) or fits_broadcast(rows)
+    slices = None if is_balanced else _slice_count(rows, key)
+
+    matches = [F.col(key) == F.col("_lookup_key"), *([] if where is None else [where])]
+    if slices is not None:
+        copies = F.when(slices == 1, F.lit([0])).otherwise(F.sequence(F.lit(0), slices - 1))
+        rows = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
+        lookup = lookup.select("*", (slices > 1).alias("_is_copy"), F.explode(copies).alias("_lookup_slice"))
+        matches.append(F.col("_slice") == F.col("_lookup_slice"))
+    joined = rows.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, how)
     if keeps_lookup:
-        joined = joined.withColumn(key, lookup_key)
-    return joined.drop("_lookup_key", "_slice", "_lookup_slice")
+        if slices is not None:
+            # A hot key is known to have rows, so a copy that met none in its slice is not an unmatched row.
+            joined = joined.where(F.col(key).isNotNull() | ~F.col("_is_copy"))
+        joined = joined.withColumn(key, F.col("_lookup_key"))
+    return joined.drop("_lookup_key", "_slice", "_lookup_slice", "_is_copy")

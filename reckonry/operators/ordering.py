@@ -1,10 +1,9 @@
 """Row numbers, running totals and previous values over groups of any size.
 
-A window function sends each group to a single task. These operators cut the sorted rows into blocks of equal
-size instead, work within each block, and hand the next block the little it needs from the ones before. The
-cut comes from a sample, so it is written down once and every later step reads the same blocks.
+A window function sends each group to a single task. These operators cut a large group into consecutive blocks
+instead, work within each block, and hand the next block the little it needs from the ones before.
 
-The ``order`` columns must leave no ties within a group.
+The ``order`` columns must leave no ties within a group, and the ``group`` columns must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reckonry.runtime.scratch import materialize
+from reckonry.runtime.scratch import materialize, materialize_measured, scratch_folder
+from reckonry.runtime.session import hot_key_rows, shuffle_partitions
+
+# Blocks reach their partitions by a hash, so it takes many of them to fill all partitions evenly.
+_BLOCKS_PER_PARTITION = 32
+# Cutting at every so many sampled rows, instead of at each, makes the blocks about equal in size.
+_SAMPLES_PER_BLOCK = 8
 
 
 def number_blocks(rows: DataFrame, block: Column, name: str, folder: str | None = None) -> DataFrame:
@@ -38,32 +43,59 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return number_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.spark_partition_id(), name)
 
 
+def _cut_points(rows: DataFrame, row_count: int, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows at which new blocks start. Small groups get none, and there are a few dozen per partition at most.
+
+    They come from a sample, which affects the sizes of the blocks but never the result.
+    """
+    spark = rows.sparkSession
+    block_rows = max(hot_key_rows(spark), row_count / (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
+    sampled = rows.select(*group, *order).sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=0)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return sampled.withColumn("_place", place).where(F.col("_place") % _SAMPLES_PER_BLOCK == 0).drop("_place")
+
+
+def _with_block(rows: DataFrame, cuts: DataFrame, cut_count: int) -> DataFrame:
+    """Add ``_block``, the number of cut points up to the row, by a binary search with one projection per step."""
+    position = F.struct(*cuts.columns)
+    sorted_cuts = cuts.select(F.sort_array(F.collect_list(position))).scalar()
+    block, rows = F.col("_block"), rows.withColumn("_block", F.lit(0))
+    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+        is_beyond = F.get(sorted_cuts, block + step - 1) <= position
+        rows = rows.withColumn("_block", F.when(is_beyond, block + step).otherwise(block))
+    return rows
+
+
 def _blocks_with_carry(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    summary: Column,
-    combine: Callable[[str], Column],
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], summary: Column, combine: Callable[[str], Column]
 ) -> DataFrame:
     """Add ``_block`` and ``_carry``, which combines the group's ``summary`` of each earlier block.
 
-    Only the group that straddles the start of a block has a carry, so at most one row per block is broadcast.
+    Only a block that starts at a cut point has a carry, which bounds what is broadcast.
     """
-    blocks = materialize(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
+    folder, size = scratch_folder(rows.sparkSession, "blocks"), F.count("*")
+    rows, stored = materialize_measured(rows, folder, count=size)
+    uncut = rows.withColumns({"_block": F.lit(0), "_carry": F.lit(None)})
+    if stored["count"] <= hot_key_rows(rows.sparkSession):
+        return uncut
+    cuts, found = materialize_measured(_cut_points(rows, stored["count"], group, order), folder, count=size)
+    if not found["count"]:
+        return uncut
+
     earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_cut_groups = rows.join(F.broadcast(cuts.select(*group)), list(group), "left_semi")
     carries = (
-        blocks.groupBy(*group, "_block")
+        _with_block(in_cut_groups, cuts, found["count"])
+        .groupBy(*group, "_block")
         .agg(summary.alias("_summary"))
         .select(*group, "_block", combine("_summary").over(earlier).alias("_carry"))
         .where(F.col("_carry").isNotNull())
     )
-    return blocks.join(F.broadcast(carries), [*group, "_block"], "left")
+    return _with_block(rows, cuts, found["count"]).join(F.broadcast(carries), [*group, "_block"], "left")
 
 
-def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the group's rows up to and including this one. No input may be null."""
+def with_running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value``, which must not be null, over the group's rows up to and including this one."""
     so_far = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = F.sum(value).over(so_far) + F.coalesce("_carry", F.lit(0))
     return _blocks_with_carry(rows, group, order, F.sum(value), F.sum).select(*rows.columns, running.alias(name))

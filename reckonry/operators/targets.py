@@ -11,6 +11,10 @@ from reckonry.model import FRACTION
 from reckonry.operators.calendar import fill_days
 from reckonry.operators.kpis import daily_revenue, order_payment_outcome, payment_rollup
 
+# Derived targets ask for this multiple of the actual revenue, and for this share of successful payments.
+TARGET_FACTOR = Decimal("1.05")
+TARGET_RATE = Decimal("0.80")
+
 MIN_CORRELATION_DAYS = 3
 
 
@@ -30,7 +34,7 @@ def kpi_target_comparison(kpis: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def derive_targets(
-    orders: DataFrame, factor: Decimal | Column = Decimal("1.05"), rate: Decimal = Decimal("0.80")
+    orders: DataFrame, factor: Decimal | Column = TARGET_FACTOR, rate: Decimal = TARGET_RATE
 ) -> DataFrame:
     """Targets for every day of the orders' span: actual revenue times ``factor``, and the actual count.
 

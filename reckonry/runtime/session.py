@@ -1,8 +1,9 @@
 """Building the Spark session, and small conveniences on it."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,31 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins whose partitions turn out to be this small are hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression takes longer than most small jobs run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# A key or group counts as hot, and is split over several tasks, from about this many rows upwards.
+HOT_KEY_SETTING = "spark.reckonry.hotKeyRows"
+_HOT_KEY_ROWS = 50_000
+
 
 def build_session(app_name: str = "reckonry", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Results do not depend on them."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""
@@ -40,21 +55,33 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def in_background[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int | None = None
+) -> Iterator[list[Future[R]]]:
+    """Start one Spark action per item, in order, and give their futures. None outlives the ``with`` block."""
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one Spark action per item side by side, so that a small table does not leave the cluster idle.
 
     All actions have ended when this returns or raises. The error raised is that of the first failed item.
     """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with in_background(spark, action, items) as futures:
+        wait(futures)
     return [future.result() for future in futures]
 
 
-def single_row(spark: SparkSession, schema: StructType, **values: object) -> DataFrame:
-    """One row of literals, built without a Python worker. Columns that are not named are null."""
-    columns = [F.lit(values.get(f.name)).cast(f.dataType.simpleString()).alias(f.name) for f in schema]
-    return spark.range(1, numPartitions=1).select(columns)
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Like ``concurrently``, for actions of different kinds."""
+    return concurrently(spark, lambda action: action(), actions)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return single_row(spark, schema).limit(0)
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).limit(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

@@ -36,7 +36,7 @@ def sales_by_region(data_dir: str) -> dict[str, list[dict]]:
 def read_order_files(data_dir: str) -> list[tuple]:
     rows = []
     for file in rows_of(data_dir, "order_files"):
-        records = [record for record in csv.reader(io.StringIO(file["content"].removeprefix("﻿"), newline="")) if record]
+        records = [record for record in csv.reader(io.StringIO(file["content"].removeprefix("\ufeff"), newline="")) if record]
         for number, record in enumerate(records[1:], 1):
             values = {"discount_amount": "0"} | dict(zip(records[0], record, strict=False))
             if len(record) == len(records[0]) and set(ORDERS.columns) <= set(values):

@@ -203,9 +203,9 @@ class _AwkwardData:
                 return '"' + text.replace('"', '""') + '"' if is_quoted else text or ""
 
             end = self.pick(["\n", "\r\n", "\n\n", "\r\n\r\n"])
-            return self.pick(["", "﻿"]) + end.join(",".join(map(field, row)) for row in records) + self.pick(["", end])
+            return self.pick(["", "\ufeff"]) + end.join(",".join(map(field, row)) for row in records) + self.pick(["", end])
 
-        return [(f"file{number}.csv", content()) for number in range(40)] + [("empty.csv", ""), ("mark.csv", "﻿")]
+        return [(f"file{number}.csv", content()) for number in range(40)] + [("empty.csv", ""), ("mark.csv", "\ufeff")]
 
 
 def write_awkward_dataset(folder: Path, seed: int = 1) -> str:

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reckonry.operators.joins import HOT_KEY_SETTING
-from reckonry.runtime.session import build_session
+from reckonry.runtime.session import HOT_KEY_SETTING, build_session
 from reckonry.sources.store import Store
 
 
