@@ -5,6 +5,10 @@ class InvalidInput(ValueError):
     """The input is incomplete or breaks a rule. Trying again with the same files gives the same result."""
 
 
+class MissingOutput(LookupError):
+    """The store holds no table, export or report of that name."""
+
+
 class StaleDraft(RuntimeError):
     """Another writer published to the store after this draft was begun."""
 

@@ -27,4 +27,4 @@ def load_until_stopped(store: Store, inbox: str, unwritten: Table = PAYMENTS) ->
             return StoppingDraft(**vars(self.current()))
 
     with suppress(_Stop):
-        load_deliveries(StoppingStore(store.spark, store.root), inbox)
+        load_deliveries(StoppingStore(**vars(store)), inbox)

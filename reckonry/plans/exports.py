@@ -31,7 +31,9 @@ def export_daily_kpis(draft: Draft, orders: DataFrame, payments: DataFrame) -> i
 
 def export_quality_issues(draft: Draft, orders: DataFrame, payments: DataFrame) -> int:
     """Write the dated issues by date and key, and return their number."""
-    return write_csv(dated_issues(orders, payments), draft.new_folder(ISSUE_EXPORT), ISSUE_ORDER)
+    # A sort reads its input twice. Behind a shuffle, that is the few issues and not the join that finds them.
+    issues = dated_issues(orders, payments).repartition("issue_key")
+    return write_csv(issues, draft.new_folder(ISSUE_EXPORT), ISSUE_ORDER)
 
 
 def export_targets(draft: Draft, orders: DataFrame, **plan: Decimal | Column) -> int:
@@ -40,4 +42,4 @@ def export_targets(draft: Draft, orders: DataFrame, **plan: Decimal | Column) ->
 
 
 def read_export(version: Version, name: str) -> DataFrame:
-    return read_csv(version.store.spark, version.folders[name], _SCHEMAS[name])
+    return read_csv(version.store.spark, version.folder(name), _SCHEMAS[name])

@@ -12,7 +12,7 @@ from reckonry.operators.kpis import daily_revenue
 from reckonry.operators.staging import stage
 from reckonry.plans.ledger import begin_ledger
 from reckonry.runtime.scratch import materialize_measured, temporary_folder
-from reckonry.runtime.session import concurrently
+from reckonry.runtime.session import together
 from reckonry.sources.store import Store, Version
 
 DAILY_FIGURES = "daily_revenue"
@@ -40,11 +40,11 @@ def restate_daily_revenue(store: Store, raw_orders: DataFrame) -> Version:
         restated = draft.append(RESTATEMENTS, revenue_restatements(stored, draft.read(DAILY_FIGURES), corrections))
         figures = restated.withColumnsRenamed({"orders_after": "order_count", "revenue_after": "net_revenue"})
         versions = corrections.withColumn("arrival", F.struct("delivery_date", "line_id"))
-        steps = [
+        together(
+            store.spark,
             lambda: draft.upsert(DAILY_FIGURES, figures, ["order_date"], "delivery_date"),
             lambda: draft.upsert(ORDERS.name, versions, [ORDERS.key], "arrival"),
-        ]
-        concurrently(store.spark, lambda step: step(), steps)
+        )
     return draft.publish(restated_through=newest["delivery"] or applied)
 
 

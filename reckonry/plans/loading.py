@@ -5,27 +5,32 @@ changed nothing but the log, in which it never shows success.
 """
 
 import logging
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from reckonry.errors import InvalidInput
-from reckonry.model import ORDERS, PAYMENTS, RUN_EVENT_SCHEMA, TABLES, TEXT, Table, schema_of
+from reckonry.model import ORDERS, PAYMENTS, RUN_COUNTS, RUN_EVENT_SCHEMA, TABLES, TEXT, Table, schema_of
 from reckonry.operators.audit import run_history
 from reckonry.operators.constraints import as_typed, screen, unknown_references
 from reckonry.plans.exports import export_daily_kpis, export_quality_issues
 from reckonry.plans.ledger import begin_ledger
 from reckonry.runtime import files
 from reckonry.runtime.scratch import materialize_measured, temporary_folder
-from reckonry.runtime.session import concurrently, no_rows, single_row
+from reckonry.runtime.session import concurrently, in_background, no_rows, together
 from reckonry.sources.csv_files import read_delivered
 from reckonry.sources.store import Draft, Store, Version
 
 RUN_LOG = "run_events"
 _LOG_SCHEMA = StructType([*RUN_EVENT_SCHEMA, *schema_of(delivery=TEXT, is_settled=BooleanType())])
+_DELIVERIES_READ_AT_ONCE = 2
+
+Batch = dict[Table, DataFrame]
 
 logger = logging.getLogger(__name__)
 
@@ -48,71 +53,64 @@ class Run:
 
 
 def _publish_with_event(draft: Draft, run: Run) -> Run:
-    event = asdict(run) | {"event_no": 1 if run.status == "running" else 2, "event_at": datetime.now(UTC)}
-    draft.append(RUN_LOG, single_row(draft.store.spark, _LOG_SCHEMA, **event))
+    event = {"event_no": 1 if run.status == "running" else 2, "event_at": datetime.now(UTC).isoformat()}
+    draft.log(RUN_LOG, _LOG_SCHEMA, asdict(run) | event)
     draft.publish(last_run_id=run.run_id)
     return run
 
 
-def _read_valid_delivery(draft: Draft, delivery: str, scratch: str, multi_line: bool) -> dict[Table, DataFrame]:
+def _reject_if_any(problems: Iterable[str | None]) -> None:
+    if message := "; ".join(filter(None, problems)):
+        raise InvalidInput(message)
+
+
+def _read_checking_fields(spark: SparkSession, delivery: str, scratch: str, multi_line: bool) -> Batch:
     """The delivery's typed rows. They are stored first, so that what is loaded is exactly what was checked."""
-    spark = draft.store.spark
 
     def read(table: Table) -> tuple[DataFrame, str | None]:
         raw = read_delivered(spark, delivery, table, multi_line=multi_line, scratch=scratch)
-        faulty_line = F.expr("if(reason IS NULL, NULL, line_id)")
-        rows, faults = materialize_measured(
-            as_typed(screen(raw, table), table),
-            scratch,
-            count=F.count("reason"),
-            line=F.min(faulty_line),
-            reason=F.min_by("reason", faulty_line),
-        )
-        problem = "{count} rows of {file} break a field rule, first line {line} ({reason})"
-        return rows, problem.format(file=table.file_name, **faults) if faults["count"] else None
-
-    def check_references(table: Table) -> str | None:
+        rows, faults = materialize_measured(as_typed(screen(raw, table), table), scratch, count=F.count("reason"))
+        if not faults["count"]:
+            return rows, None
+        line, reason = rows.select("line_id", "reason").dropna(subset="reason").orderBy("line_id").first()
+        return rows, f"{table.file_name}: {faults['count']} rows break a field rule, first line {line} ({reason})"
+
+    tables, problems = zip(*concurrently(spark, read, TABLES), strict=True)
+    _reject_if_any(problems)
+    return dict(zip(TABLES, tables, strict=True))
+
+
+def _check_references(draft: Draft, batch: Batch) -> None:
+    def check(table: Table) -> str | None:
         parent = table.parent
         unknown = unknown_references(batch[table], parent.key, batch[parent], draft.read(parent.name))
         count, example = unknown.agg(F.sum("count"), F.min(parent.key)).first()
-        return f"{count} rows of {table.file_name} name unknown {parent.name}, such as {example}" if count else None
+        return f"{table.file_name}: {count} rows name unknown {parent.name}, such as {example}" if count else None
 
-    tables, problems = zip(*concurrently(spark, read, TABLES), strict=True)
-    batch = dict(zip(TABLES, tables, strict=True))
-    if not any(problems):
-        problems = concurrently(spark, check_references, (table for table in TABLES if table.parent))
-    if any(problems):
-        raise InvalidInput("; ".join(filter(None, problems)))
-    return batch
+    _reject_if_any(concurrently(draft.store.spark, check, (table for table in TABLES if table.parent)))
 
 
-def _load_and_export(draft: Draft, delivery: str, multi_line: bool) -> dict[str, int]:
+def _load_and_export(draft: Draft, batch: Batch) -> dict[str, int]:
     spark = draft.store.spark
-    with temporary_folder(spark, "delivery") as scratch:
-        batch = _read_valid_delivery(draft, delivery, scratch, multi_line)
-        concurrently(spark, lambda table: draft.upsert(table.name, batch[table], [table.key], "line_id"), TABLES)
+    _check_references(draft, batch)
+    concurrently(spark, lambda table: draft.upsert(table.name, batch[table], [table.key], "line_id"), TABLES)
     orders, payments = draft.read(ORDERS.name), draft.read(PAYMENTS.name)
-    steps = [
-        lambda: export_daily_kpis(draft, orders, payments),
-        lambda: export_quality_issues(draft, orders, payments),
+    *counts, _ = together(
+        spark,
         orders.count,
         payments.count,
-    ]
-    _, issue_count, order_count, payment_count = concurrently(spark, lambda step: step(), steps)
-    return {"orders_loaded": order_count, "payments_loaded": payment_count, "issues_exported": issue_count}
-
+        lambda: export_quality_issues(draft, orders, payments),
+        lambda: export_daily_kpis(draft, orders, payments),
+    )
+    return dict(zip(RUN_COUNTS, counts, strict=True))
 
-def load_delivery(store: Store, delivery: str, *, multi_line: bool = True) -> Run:
-    """Validate the four CSV files in the ``delivery`` folder, upsert them, and export KPIs and issues.
 
-    One row that breaks a field rule or names an unknown parent rejects the delivery with ``InvalidInput``, even
-    if a later row would replace it. Every failure is logged before it is raised.
-    """
+def _run(store: Store, delivery_name: str, read_batch: Callable[[], Batch]) -> Run:
     draft = begin_ledger(store)
-    run = _publish_with_event(draft, Run(draft.notes.get("last_run_id", 0) + 1, files.base_name(delivery)))
+    run = _publish_with_event(draft, Run(draft.notes.get("last_run_id", 0) + 1, delivery_name))
     try:
         draft = store.begin()
-        counts = _load_and_export(draft, delivery, multi_line)
+        counts = _load_and_export(draft, read_batch())
     except Exception as error:
         failure = {"is_settled": isinstance(error, InvalidInput), "error_message": str(error) or repr(error)}
         _publish_with_event(store.begin(), replace(run, status="failed", **failure))
@@ -120,24 +118,47 @@ def load_delivery(store: Store, delivery: str, *, multi_line: bool = True) -> Ru
     return _publish_with_event(draft, replace(run, status="success", is_settled=True, **counts))
 
 
+def load_delivery(store: Store, delivery: str, *, multi_line: bool = True) -> Run:
+    """Validate the four CSV files in the ``delivery`` folder, upsert them, and export KPIs and issues.
+
+    One row that breaks a field rule or names an unknown parent rejects the delivery with ``InvalidInput``, even
+    if a later row would replace it. Every failure is logged before it is raised.
+    """
+    with temporary_folder(store.spark, "delivery") as scratch:
+        read_batch = partial(_read_checking_fields, store.spark, delivery, scratch, multi_line)
+        return _run(store, files.base_name(delivery), read_batch)
+
+
 def read_runs(version: Version) -> DataFrame:
     """One row per load that was attempted on a store."""
     has_log = RUN_LOG in version.tables
     return run_history(version.read(RUN_LOG) if has_log else no_rows(version.store.spark, _LOG_SCHEMA))
 
 
+def waiting_deliveries(store: Store, inbox: str) -> list[str]:
+    """The folders in ``inbox`` that the store has neither loaded nor rejected, in the order of their names."""
+    deliveries = {files.base_name(path): path for path in files.list_entries(store.spark, inbox)}
+    version = store.current()
+    if RUN_LOG in version.tables:
+        settled = version.read(RUN_LOG).where(F.col("is_settled") & F.col("delivery").isin(list(deliveries)))
+        for run in settled.select("delivery").distinct().collect():
+            del deliveries[run.delivery]
+    return list(deliveries.values())
+
+
 def load_deliveries(store: Store, inbox: str, *, multi_line: bool = True) -> Version:
-    """Load the delivery folders in ``inbox`` that are not settled yet, in the order of their names.
+    """Load the ``waiting_deliveries`` one after the other, while the later ones are already being read.
 
     A rejected delivery does not hold up the later ones. Any other failure does, and the next call starts again at
     that delivery; so does a call after a crash.
     """
-    deliveries = {files.base_name(path): path for path in files.list_entries(store.spark, inbox)}
-    runs = read_runs(store.current()).where(F.col("is_settled") & F.col("delivery").isin(list(deliveries)))
-    settled = {row.delivery for row in runs.select("delivery").distinct().collect()}
-    for name in sorted(deliveries.keys() - settled):
-        try:
-            load_delivery(store, deliveries[name], multi_line=multi_line)
-        except InvalidInput as rejection:
-            logger.info("delivery %s was rejected: %s", name, rejection)
+    spark, deliveries = store.spark, waiting_deliveries(store, inbox)
+    with temporary_folder(spark, "deliveries") as scratch:
+        read = partial(_read_checking_fields, spark, scratch=scratch, multi_line=multi_line)
+        with in_background(spark, read, deliveries, _DELIVERIES_READ_AT_ONCE) as batches:
+            for delivery, batch in zip(deliveries, batches, strict=True):
+                try:
+                    _run(store, files.base_name(delivery), batch.result)
+                except InvalidInput as rejection:
+                    logger.info("%s was rejected: %s", delivery, rejection)
     return store.current()

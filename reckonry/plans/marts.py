@@ -6,7 +6,7 @@ from reckonry.errors import InvalidInput
 from reckonry.model import TABLES, Table
 from reckonry.operators import anomalies, kpis, payments, quality, revenue, targets
 from reckonry.operators.staging import stage_keeping_unreadable, unreadable_values
-from reckonry.runtime.session import concurrently
+from reckonry.runtime.session import concurrently, together
 from reckonry.sources.csv_files import read_delivered
 from reckonry.sources.store import Draft, Store, Version
 
@@ -67,13 +67,13 @@ def rebuild_marts(out: Store, delivery: str, *, strict: bool = False, multi_line
         draft.replace("kpi_target_comparison", targets.kpi_target_comparison(daily, plans))
         draft.replace("anomalies", anomalies.revenue_anomalies(daily))
 
-    builds = [
+    together(
+        out.spark,
         build_daily_tables,
         lambda: draft.replace("quality_issues", quality.quality_issues(orders, customers, attempts)),
         lambda: draft.replace("missing_dates", quality.missing_dates(orders)),
         lambda: draft.replace("regional_revenue", revenue.regional_revenue(orders, customers)),
         lambda: draft.replace("product_revenue", revenue.product_revenue(orders)),
         lambda: draft.replace("payment_summary", payments.payment_summary(attempts)),
-    ]
-    concurrently(out.spark, lambda build: build(), builds)
+    )
     return draft.publish()

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reckonry.model import TABLES, Table
-from reckonry.operators.constraints import as_typed, faulty_rows, screen, sound_rows
+from reckonry.operators.constraints import faulty_rows, keeping_originals, screen, sound_rows, unknown_references
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.merging import upsert_with_changes
 from reckonry.plans.ledger import begin_ledger
 from reckonry.runtime.scratch import materialize, temporary_folder
-from reckonry.runtime.session import concurrently
+from reckonry.runtime.session import together
 from reckonry.sources.store import Draft, Store, Version
 
 OUTCOMES = "load_outcomes"
@@ -29,46 +29,51 @@ def _quarantine(draft: Draft, table: Table, refused: DataFrame, batch_name: str)
     draft.replace(name, rows.unionByName(draft.read(name).where(F.col("batch") != batch_name), allowMissingColumns=True))
 
 
-def _judge(raw: DataFrame, table: Table, draft: Draft) -> DataFrame:
-    """Typed rows with a ``refusal`` and its ``reason``, both null if the row may be loaded."""
-    rows = as_typed(screen(raw, table), table)
-    refusal = F.when(F.col("reason").isNotNull(), "invalid_field")
-    if not table.parent:
-        return rows.withColumn("refusal", refusal)
-    reference = table.parent.key
-    parents = draft.read(table.parent.name).select(reference, F.lit(True).alias("has_parent"))
-    is_orphan = F.col("has_parent").isNull()
-    return lookup_join(rows, parents, reference, "left").withColumns(
-        {
-            "refusal": refusal.when(is_orphan, "missing_parent"),
-            "reason": F.coalesce("reason", F.when(is_orphan, f"{reference}: foreign_key")),
-        }
-    )
+def _orphan_reason(table: Table) -> str | None:
+    return table.parent and f"{table.parent.key}: foreign_key"
+
+
+def _judge(raw: DataFrame, table: Table, draft: Draft, scratch: str) -> DataFrame:
+    """Typed rows with the ``reason`` for refusing them, if any, and the ``original`` of those that are refused.
+
+    The unknown parents are found first, from the keys alone. There are usually few, so whole rows are not shuffled.
+    """
+    rows = screen(raw, table)
+    if table.parent:
+        reference = table.parent.key
+        unknown = materialize(unknown_references(raw, reference, draft.read(table.parent.name)), scratch)
+        reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), _orphan_reason(table)))
+        rows = lookup_join(rows, unknown, reference, "left").withColumn("reason", reason).drop("count")
+    return materialize(keeping_originals(rows, table), scratch)
 
 
 def _outcomes(judged: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """The winners are joined back by line and not by key, so a much repeated key causes no skew."""
     winners = (
-        judged.where("refusal IS NULL")
+        judged.where("reason IS NULL")
         .groupBy(table.key)
         .agg(F.max("line_id").alias("line_id"))
         .join(stored.select(table.key, F.lit("replaced").alias("effect")), table.key, "left")
         .selectExpr("line_id", "coalesce(effect, 'inserted') AS effect")
     )
+    outcome = (
+        F.when(F.col("reason").isNull(), F.coalesce("effect", F.lit("superseded")))
+        .when(F.col("reason") == _orphan_reason(table), "missing_parent")
+        .otherwise("invalid_field")
+    )
     return judged.join(winners, "line_id", "left").select(
-        F.lit(table.name).alias("table_name"), "line_id", F.expr("coalesce(refusal, effect, 'superseded') AS outcome")
+        F.lit(table.name).alias("table_name"), "line_id", outcome.alias("outcome")
     )
 
 
 def _load_table(draft: Draft, table: Table, raw: DataFrame, batch_name: str, scratch: str) -> DataFrame:
-    judged = materialize(_judge(raw, table, draft), scratch)
+    judged = _judge(raw, table, draft, scratch)
     outcomes = _outcomes(judged, draft.read(table.name), table)
-    refused = raw.join(judged.where("refusal IS NOT NULL").select("line_id", "reason"), "line_id")
-    steps = [
-        lambda: draft.upsert(table.name, judged.where("refusal IS NULL"), [table.key], "line_id"),
-        lambda: _quarantine(draft, table, refused, batch_name),
-    ]
-    concurrently(draft.store.spark, lambda step: step(), steps)
+    together(
+        draft.store.spark,
+        lambda: draft.upsert(table.name, judged.where("reason IS NULL"), [table.key], "line_id"),
+        lambda: _quarantine(draft, table, judged.where("reason IS NOT NULL").select("original.*"), batch_name),
+    )
     return outcomes
 
 
@@ -92,9 +97,9 @@ def upsert_table(store: Store, table: Table, raw: DataFrame, batch_name: str) ->
     """
     draft = begin_ledger(store)
     merged = upsert_with_changes(draft.read(table.name).select(table.columns), sound_rows(raw, table), table.key)
-    steps = [
+    together(
+        store.spark,
         lambda: draft.replace(table.name, merged),
         lambda: _quarantine(draft, table, faulty_rows(raw, table), batch_name),
-    ]
-    concurrently(store.spark, lambda step: step(), steps)
+    )
     return draft.publish()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from reckonry.operators.reviews import new_reviews, screen_submissions
 from reckonry.plans.ledger import REVIEW_LOG, begin_ledger
 from reckonry.runtime.scratch import materialize, temporary_folder
-from reckonry.runtime.session import concurrently
+from reckonry.runtime.session import together
 from reckonry.sources.store import Store, Version
 
 REJECTED_SUBMISSIONS = "rejected_submissions"
@@ -22,9 +22,9 @@ def record_reviews(store: Store, inbox: DataFrame, now: datetime | None = None)
     log, now = draft.read(REVIEW_LOG), now or datetime.now(UTC)
     with temporary_folder(store.spark, "submissions") as scratch:
         submissions = materialize(screen_submissions(inbox), scratch)
-        steps = [
+        together(
+            store.spark,
             lambda: draft.append(REVIEW_LOG, new_reviews(log, submissions, now)),
             lambda: draft.upsert(REJECTED_SUBMISSIONS, submissions.where("reason IS NOT NULL"), ["submission_id"]),
-        ]
-        concurrently(store.spark, lambda step: step(), steps)
+        )
     return draft.publish()

@@ -23,7 +23,11 @@ def _csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def unpack_as_one_delivery(spark: SparkSession, raw: Mapping[Table, DataFrame], folder: str) -> None:
     """Write all archived rows of each table as its CSV input in ``folder``."""
-    concurrently(spark, lambda table: _csv_writer(raw[table]).csv(f"{folder}/{table.file_name}"), raw)
+
+    def unpack(table: Table) -> None:
+        _csv_writer(raw[table].drop("delivery_date")).csv(f"{folder}/{table.file_name}")
+
+    concurrently(spark, unpack, raw)
 
 
 def unpack_deliveries(spark: SparkSession, raw: Mapping[Table, DataFrame], folder: str) -> str:

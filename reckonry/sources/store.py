@@ -11,7 +11,7 @@ changes nothing. No file is ever overwritten or removed. One writer at a time is
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -19,21 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reckonry.errors import StaleDraft
+from reckonry.errors import MissingOutput, StaleDraft
 from reckonry.operators.merging import having_keys, upsert
 from reckonry.runtime import files
 from reckonry.runtime.session import no_rows
 
-# An upsert rewrites files below this size without looking into them, which also keeps them from piling up.
-SMALL_FILE_BYTES = 4 << 20
+# A log's last file is written anew with each record until it has this size.
+_LOG_PAGE_BYTES = 64 << 10
 
 
 @dataclass
 class Version:
     """The outputs of a store at one moment.
 
-    ``tables`` holds the schema and the files, with their sizes, of each Parquet table; ``folders`` the location
-    of each output in another format; ``notes`` what a job wants to remember until its next run.
+    ``tables`` holds the schema and the files, with their sizes, of each table; ``folders`` the location of each
+    export, report or model; ``notes`` what a job wants to remember until its next run.
     """
 
     store: Store
@@ -44,12 +44,18 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise LookupError(f"{self.store.root} holds no table {name}")
+            raise MissingOutput(f"{self.store.root} holds no table {name}")
         return self._read_files(name, list(self.tables[name]["files"]))
 
+    def folder(self, name: str) -> str:
+        if name not in self.folders:
+            raise MissingOutput(f"{self.store.root} holds no {name}")
+        return self.folders[name]
+
     def _read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
-        spark, schema = self.store.spark, StructType.fromJson(self.tables[name]["schema"])
-        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+        spark, table = self.store.spark, self.tables[name]
+        schema = StructType.fromJson(table["schema"])
+        return spark.read.load(list(paths), table.get("format", "parquet"), schema) if paths else no_rows(spark, schema)
 
 
 class Draft(Version):
@@ -66,7 +72,7 @@ class Draft(Version):
         return self._read_files(name, list(written))
 
     def new_folder(self, name: str) -> str:
-        """The path at which to write the next edition of an output that is not a Parquet table."""
+        """The path at which to write the next edition of an export, report or model."""
         self.folders[name] = self._new_path(name)
         return self.folders[name]
 
@@ -89,6 +95,16 @@ class Draft(Version):
         self.ensure(name, rows.schema)
         return self._write(name, rows, self.tables[name]["files"])
 
+    def log(self, name: str, schema: StructType, record: Mapping[str, object]) -> None:
+        """Add one record to a table that is kept as JSON Lines, which takes no Spark job."""
+        spark, line = self.store.spark, json.dumps(record) + "\n"
+        pages = dict(self.tables[name]["files"]) if name in self.tables else {}
+        if pages and pages[last_page := next(reversed(pages))] < _LOG_PAGE_BYTES:
+            line = files.read_text(spark, last_page) + line
+            del pages[last_page]
+        files.create_text(spark, page := f"{self._new_path(name)}.json", line)
+        self.tables[name] = {"schema": schema.jsonValue(), "format": "json", "files": pages | {page: len(line)}}
+
     def withdraw(self, *names: str) -> None:
         """Leave outputs out of this version. Earlier versions keep them."""
         for name in names:
@@ -106,7 +122,7 @@ class Draft(Version):
         """
         self.ensure(name, batch.schema)
         stored = self.tables[name]["files"]
-        kept = {path: size for path, size in stored.items() if size >= SMALL_FILE_BYTES}
+        kept = {path: size for path, size in stored.items() if size >= self.store.small_file_bytes}
         if kept:
             located = self._read_files(name, list(kept)).select(*keys, F.col("_metadata.file_path").alias("uri"))
             for row in having_keys(located, batch.select(*keys).distinct()).select("uri").distinct().collect():
@@ -126,10 +142,14 @@ class Draft(Version):
 
 @dataclass
 class Store:
-    """The folder ``root`` on any storage that Spark can write. It need not exist yet."""
+    """The folder ``root`` on any storage that Spark can write. It need not exist yet.
+
+    An upsert rewrites files under ``small_file_bytes`` without looking into them, so they do not pile up.
+    """
 
     spark: SparkSession
     root: str
+    small_file_bytes: int = 4 << 20
 
     def version_path(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"

@@ -22,21 +22,20 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return whole_files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
 
 
-def _split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
 
+def _split_fields(record: Column) -> Column:
+    spelled = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), F.transform(spelled, _unquote)).otherwise(F.split(record, ","))
+
+
 def _with_layout(uploads: DataFrame, table: Table) -> DataFrame:
     """Add each file's ``header`` and the required columns that it is ``missing``."""
     required = [name for name in table.columns if name not in table.defaults]
-    header = F.transform(_split_fields(F.regexp_extract("content", rf"\A{_RECORD}", 1)), _unquote)
+    header = _split_fields(F.regexp_extract("content", rf"\A{_RECORD}", 1))
     return uploads.withColumn("header", header).withColumn("missing", F.array_except(F.lit(required), "header"))
 
 
@@ -68,7 +67,7 @@ def parse_records(uploads: DataFrame, table: Table) -> DataFrame:
 
     def value(name: str) -> Column:
         place = F.col(f"{name}_at")
-        return F.when(place > 0, non_empty(_unquote(F.get("fields", place - 1)))).otherwise(table.defaults.get(name))
+        return F.when(place > 0, non_empty(F.get("fields", place - 1))).otherwise(table.defaults.get(name))
 
     malformed = F.when(F.expr("found_fields != expected_fields"), F.struct("record", "expected_fields", "found_fields"))
     return records.select(

@@ -13,9 +13,9 @@ from reckonry.functions.measures import is_live, is_success, net, percent, total
 from reckonry.model import ORDERS, PAYMENTS
 from reckonry.operators.staging import stage
 from reckonry.runtime.scratch import materialize
-from reckonry.runtime.session import concurrently
+from reckonry.runtime.session import together
 from reckonry.sources.store import Draft, Store
-from reckonry.streaming.runner import Pace, maintain, read_feed
+from reckonry.streaming.runner import Pace, maintain, on_stored_batch, read_feed
 
 DAILY_KPIS = "daily_kpis"
 _CURRENT_ORDERS = "current_orders"
@@ -60,12 +60,12 @@ def _apply(draft: Draft, batch: DataFrame, scratch: str) -> None:
 
     # A rebooked payment also touches the order that it leaves.
     replaced = old_payments.join(new_payments.select("payment_id").distinct(), "payment_id", "left_semi")
-    steps = [
+    touched, *_ = together(
+        draft.store.spark,
         lambda: materialize(batch.select("order_id").union(replaced.select("order_id")).distinct(), scratch),
         lambda: draft.upsert(_CURRENT_ORDERS, new_orders, ["order_id"], "line_id"),
         lambda: draft.upsert(_CURRENT_PAYMENTS, new_payments, ["payment_id"], "line_id"),
-    ]
-    touched, *_ = concurrently(draft.store.spark, lambda step: step(), steps)
+    )
 
     counters = _contribution(old_orders, old_payments, touched, -1).unionByName(
         _contribution(draft.read(_CURRENT_ORDERS), draft.read(_CURRENT_PAYMENTS), touched, 1)
@@ -86,4 +86,4 @@ def start_daily_kpis(order_feed: str, payment_feed: str, store: Store, pace: Pac
     both = orders.select("order_id", "line_id", counted_on.alias("order_date"), net().alias("net")).unionByName(
         payments.select("payment_id", "line_id", "order_id", is_success().alias("succeeded")), allowMissingColumns=True
     )
-    return maintain(both, store, _apply, pace)
+    return maintain(both, store, on_stored_batch(_apply), pace)

@@ -31,7 +31,7 @@ def start_quality_alerts(feed: str, customers: DataFrame, store: Store, pace: Pa
     orders = stage(read_feed(store.spark, feed, ORDERS.raw_schema, pace), ORDERS).select(
         "line_id", "delivery_date", "order_id", "customer_id", "order_amount", "discount_amount", "status"
     )
-    return maintain(orders, store, lambda draft, rows, _: draft.append(ALERTS, order_alerts(rows, customer_ids)), pace)
+    return maintain(orders, store, lambda draft, rows: draft.append(ALERTS, order_alerts(rows, customer_ids)), pace)
 
 
 def start_duplicate_orders(feed: str, store: Store, pace: Pace = Pace()) -> StreamingQuery:

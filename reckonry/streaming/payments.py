@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 from reckonry.functions.dates import utc_date, utc_midnight
 from reckonry.functions.measures import is_success, percent
 from reckonry.model import LONG, PAYMENTS
-from reckonry.operators.constraints import as_typed, screen
+from reckonry.operators.constraints import keeping_originals, screen
 from reckonry.operators.payments import payment_summary
 from reckonry.operators.staging import stage
-from reckonry.runtime.session import concurrently
+from reckonry.runtime.session import together
 from reckonry.sources.store import Draft, Store
-from reckonry.streaming.runner import Pace, maintain, maintain_aggregate, read_feed
+from reckonry.streaming.runner import Pace, maintain, maintain_aggregate, on_stored_batch, read_feed
 
 SUMMARY = "payment_summary"
 HEALTH = "payment_health"
@@ -59,13 +59,13 @@ def start_payment_health(
 
 def _upsert_payments(draft: Draft, screened: DataFrame, _scratch: str) -> None:
     draft.ensure(PAYMENTS.name, STORED_PAYMENT_SCHEMA)
-    sound = as_typed(screened.where("reason IS NULL"), PAYMENTS).withColumnRenamed("line_id", "source_line_id")
-    faulty = screened.where("reason IS NOT NULL").drop("typed")
-    steps = [
+    sound = screened.where("reason IS NULL").withColumnRenamed("line_id", "source_line_id")
+    faulty = screened.where("reason IS NOT NULL").select("original.*")
+    together(
+        draft.store.spark,
         lambda: draft.upsert(PAYMENTS.name, sound, [PAYMENTS.key], "source_line_id"),
         lambda: draft.upsert(QUARANTINE, faulty.dropDuplicates(["line_id"]), ["line_id"]),
-    ]
-    concurrently(draft.store.spark, lambda step: step(), steps)
+    )
 
 
 def start_payment_upserts(feed: str, store: Store, pace: Pace = Pace(), opening: str | None = None) -> StreamingQuery:
@@ -78,4 +78,5 @@ def start_payment_upserts(feed: str, store: Store, pace: Pace = Pace(), opening:
     if opening and PAYMENTS.name not in draft.tables:
         draft.adopt(PAYMENTS.name, opening, STORED_PAYMENT_SCHEMA)
         draft.publish()
-    return maintain(screen(read_feed(store.spark, feed, PAYMENTS.raw_schema, pace), PAYMENTS), store, _upsert_payments, pace)
+    screened = screen(read_feed(store.spark, feed, PAYMENTS.raw_schema, pace), PAYMENTS)
+    return maintain(keeping_originals(screened, PAYMENTS), store, on_stored_batch(_upsert_payments), pace)

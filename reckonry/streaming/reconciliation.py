@@ -6,6 +6,7 @@ these spread an order with very many payments over many tasks and can be settled
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from reckonry.model import ORDERS, PAYMENTS
 from reckonry.operators.issues import MISMATCH, UNPAID
 from reckonry.operators.joins import lookup_join
 from reckonry.runtime.scratch import materialize
-from reckonry.runtime.session import concurrently
+from reckonry.runtime.session import together
 from reckonry.sources.store import Draft, Store, Version
-from reckonry.streaming.runner import Pace, maintain, read_feed
+from reckonry.streaming.runner import Pace, maintain, on_stored_batch, read_feed
 
 ISSUES = "reconciliation_issues"
 OPEN_ORDERS = "open_orders"
@@ -62,12 +63,12 @@ def _reconcile(draft: Draft, batch: DataFrame, scratch: str, wait_days: int) ->
         f"'{MISMATCH}' AS issue_type", "payment_id AS issue_key", "payment_date AS issue_date"
     )
     may_still_match = F.col("order_date").isNull() & (F.col("payment_date") >= order_clock)
-    steps = [
+    together(
+        draft.store.spark,
         lambda: draft.append(ISSUES, mismatches.unionByName(_unpaid_issues(orders.where(is_over)))),
         lambda: draft.replace(OPEN_ORDERS, orders.where(~is_over)),
         lambda: draft.replace(EARLY_PAYMENTS, paired.where(may_still_match).select(_PAYMENT_COLUMNS)),
-    ]
-    concurrently(draft.store.spark, lambda step: step(), steps)
+    )
 
 
 def start_reconciliation(
@@ -77,7 +78,7 @@ def start_reconciliation(
     orders = read_feed(store.spark, order_feed, ORDERS.schema, pace).select("order_id", "order_date", net().alias("net"))
     payments = read_feed(store.spark, payment_feed, PAYMENTS.schema, pace).select(_PAYMENT_COLUMNS)
     both = orders.unionByName(payments, allowMissingColumns=True)
-    return maintain(both, store, lambda draft, batch, scratch: _reconcile(draft, batch, scratch, wait_days), pace)
+    return maintain(both, store, on_stored_batch(partial(_reconcile, wait_days=wait_days)), pace)
 
 
 def close_reconciliation(store: Store) -> Version:

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from reckonry.runtime.scratch import materialize, temporary_folder
 from reckonry.sources.store import Draft, Store
 
-# Applies one micro-batch to a draft. The last argument is a folder for intermediate results.
-BatchStep = Callable[[Draft, DataFrame, str], None]
+# Applies one micro-batch to a draft. It must compute the batch exactly once, which advances the stream's state.
+BatchStep = Callable[[Draft, DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -37,18 +37,29 @@ def maintain(stream: DataFrame, store: Store, step: BatchStep, pace: Pace, mode:
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         draft = store.begin()
-        with temporary_folder(store.spark, "batch") as scratch:
-            # Also a repeated batch is computed, and only once, since that is what advances the stream's state.
-            rows = materialize(batch, scratch, store.spark)
-            if batch_id > draft.notes.get("last_batch_id", -1):
-                step(draft, rows, scratch)
-                draft.publish(last_batch_id=batch_id)
+        if batch_id > draft.notes.get("last_batch_id", -1):
+            step(draft, batch)
+            draft.publish(last_batch_id=batch_id)
+        else:
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/checkpoint")
     return writer.foreachBatch(commit).trigger(**trigger).start()
 
 
+def on_stored_batch(step: Callable[[Draft, DataFrame, str], object]) -> BatchStep:
+    """Adapt a step that reads its batch several times. It also gets a folder for intermediate results."""
+
+    def run(draft: Draft, batch: DataFrame) -> None:
+        spark = draft.store.spark
+        with temporary_folder(spark, "batch") as scratch:
+            step(draft, materialize(batch, scratch, spark), scratch)
+
+    return run
+
+
 def maintain_aggregate(aggregate: DataFrame, store: Store, name: str, keys: list[str], pace: Pace) -> StreamingQuery:
     """Start a query that keeps the table ``name`` equal to a streaming aggregate by upserting its changed rows."""
-    return maintain(aggregate, store, lambda draft, rows, _: draft.upsert(name, rows, keys), pace, "update")
+    upsert_changes = on_stored_batch(lambda draft, changes, _: draft.upsert(name, changes, keys))
+    return maintain(aggregate, store, upsert_changes, pace, "update")
