@@ -35,7 +35,6 @@ class Classifier:
     def train(self, draft: Draft, examples: DataFrame) -> None:
         """Fit and save the model. Without examples there is none, and all classes are equally likely."""
         label = (F.array_position(F.lit(list(self.classes)), F.col(self.target)) - 1).cast("double")
-        every_class = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
         counted = examples.groupBy(*self.features, label.alias("label")).count().where("label >= 0")
         pipeline = Pipeline(
             stages=[
@@ -47,10 +46,10 @@ class Classifier:
         with temporary_folder(draft.store.spark, "training") as scratch:
             cells, size = materialize_measured(counted, scratch, cells=F.count("*"))
             if size["cells"]:
-                pipeline.fit(cells.withMetadata("label", every_class)).save(draft.new_folder(self.name))
+                pipeline.fit(cells).save(draft.new_folder(self.name))
 
     def score(self, version: Version, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, one per class, from the model that is saved in ``version``."""
+        """Add ``probabilities``, in the order of the classes, from the model that is saved in ``version``."""
         if self.name not in version.folders:
             return rows.withColumn("probabilities", F.lit([1 / len(self.classes)] * len(self.classes)))
         scored = PipelineModel.load(version.folders[self.name]).transform(rows)

@@ -46,17 +46,16 @@ def forecast(daily: DataFrame, origin: date, days: int = 28) -> DataFrame:
         .agg(F.greatest(F.median("revenue"), F.lit(0.0)).alias("typical"))
         .select("weekday", F.try_divide("typical", F.avg("typical").over(Window.partitionBy())).alias("factor"))
     )
-    factor = F.coalesce("factor", F.lit(1.0))
     levels = (
         history.where(F.datediff(F.lit(origin), "day") < LEVEL_HISTORY_DAYS)
         .join(F.broadcast(factors), "weekday")
         .groupBy("region")
-        .agg(F.median(F.try_divide("revenue", factor)).alias("level"))
+        .agg(F.median(F.expr("try_divide(revenue, coalesce(factor, 1))")).alias("level"))
     )
     return (
         levels.withColumn("forecast_date", each_day(F.date_add(F.lit(origin), 1), F.date_add(F.lit(origin), days)))
         .join(F.broadcast(factors), F.expr("weekday = weekday(forecast_date)"), "left")
-        .select("region", "forecast_date", F.round(F.greatest(F.col("level") * factor, F.lit(0.0)), 2).alias("forecast_revenue"))
+        .selectExpr("region", "forecast_date", "round(greatest(level * coalesce(factor, 1), 0), 2) AS forecast_revenue")
     )
 
 

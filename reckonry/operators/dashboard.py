@@ -37,7 +37,9 @@ def daily_facts(orders: DataFrame, payments: DataFrame, targets: DataFrame, issu
     live = is_live()
     parts = [
         by_day(orders, "order_date").agg(total(F.when(live, net())).alias("revenue"), F.count_if(live).alias("orders")),
-        by_day(payments, "payment_date").agg(F.count("*").alias("payments"), F.count_if(is_success()).alias("successes")),
+        by_day(payments, "payment_date").agg(
+            F.count("*").alias("payments"), F.count_if(is_success()).alias("successes")
+        ),
         by_day(issues, "issue_date").agg(F.count("*").alias("issues")),
         targets.selectExpr("metric_date AS calendar_date", "target_revenue"),
     ]

@@ -79,9 +79,10 @@ def lookup_join(
 
     matches = [F.col(key) == F.col("_lookup_key"), *([] if where is None else [where])]
     if slices is not None:
-        copies = F.when(slices == 1, F.lit([0])).otherwise(F.sequence(F.lit(0), slices - 1))
+        is_copied = F.col(key).isNotNull() & (slices > 1)
+        copies = F.when(is_copied, F.sequence(F.lit(0), slices - 1)).otherwise(F.lit([0]))
         rows = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
-        lookup = lookup.select("*", (slices > 1).alias("_is_copy"), F.explode(copies).alias("_lookup_slice"))
+        lookup = lookup.select("*", is_copied.alias("_is_copy"), F.explode(copies).alias("_lookup_slice"))
         matches.append(F.col("_slice") == F.col("_lookup_slice"))
     joined = rows.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, how)
     if keeps_lookup:

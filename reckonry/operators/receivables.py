@@ -77,7 +77,11 @@ def receivables_aging(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def customer_statements(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every customer's orders and successful payments with a running balance; on one day, orders come first."""
     billed = order_values(orders).selectExpr(
-        "'order' AS entry_type", "order_id AS entry_id", "customer_id", "order_date AS entry_date", "net_revenue AS amount"
+        "'order' AS entry_type",
+        "order_id AS entry_id",
+        "customer_id",
+        "order_date AS entry_date",
+        "net_revenue AS amount",
     )
     paid = lookup_join(payments.where(is_success()), orders.select("order_id", "customer_id"), "order_id").selectExpr(
         "'payment' AS entry_type",

@@ -138,7 +138,8 @@ def shortfall_payment_correlation(orders: DataFrame, payments: DataFrame, target
     # Whole cents are exact as doubles, so days with the same ratio get the very same attainment.
     attainment = F.expr("double(revenue * 100) / double(target_revenue * 100)")
     paid_share = F.expr("paid / orders")
-    revenue_miss, payment_miss = F.expr("revenue < target_revenue"), F.expr("paid < target_payment_success_rate * orders")
+    revenue_miss = F.expr("revenue < target_revenue")
+    payment_miss = F.expr("paid < target_payment_success_rate * orders")
     both_vary = (F.min(attainment) < F.max(attainment)) & (F.min(paid_share) < F.max(paid_share))
     pearson = F.try_divide(F.covar_pop(attainment, paid_share), F.stddev_pop(attainment) * F.stddev_pop(paid_share))
     return days.groupBy(month_of("metric_date").alias("month_start")).agg(

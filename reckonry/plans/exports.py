@@ -7,21 +7,21 @@ from pyspark.sql import Column, DataFrame
 from reckonry.model import DATE, FRACTION, LONG, MONEY, PERCENT, TARGETS, TEXT, schema_of
 from reckonry.operators.issues import ISSUE_ORDER, dated_issues
 from reckonry.operators.kpis import daily_kpis_by_attempt
-from reckonry.operators.targets import derive_targets
+from reckonry.operators.targets import TARGET_FACTOR, TARGET_RATE, derive_targets
 from reckonry.sources.csv_files import read_csv, write_csv
 from reckonry.sources.store import Draft, Version
 
 KPI_EXPORT = "daily_kpis.csv"
 ISSUE_EXPORT = "quality_issues.csv"
-TARGET_EXPORT = TARGETS.file_name
+TARGET_DELIVERY = "derived_targets"
 
 _SCHEMAS = {
     KPI_EXPORT: schema_of(order_date=DATE, order_count=LONG, net_revenue=MONEY, payment_success_rate=PERCENT),
     ISSUE_EXPORT: schema_of(issue_type=TEXT, issue_date=DATE, entity_type=TEXT, issue_key=TEXT),
-    TARGET_EXPORT: schema_of(
-        metric_date=DATE, target_revenue=MONEY, target_payment_success_rate=FRACTION, target_order_count=LONG
-    ),
 }
+_TARGET_SCHEMA = schema_of(
+    metric_date=DATE, target_revenue=MONEY, target_payment_success_rate=FRACTION, target_order_count=LONG
+)
 
 
 def export_daily_kpis(draft: Draft, orders: DataFrame, payments: DataFrame) -> int:
@@ -36,10 +36,17 @@ def export_quality_issues(draft: Draft, orders: DataFrame, payments: DataFrame)
     return write_csv(issues, draft.new_folder(ISSUE_EXPORT), ISSUE_ORDER)
 
 
-def export_targets(draft: Draft, orders: DataFrame, **plan: Decimal | Column) -> int:
-    """Write targets derived from ``orders`` in the layout of a delivery, and return the number of days."""
-    return write_csv(derive_targets(orders, **plan), draft.new_folder(TARGET_EXPORT), [TARGETS.key])
+def export_targets(
+    draft: Draft, orders: DataFrame, factor: Decimal | Column = TARGET_FACTOR, rate: Decimal = TARGET_RATE
+) -> int:
+    """Write targets derived from ``orders`` into a delivery folder of their own, and return the number of days."""
+    path = f"{draft.new_folder(TARGET_DELIVERY)}/{TARGETS.file_name}"
+    return write_csv(derive_targets(orders, factor, rate), path, [TARGETS.key])
 
 
 def read_export(version: Version, name: str) -> DataFrame:
     return read_csv(version.store.spark, version.folder(name), _SCHEMAS[name])
+
+
+def read_derived_targets(version: Version) -> DataFrame:
+    return read_csv(version.store.spark, f"{version.folder(TARGET_DELIVERY)}/{TARGETS.file_name}", _TARGET_SCHEMA)

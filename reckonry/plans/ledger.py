@@ -73,7 +73,8 @@ def initialize_ledger(store: Store, starter: Mapping[Table, DataFrame] | None =
                 rows = lookup_join(rows, parent_keys, table.parent.key, "left_semi")
             added = draft.append(table.name, absent_rows(draft.read(table.name), rows, table.key))
             rows_added = added.select(F.count("*")).scalar()
-        summaries.append(row_totals(table.name, draft.read(table.name), table.amount_column).withColumn("rows_added", rows_added))
+        totals = row_totals(table.name, draft.read(table.name), table.amount_column)
+        summaries.append(totals.withColumn("rows_added", rows_added))
     register_views(read_ledger(draft.publish()))
     return reduce(DataFrame.unionByName, summaries).selectExpr(
         "table_name", "row_count - rows_added AS rows_before", "rows_added", "row_count AS rows_after", "total"

@@ -22,11 +22,16 @@ def quarantine_name(table: Table) -> str:
     return f"quarantined_{table.name}"
 
 
+def _merge_name(table: Table) -> str:
+    return f"merged_{table.name}"
+
+
 def _quarantine(draft: Draft, table: Table, refused: DataFrame, batch_name: str) -> None:
     """Add a batch's refused rows to the quarantine, in place of those from an earlier attempt at that batch."""
     name, rows = quarantine_name(table), refused.withColumn("batch", F.lit(batch_name))
     draft.ensure(name, rows.schema)
-    draft.replace(name, rows.unionByName(draft.read(name).where(F.col("batch") != batch_name), allowMissingColumns=True))
+    other_batches = draft.read(name).where(F.col("batch") != batch_name)
+    draft.replace(name, rows.unionByName(other_batches, allowMissingColumns=True))
 
 
 def _orphan_reason(table: Table) -> str | None:
@@ -91,15 +96,18 @@ def load_with_quarantine(store: Store, raw: Mapping[Table, DataFrame], batch_nam
 
 
 def upsert_table(store: Store, table: Table, raw: DataFrame, batch_name: str) -> Version:
-    """Merge delivered rows into one table without checking their references; the last row of each key wins.
-
-    The stored rows carry a ``change_type`` that tells what this merge did to them.
-    """
+    """Merge delivered rows into one table without checking their references; the last row of each key wins."""
     draft = begin_ledger(store)
-    merged = upsert_with_changes(draft.read(table.name).select(table.columns), sound_rows(raw, table), table.key)
+    merged = upsert_with_changes(draft.read(table.name), sound_rows(raw, table), table.key)
     together(
         store.spark,
-        lambda: draft.replace(table.name, merged),
+        lambda: draft.replace(_merge_name(table), merged),
         lambda: _quarantine(draft, table, faulty_rows(raw, table), batch_name),
     )
+    draft.project(table.name, _merge_name(table), table.columns)
     return draft.publish()
+
+
+def read_with_changes(version: Version, table: Table) -> DataFrame:
+    """The table as the last ``upsert_table`` left it, with the ``change_type`` of each row."""
+    return version.read(_merge_name(table))

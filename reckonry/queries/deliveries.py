@@ -126,7 +126,7 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and order references that dominate the feeds, with their estimated rows."""
     data = Dataset(spark, data_dir)
     orders, payments = (
-        sketches.approx_dominant_keys(data.raw(table), table.parent.key).select(F.lit(table.name).alias("table_name"), "*")
-        for table in (ORDERS, PAYMENTS)
+        sketches.approx_dominant_keys(data.raw(t), t.parent.key).select(F.lit(t.name).alias("table_name"), "*")
+        for t in (ORDERS, PAYMENTS)
     )
     return orders.unionByName(payments)

@@ -83,7 +83,7 @@ def derive_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily targets five percent above the ledger's revenue, as read back from their CSV file."""
     draft = empty_store(spark).begin()
     exports.export_targets(draft, Dataset(spark, data_dir).orders)
-    return exports.read_export(draft.publish(), exports.TARGET_EXPORT)
+    return exports.read_derived_targets(draft.publish())
 
 
 def shortfall_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ SETTING_PREFIX = "spark.reckonry.jdbc."
 def _text_column_types(rows: DataFrame, table: Table) -> str:
     """Text columns as wide as the ledger allows, or as their longest value in bytes, which some databases count."""
     widths = [
-        F.greatest(F.max(F.octet_length(f.name)), F.lit(f.max_length)).alias(f.name) for f in table.fields if f.max_length
+        F.greatest(F.max(F.octet_length(text.name)), F.lit(text.max_length)).alias(text.name)
+        for text in table.fields
+        if text.max_length
     ]
     measured = rows.select(widths).first().asDict() if widths else {}
     return ", ".join(f"{name} VARCHAR({width})" for name, width in measured.items())

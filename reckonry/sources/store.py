@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reckonry.errors import MissingOutput, StaleDraft
+from reckonry.errors import InvalidInput, MissingOutput, StaleDraft
 from reckonry.operators.merging import having_keys, upsert
 from reckonry.runtime import files
 from reckonry.runtime.session import no_rows
@@ -81,10 +81,18 @@ class Draft(Version):
         self.tables.setdefault(name, {"schema": schema.jsonValue(), "files": {}})
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
-        """Take the Parquet data at ``path`` as the table, without copying it. It must stay where it is."""
-        if not files.exists(self.store.spark, path):
-            raise FileNotFoundError(path)
-        self.tables[name] = {"schema": schema.jsonValue(), "files": files.list_entries(self.store.spark, path)}
+        """Take the Parquet data at ``path`` as the table. It is not copied, so it must stay where it is.
+
+        A partitioned table is the exception: its files lack the partition columns, so it is written anew.
+        """
+        spark = self.store.spark
+        if not files.exists(spark, path):
+            raise InvalidInput(f"{path} does not exist")
+        entries = files.list_entries(spark, path)
+        if any("=" in files.base_name(entry) for entry in entries):
+            self.replace(name, spark.read.schema(schema).parquet(path).select(schema.names))
+        else:
+            self.tables[name] = {"schema": schema.jsonValue(), "files": entries}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the whole table, and return them as read back."""
@@ -111,9 +119,9 @@ class Draft(Version):
             self.tables.pop(name, None)
             self.folders.pop(name, None)
 
-    def hide_column(self, name: str, column: str) -> None:
-        """Take a column out of the table without rewriting its files."""
-        self.tables[name] = self.tables[name] | {"schema": self.read(name).drop(column).schema.jsonValue()}
+    def project(self, name: str, source: str, columns: Sequence[str]) -> None:
+        """Make the table ``name`` some columns of the table ``source``. It shares the files, so nothing is written."""
+        self.tables[name] = self.tables[source] | {"schema": self.read(source).select(*columns).schema.jsonValue()}
 
     def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], sequence: str | None = None) -> None:
         """Upsert into the table, rewriting only the files that hold one of the batch's keys.

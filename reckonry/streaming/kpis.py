@@ -80,8 +80,10 @@ def start_daily_kpis(order_feed: str, payment_feed: str, store: Store, pace: Pac
 
     Rows may come in any order, and payments before their order. Rows without their own id are ignored.
     """
-    orders = stage(read_feed(store.spark, order_feed, ORDERS.raw_schema, pace), ORDERS).dropna(subset="order_id")
-    payments = stage(read_feed(store.spark, payment_feed, PAYMENTS.raw_schema, pace), PAYMENTS).dropna(subset="payment_id")
+    orders, payments = (
+        stage(read_feed(store.spark, feed, table.raw_schema, pace), table).dropna(subset=table.key)
+        for feed, table in ((order_feed, ORDERS), (payment_feed, PAYMENTS))
+    )
     counted_on = F.when(is_live(), F.col("order_date"))
     both = orders.select("order_id", "line_id", counted_on.alias("order_date"), net().alias("net")).unionByName(
         payments.select("payment_id", "line_id", "order_id", is_success().alias("succeeded")), allowMissingColumns=True

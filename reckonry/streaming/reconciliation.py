@@ -75,7 +75,8 @@ def start_reconciliation(
     order_feed: str, payment_feed: str, store: Store, pace: Pace = Pace(), wait_days: int = 30
 ) -> StreamingQuery:
     """Append each issue once to ``ISSUES``. A payment matches its order from the same day to ``wait_days`` later."""
-    orders = read_feed(store.spark, order_feed, ORDERS.schema, pace).select("order_id", "order_date", net().alias("net"))
+    placed = read_feed(store.spark, order_feed, ORDERS.schema, pace)
+    orders = placed.select("order_id", "order_date", net().alias("net"))
     payments = read_feed(store.spark, payment_feed, PAYMENTS.schema, pace).select(_PAYMENT_COLUMNS)
     both = orders.unionByName(payments, allowMissingColumns=True)
     return maintain(both, store, on_stored_batch(partial(_reconcile, wait_days=wait_days)), pace)

@@ -36,7 +36,8 @@ def sales_by_region(data_dir: str) -> dict[str, list[dict]]:
 def read_order_files(data_dir: str) -> list[tuple]:
     rows = []
     for file in rows_of(data_dir, "order_files"):
-        records = [record for record in csv.reader(io.StringIO(file["content"].removeprefix("\ufeff"), newline="")) if record]
+        text = io.StringIO(file["content"].removeprefix("\ufeff"), newline="")
+        records = [record for record in csv.reader(text) if record]
         for number, record in enumerate(records[1:], 1):
             values = {"discount_amount": "0"} | dict(zip(records[0], record, strict=False))
             if len(record) == len(records[0]) and set(ORDERS.columns) <= set(values):
@@ -62,7 +63,8 @@ def _load_one_by_one(data_dir: str) -> tuple[list[tuple], dict]:
         store = trial
         orders, payments = store[ORDERS], store[PAYMENTS].values()
         unpaid = orders.keys() - {row["order_id"] for row in payments}
-        wrong = [row for row in payments if row["order_id"] in orders and row["payment_amount"] != net(orders[row["order_id"]])]
+        due = {key: net(row) for key, row in orders.items()}
+        wrong = [row for row in payments if row["order_id"] in due and row["payment_amount"] != due[row["order_id"]]]
         runs.append((run_id, day, "success", len(orders), len(payments), len(unpaid) + len(wrong)))
     return runs, store
 
@@ -120,7 +122,8 @@ def robust_revenue_anomalies(data_dir: str) -> list[tuple]:
                 judged.append((region, day, revenue, None, "insufficient_history"))
                 continue
             mean = statistics.mean(usual)
-            verdict = "revenue_drop" if revenue < mean * 4 / 5 else "revenue_spike" if revenue > mean * 3 / 2 else "normal"
+            is_drop, is_spike = revenue < mean * 4 / 5, revenue > mean * 3 / 2
+            verdict = "revenue_drop" if is_drop else "revenue_spike" if is_spike else "normal"
             judged.append((region, day, revenue, float(mean), verdict))
         rows += judged
     return rows
@@ -137,7 +140,9 @@ def order_amount_outliers(data_dir: str) -> list[tuple]:
         for number in range(1, len(present) + 1):
             mean, variance = statistics.mean(present.values()), statistics.pvariance(present.values())
             extreme = [key for key, value in present.items() if (value - mean) ** 2 > 9 * variance]
-            rows += [(key[0], category, key[1], number, "high" if present.pop(key) > mean else "low") for key in extreme]
+            for order_id, amount in extreme:
+                rows.append((order_id, category, amount, number, "high" if present[order_id, amount] > mean else "low"))
+                del present[order_id, amount]
             if not extreme:
                 break
     return rows

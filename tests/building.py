@@ -31,9 +31,9 @@ def customer(customer_id="C1", region="North", segment="Retail", signup="2029-12
 
 
 def order(
-    order_id="O1", amount="100", day="2030-01-01", status="completed", discount="0", buyer="C1", category="Tools", units=1
+    key="O1", amount="100", day="2030-01-01", status="completed", discount="0", buyer="C1", category="Tools", units=1
 ) -> tuple:
-    return order_id, buyer, day, category, units, amount, discount, status
+    return key, buyer, day, category, units, amount, discount, status
 
 
 def payment(payment_id="P1", order_id="O1", amount="100", day="2030-01-01", status="success", method="card") -> tuple:
@@ -118,7 +118,8 @@ class _AwkwardData:
         return order(key, amount, self.day(), status, discount, buyer, self.pick(_LABELS), self.pick([1, 1, 2, 3]))
 
     def payment(self, key: str, order_id: str) -> tuple:
-        amount, status = self.pick(["50", "50", "100", "100", "0", "25.01"]), self.pick(["success", "success", "failed", "pending"])
+        amount = self.pick(["50", "50", "100", "100", "0", "25.01"])
+        status = self.pick(["success", "success", "failed", "pending"])
         return payment(key, order_id, amount, self.day(), status, self.pick(["card", "CARD", "wire"]))
 
     def target(self, day: date) -> tuple:
@@ -127,7 +128,8 @@ class _AwkwardData:
     def ledger(self) -> dict[str, list[tuple]]:
         """Keys are unique and nothing is null, but references dangle and some values break the load's rules."""
         orders = [self.order(f"O{number}", self.key("C", 24)) for number in range(300)]
-        orders += [order("SAME", "-5", units=0, status="Cancelled"), order('q"\N{GRINNING FACE}, \\', category="y" * 200)]
+        orders += [order("SAME", "-5", units=0, status="Cancelled")]
+        orders += [order('q"\N{GRINNING FACE}, \\', category="y" * 200)]
         orders += [order("ALONE", day="2030-03-20", status="cancelled"), order(" padded "), order("two\nlines")]
         payments = [self.payment(f"P{number}", self.key("O", 330)) for number in range(900)]
         payments += [payment("SAME", "O1", "-1"), payment("LATE", "O2", "1", "2030-07-04")]
@@ -151,7 +153,8 @@ class _AwkwardData:
     def deliveries(self) -> dict[str, list[tuple]]:
         """Five deliveries: sound, dirty, naming the parents of the dirty one, sound, and with targets alone."""
         raw = {table: [] for table in TABLES}
-        for month, first_customer, first_order in ((2, 10, 250), (3, 100, 1000), (4, 100, 1000), (5, 10, 250), (6, 0, 0)):
+        first_keys = {2: (10, 250), 3: (100, 1000), 4: (100, 1000), 5: (10, 250), 6: (0, 0)}
+        for month, (first_customer, first_order) in first_keys.items():
             customers = [self.customer(self.key("C", 20, first_customer)) for _ in range(40)]
             orders = [self.order(self.key("O", 150, first_order), self.pick(customers)[0]) for _ in range(200)]
             payments = [self.payment(self.key("P", 400, 800), self.pick(orders)[0]) for _ in range(150)]
@@ -196,18 +199,21 @@ class _AwkwardData:
         def content() -> str:
             header = self.random.sample([*ORDERS.columns, "memo"], self.pick([9, 9, 9, 8]))
             widths = [len(header)] * 8 + [1, len(header) - 1, len(header) + 1]
-            records = [header] + [self.random.choices(_BAD_TEXT, k=self.pick(widths)) for _ in range(self.pick([0, 3, 20]))]
+            count = self.pick([0, 3, 20])
+            records = [header] + [self.random.choices(_BAD_TEXT, k=self.pick(widths)) for _ in range(count)]
 
             def field(text: str | None) -> str:
                 is_quoted = text is not None and (set(text) & set('",\n') or self.random.random() < 0.2)
                 return '"' + text.replace('"', '""') + '"' if is_quoted else text or ""
 
             end = self.pick(["\n", "\r\n", "\n\n", "\r\n\r\n"])
-            return self.pick(["", "\ufeff"]) + end.join(",".join(map(field, row)) for row in records) + self.pick(["", end])
+            lines = (",".join(map(field, row)) for row in records)
+            return self.pick(["", "\ufeff"]) + end.join(lines) + self.pick(["", end])
 
         return [(f"file{number}.csv", content()) for number in range(40)] + [("empty.csv", ""), ("mark.csv", "\ufeff")]
 
 
 def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     data = _AwkwardData(seed)
-    return write_dataset(folder, **data.ledger(), **data.deliveries(), **data.audit_records(), order_files=data.order_files())
+    tables = data.ledger() | data.deliveries() | data.audit_records()
+    return write_dataset(folder, **tables, order_files=data.order_files())

@@ -66,3 +66,9 @@ def assert_as_specified(actual: pa.Table, name: str, data_dir: str) -> None:
     expected = specified(name, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
+
+
+def lines_of(folder: str) -> list[str]:
+    """The lines of the files that Spark wrote to a local folder, in the order of their names."""
+    parts = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]

@@ -28,7 +28,8 @@ def check_evidence_packets(result, data_dir):
     assert len(result) == len(findings)
     for day, severity, issue_count, approval_required, evidence in tuples(result):
         finding = findings[day]
-        assert (severity, issue_count, approval_required) == (finding["severity"], len(finding["quality_issue_keys"]), True)
+        assert approval_required and severity == finding["severity"]
+        assert issue_count == len(finding["quality_issue_keys"])
         assert json.loads(evidence, parse_float=Decimal) == finding | {"date": day.isoformat()}
 
 
@@ -106,7 +107,9 @@ def check_issue_severity_model(result, data_dir):
     issues = specified("issue_review_status", data_dir).to_pylist()
     last_day = max((row["issue_date"] for row in issues), default=None)
     held_out = [
-        (row["issue_type"], row["issue_key"], row["severity"]) for row in issues if (last_day - row["issue_date"]).days < 90
+        (row["issue_type"], row["issue_key"], row["severity"])
+        for row in issues
+        if (last_day - row["issue_date"]).days < 90
     ]
     assert_same_rows(result.drop_columns("predicted_severity"), held_out)
     assert set(result["predicted_severity"].to_pylist()) <= {"low", "medium", "high"}
@@ -128,7 +131,7 @@ def check_revenue_forecast(result, data_dir):
 
 def check_unusual_order_scores(result, data_dir):
     ranked = result.sort_by("score_rank")
-    assert sorted(ranked["order_id"].to_pylist()) == sorted(row["order_id"] for row in brute_force.rows_of(data_dir, "ledger_orders"))
+    assert_same_rows(ranked.select(["order_id"]), specified("valued_orders", data_dir).select(["order_id"]))
     assert ranked["score_rank"].to_pylist() == list(range(1, len(ranked) + 1))
     assert ranked["score"].to_pylist() == sorted(ranked["score"].to_pylist(), reverse=True)
 
