@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reckonry.functions.dates import date_literal
 from reckonry.functions.parsing import non_empty, parse
 from reckonry.model import TEXT, Field, Table
-from reckonry.operators.joins import lookup_join
+from reckonry.operators.joins import lookup_join, unmatched
 
 
 def broken_rule(field: Field, value: Column, text: Column | None = None) -> Column:
@@ -139,7 +139,7 @@ def unknown_references(children: DataFrame, key: str, *parents: DataFrame) -> Da
     """The non-null values of ``key`` that none of the ``parents`` holds, with their ``count`` of child rows."""
     unknown = children.where(F.col(key).isNotNull()).groupBy(key).count()
     for parent in parents:
-        unknown = unknown.join(parent.select(key).distinct(), key, "left_anti")
+        unknown = unmatched(unknown, parent, key)
     return unknown
 
 

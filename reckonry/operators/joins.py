@@ -63,8 +63,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` that has few rows per key.
 
-    The result is that of ``rows.join(lookup, key, how)`` with ``where`` as a further join condition. If one
-    side is small enough to broadcast, that is also the plan. Otherwise a short job finds the hot keys, their
+    The result is that of ``rows.join(lookup, key, how)`` with ``where`` as a further join condition. A lookup
+    within the broadcast limit is broadcast. If both sides are larger, a short job finds the hot keys, their
     rows are dealt out into slices by a hash of ``spread_by``, and their lookup rows are copied to each slice.
 
     ``spread_by`` must tell apart the rows of one key. It defaults to ``line_id``, or else to the first
@@ -74,8 +74,11 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti", "right") or (keeps_lookup and where is not None):
         raise ValueError(f"unsupported lookup join: {how}")
     spread_by = spread_by or ("line_id" if "line_id" in rows.columns else rows.columns[0])
-    is_balanced = spread_by == key or (not keeps_lookup and fits_broadcast(lookup)) or fits_broadcast(rows)
-    slices = None if is_balanced else _slice_count(rows, key)
+    slices = None
+    if not keeps_lookup and fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif spread_by != key and not fits_broadcast(rows):
+        slices = _slice_count(rows, key)
 
     matches = [F.col(key) == F.col("_lookup_key"), *([] if where is None else [where])]
     if slices is not None:
@@ -91,3 +94,13 @@ def lookup_join(
             joined = joined.where(F.col(key).isNotNull() | ~F.col("_is_copy"))
         joined = joined.withColumn(key, F.col("_lookup_key"))
     return joined.drop("_lookup_key", "_slice", "_lookup_slice", "_is_copy")
+
+
+def unmatched(aggregate: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate by ``key`` whose key is on none of the ``others``.
+
+    This is an anti join, written as an outer join: Spark may move an anti join below the aggregate, where the
+    rows of a hot key have not been reduced yet.
+    """
+    known = others.select(key).distinct().withColumn("_is_known", F.lit(True))
+    return aggregate.join(known, key, "left").where("_is_known IS NULL").select(aggregate.columns)

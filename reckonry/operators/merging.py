@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reckonry.operators.joins import unmatched
+
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
     """An aggregate, not a window: each task reduces a hot key to one row before anything is shuffled."""
@@ -70,7 +72,7 @@ def upsert_with_changes(current: DataFrame, batch: DataFrame, key: str, sequence
 
 def absent_rows(current: DataFrame, batch: DataFrame, key: str, sequence: str = "line_id") -> DataFrame:
     """What an insert-if-absent adds to the table: the first row of each key that is not stored yet."""
-    return earliest(batch, [key], sequence).join(current.select(key), key, "left_anti").select(current.columns)
+    return unmatched(earliest(batch, [key], sequence), current, key).select(current.columns)
 
 
 def apply_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

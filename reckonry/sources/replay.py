@@ -7,7 +7,7 @@ archived rows out that way. They change the files that hold the rows, never the
 from collections.abc import Iterator, Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckonry.functions.dates import within
@@ -17,15 +17,11 @@ from reckonry.runtime.session import concurrently
 from reckonry.sources.csv_files import DIALECT
 
 
-def _csv_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**DIALECT, quoteAll=True)
-
-
 def unpack_as_one_delivery(spark: SparkSession, raw: Mapping[Table, DataFrame], folder: str) -> None:
     """Write all archived rows of each table as its CSV input in ``folder``."""
 
     def unpack(table: Table) -> None:
-        _csv_writer(raw[table].drop("delivery_date")).csv(f"{folder}/{table.file_name}")
+        raw[table].drop("delivery_date").write.options(**DIALECT).csv(f"{folder}/{table.file_name}")
 
     concurrently(spark, unpack, raw)
 
@@ -39,7 +35,7 @@ def unpack_deliveries(spark: SparkSession, raw: Mapping[Table, DataFrame], folde
 
     def unpack(table: Table) -> None:
         by_date = f"{folder}/{table.name}"
-        _csv_writer(raw[table]).partitionBy("delivery_date").csv(by_date)
+        raw[table].write.options(**DIALECT).partitionBy("delivery_date").csv(by_date)
         for part in files.list_entries(spark, by_date):
             file_system, written = files.locate(spark, part)
             _, delivered = files.locate(spark, f"{inbox}/{part.rpartition('=')[2]}/{table.file_name}")

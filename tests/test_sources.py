@@ -1,6 +1,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,9 +15,10 @@ from reckonry.plans import uploads
 from reckonry.runtime.scratch import materialize, scratch_folder, temporary_folder
 from reckonry.runtime.session import configured
 from reckonry.sources.csv_files import read_delivered, write_csv
+from reckonry.sources.replay import unpack_as_one_delivery
 from reckonry.sources.reports import read_report_document
 from reckonry.sources.uploads import read_uploads
-from tests.building import frame
+from tests.building import delivered, frame
 from tests.comparing import assert_same_rows, lines_of, tuples
 
 PAIRS = schema_of(key=TEXT, value=LONG)
@@ -127,6 +129,12 @@ class TestCsv:
             rows = read_delivered(spark, str(tmp_path), TARGETS, multi_line=False)
         assert_same_rows(rows.select("line_id", "target_order_count"), [(n, str(n)) for n in range(1, 2001)])
 
+    def test_any_archived_text_survives_being_replayed_as_csv(self, spark, tmp_path):
+        texts = ["".join(characters) for characters in product('a,"\\ #\r\n\0', repeat=3)]
+        raw = frame(spark, TARGETS.raw_schema, delivered((text, None, "x", text) for text in texts))
+        unpack_as_one_delivery(spark, {TARGETS: raw}, str(tmp_path))
+        assert_same_rows(read_delivered(spark, str(tmp_path), TARGETS), raw.drop("delivery_date"))
+
     def test_an_export_is_sorted_across_its_files_and_counted_once(self, strained_spark, tmp_path):
         rows = strained_spark.range(500).selectExpr("(id * 37) % 500 AS number")
         assert write_csv(rows, folder := str(tmp_path / "export"), ["number"]) == 500
