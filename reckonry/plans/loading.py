@@ -136,7 +136,12 @@ def read_runs(version: Version) -> DataFrame:
 
 
 def waiting_deliveries(store: Store, inbox: str) -> list[str]:
-    """The folders in ``inbox`` that the store has neither loaded nor rejected, in the order of their names."""
+    """The folders in ``inbox`` that the store has neither loaded nor rejected, in the order of their names.
+
+    Names that start with a dot or an underscore are skipped, so a delivery can be uploaded under such a name.
+    """
+    if not files.exists(store.spark, inbox):
+        raise InvalidInput(f"{inbox} does not exist")
     deliveries = {files.base_name(path): path for path in files.list_entries(store.spark, inbox)}
     version = store.current()
     if RUN_LOG in version.tables:

@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that a path can name any storage that Spark reads."""
 
 from functools import cache
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -47,19 +48,37 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if it is there."""
-    file_system, location = locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    _, partial = locate(spark, f"{path.rpartition('/')[0]}/.{uuid4().hex}.partial")
-    stream = file_system.create(partial, False)
+    partial = f"{path.rpartition('/')[0]}/.{uuid4().hex}.partial"
+    file_system, location = locate(spark, partial)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(partial, location):
-        raise FileExistsError(path)
+    move(spark, partial, path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    file_system, location = locate(spark, destination)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location):
+        raise FileExistsError(destination)
+    if not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as ``list_entries`` gives it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def path_of_uri(spark: SparkSession, uri: str) -> str:
-    """A URI with escaped characters, as Spark reports for input files, in the form that ``list_entries`` gives."""
-    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+    """A URI with escaped characters, as Spark reports for input files, as ``list_entries`` gives it."""
+    return locate(spark, unquote(uri))[1].toString()

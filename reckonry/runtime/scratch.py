@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reckonry.runtime import files
+from reckonry.runtime.session import is_local
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -19,7 +20,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can read and write")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="reckonry-")).as_uri())
     return context.getCheckpointDir()

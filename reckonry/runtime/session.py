@@ -31,6 +31,11 @@ def build_session(app_name: str = "reckonry", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
 

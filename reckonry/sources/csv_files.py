@@ -65,4 +65,5 @@ def write_csv(rows: DataFrame, path: str, order_by: Sequence[str]) -> int:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote. Anything that does not fit ``schema`` fails the job."""
-    return spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    # With a null marker that never occurs, a quoted empty text stays text and only an empty field is null.
+    return spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST", nullValue="\0null").csv(path)

@@ -6,13 +6,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date
-from uuid import uuid4
+from tempfile import TemporaryDirectory
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from reckonry.model import Table
+from reckonry.runtime.session import is_local
 
 # ``spark.reckonry.jdbc.url``, ``.user``, ``.password`` and so on are passed to Spark's JDBC source.
 SETTING_PREFIX = "spark.reckonry.jdbc."
@@ -78,16 +79,17 @@ class Database:
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """An in-memory Derby database for the length of a ``with`` block, to try a publication without a server.
+    """A Derby database inside this process, for the length of a ``with`` block, to publish without a server.
 
-    Only the process that made it can see it, so it works in local mode alone.
+    No other process can see it, so it works in local mode alone.
     """
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"executors cannot reach an embedded database; set {SETTING_PREFIX}url")
-    url = f"jdbc:derby:memory:ledger{uuid4().hex}"
-    try:
-        yield Database(spark, {"url": f"{url};create=true"})
-    finally:
-        # Derby confirms a drop by raising an exception.
-        with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+    with TemporaryDirectory(prefix="reckonry-") as folder:
+        url = f"jdbc:derby:{folder}/ledger"
+        try:
+            yield Database(spark, {"url": f"{url};create=true"})
+        finally:
+            # Derby confirms a shutdown by raising an exception.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")

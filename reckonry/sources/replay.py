@@ -16,12 +16,15 @@ from reckonry.runtime import files
 from reckonry.runtime.session import concurrently
 from reckonry.sources.csv_files import DIALECT
 
+# Each file is read by one task, so none may grow large.
+_CSV_OPTIONS = DIALECT | {"maxRecordsPerFile": "500000"}
+
 
 def unpack_as_one_delivery(spark: SparkSession, raw: Mapping[Table, DataFrame], folder: str) -> None:
     """Write all archived rows of each table as its CSV input in ``folder``."""
 
     def unpack(table: Table) -> None:
-        raw[table].drop("delivery_date").write.options(**DIALECT).csv(f"{folder}/{table.file_name}")
+        raw[table].drop("delivery_date").write.options(**_CSV_OPTIONS).csv(f"{folder}/{table.file_name}")
 
     concurrently(spark, unpack, raw)
 
@@ -35,13 +38,11 @@ def unpack_deliveries(spark: SparkSession, raw: Mapping[Table, DataFrame], folde
 
     def unpack(table: Table) -> None:
         by_date = f"{folder}/{table.name}"
-        raw[table].write.options(**DIALECT).partitionBy("delivery_date").csv(by_date)
+        raw[table].write.options(**_CSV_OPTIONS).partitionBy("delivery_date").csv(by_date)
         for part in files.list_entries(spark, by_date):
-            file_system, written = files.locate(spark, part)
-            _, delivered = files.locate(spark, f"{inbox}/{part.rpartition('=')[2]}/{table.file_name}")
-            if not (file_system.mkdirs(delivered.getParent()) and file_system.rename(written, delivered)):
-                raise OSError(f"cannot move {part} into {inbox}")
+            files.move(spark, part, f"{inbox}/{part.rpartition('=')[2]}/{table.file_name}")
 
+    files.make_folder(spark, inbox)
     concurrently(spark, unpack, raw)
     for delivery in files.list_entries(spark, inbox):
         for table in raw:

@@ -11,7 +11,8 @@ changes nothing. No file is ever overwritten or removed. One writer at a time is
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -24,6 +25,9 @@ from reckonry.operators.merging import having_keys, upsert
 from reckonry.runtime import files
 from reckonry.runtime.session import no_rows
 
+# Paths inside a store are recorded relative to it, so that it can be copied or moved.
+_INSIDE = "./"
+_WRITTEN_NAME = re.compile(r"[0-9a-f]{32}(\.json)?")
 # A log's last file is written anew with each record until it has this size.
 _LOG_PAGE_BYTES = 64 << 10
 
@@ -140,12 +144,26 @@ class Draft(Version):
 
     def publish(self, **notes: object) -> Version:
         """Make all changes visible at once."""
-        content = {"tables": self.tables, "folders": self.folders, "notes": self.notes | notes}
+        store = self.store
+        published = Version(store, self.number + 1, self.tables, self.folders, self.notes | notes)
+        content = _with_paths(published, lambda path: path.replace(f"{store.root}/", _INSIDE, 1))
         try:
-            files.create_text(self.store.spark, self.store.version_path(self.number + 1), json.dumps(content))
+            files.create_text(store.spark, store.version_path(published.number), json.dumps(content))
         except FileExistsError as error:
-            raise StaleDraft(f"{self.store.root} has moved on from version {self.number}") from error
-        return Version(self.store, self.number + 1, **content)
+            raise StaleDraft(f"{store.root} has moved on from version {self.number}") from error
+        return published
+
+
+def _with_paths(version: Version, convert: Callable[[str], str]) -> dict:
+    """The contents of a version with every path converted."""
+    return {
+        "tables": {
+            name: table | {"files": {convert(path): size for path, size in table["files"].items()}}
+            for name, table in version.tables.items()
+        },
+        "folders": {name: convert(path) for name, path in version.folders.items()},
+        "notes": version.notes,
+    }
 
 
 @dataclass
@@ -159,6 +177,9 @@ class Store:
     root: str
     small_file_bytes: int = 4 << 20
 
+    def __post_init__(self) -> None:
+        self.root = files.qualified(self.spark, self.root)
+
     def version_path(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
 
@@ -179,10 +200,27 @@ class Store:
     def version(self, number: int) -> Version:
         """An earlier state of the store. Version 0 is empty."""
         content = json.loads(files.read_text(self.spark, self.version_path(number))) if number else {}
-        return Version(self, number, **content)
+
+        def resolve(path: str) -> str:
+            return f"{self.root}/{path.removeprefix(_INSIDE)}" if path.startswith(_INSIDE) else path
+
+        return Version(self, number, **_with_paths(Version(self, number, **content), resolve))
 
     def current(self) -> Version:
         return self.version(self._last_number())
 
     def begin(self) -> Draft:
         return Draft(**vars(self.current()))
+
+    def unused_paths(self, keep: int = 1) -> list[str]:
+        """What none of the last ``keep`` versions refers to. While no job is writing, it is safe to delete."""
+        last = self._last_number()
+        if keep < 1 or not last:
+            raise InvalidInput(f"at least one version of {self.root} must exist and be kept")
+        used = set()
+        for version in map(self.version, range(max(last - keep, 0) + 1, last + 1)):
+            paths = [path for table in version.tables.values() for path in table["files"]]
+            used |= {*version.folders.values(), *paths, *(path.rpartition("/")[0] for path in paths)}
+        outputs = files.list_entries(self.spark, self.root)
+        written = (path for output in outputs for path in files.list_entries(self.spark, output))
+        return [path for path in written if _WRITTEN_NAME.fullmatch(files.base_name(path)) and path not in used]

@@ -128,7 +128,7 @@ class _AwkwardData:
     def ledger(self) -> dict[str, list[tuple]]:
         """Keys are unique and nothing is null, but references dangle and some values break the load's rules."""
         orders = [self.order(f"O{number}", self.key("C", 24)) for number in range(300)]
-        orders += [order("SAME", "-5", units=0, status="Cancelled")]
+        orders += [order("SAME", "-5", units=0, status="Cancelled"), order("", buyer="", category="")]
         orders += [order('q"\N{GRINNING FACE}, \\', category="y" * 200)]
         orders += [order("ALONE", day="2030-03-20", status="cancelled"), order(" padded "), order("two\nlines")]
         payments = [self.payment(f"P{number}", self.key("O", 330)) for number in range(900)]

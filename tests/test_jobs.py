@@ -2,7 +2,6 @@
 
 import json
 from datetime import UTC, date, datetime, timedelta, timezone
-from pathlib import Path
 
 import pytest
 
@@ -108,7 +107,7 @@ class TestControlledLoad:
         write_delivery(inbox / "1", {ORDERS: [order("O9")]})
         write_delivery(inbox / "2", SOUND)
         load_until_stopped(store, str(inbox))
-        assert Path(store.root, "orders").exists() and not Path(store.root, "payments").exists()
+        assert {path.split("/")[-2] for path in store.unused_paths()} & {"orders", "payments"} == {"orders"}
         assert amounts(store.current()) == {}
 
         assert set(amounts(finished := loading.load_deliveries(store, str(inbox)))) == {"O1", "O2"}

@@ -1,4 +1,5 @@
 import json
+import shutil
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -17,6 +18,7 @@ from reckonry.runtime.session import configured
 from reckonry.sources.csv_files import read_delivered, write_csv
 from reckonry.sources.replay import unpack_as_one_delivery
 from reckonry.sources.reports import read_report_document
+from reckonry.sources.store import Store
 from reckonry.sources.uploads import read_uploads
 from tests.building import delivered, frame
 from tests.comparing import assert_same_rows, lines_of, tuples
@@ -43,6 +45,21 @@ class TestStore:
             draft.publish()
         assert (store.version(1).read("a").count(), store.current().read("a").count()) == (3, 5)
 
+    def test_a_store_works_after_it_is_moved_and_rid_of_unused_paths(self, spark, tmp_path):
+        store = Store(spark, str(tmp_path / "here"))
+        for size in (1, 2, 3):
+            draft = store.begin()
+            draft.replace("a", spark.range(size))
+            draft.append("b", spark.range(size))
+            draft.log("log", PAIRS, {"value": size})
+            draft.publish()
+        unused = [Path(path).name for path in store.unused_paths(keep=2)]
+        shutil.copytree(tmp_path / "here", tmp_path / "there", ignore=lambda *_: unused)
+        (tmp_path / "here").rename(tmp_path / "gone")
+        moved = Store(spark, str(tmp_path / "there"))
+        assert len(unused) == 2
+        assert [moved.version(2).read(name).count() for name in ("a", "b", "log")] == [2, 3, 2]
+
     def test_the_second_of_two_writers_is_refused(self, store):
         first, second = store.begin(), store.begin()
         first.publish()
