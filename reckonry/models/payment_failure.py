@@ -18,6 +18,8 @@ CLASSIFIER = Classifier(
     features=("payment_method", "region", "segment", "product_category", "amount_band", "failed_days_band"),
 )
 
+# An attempt moves up a band once its order has failed on this many earlier days.
+_FAILURE_BANDS = (1, 2, 4, 8, 16)
 # The ROC curve is drawn through this many steps of probability, which bounds the table that is sorted for it.
 _ROC_STEPS = 10_000
 
@@ -27,19 +29,19 @@ def attempt_features(payments: DataFrame, orders: DataFrame, customers: DataFram
     failures = (
         payments.where("payment_status = 'failed'")
         .groupBy("order_id")
-        .agg(F.collect_set("payment_date").alias("failure_days"))
+        .agg(F.slice(F.sort_array(F.collect_set("payment_date")), 1, max(_FAILURE_BANDS)).alias("failure_days"))
     )
     context = lookup_join(
         orders.select("order_id", "customer_id", "product_category"), customers, "customer_id", "left"
     ).join(failures, "order_id", "left")
-    failed_days = F.expr("coalesce(array_size(filter(failure_days, day -> day < payment_date)), 0)")
+    reached = (F.get("failure_days", days - 1) < F.col("payment_date") for days in _FAILURE_BANDS)
     return lookup_join(payments, context, "order_id", "left").select(
         "payment_id",
         "payment_date",
         "payment_status",
         *(F.lower(name).alias(name) for name in ("payment_method", "region", "segment", "product_category")),
         F.round(2 * F.log1p(F.abs("payment_amount"))).alias("amount_band"),
-        F.ceil(F.log2(failed_days + 1)).alias("failed_days_band"),
+        sum(F.when(is_reached, 1).otherwise(0) for is_reached in reached).alias("failed_days_band"),
     )
 
 

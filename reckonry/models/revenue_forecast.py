@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reckonry.functions.dates import each_day, within
 from reckonry.functions.measures import money_or_zero, total
+from reckonry.operators.calendar import broadcast_calendar
 from reckonry.operators.revenue import customer_sales
 from reckonry.runtime.scratch import materialize, temporary_folder
 from reckonry.sources.store import Store, Version
@@ -48,13 +49,13 @@ def forecast(daily: DataFrame, origin: date, days: int = 28) -> DataFrame:
     )
     levels = (
         history.where(F.datediff(F.lit(origin), "day") < LEVEL_HISTORY_DAYS)
-        .join(F.broadcast(factors), "weekday")
+        .join(broadcast_calendar(factors), "weekday")
         .groupBy("region")
         .agg(F.median(F.expr("try_divide(revenue, coalesce(factor, 1))")).alias("level"))
     )
     return (
         levels.withColumn("forecast_date", each_day(F.date_add(F.lit(origin), 1), F.date_add(F.lit(origin), days)))
-        .join(F.broadcast(factors), F.expr("weekday = weekday(forecast_date)"), "left")
+        .join(broadcast_calendar(factors), F.expr("weekday = weekday(forecast_date)"), "left")
         .selectExpr("region", "forecast_date", "round(greatest(level * coalesce(factor, 1), 0), 2) AS forecast_revenue")
     )
 

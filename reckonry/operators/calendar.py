@@ -1,7 +1,7 @@
-"""Complete calendars for tables that have gaps.
+"""Tables with one row per day.
 
-Tables with one row per day are bounded by the calendar, however much data they summarise. They are the only
-ones that this library orders in an unpartitioned window or marks for broadcast.
+They are bounded by the calendar, however much data they summarise, so they may be broadcast and ordered in an
+unpartitioned window.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from reckonry.functions.dates import each_day
 
 
+def broadcast_calendar(dated: DataFrame) -> DataFrame:
+    """Mark a table of fixed-size rows, at most one per date, for broadcast. A century of them is 36,525 rows."""
+    return F.broadcast(dated)
+
+
 def date_spine(rows: DataFrame, day: str) -> DataFrame:
     """Every day from the earliest to the latest value of the ``day`` column."""
     span = rows.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))

@@ -1,14 +1,19 @@
-"""What corrections change over time: order fields, daily revenue and customer attributes."""
+"""What corrections change over time: order fields, daily revenue, issues and customer attributes."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reckonry.functions.dates import month_of
+from reckonry.functions.dates import date_literal, month_of
 from reckonry.functions.measures import is_live, money, money_or_zero, net, total
 from reckonry.model import ORDERS
+from reckonry.operators.calendar import broadcast_calendar
+from reckonry.operators.issues import MISMATCH, UNPAID
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.merging import latest
 from reckonry.operators.ordering import with_previous
+from reckonry.runtime.scratch import materialize
 
 
 def order_change_log(stored: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def revenue_restatements(stored: DataFrame, figures: DataFrame, corrections: Dat
     so_far = Window.partitionBy("order_date").orderBy("delivery_date")
     orders_after = F.coalesce("order_count", F.lit(0)) + F.sum("order_change").over(so_far)
     revenue_after = money_or_zero("net_revenue") + F.sum("revenue_change").over(so_far)
-    return changes.join(F.broadcast(figures), "order_date", "left").select(
+    return changes.join(broadcast_calendar(figures), "order_date", "left").select(
         "delivery_date",
         "order_date",
         (orders_after - F.col("order_change")).alias("orders_before"),
@@ -71,6 +76,57 @@ def revenue_restatements(stored: DataFrame, figures: DataFrame, corrections: Dat
     )
 
 
+def _validity(stored: DataFrame, corrections: DataFrame, key: str) -> DataFrame:
+    """Each key's version per delivery, valid ``since`` that delivery and ``until`` the one that replaces it."""
+    versions = latest(corrections, [key, "delivery_date"]).unionByName(stored, allowMissingColumns=True)
+    dated = versions.select(*stored.columns, F.coalesce("delivery_date", date_literal(date.min)).alias("since"))
+    return dated.withColumn("until", F.lead("since").over(Window.partitionBy(key).orderBy("since")))
+
+
+def issue_lifecycle(
+    orders: DataFrame, payments: DataFrame, order_corrections: DataFrame, payment_corrections: DataFrame
+) -> DataFrame:
+    """One row per stretch during which an issue stood, with the deliveries that opened and cleared it.
+
+    ``opened_by`` is null for an issue of the stored ledger, and ``cleared_by`` for one that still stands.
+
+    The ledger is not rebuilt per delivery. Each version adds a weight to an issue while it is valid, and the issue
+    stands while its weights sum to more than zero: an order weighs 1 towards being unpaid and each of its payments
+    -1; a payment weighs 1 towards being a mismatch while it differs from its order.
+    """
+
+    def validity(stored: DataFrame, corrections: DataFrame, key: str, *facts: Column | str) -> DataFrame:
+        return _validity(stored.select(key, *facts), corrections.select(key, *facts, "line_id", "delivery_date"), key)
+
+    due = materialize(validity(orders, order_corrections, "order_id", net().alias("net")))
+    paid = materialize(validity(payments, payment_corrections, "payment_id", "order_id", "payment_amount"))
+    both_since, both_until = F.greatest("since", "due_since"), F.least("until", "due_until")
+    differing = lookup_join(
+        paid,
+        due.withColumnsRenamed({"since": "due_since", "until": "due_until"}),
+        "order_id",
+        where=F.expr("payment_amount != net") & (both_until.isNull() | (both_since < both_until)),
+    )
+    weights = (
+        due.selectExpr(f"'{UNPAID}' AS issue_type", "order_id AS issue_key", "since", "until", "1 AS weight")
+        .union(paid.selectExpr(f"'{UNPAID}'", "order_id", "since", "until", "-1"))
+        .union(differing.select(F.lit(MISMATCH), "payment_id", both_since, both_until, F.lit(1)))
+    )
+    by_delivery = Window.partitionBy("issue_type", "issue_key").orderBy("delivery")
+    turns = (
+        weights.selectExpr("issue_type", "issue_key", "stack(2, since, weight, until, -weight) AS (delivery, change)")
+        .where("delivery IS NOT NULL")
+        .groupBy("issue_type", "issue_key", "delivery")
+        .agg(F.sum("change").alias("change"))
+        .where("change != 0")
+        .withColumn("weight", F.sum("change").over(by_delivery))
+        .where("(weight > 0) != (weight - change > 0)")
+        .withColumn("cleared_by", F.lead("delivery").over(by_delivery))
+    )
+    opened_by = F.nullif("delivery", date_literal(date.min)).alias("opened_by")
+    return turns.where("weight > 0").select("issue_type", "issue_key", opened_by, "cleared_by")
+
+
 def customer_history(customers: DataFrame) -> DataFrame:
     """One row per version of each staged customer's region and segment, valid until the next one opens.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reckonry.functions.measures import sum_or_zero, total_or_zero
 from reckonry.functions.parsing import non_empty
 from reckonry.model import Table
+from reckonry.operators.calendar import broadcast_calendar
 
 
 def repeated_keys(raw: DataFrame, table: Table) -> DataFrame:
@@ -51,7 +52,7 @@ def late_arrivals(staged: DataFrame, table: Table) -> DataFrame:
         .distinct()
         .withColumn("closed_before", F.lag("delivery_date").over(Window.orderBy("delivery_date")))
     )
-    rows = staged.join(F.broadcast(deliveries), "delivery_date")
+    rows = staged.join(broadcast_calendar(deliveries), "delivery_date")
     is_late = F.col(table.date_column) < F.col("closed_before")
     totals = rows.groupBy("delivery_date").agg(
         F.count("*").alias("row_count"),
@@ -68,7 +69,7 @@ def late_arrivals(staged: DataFrame, table: Table) -> DataFrame:
         .groupBy("delivery_date")
         .agg(F.sum(F.when(F.expr("delivery_date = first_delivery"), F.col("count"))).alias("late_new_rows"))
     )
-    return totals.join(F.broadcast(late_and_new), "delivery_date", "left").select(
+    return totals.join(broadcast_calendar(late_and_new), "delivery_date", "left").select(
         F.lit(table.name).alias("table_name"),
         "delivery_date",
         "row_count",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reckonry.functions.dates import each_day, month_of
 from reckonry.functions.measures import is_live, money, money_or_zero, net, rounded_ratio, total
+from reckonry.operators.calendar import broadcast_calendar
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.kpis import order_values
 from reckonry.runtime.scratch import materialize
@@ -41,10 +42,8 @@ def product_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def revenue_change_drivers(
-    orders: DataFrame, customers: DataFrame, dimensions: Sequence[str] = DIMENSIONS
-) -> DataFrame:
-    """Each region's, segment's and category's change from the previous calendar day, ranked by its size."""
+def _member_days(orders: DataFrame, customers: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The revenue of each ``member`` of each ``dimension`` on every day from the first order to the last."""
     slices = (
         customer_sales(orders, customers, "left")
         .groupBy("order_date", *dimensions)
@@ -63,16 +62,44 @@ def revenue_change_drivers(
         .withColumns({"first_day": first_day, "last_day": last_day})
         .select(each_day("first_day", "last_day").alias("order_date"), "dimension", "member")
     )
+    filled = every_day.join(earned, ["order_date", "dimension", "member"], "left")
+    return filled.withColumn("revenue", money_or_zero("revenue"))
+
+
+def revenue_change_drivers(
+    orders: DataFrame, customers: DataFrame, dimensions: Sequence[str] = DIMENSIONS
+) -> DataFrame:
+    """Each region's, segment's and category's change from the previous calendar day, ranked by its size."""
     history = Window.partitionBy("dimension", "member").orderBy("order_date")
     by_size = Window.partitionBy("dimension", "order_date").orderBy(F.abs("revenue_change").desc(), "member")
     return (
-        every_day.join(earned, ["order_date", "dimension", "member"], "left")
-        .withColumn("revenue", money_or_zero("revenue"))
+        _member_days(orders, customers, dimensions)
         .withColumn("revenue_change", money(F.col("revenue") - F.lag("revenue").over(history)))
         .withColumn("driver_rank", F.when(F.col("revenue_change").isNotNull(), F.row_number().over(by_size)))
     )
 
 
+def shortfall_breakdown(orders: DataFrame, customers: DataFrame, targets: DataFrame, days: int = 28) -> DataFrame:
+    """Which regions, segments and categories a missed revenue target is owed to.
+
+    The target is shared out as revenue was over the ``days`` before, and each member's ``shortfall`` is its part
+    less what it earned. Within a dimension these add up to the day's shortfall, but for rounding.
+    """
+    before = Window.partitionBy("dimension", "member").orderBy("metric_date").rowsBetween(-days, -1)
+    whole_day = Window.partitionBy("dimension", "metric_date")
+    missed = (
+        _member_days(orders, customers, DIMENSIONS)
+        .withColumnRenamed("order_date", "metric_date")
+        .withColumn("recent_cents", (F.sum("revenue").over(before) * 100).cast("long"))
+        .join(broadcast_calendar(targets), "metric_date")
+        .withColumns({f"all_{name}": F.sum(name).over(whole_day) for name in ("revenue", "recent_cents")})
+        .where("all_revenue < target_revenue AND all_recent_cents > 0")
+    )
+    expected = money(rounded_ratio(F.expr("target_revenue * recent_cents"), F.col("all_recent_cents")))
+    shares = missed.select("metric_date", "dimension", "member", "revenue", expected.alias("expected_revenue"))
+    return shares.withColumn("shortfall", money(F.expr("expected_revenue - revenue")))
+
+
 def revenue_cube(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, distinct buyers, discount and revenue for every subset of month, region, segment and category.
 
@@ -195,7 +222,7 @@ def signup_cohort_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
             total("revenue").alias("revenue"),
         )
     )
-    return activity.join(F.broadcast(sizes), "cohort_month").select(
+    return activity.join(broadcast_calendar(sizes), "cohort_month").select(
         "cohort_month",
         "month_start",
         F.months_between("month_start", "cohort_month").cast("int").alias("months_since_signup"),

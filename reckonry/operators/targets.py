@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reckonry.functions.dates import month_of
 from reckonry.functions.measures import is_live, money, money_or_zero, net, target_status, total, total_or_zero
 from reckonry.model import FRACTION
-from reckonry.operators.calendar import fill_days
+from reckonry.operators.calendar import broadcast_calendar, fill_days
 from reckonry.operators.kpis import daily_revenue, order_payment_outcome, payment_rollup
 
 # Derived targets ask for this multiple of the actual revenue, and for this share of successful payments.
@@ -52,6 +52,29 @@ def derive_targets(
     )
 
 
+def suspect_targets(orders: DataFrame, targets: DataFrame, tolerance: int = 5) -> DataFrame:
+    """Days with revenue whose target cannot be trusted, which makes their variance meaningless.
+
+    A target is ``missing``, ``zero``, or ``implausible`` if the value per order that it plans is over ``tolerance``
+    times, or under that fraction of, the month's actual one, as when it was entered in the wrong unit.
+    """
+    month = Window.partitionBy(month_of("metric_date"))
+    days = (
+        daily_revenue(orders)
+        .withColumnRenamed("order_date", "metric_date")
+        .join(broadcast_calendar(targets), "metric_date", "left")
+    )
+    planned = F.col("target_revenue") * F.sum("order_count").over(month)
+    usual = money(F.sum("net_revenue").over(month)) * F.col("target_order_count")
+    problem = (
+        F.when(F.col("target_revenue").isNull(), "missing")
+        .when(F.col("target_revenue") == 0, "zero")
+        .when((planned > usual * tolerance) | (planned * tolerance < usual), "implausible")
+    )
+    judged = days.select("metric_date", problem.alias("problem"), "target_revenue", "target_order_count", "net_revenue")
+    return judged.where("problem IS NOT NULL AND net_revenue > 0")
+
+
 def day_evidence(orders: DataFrame, payments: DataFrame, targets: DataFrame) -> DataFrame:
     """For every day with orders or a target, the figures that tell a business, payment and data problem apart.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, TABLES, TARGETS, Table
-from reckonry.operators import calendar, constraints, profiling, quality, sketches, staging
+from reckonry.operators import calendar, constraints, profiling, quality, sketches, spelling, staging
 from reckonry.plans import marts, uploads
 from reckonry.queries.rehearsal import empty_store, one_delivery
 from reckonry.sources.dataset import Dataset
@@ -103,6 +103,23 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.constraint_violations(data.raw_tables(), data.ledger_tables(CUSTOMERS, ORDERS))
 
 
+def mistyped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown ids in delivered rows and in reviews that are a known id in another case or with padding."""
+    data = Dataset(spark, data_dir)
+
+    def known_ids(table: Table) -> DataFrame:
+        return data.ledger(table).select(table.key).union(data.raw(table).select(table.key))
+
+    reviewable = data.orders.select("order_id").union(data.payments.select("payment_id")).toDF("issue_key")
+    found = {
+        ORDERS.name: spelling.mistyped_keys(data.raw(ORDERS), "customer_id", known_ids(CUSTOMERS)),
+        PAYMENTS.name: spelling.mistyped_keys(data.raw(PAYMENTS), "order_id", known_ids(ORDERS)),
+        "reviews": spelling.mistyped_keys(data.reviews, "issue_key", reviewable),
+    }
+    named = (keys.select(F.lit(name).alias("table_name"), "*") for name, keys in found.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys delivered more than once in any table, and in how many different versions."""
     data = Dataset(spark, data_dir)

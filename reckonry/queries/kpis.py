@@ -86,6 +86,12 @@ def derive_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_derived_targets(draft.publish())
 
 
+def suspect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with revenue whose target is missing, zero or apparently in the wrong unit."""
+    data = Dataset(spark, data_dir)
+    return targets.suspect_targets(data.orders, data.targets)
+
+
 def shortfall_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each missed revenue target, the figures that tell a business, payment and data problem apart."""
     data = Dataset(spark, data_dir)

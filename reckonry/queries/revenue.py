@@ -30,6 +30,12 @@ def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_change_drivers(data.orders, data.customers)
 
 
+def shortfall_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each missed revenue target is owed to each region, segment and category."""
+    data = Dataset(spark, data_dir)
+    return revenue.shortfall_breakdown(data.orders, data.customers, data.targets)
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and buyers for every drill-down by month, region, segment and category."""
     data = Dataset(spark, data_dir)

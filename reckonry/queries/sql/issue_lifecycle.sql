@@ -1,0 +1,31 @@
+-- Lists all issues afresh as they stand at the start and after each delivery.
+-- uses: sound_orders, sound_payments
+WITH moments AS (
+    SELECT delivered, row_number() OVER (ORDER BY delivered NULLS FIRST) AS step
+    FROM (SELECT delivery_date AS delivered FROM sound_orders UNION SELECT delivery_date FROM sound_payments UNION SELECT NULL)
+), standing_orders AS (
+    SELECT step, order_id, order_amount - discount_amount AS net
+    FROM moments JOIN (FROM sound_orders UNION ALL BY NAME FROM ledger_orders)
+        ON delivery_date IS NULL OR delivery_date <= delivered
+    QUALIFY row_number() OVER (PARTITION BY step, order_id ORDER BY delivery_date DESC NULLS LAST, line_id DESC) = 1
+), standing_payments AS (
+    SELECT step, payment_id, order_id, payment_amount
+    FROM moments JOIN (FROM sound_payments UNION ALL BY NAME FROM ledger_payments)
+        ON delivery_date IS NULL OR delivery_date <= delivered
+    QUALIFY row_number() OVER (PARTITION BY step, payment_id ORDER BY delivery_date DESC NULLS LAST, line_id DESC) = 1
+), standing_issues AS (
+    SELECT step, 'order_without_payment' AS issue_type, order_id AS issue_key
+    FROM standing_orders ANTI JOIN standing_payments USING (step, order_id)
+    UNION ALL
+    SELECT step, 'payment_amount_mismatch', payment_id
+    FROM standing_orders JOIN standing_payments USING (step, order_id)
+    WHERE payment_amount != net
+), stretches AS (
+    SELECT issue_type, issue_key, min(step) AS first_step, max(step) AS last_step
+    FROM (SELECT *, step - row_number() OVER (PARTITION BY issue_type, issue_key ORDER BY step) AS stretch
+          FROM standing_issues)
+    GROUP BY issue_type, issue_key, stretch
+)
+SELECT issue_type, issue_key, (SELECT delivered FROM moments WHERE step = first_step) AS opened_by,
+       (SELECT delivered FROM moments WHERE step = last_step + 1) AS cleared_by
+FROM stretches

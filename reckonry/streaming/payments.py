@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 from reckonry.functions.dates import utc_date, utc_midnight
 from reckonry.functions.measures import is_success, percent
 from reckonry.model import LONG, PAYMENTS
+from reckonry.operators.calendar import broadcast_calendar
 from reckonry.operators.constraints import keeping_originals, screen
 from reckonry.operators.payments import payment_summary
 from reckonry.operators.staging import stage
-from reckonry.runtime.session import together
+from reckonry.runtime.session import configured, together
 from reckonry.sources.store import Draft, Store
 from reckonry.streaming.runner import Pace, maintain, maintain_aggregate, on_stored_batch, read_feed
 
@@ -22,6 +23,9 @@ QUARANTINE = "quarantined_payments"
 # A stored payment remembers the line it came from; the line is null for payments that were there before.
 STORED_PAYMENT_SCHEMA = StructType([*PAYMENTS.schema]).add("source_line_id", LONG)
 
+# State per day and label is tiny and arrives already summed. Every state partition costs files in each micro-batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def start_payment_summary(feed: str, store: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the count and amount of delivered payments per day and status current.
@@ -29,7 +33,8 @@ def start_payment_summary(feed: str, store: Store, pace: Pace = Pace()) -> Strea
     There is no watermark, so no row is ever too late. The state is as small as the summary itself.
     """
     staged = stage(read_feed(store.spark, feed, PAYMENTS.raw_schema, pace), PAYMENTS)
-    return maintain_aggregate(payment_summary(staged), store, SUMMARY, ["payment_date", "payment_status"], pace)
+    with configured(store.spark, _SMALL_STATE):
+        return maintain_aggregate(payment_summary(staged), store, SUMMARY, ["payment_date", "payment_status"], pace)
 
 
 def start_payment_health(
@@ -47,14 +52,15 @@ def start_payment_health(
         .agg(F.count("*").alias("payments"), percent(F.count_if(is_success()), F.count("*")).alias("success_rate"))
         .withColumn("last_date", F.date_sub(utc_date("window.end"), 1))
     )
-    health = periods.join(F.broadcast(targets), F.expr("last_date = metric_date"), "left").selectExpr(
+    health = periods.join(broadcast_calendar(targets), F.expr("last_date = metric_date"), "left").selectExpr(
         "payment_method",
         "last_date",
         "payments",
         "success_rate",
         "coalesce(success_rate < 100 * target_payment_success_rate, false) AS below_target",
     )
-    return maintain_aggregate(health, store, HEALTH, ["payment_method", "last_date"], pace)
+    with configured(store.spark, _SMALL_STATE):
+        return maintain_aggregate(health, store, HEALTH, ["payment_method", "last_date"], pace)
 
 
 def _upsert_payments(draft: Draft, screened: DataFrame, _scratch: str) -> None:
