@@ -4,9 +4,6 @@ An order's peers are the orders of its category and customer segment. Each signa
 deviations, and the score is their Euclidean length.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +29,8 @@ PRIOR_ORDERS = 5
 
 
 def _stable_sum(value: Column) -> Column:
-    """Aggregate: a sum in decimals, which does not depend on the order of the rows, so neither does the ranking."""
-    return F.sum(value.cast("decimal(18,6)")).cast("double")
+    """Aggregate: a sum of binary fractions. These add up exactly, so the ranking does not depend on row order."""
+    return F.sum(F.rint(value * 2**16)) / 2**16
 
 
 def unusual_order_scores(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
@@ -83,8 +80,8 @@ def unusual_order_scores(orders: DataFrame, payments: DataFrame, customers: Data
         "order_date",
         "product_category",
         "order_amount",
-        *(F.round(name, 2).alias(f"{name}_signal") for name in TRAITS),
+        *(F.col(name).alias(f"{name}_signal") for name in TRAITS),
         strongest["name"].alias("main_signal"),
-        F.round(F.sqrt(reduce(add, (F.col(name) ** 2 for name in TRAITS))), 4).alias("score"),
+        F.sqrt(sum(F.col(name) ** 2 for name in TRAITS)).alias("score"),
     )
     return with_position(scored, [F.desc("score"), "order_id"], "score_rank")

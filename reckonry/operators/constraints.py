@@ -136,7 +136,10 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def unknown_references(children: DataFrame, key: str, *parents: DataFrame) -> DataFrame:
-    """The non-null values of ``key`` that none of the ``parents`` holds, with their ``count`` of child rows."""
+    """The non-null values of ``key`` that none of the ``parents`` holds, with their ``count`` of child rows.
+
+    A parent table in which a key may be repeated very often should be made distinct first.
+    """
     unknown = children.where(F.col(key).isNotNull()).groupBy(key).count()
     for parent in parents:
         unknown = unmatched(unknown, parent, key)
@@ -159,7 +162,8 @@ def _table_integrity(tables: Mapping[Table, DataFrame], table: Table) -> DataFra
     ]
     if table.parent:
         reference = table.parent.key
-        checks.append(tally(unknown_references(rows, reference, tables[table.parent]), reference, "foreign_key"))
+        parents = tables[table.parent].select(reference).distinct()
+        checks.append(tally(unknown_references(rows, reference, parents), reference, "foreign_key"))
     return reduce(DataFrame.unionByName, checks).select(F.lit(table.name).alias("table_name"), "*")
 
 

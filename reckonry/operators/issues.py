@@ -3,50 +3,96 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reckonry.functions.dates import within
-from reckonry.functions.measures import money, net, total
+from reckonry.functions.measures import is_live, is_success, money, net, percent, total, total_or_zero
 from reckonry.operators.joins import lookup_join
+from reckonry.runtime.scratch import materialize
 
 UNPAID = "order_without_payment"
 MISMATCH = "payment_amount_mismatch"
 
+ISSUE_COLUMNS = ("issue_type", "issue_date", "entity_type", "issue_key")
 # The order in which issues are listed for people.
 ISSUE_ORDER = ("issue_date", "issue_key", "issue_type")
 
 
-def issue_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per issue with the order and payment facts behind it. One outer join finds both kinds.
+def _pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order with each of its payments, or once if it has none, and the ``issue`` that the pair is, if any.
 
     Statuses don't matter and amounts are compared exactly, payment by payment, so each instalment is an issue.
     An unpaid order is dated by the order and a wrong payment by the payment.
     """
+
+    def issue(issue_type: str, entity: str) -> Column:
+        return F.struct(
+            F.lit(issue_type).alias("issue_type"),
+            F.col(f"{entity}_date").alias("issue_date"),
+            F.lit(entity).alias("entity_type"),
+            F.col(f"{entity}_id").alias("issue_key"),
+        )
+
     due = orders.select("order_id", "order_date", "status", net().alias("net"))
     attempts = payments.select("payment_id", "order_id", "payment_date", "payment_status", "payment_amount")
-    is_unpaid = F.col("payment_id").isNull()
-    pairs = lookup_join(attempts, due, "order_id", "right")
-    return pairs.where(is_unpaid | F.expr("payment_amount != net")).select(
-        F.when(is_unpaid, UNPAID).otherwise(MISMATCH).alias("issue_type"),
-        F.coalesce("payment_date", "order_date").alias("issue_date"),
-        F.when(is_unpaid, "order").otherwise("payment").alias("entity_type"),
-        F.coalesce("payment_id", "order_id").alias("issue_key"),
-        money(F.expr("abs(coalesce(payment_amount, 0) - net)")).alias("amount_at_stake"),
-        F.expr("coalesce(payment_amount > net, false) AS is_overpayment"),
-        F.col("status").alias("order_status"),
-        "payment_status",
+    return lookup_join(attempts, due, "order_id", "right").withColumn(
+        "issue",
+        F.when(F.col("payment_id").isNull(), issue(UNPAID, "order")).when(
+            F.expr("payment_amount != net"), issue(MISMATCH, "payment")
+        ),
+    )
+
+
+def issue_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per issue with the order and payment facts behind it. One outer join finds both kinds."""
+    return (
+        _pairs(orders, payments)
+        .where("issue IS NOT NULL")
+        .select(
+            "issue.*",
+            money(F.expr("abs(coalesce(payment_amount, 0) - net)")).alias("amount_at_stake"),
+            F.expr("coalesce(payment_amount > net, false) AS is_overpayment"),
+            F.col("status").alias("order_status"),
+            "payment_status",
+        )
+    )
+
+
+def kpis_and_issues(orders: DataFrame, payments: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``daily_kpis_by_attempt`` and ``dated_issues`` for the price of one join, for jobs that need both.
+
+    The join is reduced to one row per day and one per issue, and that small table is stored below ``folder``.
+    """
+    live = is_live()
+    digest = materialize(
+        _pairs(orders, payments)
+        .select("*", "issue.*")
+        .groupBy("order_date", *ISSUE_COLUMNS)
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_if(live).alias("live_pairs"),
+            F.count_if(is_success()).alias("successes"),
+            total(F.when(live, F.col("net"))).alias("revenue"),
+        ),
+        folder,
+    )
+    kpis = digest.groupBy("order_date").agg(
+        F.sum("live_pairs").alias("order_count"),
+        total_or_zero("revenue").alias("net_revenue"),
+        percent(F.sum("successes"), F.sum("pairs")).alias("payment_success_rate"),
     )
+    return kpis, digest.where("issue_type IS NOT NULL").select(*ISSUE_COLUMNS)
 
 
 def dated_issues(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each issue's type, date, kind of record and key."""
-    return issue_facts(orders, payments).select("issue_type", "issue_date", "entity_type", "issue_key")
+    return issue_facts(orders, payments).select(*ISSUE_COLUMNS)
 
 
-def reconciliation_issues(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each issue's type and key."""
-    return issue_facts(orders, payments).select("issue_type", "issue_key")
+def reconciliation_issues(issues: DataFrame) -> DataFrame:
+    """The type and key alone of ``dated_issues``."""
+    return issues.select("issue_type", "issue_key")
 
 
 def payment_amount_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame:

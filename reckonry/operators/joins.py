@@ -97,10 +97,10 @@ def lookup_join(
 
 
 def unmatched(aggregate: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows of an aggregate by ``key`` whose key is on none of the ``others``.
+    """The rows of an aggregate by ``key`` whose key is on none of the ``others``, which has few rows per key.
 
     This is an anti join, written as an outer join: Spark may move an anti join below the aggregate, where the
     rows of a hot key have not been reduced yet.
     """
-    known = others.select(key).distinct().withColumn("_is_known", F.lit(True))
+    known = others.select(key).withColumn("_is_known", F.lit(True))
     return aggregate.join(known, key, "left").where("_is_known IS NULL").select(aggregate.columns)

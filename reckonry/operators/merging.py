@@ -41,19 +41,29 @@ def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
-def upsert(current: DataFrame, batch: DataFrame, keys: Sequence[str], sequence: str | None = None) -> DataFrame:
+def upsert(
+    current: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    sequence: str | None = None,
+    shared_keys: DataFrame | None = None,
+) -> DataFrame:
     """Add the batch's new keys and replace the rows of its known ones. Nothing is deleted.
 
     With a ``sequence``, the batch may repeat keys and the highest value wins. If the table has that column
     too, stored rows compete as well, so an old row that arrives late loses; a stored null loses to any value.
+
+    A caller that knows which keys are in both can pass these ``shared_keys``. They are often few enough to be
+    broadcast, so that the table is not shuffled.
     """
-    named = batch.select(*keys).distinct() if sequence else batch.select(*keys)
+    if shared_keys is None:
+        shared_keys = batch.select(*keys).distinct() if sequence else batch.select(*keys)
     if sequence in current.columns:
-        rivals = having_keys(current, named).unionByName(batch.select(current.columns))
+        rivals = having_keys(current, shared_keys).unionByName(batch.select(current.columns))
         batch = latest(rivals, keys, F.struct(sequence))
     elif sequence:
-        batch = latest(batch, keys, sequence)
-    return lacking_keys(current, named).unionByName(batch.select(current.columns))
+        batch = latest(batch.select(*current.columns, sequence), keys, sequence)
+    return lacking_keys(current, shared_keys).unionByName(batch.select(current.columns))
 
 
 def upsert_with_changes(current: DataFrame, batch: DataFrame, key: str, sequence: str = "line_id") -> DataFrame:

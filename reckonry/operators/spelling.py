@@ -37,5 +37,5 @@ def mistyped_keys(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
         .agg(F.min(key).alias("suggested_key"), F.max(key).alias("last_key"))
         .where("suggested_key = last_key")
     )
-    unknown = unknown_references(rows, key, known).select(folded, F.col(key).alias("stated_key"), "count")
-    return unknown.join(unambiguous, "folded").selectExpr("stated_key", "count AS row_count", "suggested_key")
+    unknown = unknown_references(rows, key, known.select(key).distinct()).select("*", folded)
+    return unknown.join(unambiguous, "folded").selectExpr(f"{key} AS stated_key", "count AS row_count", "suggested_key")

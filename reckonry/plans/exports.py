@@ -5,9 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 
 from reckonry.model import DATE, FRACTION, LONG, MONEY, PERCENT, TARGETS, TEXT, schema_of
-from reckonry.operators.issues import ISSUE_ORDER, dated_issues
-from reckonry.operators.kpis import daily_kpis_by_attempt
+from reckonry.operators.issues import ISSUE_ORDER, kpis_and_issues
 from reckonry.operators.targets import TARGET_FACTOR, TARGET_RATE, derive_targets
+from reckonry.runtime.scratch import temporary_folder
+from reckonry.runtime.session import together
 from reckonry.sources.csv_files import read_csv, write_csv
 from reckonry.sources.store import Draft, Version
 
@@ -24,18 +25,27 @@ _TARGET_SCHEMA = schema_of(
 )
 
 
-def export_daily_kpis(draft: Draft, orders: DataFrame, payments: DataFrame) -> int:
-    """Write the KPIs by attempt in date order, and return the number of days."""
-    return write_csv(daily_kpis_by_attempt(orders, payments), draft.new_folder(KPI_EXPORT), ["order_date"])
+def export_daily_kpis(draft: Draft, kpis: DataFrame) -> int:
+    """Write KPIs in date order, and return the number of days."""
+    return write_csv(kpis, draft.new_folder(KPI_EXPORT), ["order_date"])
 
 
-def export_quality_issues(draft: Draft, orders: DataFrame, payments: DataFrame) -> int:
-    """Write the dated issues by date and key, and return their number."""
-    # A sort reads its input twice. Behind a shuffle, that is the few issues and not the join that finds them.
-    issues = dated_issues(orders, payments).repartition("issue_key")
+def export_quality_issues(draft: Draft, issues: DataFrame) -> int:
+    """Write dated issues by date and key, and return their number. The sort reads them twice."""
     return write_csv(issues, draft.new_folder(ISSUE_EXPORT), ISSUE_ORDER)
 
 
+def export_ledger(draft: Draft, orders: DataFrame, payments: DataFrame) -> tuple[int, int]:
+    """Write a ledger's KPIs by attempt and its issues, and return the numbers of days and of issues."""
+    spark = draft.store.spark
+    with temporary_folder(spark, "export") as scratch:
+        kpis, issues = kpis_and_issues(orders, payments, scratch)
+        day_count, issue_count = together(
+            spark, lambda: export_daily_kpis(draft, kpis), lambda: export_quality_issues(draft, issues)
+        )
+    return day_count, issue_count
+
+
 def export_targets(
     draft: Draft, orders: DataFrame, factor: Decimal | Column = TARGET_FACTOR, rate: Decimal = TARGET_RATE
 ) -> int:

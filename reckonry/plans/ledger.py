@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reckonry.model import ORDERS, PAYMENTS, REVIEW_LOG_SCHEMA, TABLES, Table
 from reckonry.operators.audit import row_totals
 from reckonry.operators.constraints import sound_rows
-from reckonry.operators.issues import dated_issues
+from reckonry.operators.issues import dated_issues, reconciliation_issues
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.kpis import daily_kpis_by_attempt
 from reckonry.operators.merging import absent_rows
@@ -50,7 +50,7 @@ def register_views(ledger: Mapping[Table, DataFrame], prefix: str = VIEW_PREFIX)
     views = {table.public_name: rows for table, rows in ledger.items()} | {
         "daily_kpis": daily_kpis_by_attempt(ledger[ORDERS], ledger[PAYMENTS]),
         "quality_issues_dated": issues,
-        "quality_issues": issues.select("issue_type", "issue_key"),
+        "quality_issues": reconciliation_issues(issues),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(prefix + name)

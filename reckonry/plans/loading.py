@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from reckonry.errors import InvalidInput
-from reckonry.model import ORDERS, PAYMENTS, RUN_COUNTS, RUN_EVENT_SCHEMA, TABLES, TEXT, Table, schema_of
+from reckonry.model import ORDERS, PAYMENTS, RUN_EVENT_SCHEMA, TABLES, TEXT, Table, schema_of
 from reckonry.operators.audit import run_history
 from reckonry.operators.constraints import as_typed, screen, unknown_references
-from reckonry.plans.exports import export_daily_kpis, export_quality_issues
+from reckonry.operators.joins import unmatched
+from reckonry.plans.exports import export_ledger
 from reckonry.plans.ledger import begin_ledger
 from reckonry.runtime import files
-from reckonry.runtime.scratch import materialize_measured, temporary_folder
+from reckonry.runtime.scratch import materialize, materialize_measured, temporary_folder
 from reckonry.runtime.session import concurrently, in_background, no_rows, together
 from reckonry.sources.csv_files import read_delivered
 from reckonry.sources.store import Draft, Store, Version
@@ -82,9 +83,12 @@ def _read_checking_fields(spark: SparkSession, delivery: str, scratch: str, mult
 
 def _check_references(draft: Draft, batch: Batch) -> None:
     def check(table: Table) -> str | None:
-        parent = table.parent
-        unknown = unknown_references(batch[table], parent.key, batch[parent], draft.read(parent.name))
-        count, example = unknown.agg(F.sum("count"), F.min(parent.key)).first()
+        parent, key = table.parent, table.parent.key
+        with temporary_folder(draft.store.spark, "references") as scratch:
+            # With the wanted keys stored, Spark knows their size and can scan the ledger without shuffling it.
+            wanted = materialize(unknown_references(batch[table], key, batch[parent].select(key).distinct()), scratch)
+            unknown = unmatched(wanted, draft.read(parent.name).join(wanted, key, "left_semi"), key)
+            count, example = unknown.agg(F.sum("count"), F.min(key)).first()
         return f"{table.file_name}: {count} rows name unknown {parent.name}, such as {example}" if count else None
 
     _reject_if_any(concurrently(draft.store.spark, check, (table for table in TABLES if table.parent)))
@@ -95,14 +99,10 @@ def _load_and_export(draft: Draft, batch: Batch) -> dict[str, int]:
     _check_references(draft, batch)
     concurrently(spark, lambda table: draft.upsert(table.name, batch[table], [table.key], "line_id"), TABLES)
     orders, payments = draft.read(ORDERS.name), draft.read(PAYMENTS.name)
-    *counts, _ = together(
-        spark,
-        orders.count,
-        payments.count,
-        lambda: export_quality_issues(draft, orders, payments),
-        lambda: export_daily_kpis(draft, orders, payments),
+    order_count, payment_count, (_, issue_count) = together(
+        spark, orders.count, payments.count, lambda: export_ledger(draft, orders, payments)
     )
-    return dict(zip(RUN_COUNTS, counts, strict=True))
+    return {"orders_loaded": order_count, "payments_loaded": payment_count, "issues_exported": issue_count}
 
 
 def _run(store: Store, delivery_name: str, read_batch: Callable[[], Batch]) -> Run:

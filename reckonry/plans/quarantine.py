@@ -1,7 +1,7 @@
 """Lenient loads: sound rows go in, and the rest is set aside in its original text with the reason."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def _orphan_reason(table: Table) -> str | None:
     return table.parent and f"{table.parent.key}: foreign_key"
 
 
-def _judge(raw: DataFrame, table: Table, draft: Draft, scratch: str) -> DataFrame:
+def _judge(raw: DataFrame, table: Table, parents: Sequence[DataFrame], scratch: str) -> DataFrame:
     """Typed rows with the ``reason`` for refusing them, if any, and the ``original`` of those that are refused.
 
     The unknown parents are found first, from the keys alone. There are usually few, so whole rows are not shuffled.
@@ -46,7 +46,7 @@ def _judge(raw: DataFrame, table: Table, draft: Draft, scratch: str) -> DataFram
     rows = screen(raw, table)
     if table.parent:
         reference = table.parent.key
-        unknown = materialize(unknown_references(raw, reference, draft.read(table.parent.name)), scratch)
+        unknown = materialize(unknown_references(raw, reference, *parents), scratch)
         reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), _orphan_reason(table)))
         rows = lookup_join(rows, unknown, reference, "left").withColumn("reason", reason).drop("count")
     return materialize(keeping_originals(rows, table), scratch)
@@ -71,15 +71,15 @@ def _outcomes(judged: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _load_table(draft: Draft, table: Table, raw: DataFrame, batch_name: str, scratch: str) -> DataFrame:
-    judged = _judge(raw, table, draft, scratch)
-    outcomes = _outcomes(judged, draft.read(table.name), table)
-    together(
-        draft.store.spark,
-        lambda: draft.upsert(table.name, judged.where("reason IS NULL"), [table.key], "line_id"),
-        lambda: _quarantine(draft, table, judged.where("reason IS NOT NULL").select("original.*"), batch_name),
-    )
-    return outcomes
+def _judge_all(raw: Mapping[Table, DataFrame], draft: Draft, scratch: str) -> dict[Table, DataFrame]:
+    """A row's parent must be stored already or be accepted from the same batch."""
+    judged = {}
+    for table in sorted(raw, key=TABLES.index):
+        parents = [draft.read(table.parent.name)] if table.parent else []
+        if table.parent in judged:
+            parents.append(judged[table.parent].where("reason IS NULL").select(table.parent.key).distinct())
+        judged[table] = _judge(raw[table], table, parents, scratch)
+    return judged
 
 
 def load_with_quarantine(store: Store, raw: Mapping[Table, DataFrame], batch_name: str) -> Version:
@@ -90,8 +90,13 @@ def load_with_quarantine(store: Store, raw: Mapping[Table, DataFrame], batch_nam
     """
     draft = begin_ledger(store)
     with temporary_folder(store.spark, "batch") as scratch:
-        outcomes = [_load_table(draft, table, raw[table], batch_name, scratch) for table in TABLES if table in raw]
-        draft.replace(OUTCOMES, reduce(DataFrame.unionByName, outcomes))
+        writes, outcomes = [], []
+        for table, rows in _judge_all(raw, draft, scratch).items():
+            outcomes.append(_outcomes(rows, draft.read(table.name), table))
+            accepted, refused = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL").select("original.*")
+            writes.append(partial(draft.upsert, table.name, accepted, [table.key], "line_id"))
+            writes.append(partial(_quarantine, draft, table, refused, batch_name))
+        together(store.spark, partial(draft.replace, OUTCOMES, reduce(DataFrame.unionByName, outcomes)), *writes)
     return draft.publish()
 
 

@@ -1,15 +1,17 @@
 """The ledger's issues, the findings drawn from them, and their human review."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.model import ORDERS, PAYMENTS, TARGETS
-from reckonry.operators import investigation, issues, kpis, reviews
+from reckonry.operators import investigation, issues, reviews
 from reckonry.plans import exports, ledger
 from reckonry.plans import investigation as investigation_jobs
 from reckonry.plans import reviews as review_jobs
 from reckonry.queries.rehearsal import CLOCK, delivery_inbox, empty_store, ledger_store
+from reckonry.runtime.scratch import materialize
 from reckonry.sources.csv_files import number_records
 from reckonry.sources.dataset import Dataset
 from reckonry.sources.reports import read_report
@@ -28,8 +30,8 @@ def quality_issues_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's issues as read back from their CSV export, each with its place there."""
-    data, draft = Dataset(spark, data_dir), empty_store(spark).begin()
-    exports.export_quality_issues(draft, data.orders, data.payments)
+    draft = empty_store(spark).begin()
+    exports.export_quality_issues(draft, materialize(quality_issues_dated(spark, data_dir)))
     return number_records(exports.read_export(draft.publish(), exports.ISSUE_EXPORT), "sort_position")
 
 
@@ -39,17 +41,23 @@ def query_issue_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT issue_type, issue_key FROM {ledger.VIEW_PREFIX}quality_issues")
 
 
-def issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's issues and the money at stake per day and type."""
+def issue_counts(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    types: Collection[str] | None = None,
+) -> DataFrame:
+    """The ledger's issues and the money at stake per day and type, optionally for some dates or types."""
     data = Dataset(spark, data_dir)
-    return issues.issue_counts(issues.issue_facts(data.orders, data.payments))
+    return issues.issue_counts(issues.issue_facts(data.orders, data.payments), start, end, types)
 
 
 def investigation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the ledger with the reasons, if any, to investigate it and its number of issues."""
     data = Dataset(spark, data_dir)
-    days = kpis.daily_kpis_by_attempt(data.orders, data.payments)
-    return investigation.investigation_reasons(days, data.targets, quality_issues_dated(spark, data_dir))
+    days, dated_issues = issues.kpis_and_issues(data.orders, data.payments)
+    return investigation.investigation_reasons(days, data.targets, dated_issues)
 
 
 def investigate_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,8 @@ def daily_kpis_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's daily KPIs by attempt, as read back from their CSV export."""
-    data, draft = Dataset(spark, data_dir), empty_store(spark).begin()
-    exports.export_daily_kpis(draft, data.orders, data.payments)
+    draft = empty_store(spark).begin()
+    exports.export_daily_kpis(draft, daily_kpis_by_attempt(spark, data_dir))
     return exports.read_export(draft.publish(), exports.KPI_EXPORT)
 
 

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Joins whose partitions turn out to be this small are hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Parquet unpacks to several times its size, which matters when Spark decides what is small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "3",
+    # Every delivery and micro-batch repeats the same plans, whose compiled code outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than most small jobs run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from reckonry.errors import InvalidInput, MissingOutput, StaleDraft
 from reckonry.operators.merging import having_keys, upsert
 from reckonry.runtime import files
+from reckonry.runtime.scratch import materialize, temporary_folder
 from reckonry.runtime.session import no_rows
 
 # Paths inside a store are recorded relative to it, so that it can be copied or moved.
@@ -133,14 +134,20 @@ class Draft(Version):
         The batch is read several times, so it should be materialized.
         """
         self.ensure(name, batch.schema)
-        stored = self.tables[name]["files"]
+        spark, stored = self.store.spark, self.tables[name]["files"]
         kept = {path: size for path, size in stored.items() if size >= self.store.small_file_bytes}
-        if kept:
-            located = self._read_files(name, list(kept)).select(*keys, F.col("_metadata.file_path").alias("uri"))
-            for row in having_keys(located, batch.select(*keys).distinct()).select("uri").distinct().collect():
-                del kept[files.path_of_uri(self.store.spark, row.uri)]
-        affected = self._read_files(name, [path for path in stored if path not in kept])
-        self._write(name, upsert(affected, batch, keys, sequence), kept)
+        with temporary_folder(spark, "upsert") as scratch:
+            shared_keys = None
+            if kept:
+                located = self.read(name).select(*keys, F.col("_metadata.file_path").alias("_uri"))
+                matches = materialize(having_keys(located, batch.select(*keys).distinct()), scratch)
+                touched = {files.path_of_uri(spark, uri) for (uri,) in matches.select("_uri").distinct().collect()}
+                if not touched <= stored.keys():
+                    raise RuntimeError(f"{name} was read from files that it does not list: {touched - stored.keys()}")
+                kept = {path: size for path, size in kept.items() if path not in touched}
+                shared_keys = matches.select(*keys)
+            affected = self._read_files(name, [path for path in stored if path not in kept])
+            self._write(name, upsert(affected, batch, keys, sequence, shared_keys), kept)
 
     def publish(self, **notes: object) -> Version:
         """Make all changes visible at once."""

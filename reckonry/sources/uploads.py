@@ -49,7 +49,8 @@ def parse_records(uploads: DataFrame, table: Table) -> DataFrame:
     """Every record of the usable files, numbered from 1 after the header, with its columns bound by name.
 
     Values stay untrimmed text, and empty ones are null. A record with more or fewer fields than its header has
-    its text and both counts in ``malformed``, which is otherwise null.
+    its text and both counts in ``malformed``, which is otherwise null. Records are spread over the cluster before
+    their fields are split, so one huge file does not hold up the rest.
     """
     places = [F.array_position("header", name).cast("int").alias(f"{name}_at") for name in table.columns]
     layouts = (
@@ -61,6 +62,8 @@ def parse_records(uploads: DataFrame, table: Table) -> DataFrame:
     records = (
         layouts.select("*", F.posexplode(all_records).alias("record_no", "record"))
         .where("record_no > 0")
+        .drop("content")
+        .repartition("file_name", "record_no")
         .withColumn("fields", _split_fields(F.col("record")))
         .withColumn("found_fields", F.size("fields"))
     )

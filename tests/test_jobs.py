@@ -123,7 +123,7 @@ class TestControlledLoad:
         write_delivery(inbox / "1", SOUND)
         write_delivery(inbox / "2", {ORDERS: [order("O1", "7")]})
         with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-            patch.setattr(loading, "export_daily_kpis", fail)
+            patch.setattr(exports, "export_daily_kpis", fail)
             loading.load_deliveries(store, str(inbox))
         assert amounts(store.current()) == {} and not store.current().folders
         assert amounts(loading.load_deliveries(store, str(inbox)))["O1"] == 7

@@ -98,7 +98,7 @@ def test_instalments_are_mismatches_but_settle_the_order_and_are_no_duplicates(s
     orders = frame(spark, ORDERS, [order("O1"), order("O2")])
     halves = [payment(f"P{n}", "O1", "50") for n in (1, 2)] + [payment(f"P{n}", "O2", "50") for n in (9, 10, 11)]
     payments = frame(spark, PAYMENTS, halves)
-    assert issues.reconciliation_issues(orders, payments).count() == 5
+    assert issues.dated_issues(orders, payments).count() == 5
     settled = receivables.order_settlement(orders, payments).select("order_id", "settlement")
     assert_same_rows(settled, [("O1", "settled"), ("O2", "overpaid")])
     assert tuples(receivables.duplicate_charges(orders, payments)) == [("P9", "O2", 50, "P11", 0)]

@@ -83,6 +83,17 @@ class TestStore:
         assert_same_rows(table, [("a", 1), ("b", 1), (None, 2), ("c", 2)])
         assert set(untouched) <= set(table.inputFiles()) and not set(touched) & set(table.inputFiles())
 
+    @pytest.mark.parametrize("small_file_bytes", [0, 2000, 10**9])
+    def test_an_older_row_loses_whichever_files_are_searched(self, spark, store, small_file_bytes):
+        store.small_file_bytes = small_file_bytes
+        draft = store.begin()
+        draft.append("t", frame(spark, PAIRS, [("newer", 5), ("unknown age", None)]))
+        draft.append("t", frame(spark, PAIRS, [(str(number), 1) for number in range(1000)]).coalesce(1))
+        batch = frame(spark, PAIRS, [("newer", 4), ("unknown age", -1), ("7", 3), ("7", 2)])
+        draft.upsert("t", batch, ["key"], "value")
+        assert_same_rows(draft.read("t").where("value != 1"), [("newer", 5), ("unknown age", -1), ("7", 3)])
+        assert draft.read("t").count() == 1002
+
     def test_an_adopted_table_is_never_changed(self, spark, store, tmp_path):
         frame(spark, PAIRS, [("a", 1)]).write.parquet(source := str(tmp_path / "source"))
         draft = store.begin()
