@@ -44,15 +44,22 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def _cut_points(rows: DataFrame, row_count: int, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows at which new blocks start. Small groups get none, and there are a few dozen per partition at most.
+    """The rows at which new blocks start. Only hot groups get any, a few dozen per shuffle partition in all.
 
     They come from a sample, which affects the sizes of the blocks but never the result.
     """
     spark = rows.sparkSession
-    block_rows = max(hot_key_rows(spark), row_count / (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
-    sampled = rows.select(*group, *order).sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=0)
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return sampled.withColumn("_place", place).where(F.col("_place") % _SAMPLES_PER_BLOCK == 0).drop("_place")
+    hot_rows, most_blocks = hot_key_rows(spark), _BLOCKS_PER_PARTITION * shuffle_partitions(spark)
+    fraction = min(1.0, _SAMPLES_PER_BLOCK / max(hot_rows / 4, row_count / most_blocks))
+    in_group = Window.partitionBy(*group)
+    return (
+        rows.select(*group, *order)
+        .sample(fraction, seed=0)
+        .withColumn("_is_cut", F.row_number().over(in_group.orderBy(*order)) % _SAMPLES_PER_BLOCK == 0)
+        .withColumn("_is_hot", F.count("*").over(in_group) >= hot_rows * fraction)
+        .where("_is_cut AND _is_hot")
+        .select(*group, *order)
+    )
 
 
 def _with_block(rows: DataFrame, cuts: DataFrame, cut_count: int) -> DataFrame:

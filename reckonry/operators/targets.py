@@ -33,6 +33,14 @@ def kpi_target_comparison(kpis: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def _daily_actuals(orders: DataFrame) -> DataFrame:
+    """Like ``daily_revenue``, by ``metric_date``, but days with only cancelled orders are kept."""
+    live = is_live()
+    return orders.groupBy(F.col("order_date").alias("metric_date")).agg(
+        F.count_if(live).alias("order_count"), total(F.when(live, net())).alias("net_revenue")
+    )
+
+
 def derive_targets(
     orders: DataFrame, factor: Decimal | Column = TARGET_FACTOR, rate: Decimal = TARGET_RATE
 ) -> DataFrame:
@@ -40,15 +48,11 @@ def derive_targets(
 
     ``factor`` may be an expression over ``metric_date``, to plan seasons differently.
     """
-    live = is_live()
-    days = orders.groupBy(F.col("order_date").alias("metric_date")).agg(
-        total(F.when(live, net())).alias("revenue"), F.count_if(live).alias("orders")
-    )
-    return fill_days(days, "metric_date").select(
+    return fill_days(_daily_actuals(orders), "metric_date").select(
         "metric_date",
-        money_or_zero(F.col("revenue") * F.lit(factor)).alias("target_revenue"),
+        money_or_zero(F.col("net_revenue") * F.lit(factor)).alias("target_revenue"),
         F.lit(rate).cast(FRACTION).alias("target_payment_success_rate"),
-        F.coalesce("orders", F.lit(0)).alias("target_order_count"),
+        F.coalesce("order_count", F.lit(0)).alias("target_order_count"),
     )
 
 
@@ -176,14 +180,13 @@ def shortfall_payment_correlation(orders: DataFrame, payments: DataFrame, target
 
 def target_attainment_to_date(orders: DataFrame, targets: DataFrame) -> DataFrame:
     """Month-to-date revenue and orders against month-to-date targets, for every day of the span of both."""
-    actual = daily_revenue(orders).withColumnRenamed("order_date", "calendar_date")
-    planned = targets.withColumnRenamed("metric_date", "calendar_date")
+    days = _daily_actuals(orders).join(targets, "metric_date", "full").withColumnRenamed("metric_date", "calendar_date")
     month_so_far = Window.partitionBy(month_of("calendar_date")).orderBy("calendar_date")
 
     def to_date(column: str) -> Column:
         return F.coalesce(F.sum(column).over(month_so_far), F.lit(0))
 
-    running = fill_days(actual.join(planned, "calendar_date", "full"), "calendar_date").select(
+    running = fill_days(days, "calendar_date").select(
         "calendar_date",
         money(to_date("net_revenue")).alias("revenue_to_date"),
         to_date("order_count").alias("orders_to_date"),

@@ -33,6 +33,13 @@ def list_entries(spark: SparkSession, path: str) -> dict[str, int]:
     return {entry: sizes[entry] for entry in sorted(sizes) if not base_name(entry).startswith(("_", "."))}
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last name, in sort order, that matches a glob pattern within a folder."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 

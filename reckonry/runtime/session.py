@@ -27,7 +27,7 @@ SETTINGS = {
 
 # A key or group counts as hot, and is split over several tasks, from about this many rows upwards.
 HOT_KEY_SETTING = "spark.reckonry.hotKeyRows"
-_HOT_KEY_ROWS = 50_000
+_HOT_KEY_ROWS = 20_000
 
 
 def build_session(app_name: str = "reckonry", settings: Mapping[str, str] | None = None) -> SparkSession:

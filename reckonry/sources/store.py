@@ -1,8 +1,9 @@
-"""A folder of outputs that change together or not at all.
+"""Publishing a job's outputs together or not at all.
 
-A job writes everything into new subfolders and then publishes one small JSON file that lists what is current.
-Readers take the highest-numbered of these files, so they never see half a run, and a job that stops midway
-changes nothing. No file is ever overwritten or removed. One writer at a time is assumed.
+Spark cannot replace several Parquet folders in one step. A job therefore writes everything into new subfolders and
+then publishes one small JSON file that lists what is current. Readers take the highest-numbered of these files, so
+they never see half a run, and a job that stops midway changes nothing. No file is ever overwritten or removed. One
+writer at a time is assumed.
 
     <root>/versions/0000000007.json
     <root>/<output name>/<unique id>/part-...
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -26,55 +27,66 @@ from reckonry.runtime import files
 from reckonry.runtime.scratch import materialize, temporary_folder
 from reckonry.runtime.session import no_rows
 
-# Paths inside a store are recorded relative to it, so that it can be copied or moved.
-_INSIDE = "./"
-_WRITTEN_NAME = re.compile(r"[0-9a-f]{32}(\.json)?")
-# A log's last file is written anew with each record until it has this size.
-_LOG_PAGE_BYTES = 64 << 10
+_UNIQUE_ID = re.compile("[0-9a-f]{32}")
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """The files that make up a table, as a mapping from path to size."""
+
+    schema: StructType
+    sizes: Mapping[str, int] = field(default_factory=dict)
+    file_format: str = "parquet"
+
+    def only(self, paths: Iterable[str]) -> TableFiles:
+        return TableFiles(self.schema, {path: self.sizes[path] for path in sorted(paths)}, self.file_format)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not self.sizes:
+            return no_rows(spark, self.schema)
+        return spark.read.load(list(self.sizes), self.file_format, self.schema)
 
 
 @dataclass
 class Version:
     """The outputs of a store at one moment.
 
-    ``tables`` holds the schema and the files, with their sizes, of each table; ``folders`` the location of each
-    export, report or model; ``notes`` what a job wants to remember until its next run.
+    ``folders`` holds the location of each export, report or model, and ``notes`` what a job wants to remember
+    until its next run.
     """
 
     store: Store
     number: int = 0
-    tables: dict[str, dict] = field(default_factory=dict)
+    tables: dict[str, TableFiles] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise MissingOutput(f"{self.store.root} holds no table {name}")
-        return self._read_files(name, list(self.tables[name]["files"]))
+        return self.tables[name].read(self.store.spark)
 
     def folder(self, name: str) -> str:
         if name not in self.folders:
             raise MissingOutput(f"{self.store.root} holds no {name}")
         return self.folders[name]
 
-    def _read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
-        spark, table = self.store.spark, self.tables[name]
-        schema = StructType.fromJson(table["schema"])
-        return spark.read.load(list(paths), table.get("format", "parquet"), schema) if paths else no_rows(spark, schema)
-
 
 class Draft(Version):
-    """The next version in the making. It reads its own changes; nobody else does until it is published."""
+    """The next version in the making. It reads its own changes; nobody else does until it is published.
+
+    Different outputs may be written from different threads.
+    """
 
     def _new_path(self, name: str) -> str:
         return f"{self.store.root}/{name}/{uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame, kept_files: dict[str, int]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, kept: Mapping[str, int]) -> DataFrame:
         path = self._new_path(name)
         rows.write.parquet(path)
         written = files.list_entries(self.store.spark, path)
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "files": kept_files | written}
-        return self._read_files(name, list(written))
+        self.tables[name] = TableFiles(rows.schema, {**kept, **written})
+        return self.tables[name].only(written).read(self.store.spark)
 
     def new_folder(self, name: str) -> str:
         """The path at which to write the next edition of an export, report or model."""
@@ -83,7 +95,7 @@ class Draft(Version):
 
     def ensure(self, name: str, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        self.tables.setdefault(name, {"schema": schema.jsonValue(), "files": {}})
+        self.tables.setdefault(name, TableFiles(schema))
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Take the Parquet data at ``path`` as the table. It is not copied, so it must stay where it is.
@@ -97,7 +109,7 @@ class Draft(Version):
         if any("=" in files.base_name(entry) for entry in entries):
             self.replace(name, spark.read.schema(schema).parquet(path).select(schema.names))
         else:
-            self.tables[name] = {"schema": schema.jsonValue(), "files": entries}
+            self.tables[name] = TableFiles(schema, entries)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the whole table, and return them as read back."""
@@ -106,17 +118,14 @@ class Draft(Version):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as read back."""
         self.ensure(name, rows.schema)
-        return self._write(name, rows, self.tables[name]["files"])
+        return self._write(name, rows, self.tables[name].sizes)
 
     def log(self, name: str, schema: StructType, record: Mapping[str, object]) -> None:
-        """Add one record to a table that is kept as JSON Lines, which takes no Spark job."""
-        spark, line = self.store.spark, json.dumps(record) + "\n"
-        pages = dict(self.tables[name]["files"]) if name in self.tables else {}
-        if pages and pages[last_page := next(reversed(pages))] < _LOG_PAGE_BYTES:
-            line = files.read_text(spark, last_page) + line
-            del pages[last_page]
-        files.create_text(spark, page := f"{self._new_path(name)}.json", line)
-        self.tables[name] = {"schema": schema.jsonValue(), "format": "json", "files": pages | {page: len(line)}}
+        """Add one record to a table of JSON files, which takes no Spark job."""
+        self.ensure(name, schema)
+        path, line = f"{self._new_path(name)}/record.json", json.dumps(record)
+        files.create_text(self.store.spark, path, line)
+        self.tables[name] = TableFiles(schema, {**self.tables[name].sizes, path: len(line)}, "json")
 
     def withdraw(self, *names: str) -> None:
         """Leave outputs out of this version. Earlier versions keep them."""
@@ -126,58 +135,73 @@ class Draft(Version):
 
     def project(self, name: str, source: str, columns: Sequence[str]) -> None:
         """Make the table ``name`` some columns of the table ``source``. It shares the files, so nothing is written."""
-        self.tables[name] = self.tables[source] | {"schema": self.read(source).select(*columns).schema.jsonValue()}
+        self.tables[name] = TableFiles(self.read(source).select(*columns).schema, self.tables[source].sizes)
 
     def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], sequence: str | None = None) -> None:
-        """Upsert into the table, rewriting only the files that hold one of the batch's keys.
+        """Upsert into the table, keeping as they are the large files that hold none of the batch's keys.
 
         The batch is read several times, so it should be materialized.
         """
         self.ensure(name, batch.schema)
-        spark, stored = self.store.spark, self.tables[name]["files"]
-        kept = {path: size for path, size in stored.items() if size >= self.store.small_file_bytes}
+        spark, table = self.store.spark, self.tables[name]
+        touched = {path for path, size in table.sizes.items() if size < self.store.small_file_bytes}
         with temporary_folder(spark, "upsert") as scratch:
             shared_keys = None
-            if kept:
-                located = self.read(name).select(*keys, F.col("_metadata.file_path").alias("_uri"))
+            if len(touched) < len(table.sizes):
+                located = table.read(spark).select(*keys, F.col("_metadata.file_path").alias("_uri"))
                 matches = materialize(having_keys(located, batch.select(*keys).distinct()), scratch)
-                touched = {files.path_of_uri(spark, uri) for (uri,) in matches.select("_uri").distinct().collect()}
-                if not touched <= stored.keys():
-                    raise RuntimeError(f"{name} was read from files that it does not list: {touched - stored.keys()}")
-                kept = {path: size for path, size in kept.items() if path not in touched}
+                touched |= {files.path_of_uri(spark, uri) for (uri,) in matches.select("_uri").distinct().collect()}
                 shared_keys = matches.select(*keys)
-            affected = self._read_files(name, [path for path in stored if path not in kept])
-            self._write(name, upsert(affected, batch, keys, sequence, shared_keys), kept)
+            merged = upsert(table.only(touched).read(spark), batch, keys, sequence, shared_keys)
+            self._write(name, merged, table.only(table.sizes.keys() - touched).sizes)
 
     def publish(self, **notes: object) -> Version:
         """Make all changes visible at once."""
-        store = self.store
-        published = Version(store, self.number + 1, self.tables, self.folders, self.notes | notes)
-        content = _with_paths(published, lambda path: path.replace(f"{store.root}/", _INSIDE, 1))
+        published = Version(self.store, self.number + 1, self.tables, self.folders, self.notes | notes)
         try:
-            files.create_text(store.spark, store.version_path(published.number), json.dumps(content))
+            files.create_text(self.store.spark, self.store.version_path(published.number), _to_json(published))
         except FileExistsError as error:
-            raise StaleDraft(f"{store.root} has moved on from version {self.number}") from error
+            raise StaleDraft(f"{self.store.root} has moved on from version {self.number}") from error
         return published
 
 
-def _with_paths(version: Version, convert: Callable[[str], str]) -> dict:
-    """The contents of a version with every path converted."""
-    return {
-        "tables": {
-            name: table | {"files": {convert(path): size for path, size in table["files"].items()}}
-            for name, table in version.tables.items()
-        },
-        "folders": {name: convert(path) for name, path in version.folders.items()},
-        "notes": version.notes,
+def _to_json(version: Version) -> str:
+    """Paths inside the store are recorded relative to it, so that it can be copied or moved."""
+    inside = f"{version.store.root}/"
+    tables = {
+        name: {
+            "schema": table.schema.jsonValue(),
+            "format": table.file_format,
+            "files": {path.removeprefix(inside): size for path, size in table.sizes.items()},
+        }
+        for name, table in version.tables.items()
+    }
+    folders = {name: path.removeprefix(inside) for name, path in version.folders.items()}
+    return json.dumps({"tables": tables, "folders": folders, "notes": version.notes})
+
+
+def _from_json(text: str, store: Store, number: int) -> Version:
+    def resolve(path: str) -> str:
+        return path if ":/" in path else f"{store.root}/{path}"
+
+    content = json.loads(text)
+    tables = {
+        name: TableFiles(
+            StructType.fromJson(table["schema"]),
+            {resolve(path): size for path, size in table["files"].items()},
+            table["format"],
+        )
+        for name, table in content["tables"].items()
     }
+    folders = {name: resolve(path) for name, path in content["folders"].items()}
+    return Version(store, number, tables, folders, content["notes"])
 
 
 @dataclass
 class Store:
     """The folder ``root`` on any storage that Spark can write. It need not exist yet.
 
-    An upsert rewrites files under ``small_file_bytes`` without looking into them, so they do not pile up.
+    An upsert rewrites files under ``small_file_bytes`` in any case, so that they do not pile up.
     """
 
     spark: SparkSession
@@ -190,44 +214,28 @@ class Store:
     def version_path(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
 
-    def _last_number(self) -> int:
-        """Versions are numbered without gaps, so bisection finds the last one without listing them all."""
-
-        def is_published(number: int) -> bool:
-            return files.exists(self.spark, self.version_path(number))
-
-        published, unpublished = 0, 1
-        while is_published(unpublished):
-            published, unpublished = unpublished, unpublished * 2
-        while unpublished - published > 1:
-            middle = (published + unpublished) // 2
-            published, unpublished = (middle, unpublished) if is_published(middle) else (published, middle)
-        return published
-
     def version(self, number: int) -> Version:
-        """An earlier state of the store. Version 0 is empty."""
-        content = json.loads(files.read_text(self.spark, self.version_path(number))) if number else {}
-
-        def resolve(path: str) -> str:
-            return f"{self.root}/{path.removeprefix(_INSIDE)}" if path.startswith(_INSIDE) else path
-
-        return Version(self, number, **_with_paths(Version(self, number, **content), resolve))
+        """The store as it once was. Version 0 is empty."""
+        if not number:
+            return Version(self)
+        return _from_json(files.read_text(self.spark, self.version_path(number)), self, number)
 
     def current(self) -> Version:
-        return self.version(self._last_number())
+        last = files.last_match(self.spark, f"{self.root}/versions", "*.json")
+        return self.version(int(last.removesuffix(".json")) if last else 0)
 
     def begin(self) -> Draft:
         return Draft(**vars(self.current()))
 
     def unused_paths(self, keep: int = 1) -> list[str]:
-        """What none of the last ``keep`` versions refers to. While no job is writing, it is safe to delete."""
-        last = self._last_number()
+        """The folders that none of the last ``keep`` versions needs. While no job writes, they are safe to delete."""
+        last = self.current().number
         if keep < 1 or not last:
             raise InvalidInput(f"at least one version of {self.root} must exist and be kept")
         used = set()
         for version in map(self.version, range(max(last - keep, 0) + 1, last + 1)):
-            paths = [path for table in version.tables.values() for path in table["files"]]
-            used |= {*version.folders.values(), *paths, *(path.rpartition("/")[0] for path in paths)}
+            used |= set(version.folders.values())
+            used |= {path.rpartition("/")[0] for table in version.tables.values() for path in table.sizes}
         outputs = files.list_entries(self.spark, self.root)
         written = (path for output in outputs for path in files.list_entries(self.spark, output))
-        return [path for path in written if _WRITTEN_NAME.fullmatch(files.base_name(path)) and path not in used]
+        return [path for path in written if _UNIQUE_ID.fullmatch(files.base_name(path)) and path not in used]

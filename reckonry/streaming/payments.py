@@ -38,17 +38,18 @@ def start_payment_summary(feed: str, store: Store, pace: Pace = Pace()) -> Strea
 
 
 def start_payment_health(
-    feed: str, targets: DataFrame, store: Store, pace: Pace = Pace(), days: int = 7, max_delay_days: int = 366
+    feed: str, targets: DataFrame, store: Store, pace: Pace = Pace(), days: int = 7, max_delay: str | None = None
 ) -> StreamingQuery:
     """Keep each method's success rate over sliding periods of ``days`` current, against the last day's target.
 
-    The feed holds typed payments in date order. A period is final once it lies ``max_delay_days`` in the past.
+    The feed holds typed payments. By default none is too late, and the state is one row per method and day. With a
+    ``max_delay`` such as ``"60 days"``, periods that far behind the latest payment are final and leave the state.
     """
+    payments = read_feed(store.spark, feed, PAYMENTS.schema, pace).withColumn("paid_at", utc_midnight("payment_date"))
+    if max_delay:
+        payments = payments.withWatermark("paid_at", max_delay)
     periods = (
-        read_feed(store.spark, feed, PAYMENTS.schema, pace)
-        .withColumn("paid_at", utc_midnight("payment_date"))
-        .withWatermark("paid_at", f"{max_delay_days} days")
-        .groupBy("payment_method", F.window("paid_at", f"{days} days", "1 day"))
+        payments.groupBy("payment_method", F.window("paid_at", f"{days} days", "1 day"))
         .agg(F.count("*").alias("payments"), percent(F.count_if(is_success()), F.count("*")).alias("success_rate"))
         .withColumn("last_date", F.date_sub(utc_date("window.end"), 1))
     )

@@ -131,6 +131,9 @@ class _AwkwardData:
         orders += [order("SAME", "-5", units=0, status="Cancelled"), order("", buyer="", category="")]
         orders += [order('q"\N{GRINNING FACE}, \\', category="y" * 200)]
         orders += [order("ALONE", day="2030-03-20", status="cancelled"), order(" padded "), order("two\nlines")]
+        # The calendar's first and last days hold only orders that some queries leave out.
+        orders += [order("FIRST", day="2029-11-30", status="cancelled"), order("SECOND", day="2029-12-20", buyer="?")]
+        orders += [order("LAST", day="2030-06-01", status="cancelled"), order("LATTER", day="2030-05-20", buyer="?")]
         payments = [self.payment(f"P{number}", self.key("O", 330)) for number in range(900)]
         payments += [payment("SAME", "O1", "-1"), payment("LATE", "O2", "1", "2030-07-04")]
         return {
@@ -167,7 +170,8 @@ class _AwkwardData:
             elif month == 6:
                 rows = {TARGETS: rows[TARGETS]}
             for table, arrived in rows.items():
-                raw[table] += delivered(arrived, f"2030-{month:02d}-01", month * 10**12)
+                # Line numbers rise within a delivery, but not from one delivery to the next.
+                raw[table] += delivered(arrived, f"2030-{month:02d}-01", (month * 3 % 7 - 3) * 10**12)
         return {f"raw_{table.name}": self.random.sample(rows, len(rows)) for table, rows in raw.items()}
 
     def moment(self) -> datetime:

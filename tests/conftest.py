@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from reckonry.runtime.session import HOT_KEY_SETTING, build_session
 from reckonry.sources.store import Store
 
+# On tiny tables the optimising compiler costs more time than it saves.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -14,7 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={folder}",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.checkpoint.dir": str(folder / "checkpoints"),

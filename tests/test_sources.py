@@ -54,10 +54,10 @@ class TestStore:
             draft.log("log", PAIRS, {"value": size})
             draft.publish()
         unused = [Path(path).name for path in store.unused_paths(keep=2)]
+        assert unused == [Path(store.version(1).read("a").inputFiles()[0]).parent.name]
         shutil.copytree(tmp_path / "here", tmp_path / "there", ignore=lambda *_: unused)
         (tmp_path / "here").rename(tmp_path / "gone")
         moved = Store(spark, str(tmp_path / "there"))
-        assert len(unused) == 2
         assert [moved.version(2).read(name).count() for name in ("a", "b", "log")] == [2, 3, 2]
 
     def test_the_second_of_two_writers_is_refused(self, store):
@@ -66,7 +66,7 @@ class TestStore:
         with pytest.raises(StaleDraft):
             second.publish()
 
-    def test_a_log_keeps_every_record_over_many_versions_and_pages(self, store):
+    def test_a_log_keeps_every_record_over_many_versions(self, store):
         for number in range(1, 12):
             draft = store.begin()
             draft.log("log", PAIRS, {"key": "é\n" * 2000, "value": number})

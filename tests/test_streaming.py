@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS
+from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, TARGETS
 from reckonry.sources.store import Draft
 from reckonry.streaming import kpis, orders, payments, reconciliation
 from reckonry.streaming.runner import Pace
-from tests.building import arrow_table, customer, delivered, frame, order, payment
+from tests.building import arrow_table, customer, delivered, frame, order, payment, target
 from tests.comparing import assert_same_rows, tuples
 
 DAY = date(2030, 1, 1)
@@ -85,6 +85,16 @@ def test_a_running_query_keeps_its_table_current(store, order_feed):
     assert tuples(store.current().read(orders.DUPLICATES)) == [("O1", 2, DAY, date(2039, 1, 1))]
 
 
+@pytest.mark.parametrize(("max_delay", "counted"), [(None, 2), ("30 days", 1)])
+def test_a_late_payment_reopens_its_periods_unless_they_are_final(spark, store, tmp_path, max_delay, counted):
+    feed, targets = Feed(tmp_path / "payments", PAYMENTS.schema), frame(spark, TARGETS, [target()])
+    for rows in ([payment(), payment(day="2030-06-01")], [payment(day="2030-06-02")], [payment(status="failed")]):
+        feed.add(rows)
+        payments.start_payment_health(feed.folder, targets, store, max_delay=max_delay).awaitTermination()
+    period = store.current().read(payments.HEALTH).where("last_date = '2030-01-01'")
+    assert tuples(period.select("payments", "below_target")) == [(counted, counted == 2)]
+
+
 def test_late_and_repeated_payment_files_change_nothing(store, payment_feed):
     newer = delivered([payment(amount="2"), payment(amount="-3")], first_line=20)
     for rows in (newer, delivered([payment(amount="1")], first_line=10) + newer):
