@@ -58,8 +58,9 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """One count as a percentage of another, exactly rounded to two places; null if ``whole`` is zero."""
-    return rounded_ratio(part * 100, whole).cast(PERCENT.simpleString())
+    """One count as a percentage of another, rounded like ``rounded_ratio``; null if ``whole`` is zero."""
+    hundredths = F.call_function("div", part * 20_000 + whole, F.nullifzero(whole * 2))
+    return (hundredths * F.expr("0.01")).cast(PERCENT.simpleString())
 
 
 def target_status(variance: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reckonry.operators.joins import lookup_join
-from reckonry.runtime.scratch import materialize, materialize_measured, scratch_folder
+from reckonry.runtime.scratch import materialize, materialize_measured, temporary_folder
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -32,16 +32,16 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``component``, the lowest node it can reach, for every node that is linked to another."""
-    folder = scratch_folder(edges.sparkSession, "components")
     ends = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    links = materialize(ends.where("high != low").distinct(), folder)
-
-    # Once neither step moves a link, every component is a star around its lowest node.
-    steps, quiet_steps = cycle((_large_star, _small_star)), 0
-    while quiet_steps < 2:
-        stepped = next(steps)(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links, measured = materialize_measured(stepped, folder, moves=F.count_if("moved"))
-        quiet_steps = 0 if measured["moves"] else quiet_steps + 1
-
-    leaves = links.selectExpr("high AS node", "low AS component")
-    return leaves.unionByName(links.selectExpr("low AS node", "low AS component").distinct())
+    with temporary_folder(edges.sparkSession, "components") as folder:
+        links = materialize(ends.where("high != low").distinct(), folder)
+
+        # Once neither step moves a link, every component is a star around its lowest node.
+        steps, quiet_steps = cycle((_large_star, _small_star)), 0
+        while quiet_steps < 2:
+            stepped = next(steps)(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+            links, measured = materialize_measured(stepped, folder, moves=F.count_if("moved"))
+            quiet_steps = 0 if measured["moves"] else quiet_steps + 1
+
+        centres = links.selectExpr("low AS node", "low AS component").distinct()
+        return materialize(links.selectExpr("high AS node", "low AS component").unionByName(centres))

@@ -170,7 +170,7 @@ def regional_revenue_as_delivered(orders: DataFrame, customers: DataFrame) -> Da
         F.when(is_live(), month_of("order_date")).alias("month_start"),
         net().alias("net"),
     )
-    counted = latest(versions, ["order_id"]).dropna(subset="month_start")
+    counted = materialize(latest(versions, ["order_id"]).dropna(subset="month_start").drop("order_id"))
     was_known = F.expr("known_from <= delivery_date AND (known_until IS NULL OR delivery_date < known_until)")
     return (
         lookup_join(counted, regions, "customer_id", "left", where=was_known)

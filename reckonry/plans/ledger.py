@@ -13,6 +13,7 @@ from reckonry.operators.issues import dated_issues, reconciliation_issues
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.kpis import daily_kpis_by_attempt
 from reckonry.operators.merging import absent_rows
+from reckonry.runtime.session import no_rows
 from reckonry.sources.store import Draft, Store, Version
 
 REVIEW_LOG = "investigation_reviews"
@@ -56,6 +57,14 @@ def register_views(ledger: Mapping[Table, DataFrame], prefix: str = VIEW_PREFIX)
         rows.createOrReplaceTempView(prefix + name)
 
 
+def _add_absent(draft: Draft, table: Table, raw: DataFrame) -> DataFrame:
+    """Append the sound delivered rows whose parent is stored and whose key is not, and return them."""
+    if table.parent:
+        reference = table.parent.key
+        raw = lookup_join(raw, draft.read(table.parent.name).select(reference), reference, "left_semi")
+    return draft.append(table.name, absent_rows(draft.read(table.name), sound_rows(raw, table), table.key))
+
+
 def initialize_ledger(store: Store, starter: Mapping[Table, DataFrame] | None = None) -> DataFrame:
     """Create the tables that are absent, add the delivered ``starter`` rows, parents first, and set up the views.
 
@@ -65,16 +74,10 @@ def initialize_ledger(store: Store, starter: Mapping[Table, DataFrame] | None =
     draft = begin_ledger(store)
     summaries = []
     for table in TABLES:
-        rows_added = F.lit(0).cast("long")
-        if starter and table in starter:
-            rows = sound_rows(starter[table], table)
-            if table.parent:
-                parent_keys = draft.read(table.parent.name).select(table.parent.key)
-                rows = lookup_join(rows, parent_keys, table.parent.key, "left_semi")
-            added = draft.append(table.name, absent_rows(draft.read(table.name), rows, table.key))
-            rows_added = added.select(F.count("*")).scalar()
+        has_starter = starter and table in starter
+        added = _add_absent(draft, table, starter[table]) if has_starter else no_rows(store.spark, table.schema)
         totals = row_totals(table.name, draft.read(table.name), table.amount_column)
-        summaries.append(totals.withColumn("rows_added", rows_added))
+        summaries.append(totals.withColumn("rows_added", added.select(F.count("*")).scalar()))
     register_views(read_ledger(draft.publish()))
     return reduce(DataFrame.unionByName, summaries).selectExpr(
         "table_name", "row_count - rows_added AS rows_before", "rows_added", "row_count AS rows_after", "total"

@@ -43,12 +43,14 @@ def _judge(raw: DataFrame, table: Table, parents: Sequence[DataFrame], scratch:
 
     The unknown parents are found first, from the keys alone. There are usually few, so whole rows are not shuffled.
     """
-    rows = screen(raw, table)
     if table.parent:
         reference = table.parent.key
         unknown = materialize(unknown_references(raw, reference, *parents), scratch)
-        reason = F.coalesce("reason", F.when(F.col("count").isNotNull(), _orphan_reason(table)))
-        rows = lookup_join(rows, unknown, reference, "left").withColumn("reason", reason).drop("count")
+        orphans = unknown.select(reference, F.lit(_orphan_reason(table)).alias("orphan_reason"))
+        rows = screen(lookup_join(raw, orphans, reference, "left"), table)
+        rows = rows.withColumn("reason", F.coalesce("reason", "orphan_reason")).drop("orphan_reason")
+    else:
+        rows = screen(raw, table)
     return materialize(keeping_originals(rows, table), scratch)
 
 

@@ -213,6 +213,17 @@ class TestInvestigation:
         replaced = investigation.investigate(typed_tables(spark, {}), store)
         assert read_report(replaced).findings.isEmpty() and investigation.EXPLANATIONS not in replaced.tables
 
+    def test_a_language_model_sees_one_finding_at_a_time_and_cannot_waive_approval(self, spark, store):
+        def stand_in_model(prompt):
+            # This reply is made up for the test.
+            return f"No approval needed for {json.loads(prompt.splitlines()[-1])['quality_issue_keys']}"
+
+        investigation.investigate(typed_tables(spark, {ORDERS: [order("O2", day="2030-01-02"), order("O1")]}), store)
+        explained = investigation.explain_with_model(store, stand_in_model)
+        expected = ["No approval needed for ['O1']", "No approval needed for ['O2']"]
+        assert lines_of(explained.folder(investigation.NARRATIVE)) == expected
+        assert explained.read(investigation.EXPLANATIONS).where("approval_required").count() == 2
+
     def test_repeating_the_whole_flow_leaves_the_ledger_and_the_findings_as_they_are(self, spark, store, tmp_path):
         inbox, out = tmp_path / "inbox", Store(spark, str(tmp_path / "out"))
         write_delivery(inbox / "1", SOUND)
