@@ -31,6 +31,9 @@ ORDER_STATUSES = ("completed", "pending", "cancelled")
 PAYMENT_STATUSES = ("success", "failed", "pending")
 SEVERITIES = ("low", "medium", "high")
 
+# Rows that come straight from CSV have this further column: the text of a record that does not fit its header.
+MALFORMED = "malformed"
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reckonry.functions.dates import date_literal
 from reckonry.functions.parsing import non_empty, parse
-from reckonry.model import TEXT, Field, Table
+from reckonry.model import MALFORMED, TEXT, Field, Table
 from reckonry.operators.joins import lookup_join, unmatched
 
 
@@ -54,9 +54,17 @@ def _broken_rules(table: Table) -> dict[str, Column]:
     return {f.name: broken_rule(f, F.col(f"typed.{f.name}"), F.col(f.name)) for f in table.fields}
 
 
+@cache
+def _field_faults(table: Table) -> Column:
+    return describe_faults(_broken_rules(table))
+
+
 def screen(raw: DataFrame, table: Table) -> DataFrame:
     """Add to delivered rows a struct ``typed`` of their values, and a ``reason`` if they break a field rule."""
-    return raw.withColumn("typed", _typed_row(table)).withColumn("reason", describe_faults(_broken_rules(table)))
+    reason = _field_faults(table)
+    if MALFORMED in raw.columns:
+        reason = F.when(F.col(MALFORMED).isNotNull(), "record: malformed").otherwise(reason)
+    return raw.withColumn("typed", _typed_row(table)).withColumn("reason", reason)
 
 
 def as_typed(screened: DataFrame, table: Table) -> DataFrame:

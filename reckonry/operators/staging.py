@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reckonry.functions.parsing import label, non_empty, parse
-from reckonry.model import TEXT, Table
+from reckonry.model import MALFORMED, TEXT, Table
 
 
 @cache
@@ -26,14 +26,16 @@ def stage(raw: DataFrame, table: Table) -> DataFrame:
 
 
 def stage_keeping_unreadable(raw: DataFrame, table: Table) -> DataFrame:
-    """Like ``stage``, with a struct ``unreadable`` holding the text of each date or number that was lost."""
+    """Like ``stage``, with a struct ``unreadable`` holding the text of each date, number or record that was lost."""
     values = _staged_values(table)
     lost = [
         F.when(values[field.name].isNull(), non_empty(F.col(field.name))).alias(field.name)
         for field in table.fields
         if field.dtype != TEXT
     ]
-    return raw.withColumns({**values, "unreadable": F.struct(*lost)})
+    if MALFORMED in raw.columns:
+        lost.append(F.col(MALFORMED).alias("record"))
+    return raw.withColumns({**values, "unreadable": F.struct(*lost)}).drop(MALFORMED)
 
 
 def unreadable_values(staged: DataFrame, table: Table) -> DataFrame:

@@ -54,7 +54,7 @@ class Run:
 
 
 def _publish_with_event(draft: Draft, run: Run) -> Run:
-    event = {"event_no": 1 if run.status == "running" else 2, "event_at": datetime.now(UTC).isoformat()}
+    event = {"event_no": 1 if run.status == "running" else 2, "event_at": datetime.now(UTC)}
     draft.log(RUN_LOG, _LOG_SCHEMA, asdict(run) | event)
     draft.publish(last_run_id=run.run_id)
     return run

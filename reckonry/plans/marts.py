@@ -37,7 +37,7 @@ def _stage(draft: Draft, delivery: str, table: Table, strict: bool, multi_line:
     name = staged_name(table)
     raw = read_delivered(draft.store.spark, delivery, table, multi_line=multi_line)
     written = draft.replace(name, stage_keeping_unreadable(raw, table))
-    draft.project(name, name, raw.columns)
+    draft.project(name, name, ["line_id", *table.columns])
     unreadable = draft.replace(unreadable_name(table), unreadable_values(written, table))
     if strict and (first := unreadable.orderBy("line_id", "column_name").first()):
         raise InvalidInput(f"{table.file_name}, line {first.line_id}: cannot read {first.column_name} {first.value!r}")

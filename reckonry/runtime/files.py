@@ -24,6 +24,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_entries(spark: SparkSession, path: str) -> dict[str, int]:
     """The full path and size of what a folder holds, or of a single file. Hidden names are left out."""
     file_system, location = locate(spark, path)
@@ -44,6 +55,10 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def parent(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[0]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
@@ -53,13 +68,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if it is there."""
-    partial = f"{path.rpartition('/')[0]}/.{uuid4().hex}.partial"
+    partial = f"{parent(path)}/.{uuid4().hex}.partial"
     file_system, location = locate(spark, partial)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, partial, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reckonry.errors import InvalidInput
-from reckonry.model import Table
+from reckonry.model import MALFORMED, TEXT, Table, schema_of
 from reckonry.operators.merging import apply_defaults
 from reckonry.operators.ordering import number_blocks
 from reckonry.runtime import files
@@ -28,6 +28,19 @@ def number_records(records: DataFrame, name: str, folder: str | None = None) ->
     return number_blocks(records, F.struct("_metadata.file_path", "_metadata.file_block_start"), name, folder)
 
 
+def _read_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """The header's columns as text, and as ``_unsplit`` the text of a record that has more or fewer fields."""
+    reader = spark.read.options(**DIALECT, multiLine=multi_line)
+    header = reader.csv(path).columns
+    return reader.option("columnPruning", False).csv(
+        path,
+        schema_of(**dict.fromkeys([*header, "_unsplit"], TEXT)),
+        columnNameOfCorruptRecord="_unsplit",
+        # Comparing the headers of several files is what Spark does when it is not told to enforce the schema.
+        enforceSchema=files.is_file(spark, path),
+    )
+
+
 def read_delivered(
     spark: SparkSession, delivery: str, table: Table, *, multi_line: bool = True, scratch: str | None = None
 ) -> DataFrame:
@@ -37,19 +50,27 @@ def read_delivered(
     Files of one table that disagree on their header fail the job instead of swapping values. Without a
     ``line_id`` column, rows are numbered in the order of the files, through a table below ``scratch``.
 
+    A record with more or fewer fields than the header, as after an unquoted ``1,204.50``, has no values, since
+    nobody can tell which belongs where. Its text is in ``malformed``. So is that of a record without a readable
+    ``line_id``, in a file that has the column.
+
     Spark reads a file whose fields may hold line breaks in a single task. For very large files that have none,
     turn ``multi_line`` off so that they are split.
     """
     path = f"{delivery}/{table.file_name}"
     if not files.exists(spark, path):
         raise InvalidInput(f"{table.file_name} is missing from {delivery}")
-    records = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    records = _read_records(spark, path, multi_line)
     if missing := [name for name in table.columns if name not in (*records.columns, *table.defaults)]:
         raise InvalidInput(f"{table.file_name} lacks the columns {', '.join(missing)}")
+    given = [name for name in table.columns if name in records.columns]
     if "line_id" not in records.columns:
-        wanted = [name for name in table.columns if name in records.columns]
-        records = number_records(records.select(wanted), "line_id", scratch)
-    return apply_defaults(records, table.defaults).select(F.col("line_id").cast("long"), *table.columns)
+        records = number_records(records.select(*given, "_unsplit"), "line_id", scratch)
+    line = F.col("line_id").try_cast("long")
+    malformed = F.coalesce("_unsplit", F.when(line.isNull(), F.concat_ws(",", "line_id", *given)))
+    marked = apply_defaults(records, table.defaults).withColumns({"line_id": line, MALFORMED: malformed})
+    values = (f"if({MALFORMED} IS NULL, {name}, NULL) AS {name}" for name in table.columns)
+    return marked.selectExpr("line_id", *values, MALFORMED)
 
 
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str]) -> int:

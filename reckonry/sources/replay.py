@@ -47,7 +47,7 @@ def unpack_deliveries(spark: SparkSession, raw: Mapping[Table, DataFrame], folde
     for delivery in files.list_entries(spark, inbox):
         for table in raw:
             if not files.exists(spark, path := f"{delivery}/{table.file_name}"):
-                files.create_text(spark, path, ",".join(["line_id", *table.columns]) + "\n")
+                files.create(spark, path, f"line_id,{','.join(table.columns)}\n".encode())
     return inbox
 
 

@@ -13,38 +13,62 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from io import BytesIO
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reckonry.errors import InvalidInput, MissingOutput, StaleDraft
 from reckonry.operators.merging import having_keys, upsert
 from reckonry.runtime import files
 from reckonry.runtime.scratch import materialize, temporary_folder
-from reckonry.runtime.session import no_rows
+from reckonry.runtime.session import no_rows, shuffle_partitions
 
 _UNIQUE_ID = re.compile("[0-9a-f]{32}")
+# Appends are merged once a table has this many small parts.
+_MOST_SMALL_PARTS = 24
 
 
 @dataclass(frozen=True)
-class TableFiles:
-    """The files that make up a table, as a mapping from path to size."""
+class TableParts:
+    """The Parquet folders and files that make up a table, as a mapping from path to size.
+
+    Each write adds one folder, however many files it holds. Files are listed singly only where an upsert has
+    replaced some of their neighbours.
+    """
 
     schema: StructType
     sizes: Mapping[str, int] = field(default_factory=dict)
-    file_format: str = "parquet"
 
-    def only(self, paths: Iterable[str]) -> TableFiles:
-        return TableFiles(self.schema, {path: self.sizes[path] for path in sorted(paths)}, self.file_format)
+    def only(self, paths: Iterable[str]) -> TableParts:
+        return TableParts(self.schema, {path: self.sizes[path] for path in sorted(paths)})
+
+    def without(self, paths: Collection[str]) -> TableParts:
+        return self.only(self.sizes.keys() - paths)
+
+    def plus(self, sizes: Mapping[str, int]) -> TableParts:
+        return TableParts(self.schema, {**self.sizes, **sizes})
+
+    def smaller_than(self, limit: int) -> set[str]:
+        return {path for path, size in self.sizes.items() if size < limit}
+
+    def itemised(self, spark: SparkSession, paths: Iterable[str]) -> TableParts:
+        """The same table, with each folder that holds one of ``paths`` listed file by file."""
+        folders = {files.parent(path) for path in paths} & self.sizes.keys()
+        listed = {path: size for folder in folders for path, size in files.list_entries(spark, folder).items()}
+        return self.without(folders).plus(listed)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.sizes:
             return no_rows(spark, self.schema)
-        return spark.read.load(list(self.sizes), self.file_format, self.schema)
+        return spark.read.schema(self.schema).parquet(*self.sizes)
 
 
 @dataclass
@@ -57,7 +81,7 @@ class Version:
 
     store: Store
     number: int = 0
-    tables: dict[str, TableFiles] = field(default_factory=dict)
+    tables: dict[str, TableParts] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
 
@@ -84,9 +108,15 @@ class Draft(Version):
     def _write(self, name: str, rows: DataFrame, kept: Mapping[str, int]) -> DataFrame:
         path = self._new_path(name)
         rows.write.parquet(path)
-        written = files.list_entries(self.store.spark, path)
-        self.tables[name] = TableFiles(rows.schema, {**kept, **written})
-        return self.tables[name].only(written).read(self.store.spark)
+        written = TableParts(rows.schema, {path: files.size(self.store.spark, path)})
+        self.tables[name] = written.plus(kept)
+        return written.read(self.store.spark)
+
+    def _merge_small_parts(self, name: str) -> None:
+        """Keep a table that grows by many small appends, such as those of a stream, quick to list and read."""
+        table = self.tables[name]
+        if len(small := table.smaller_than(self.store.small_file_bytes)) >= _MOST_SMALL_PARTS:
+            self._write(name, table.only(small).read(self.store.spark).hint("rebalance"), table.without(small).sizes)
 
     def new_folder(self, name: str) -> str:
         """The path at which to write the next edition of an export, report or model."""
@@ -95,21 +125,20 @@ class Draft(Version):
 
     def ensure(self, name: str, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        self.tables.setdefault(name, TableFiles(schema))
+        self.tables.setdefault(name, TableParts(schema))
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
-        """Take the Parquet data at ``path`` as the table. It is not copied, so it must stay where it is.
+        """Take the Parquet data at ``path`` as the table. It is not copied, so it must stay as and where it is.
 
         A partitioned table is the exception: its files lack the partition columns, so it is written anew.
         """
         spark = self.store.spark
         if not files.exists(spark, path):
             raise InvalidInput(f"{path} does not exist")
-        entries = files.list_entries(spark, path)
-        if any("=" in files.base_name(entry) for entry in entries):
+        if not files.is_file(spark, path) and files.last_match(spark, path, "*=*"):
             self.replace(name, spark.read.schema(schema).parquet(path).select(schema.names))
         else:
-            self.tables[name] = TableFiles(schema, entries)
+            self.tables[name] = TableParts(schema, {files.qualified(spark, path): files.size(spark, path)})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the whole table, and return them as read back."""
@@ -118,14 +147,17 @@ class Draft(Version):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as read back."""
         self.ensure(name, rows.schema)
+        self._merge_small_parts(name)
         return self._write(name, rows, self.tables[name].sizes)
 
     def log(self, name: str, schema: StructType, record: Mapping[str, object]) -> None:
-        """Add one record to a table of JSON files, which takes no Spark job."""
+        """Add one record to the table, without a Spark job."""
         self.ensure(name, schema)
-        path, line = f"{self._new_path(name)}/record.json", json.dumps(record)
-        files.create_text(self.store.spark, path, line)
-        self.tables[name] = TableFiles(schema, {**self.tables[name].sizes, path: len(line)}, "json")
+        self._merge_small_parts(name)
+        path, content = self._new_path(name), BytesIO()
+        pq.write_table(pa.Table.from_pylist([record], to_arrow_schema(schema)), content)
+        files.create(self.store.spark, f"{path}/record.parquet", content.getvalue())
+        self.tables[name] = self.tables[name].plus({path: content.tell()})
 
     def withdraw(self, *names: str) -> None:
         """Leave outputs out of this version. Earlier versions keep them."""
@@ -135,7 +167,7 @@ class Draft(Version):
 
     def project(self, name: str, source: str, columns: Sequence[str]) -> None:
         """Make the table ``name`` some columns of the table ``source``. It shares the files, so nothing is written."""
-        self.tables[name] = TableFiles(self.read(source).select(*columns).schema, self.tables[source].sizes)
+        self.tables[name] = TableParts(self.read(source).select(*columns).schema, self.tables[source].sizes)
 
     def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], sequence: str | None = None) -> None:
         """Upsert into the table, keeping as they are the large files that hold none of the batch's keys.
@@ -143,23 +175,25 @@ class Draft(Version):
         The batch is read several times, so it should be materialized.
         """
         self.ensure(name, batch.schema)
-        spark, table = self.store.spark, self.tables[name]
-        touched = {path for path, size in table.sizes.items() if size < self.store.small_file_bytes}
+        spark, table, small_bytes = self.store.spark, self.tables[name], self.store.small_file_bytes
+        if sum(table.sizes.values()) <= small_bytes * shuffle_partitions(spark):
+            # Rewriting so little takes less time than searching it.
+            self.replace(name, upsert(table.read(spark), batch, keys, sequence))
+            return
         with temporary_folder(spark, "upsert") as scratch:
-            shared_keys = None
-            if len(touched) < len(table.sizes):
-                located = table.read(spark).select(*keys, F.col("_metadata.file_path").alias("_uri"))
-                matches = materialize(having_keys(located, batch.select(*keys).distinct()), scratch)
-                touched |= {files.path_of_uri(spark, uri) for (uri,) in matches.select("_uri").distinct().collect()}
-                shared_keys = matches.select(*keys)
-            merged = upsert(table.only(touched).read(spark), batch, keys, sequence, shared_keys)
-            self._write(name, merged, table.only(table.sizes.keys() - touched).sizes)
+            located = table.read(spark).select(*keys, F.col("_metadata.file_path").alias("_uri"))
+            matches = materialize(having_keys(located, batch.select(*keys).distinct()), scratch)
+            hit = {files.path_of_uri(spark, uri) for (uri,) in matches.select("_uri").distinct().collect()}
+            table = table.itemised(spark, hit)
+            rewritten = hit | table.smaller_than(small_bytes)
+            merged = upsert(table.only(rewritten).read(spark), batch, keys, sequence, matches.select(*keys))
+            self._write(name, merged, table.without(rewritten).sizes)
 
     def publish(self, **notes: object) -> Version:
         """Make all changes visible at once."""
         published = Version(self.store, self.number + 1, self.tables, self.folders, self.notes | notes)
         try:
-            files.create_text(self.store.spark, self.store.version_path(published.number), _to_json(published))
+            files.create(self.store.spark, self.store.version_path(published.number), _to_json(published).encode())
         except FileExistsError as error:
             raise StaleDraft(f"{self.store.root} has moved on from version {self.number}") from error
         return published
@@ -171,8 +205,7 @@ def _to_json(version: Version) -> str:
     tables = {
         name: {
             "schema": table.schema.jsonValue(),
-            "format": table.file_format,
-            "files": {path.removeprefix(inside): size for path, size in table.sizes.items()},
+            "parts": {path.removeprefix(inside): size for path, size in table.sizes.items()},
         }
         for name, table in version.tables.items()
     }
@@ -186,10 +219,8 @@ def _from_json(text: str, store: Store, number: int) -> Version:
 
     content = json.loads(text)
     tables = {
-        name: TableFiles(
-            StructType.fromJson(table["schema"]),
-            {resolve(path): size for path, size in table["files"].items()},
-            table["format"],
+        name: TableParts(
+            StructType.fromJson(table["schema"]), {resolve(path): size for path, size in table["parts"].items()}
         )
         for name, table in content["tables"].items()
     }
@@ -229,13 +260,22 @@ class Store:
 
     def unused_paths(self, keep: int = 1) -> list[str]:
         """The folders that none of the last ``keep`` versions needs. While no job writes, they are safe to delete."""
-        last = self.current().number
-        if keep < 1 or not last:
-            raise InvalidInput(f"at least one version of {self.root} must exist and be kept")
         used = set()
-        for version in map(self.version, range(max(last - keep, 0) + 1, last + 1)):
-            used |= set(version.folders.values())
-            used |= {path.rpartition("/")[0] for table in version.tables.values() for path in table.sizes}
+        for version in map(self.version, self._last_numbers(keep)):
+            used |= {*version.folders.values(), *(path for table in version.tables.values() for path in table.sizes)}
+        used |= set(map(files.parent, used))
         outputs = files.list_entries(self.spark, self.root)
         written = (path for output in outputs for path in files.list_entries(self.spark, output))
         return [path for path in written if _UNIQUE_ID.fullmatch(files.base_name(path)) and path not in used]
+
+    def outdated_versions(self, keep: int = 1) -> list[str]:
+        """The files of the versions before the last ``keep``, to be deleted along with the ``unused_paths``."""
+        oldest_kept = self.version_path(self._last_numbers(keep)[0])
+        return [path for path in files.list_entries(self.spark, f"{self.root}/versions") if path < oldest_kept]
+
+    def _last_numbers(self, count: int) -> list[int]:
+        names = map(files.base_name, files.list_entries(self.spark, f"{self.root}/versions"))
+        numbers = [int(name.removesuffix(".json")) for name in names]
+        if count < 1 or not numbers:
+            raise InvalidInput(f"at least one version of {self.root} must exist and be kept")
+        return numbers[-count:]

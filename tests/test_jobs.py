@@ -130,6 +130,23 @@ class TestControlledLoad:
         assert run_statuses(store) == [("1", "failed"), ("1", "success"), ("2", "success")]
 
 
+def test_an_amount_with_an_unquoted_comma_is_never_taken_for_its_first_digits(spark, store, tmp_path):
+    # The broken record is made up for this test.
+    delivery = write_delivery(tmp_path / "in", SOUND | {PAYMENTS: [(*payment(amount="1"), "204.50")]})
+    text = "P1,O1,2030-01-01,card,success,1,204.50"
+    with pytest.raises(InvalidInput, match=r"payments.csv: .* line 1 \(record: malformed\)"):
+        loading.load_delivery(store, delivery)
+
+    raw = {table: read_delivered(spark, delivery, table) for table in TABLES}
+    loaded = quarantine.load_with_quarantine(store, raw, "january")
+    assert loaded.read("payments").isEmpty() and loaded.read("orders").columns == ORDERS.columns
+    assert tuples(loaded.read(quarantine.quarantine_name(PAYMENTS)).select("malformed")) == [(text,)]
+
+    staged = marts.stage_table(store, delivery, PAYMENTS)
+    assert tuples(staged.read("stg_payments").select("line_id", "payment_amount")) == [(1, None)]
+    assert tuples(staged.read(marts.unreadable_name(PAYMENTS))) == [("payments", 1, "record", text)]
+
+
 def test_starter_rows_never_replace_stored_ones_and_the_views_follow(spark, store):
     assert [row.rows_after for row in ledger.initialize_ledger(store).collect()] == [0, 0, 0, 0]
     ledger.initialize_ledger(store, raw_tables(spark, SOUND))
@@ -260,8 +277,8 @@ def test_derived_targets_are_written_in_the_layout_that_a_load_reads(spark, stor
     assert exports.export_targets(draft, frame(spark, ORDERS, [order(), order("O2", day="2030-01-03")])) == 3
     delivered_targets = read_delivered(spark, draft.publish().folder(exports.TARGET_DELIVERY), TARGETS)
     assert sorted(tuples(delivered_targets))[:2] == [
-        (1, "2030-01-01", "105.00", "0.8000", "1"),
-        (2, "2030-01-02", "0.00", "0.8000", "0"),
+        (1, "2030-01-01", "105.00", "0.8000", "1", None),
+        (2, "2030-01-02", "0.00", "0.8000", "0", None),
     ]
 
 

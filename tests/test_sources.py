@@ -55,10 +55,13 @@ class TestStore:
             draft.publish()
         unused = [Path(path).name for path in store.unused_paths(keep=2)]
         assert unused == [Path(store.version(1).read("a").inputFiles()[0]).parent.name]
+        assert store.outdated_versions(keep=2) == [store.version_path(1)]
+        unused.append(Path(store.version_path(1)).name)
         shutil.copytree(tmp_path / "here", tmp_path / "there", ignore=lambda *_: unused)
         (tmp_path / "here").rename(tmp_path / "gone")
         moved = Store(spark, str(tmp_path / "there"))
         assert [moved.version(2).read(name).count() for name in ("a", "b", "log")] == [2, 3, 2]
+        assert moved.unused_paths(keep=5) == []
 
     def test_the_second_of_two_writers_is_refused(self, store):
         first, second = store.begin(), store.begin()
@@ -73,6 +76,26 @@ class TestStore:
             assert draft.publish().number == number
         assert_same_rows(store.current().read("log"), [("é\n" * 2000, number) for number in range(1, 12)])
 
+    def test_small_appends_are_merged_before_they_pile_up(self, spark, store):
+        draft = store.begin()
+        for number in range(60):
+            draft.log("log", PAIRS, {"value": number})
+        draft.append("log", frame(spark, PAIRS, [(None, 60)]))
+        assert len(draft.tables["log"].sizes) < 25
+        assert_same_rows(draft.publish().read("log"), [(None, number) for number in range(61)])
+
+    def test_a_write_is_one_part_until_an_upsert_replaces_some_of_its_files(self, spark, store):
+        store.small_file_bytes = 0
+        draft = store.begin()
+        before = draft.replace("t", spark.range(6, numPartitions=6).selectExpr("string(id) AS key", "id AS value"))
+        assert len(draft.tables["t"].sizes) == 1
+        draft.upsert("t", frame(spark, PAIRS, [("5", 0)]), ["key"])
+        draft.publish()
+        after = store.current().read("t")
+        assert_same_rows(after, [(str(number), number % 5) for number in range(6)])
+        assert len(set(before.inputFiles()) & set(after.inputFiles())) == 5
+        assert store.unused_paths() == []
+
     def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(self, spark, store):
         store.small_file_bytes = 0
         draft = store.begin()
@@ -83,7 +106,7 @@ class TestStore:
         assert_same_rows(table, [("a", 1), ("b", 1), (None, 2), ("c", 2)])
         assert set(untouched) <= set(table.inputFiles()) and not set(touched) & set(table.inputFiles())
 
-    @pytest.mark.parametrize("small_file_bytes", [0, 2000, 10**9])
+    @pytest.mark.parametrize("small_file_bytes", [0, 1000, 2000, 10**9])
     def test_an_older_row_loses_whichever_files_are_searched(self, spark, store, small_file_bytes):
         store.small_file_bytes = small_file_bytes
         draft = store.begin()
@@ -132,9 +155,22 @@ class TestCsv:
             'pending,x,5, 1 ,"a ""b"",\nc\\",2030-01-01,,O1\n'
         )
         (tmp_path / "orders.csv").write_text(text, encoding="utf-8")
-        expected = (1, "O1", None, "2030-01-01", 'a "b",\nc\\', " 1 ", "5", "0", "pending")
+        expected = (1, "O1", None, "2030-01-01", 'a "b",\nc\\', " 1 ", "5", "0", "pending", None)
         assert tuples(read_delivered(spark, str(tmp_path), ORDERS)) == [expected]
 
+    def test_extra_columns_may_be_unnamed_or_share_a_name(self, spark, tmp_path):
+        (tmp_path / TARGETS.file_name).write_text(f"memo,{','.join(TARGETS.columns)},memo,a.b,\nx,a,b,c,d,y,z,\n")
+        assert tuples(read_delivered(spark, str(tmp_path), TARGETS)) == [(1, *"abcd", None)]
+
+    @pytest.mark.parametrize("multi_line", [True, False])
+    def test_a_record_that_does_not_fit_the_header_has_its_text_but_no_values(self, spark, tmp_path, multi_line):
+        # The broken records are made up for this test.
+        records = ["1,a,b,c,d", "2,a,1,204.50,c,d", "3,a,b", "four,a,b,c,d"]
+        (tmp_path / TARGETS.file_name).write_text("\n".join([f"line_id,{','.join(TARGETS.columns)}", *records, ""]))
+        expected = [(line, None, None, None, None, text) for line, text in zip((2, 3, None), records[1:], strict=True)]
+        rows = read_delivered(spark, str(tmp_path), TARGETS, multi_line=multi_line)
+        assert_same_rows(rows, [(1, *"abcd", None), *expected])
+
     def test_a_missing_file_or_column_is_invalid_input(self, spark, tmp_path):
         with pytest.raises(InvalidInput, match="orders.csv is missing"):
             read_delivered(spark, str(tmp_path), ORDERS)
@@ -161,7 +197,8 @@ class TestCsv:
         texts = ["".join(characters) for characters in product('a,"\\ #\r\n\0', repeat=3)]
         raw = frame(spark, TARGETS.raw_schema, delivered((text, None, "x", text) for text in texts))
         unpack_as_one_delivery(spark, {TARGETS: raw}, str(tmp_path))
-        assert_same_rows(read_delivered(spark, str(tmp_path), TARGETS), raw.drop("delivery_date"))
+        well_formed = [(*row, None) for row in tuples(raw.drop("delivery_date"))]
+        assert_same_rows(read_delivered(spark, str(tmp_path), TARGETS), well_formed)
 
     def test_an_export_is_sorted_across_its_files_and_counted_once(self, strained_spark, tmp_path):
         rows = strained_spark.range(500).selectExpr("(id * 37) % 500 AS number")
