@@ -10,6 +10,7 @@ from reckonry.operators import investigation, issues, reviews
 from reckonry.plans import exports, ledger
 from reckonry.plans import investigation as investigation_jobs
 from reckonry.plans import reviews as review_jobs
+from reckonry.plans.investigation import KEYS_PER_ROW
 from reckonry.queries.rehearsal import CLOCK, delivery_inbox, empty_store, ledger_store
 from reckonry.runtime.scratch import materialize
 from reckonry.sources.csv_files import number_records
@@ -18,8 +19,9 @@ from reckonry.sources.reports import read_report
 from reckonry.sources.store import Version
 
 
-def _investigated(data: Dataset, now: datetime = CLOCK) -> Version:
-    return investigation_jobs.investigate(data.ledger_tables(ORDERS, PAYMENTS, TARGETS), empty_store(data.spark), now)
+def _investigated(data: Dataset, now: datetime = CLOCK, keys_per_row: int | None = KEYS_PER_ROW) -> Version:
+    ledger_tables, out = data.ledger_tables(ORDERS, PAYMENTS, TARGETS), empty_store(data.spark)
+    return investigation_jobs.investigate(ledger_tables, out, now, keys_per_row)
 
 
 def quality_issues_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def investigation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investigate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that miss a target or hold an issue, as read back from the JSON report."""
-    return read_report(_investigated(Dataset(spark, data_dir))).findings
+    return read_report(_investigated(Dataset(spark, data_dir), keys_per_row=None)).findings
 
 
 def investigation_report(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
@@ -73,7 +75,7 @@ def investigation_report(spark: SparkSession, data_dir: str, now: datetime = CLO
 
 def evidence_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One self-contained evidence record per finding of the saved report."""
-    out = _investigated(Dataset(spark, data_dir)).store
+    out = _investigated(Dataset(spark, data_dir), keys_per_row=None).store
     return investigation_jobs.prepare_evidence(out).read(investigation_jobs.EVIDENCE)
 
 
@@ -87,8 +89,9 @@ def explain_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_investigate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings after the whole production flow: load every delivery, export, investigate, prepare evidence."""
     data = Dataset(spark, data_dir)
+    store, out = ledger_store(data), empty_store(spark)
     with delivery_inbox(data) as inbox:
-        published = investigation_jobs.load_and_investigate(ledger_store(data), inbox, empty_store(spark), CLOCK)
+        published = investigation_jobs.load_and_investigate(store, inbox, out, CLOCK, keys_per_row=None)
     return read_report(published).findings
 
 

@@ -18,6 +18,9 @@ from reckonry.runtime.session import is_local
 # ``spark.reckonry.jdbc.url``, ``.user``, ``.password`` and so on are passed to Spark's JDBC source.
 SETTING_PREFIX = "spark.reckonry.jdbc."
 
+# Not every database allows a longer VARCHAR. Beyond it, Spark picks the database's type for unlimited text.
+_WIDEST_VARCHAR = 4000
+
 
 def _text_column_types(rows: DataFrame, table: Table) -> str:
     """Text columns as wide as the ledger allows, or as their longest value in bytes, which some databases count."""
@@ -27,7 +30,7 @@ def _text_column_types(rows: DataFrame, table: Table) -> str:
         if text.max_length
     ]
     measured = rows.select(widths).first().asDict() if widths else {}
-    return ", ".join(f"{name} VARCHAR({width})" for name, width in measured.items())
+    return ", ".join(f"{name} VARCHAR({width})" for name, width in measured.items() if width <= _WIDEST_VARCHAR)
 
 
 @dataclass(frozen=True)

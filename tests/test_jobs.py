@@ -8,6 +8,7 @@ import pytest
 from reckonry.errors import ControlTotalMismatch, InvalidInput
 from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, REVIEW_INBOX_SCHEMA, TABLES, TARGETS
 from reckonry.operators.constraints import ledger_integrity
+from reckonry.operators.investigation import report_headline
 from reckonry.operators.kpis import daily_revenue
 from reckonry.plans import dashboard, database, exports, history, investigation, ledger, loading, marts, quarantine
 from reckonry.plans.drill import load_until_stopped
@@ -230,6 +231,22 @@ class TestInvestigation:
         replaced = investigation.investigate(typed_tables(spark, {}), store)
         assert read_report(replaced).findings.isEmpty() and investigation.EXPLANATIONS not in replaced.tables
 
+    def test_a_finding_with_very_many_keys_is_continued_and_still_counts_once(self, strained_spark, tmp_path):
+        keys = sorted(f"O{number}" for number in range(250))
+        tables = typed_tables(strained_spark, {ORDERS: [*map(order, keys), order("NEXT", day="2030-01-02")]})
+        out = Store(strained_spark, str(tmp_path))
+        folder = investigation.investigate(tables, out, NOW, keys_per_row=100).folder("report")
+        listed = [json.loads(line)["quality_issue_keys"] for line in lines_of(f"{folder}/findings")]
+        assert listed == [keys[:100], keys[100:200], keys[200:], ["NEXT"]]
+
+        report = read_report(out.current())
+        (headline,) = tuples(report_headline(report.summary, report.findings))
+        assert headline[2:] == (["2030-01-01", "2030-01-02"], 2, 0, 251, 251)
+        evidence = investigation.prepare_evidence(out).read(investigation.EVIDENCE)
+        assert_same_rows(evidence.select("issue_count"), [(100,), (100,), (50,), (1,)])
+        first, _ = sorted(investigation.explain(tables, out).read(investigation.EXPLANATIONS).collect())
+        assert "Quality issues: 250, such as O0, O1, O10." in first.evidence
+
     def test_a_language_model_sees_one_finding_at_a_time_and_cannot_waive_approval(self, spark, store):
         def stand_in_model(prompt):
             # This reply is made up for the test.
@@ -285,7 +302,7 @@ def test_derived_targets_are_written_in_the_layout_that_a_load_reads(spark, stor
 class TestDatabase:
     def test_a_repeated_publication_replaces_the_earlier_one_and_values_survive(self, spark):
         rows = [order("é\N{GRINNING FACE}" * 10, "9999999999.99", "1900-01-01"), order("o1 ", "0.01"), order("O1")]
-        tables = typed_tables(spark, {ORDERS: rows})
+        tables = typed_tables(spark, {ORDERS: [*rows, order("WORDY", category="x" * 40_000)]})
         with embedded_database(spark) as target_database:
             database.publish_ledger(typed_tables(spark, {ORDERS: [order("OLD")]}), target_database)
             database.publish_ledger(tables, target_database)
