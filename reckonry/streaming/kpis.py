@@ -2,7 +2,8 @@
 
 A streaming aggregate cannot take a row back. The store therefore keeps the current version of each order and
 payment, and each micro-batch adds to the daily counters what its orders contribute now, less what they did
-before.
+before. The stored rows are only scanned for that. A batch that touches too many orders to broadcast their ids,
+such as a backfill, has the counters summed afresh instead, which takes one shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reckonry.functions.measures import is_live, is_success, net, percent, total_or_zero
 from reckonry.model import ORDERS, PAYMENTS
+from reckonry.operators.joins import fits_broadcast
 from reckonry.operators.staging import stage
 from reckonry.runtime.scratch import materialize
 from reckonry.runtime.session import together
@@ -20,21 +22,21 @@ from reckonry.streaming.runner import Pace, maintain, on_stored_batch, read_feed
 DAILY_KPIS = "daily_kpis"
 _CURRENT_ORDERS = "current_orders"
 _CURRENT_PAYMENTS = "current_payments"
+_CURRENT = (_CURRENT_ORDERS, _CURRENT_PAYMENTS)
 
 
-def _contribution(orders: DataFrame, payments: DataFrame, order_ids: DataFrame, sign: int) -> DataFrame:
-    """What the orders with the given ids add to each day's counters, times ``sign``."""
-    paid = payments.where("succeeded").select("order_id").distinct().join(order_ids, "order_id")
+def _counters(orders: DataFrame, payments: DataFrame, sign: int = 1) -> DataFrame:
+    """What the orders add to each day's counters, times ``sign``."""
+    paid = payments.where("succeeded").select("order_id").distinct().withColumn("succeeded", F.lit(True))
     return (
         orders.where("order_date IS NOT NULL")
-        .join(order_ids, "order_id", "left_semi")
-        .join(paid.withColumn("is_paid", F.lit(True)), "order_id", "left")
+        .join(paid, "order_id", "left")
         .groupBy("order_date")
         .agg(
             (sign * F.count("*")).alias("order_count"),
             (sign * F.sum("net")).alias("net_revenue"),
             (sign * F.count("net")).alias("priced_orders"),
-            (sign * F.count("is_paid")).alias("paid_orders"),
+            (sign * F.count("succeeded")).alias("paid_orders"),
         )
     )
 
@@ -51,27 +53,37 @@ def _summed(counters: DataFrame) -> DataFrame:
     return days.where("order_count > 0")
 
 
+def _touched_orders(batch: DataFrame, stored_payments: DataFrame, scratch: str) -> DataFrame | None:
+    """The ids of the orders whose contribution the batch may change, or ``None`` if they are too many to broadcast.
+
+    A rebooked payment also touches the order that it leaves.
+    """
+    if not fits_broadcast(batch.select("order_id", "payment_id")):
+        return None
+    rebooked = stored_payments.join(F.broadcast(batch.select("payment_id")), "payment_id", "left_semi")
+    touched = materialize(batch.select("order_id").union(rebooked.select("order_id")).distinct(), scratch)
+    return F.broadcast(touched) if fits_broadcast(touched) else None
+
+
 def _apply(draft: Draft, batch: DataFrame, scratch: str) -> None:
     new_orders = batch.where("payment_id IS NULL").select("order_id", "line_id", "order_date", "net")
     new_payments = batch.where("payment_id IS NOT NULL").select("payment_id", "line_id", "order_id", "succeeded")
-    draft.ensure(_CURRENT_ORDERS, new_orders.schema)
-    draft.ensure(_CURRENT_PAYMENTS, new_payments.schema)
-    old_orders, old_payments = draft.read(_CURRENT_ORDERS), draft.read(_CURRENT_PAYMENTS)
-
-    # A rebooked payment also touches the order that it leaves.
-    replaced = old_payments.join(new_payments.select("payment_id").distinct(), "payment_id", "left_semi")
+    before = [draft.read(name) for name in _CURRENT] if DAILY_KPIS in draft.tables else None
     touched, *_ = together(
         draft.store.spark,
-        lambda: materialize(batch.select("order_id").union(replaced.select("order_id")).distinct(), scratch),
+        lambda: before and _touched_orders(batch, before[1], scratch),
         lambda: draft.upsert(_CURRENT_ORDERS, new_orders, ["order_id"], "line_id"),
         lambda: draft.upsert(_CURRENT_PAYMENTS, new_payments, ["payment_id"], "line_id"),
     )
-
-    counters = _contribution(old_orders, old_payments, touched, -1).unionByName(
-        _contribution(draft.read(_CURRENT_ORDERS), draft.read(_CURRENT_PAYMENTS), touched, 1)
-    )
-    if DAILY_KPIS in draft.tables:
-        counters = counters.unionByName(draft.read(DAILY_KPIS).select(counters.columns))
+    after = [draft.read(name) for name in _CURRENT]
+    if touched is None:
+        counters = _counters(*after)
+    else:
+        withdrawn, added = (
+            _counters(*(rows.join(touched, "order_id", "left_semi") for rows in tables), sign)
+            for tables, sign in ((before, -1), (after, 1))
+        )
+        counters = draft.read(DAILY_KPIS).select(added.columns).union(withdrawn).union(added)
     draft.replace(DAILY_KPIS, _summed(counters))
 
 

@@ -14,7 +14,7 @@ from reckonry.operators.payments import payment_summary
 from reckonry.operators.staging import stage
 from reckonry.runtime.session import configured, together
 from reckonry.sources.store import Draft, Store
-from reckonry.streaming.runner import Pace, maintain, maintain_aggregate, on_stored_batch, read_feed
+from reckonry.streaming.runner import Pace, maintain, maintain_aggregate, maintain_summary, on_stored_batch, read_feed
 
 SUMMARY = "payment_summary"
 HEALTH = "payment_health"
@@ -34,7 +34,7 @@ def start_payment_summary(feed: str, store: Store, pace: Pace = Pace()) -> Strea
     """
     staged = stage(read_feed(store.spark, feed, PAYMENTS.raw_schema, pace), PAYMENTS)
     with configured(store.spark, _SMALL_STATE):
-        return maintain_aggregate(payment_summary(staged), store, SUMMARY, ["payment_date", "payment_status"], pace)
+        return maintain_summary(payment_summary(staged), store, SUMMARY, pace)
 
 
 def start_payment_health(

@@ -62,4 +62,16 @@ def on_stored_batch(step: Callable[[Draft, DataFrame, str], object]) -> BatchSte
 def maintain_aggregate(aggregate: DataFrame, store: Store, name: str, keys: list[str], pace: Pace) -> StreamingQuery:
     """Start a query that keeps the table ``name`` equal to a streaming aggregate by upserting its changed rows."""
     upsert_changes = on_stored_batch(lambda draft, changes, _: draft.upsert(name, changes, keys))
-    return maintain(aggregate, store, upsert_changes, pace, "update")
+
+    def step(draft: Draft, changes: DataFrame) -> None:
+        if name in draft.tables:
+            upsert_changes(draft, changes)
+        else:
+            draft.replace(name, changes)
+
+    return maintain(aggregate, store, step, pace, "update")
+
+
+def maintain_summary(aggregate: DataFrame, store: Store, name: str, pace: Pace) -> StreamingQuery:
+    """Like ``maintain_aggregate``, for a few rows per day, which are quicker to write anew than to merge."""
+    return maintain(aggregate, store, lambda draft, rows: draft.replace(name, rows), pace, "complete")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, TARGETS
-from reckonry.sources.store import Draft
+from reckonry.sources.store import Draft, Store
 from reckonry.streaming import kpis, orders, payments, reconciliation
 from reckonry.streaming.runner import Pace
 from tests.building import arrow_table, customer, delivered, frame, order, payment, target
@@ -107,7 +107,10 @@ def test_late_and_repeated_payment_files_change_nothing(store, payment_feed):
     assert tuples(refused) == [("-3", "payment_amount: range")]
 
 
-def test_corrections_withdraw_what_the_earlier_version_contributed(store, order_feed, payment_feed):
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_corrections_withdraw_what_the_earlier_version_added(request, session, tmp_path, order_feed, payment_feed):
+    store = Store(request.getfixturevalue(session), str(tmp_path / "store"))
+
     def after(order_rows, payment_rows, line):
         order_feed.add(delivered(order_rows, first_line=line))
         payment_feed.add(delivered(payment_rows, first_line=line))
