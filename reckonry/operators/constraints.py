@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reckonry.functions.dates import date_literal
 from reckonry.functions.parsing import non_empty, parse
 from reckonry.model import MALFORMED, TEXT, Field, Table
-from reckonry.operators.joins import lookup_join, unmatched
+from reckonry.operators.joins import lookup_join
+from reckonry.runtime.scratch import materialize
 
 
 def broken_rule(field: Field, value: Column, text: Column | None = None) -> Column:
@@ -88,54 +89,43 @@ def faulty_rows(raw: DataFrame, table: Table) -> DataFrame:
     return screen(raw, table).where("reason IS NOT NULL").drop("typed")
 
 
-def field_violations(raw: DataFrame, table: Table) -> DataFrame:
-    """One row per faulty field, with the first rule it breaks. All field rules share one scan."""
-    rules = raw.withColumn("typed", _typed_row(table)).select(
-        "line_id",
-        non_empty(F.col(table.key)).alias("row_key"),
-        *(rule.alias(name) for name, rule in _broken_rules(table).items()),
+def _dangling_references(raw: DataFrame, key: str, raw_parents: DataFrame, stored_parents: DataFrame) -> DataFrame:
+    """The values of ``key`` that are ``used_since`` a day before their parent is ``known_since``, if it ever is."""
+    known = raw_parents.select(key, F.col("delivery_date").alias("known_since")).union(
+        stored_parents.select(key, date_literal(date.min))
     )
-    cells = rules.unpivot(["line_id", "row_key"], table.columns, "column_name", "rule")
-    return cells.where("rule IS NOT NULL").select(
-        F.lit(table.name).alias("table_name"), "line_id", "column_name", "rule", "row_key"
+    return (
+        raw.select(key, F.col("delivery_date").alias("used_since"))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.min("used_since").alias("used_since"), F.min("known_since").alias("known_since"))
+        .where("used_since IS NOT NULL AND (known_since IS NULL OR used_since < known_since)")
     )
 
 
-def reference_violations(raw: DataFrame, table: Table, raw_parents: DataFrame, stored_parents: DataFrame) -> DataFrame:
-    """Delivered rows whose well-formed reference names a parent that is neither stored nor delivered by then."""
-    reference = table.parent.fields[0]
-    known = (
-        raw_parents.select(reference.name, "delivery_date")
-        .unionByName(stored_parents.select(reference.name, date_literal(date.min).alias("delivery_date")))
-        .groupBy(reference.name)
-        .agg(F.min("delivery_date").alias("known_since"))
+def _violations(raw: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame], table: Table) -> DataFrame:
+    rows, rules = raw[table], dict(_broken_rules(table))
+    if parent := table.parent:
+        dangling = materialize(_dangling_references(rows, parent.key, raw[parent], stored[parent]))
+        rows = lookup_join(rows, dangling, parent.key, "left")
+        dangles = F.expr("used_since IS NOT NULL AND (known_since IS NULL OR delivery_date < known_since)")
+        rules[parent.key] = F.coalesce(rules[parent.key], F.when(dangles, "foreign_key"))
+    checked = rows.withColumn("typed", _typed_row(table)).select(
+        "line_id", non_empty(F.col(table.key)).alias("row_key"), *(rule.alias(name) for name, rule in rules.items())
     )
-    well_formed = raw.where(broken_rule(reference, non_empty(F.col(reference.name))).isNull())
-    dangling = lookup_join(
-        well_formed.select("line_id", "delivery_date", table.key, reference.name),
-        known,
-        reference.name,
-        "left_anti",
-        where=F.expr("known_since <= delivery_date"),
-    )
-    return dangling.select(
-        F.lit(table.name).alias("table_name"),
-        "line_id",
-        F.lit(reference.name).alias("column_name"),
-        F.lit("foreign_key").alias("rule"),
-        non_empty(F.col(table.key)).alias("row_key"),
+    cells = checked.unpivot(["line_id", "row_key"], table.columns, "column_name", "rule")
+    return cells.where("rule IS NOT NULL").select(
+        F.lit(table.name).alias("table_name"), "line_id", "column_name", "rule", "row_key"
     )
 
 
 def constraint_violations(raw: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """Every broken field rule and reference in the delivered tables. Repeated keys are corrections, not faults."""
-    parts = [field_violations(rows, table) for table, rows in raw.items()]
-    parts += [
-        reference_violations(rows, table, raw[table.parent], stored[table.parent])
-        for table, rows in raw.items()
-        if table.parent
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per faulty field of the delivered tables, with the first rule it breaks.
+
+    A reference must name a parent that is stored or was delivered by then. The few that don't are found from the
+    keys alone, after which one scan of a table checks all its rules. Repeated keys are corrections, not faults.
+    """
+    return reduce(DataFrame.unionByName, (_violations(raw, stored, table) for table in raw))
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -143,15 +133,22 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count().where("count > 1")
 
 
-def unknown_references(children: DataFrame, key: str, *parents: DataFrame) -> DataFrame:
-    """The non-null values of ``key`` that none of the ``parents`` holds, with their ``count`` of child rows.
+def key_mentions(children: DataFrame, key: str, *parents: DataFrame) -> DataFrame:
+    """Each value of ``key`` with its ``count`` of child rows and whether it ``is_known`` to any of the ``parents``.
 
-    A parent table in which a key may be repeated very often should be made distinct first.
+    This is one aggregate over all the keys and no join, so a key may be hot in any of the tables.
     """
-    unknown = children.where(F.col(key).isNotNull()).groupBy(key).count()
-    for parent in parents:
-        unknown = unmatched(unknown, parent, key)
-    return unknown
+    mentions = [rows.select(key, F.lit(place > 0).alias("is_known")) for place, rows in enumerate((children, *parents))]
+    return (
+        reduce(DataFrame.union, mentions)
+        .groupBy(key)
+        .agg(F.count_if(~F.col("is_known")).alias("count"), F.bool_or("is_known").alias("is_known"))
+    )
+
+
+def unknown_references(children: DataFrame, key: str, *parents: DataFrame) -> DataFrame:
+    """The non-null values of ``key`` that none of the ``parents`` holds, with their ``count`` of child rows."""
+    return key_mentions(children, key, *parents).where(F.col(key).isNotNull() & ~F.col("is_known")).drop("is_known")
 
 
 def _table_integrity(tables: Mapping[Table, DataFrame], table: Table) -> DataFrame:
@@ -170,8 +167,7 @@ def _table_integrity(tables: Mapping[Table, DataFrame], table: Table) -> DataFra
     ]
     if table.parent:
         reference = table.parent.key
-        parents = tables[table.parent].select(reference).distinct()
-        checks.append(tally(unknown_references(rows, reference, parents), reference, "foreign_key"))
+        checks.append(tally(unknown_references(rows, reference, tables[table.parent]), reference, "foreign_key"))
     return reduce(DataFrame.unionByName, checks).select(F.lit(table.name).alias("table_name"), "*")
 
 

@@ -9,6 +9,7 @@ from reckonry.functions.dates import date_literal, month_of
 from reckonry.functions.measures import is_live, money, money_or_zero, net, total
 from reckonry.model import ORDERS
 from reckonry.operators.calendar import broadcast_calendar
+from reckonry.operators.constraints import duplicate_keys, sound_rows
 from reckonry.operators.issues import MISMATCH, UNPAID
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.merging import latest
@@ -16,13 +17,18 @@ from reckonry.operators.ordering import with_previous
 from reckonry.runtime.scratch import materialize
 
 
-def order_change_log(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Every field that a typed correction changed, with its old and new value as text.
+def order_change_log(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every field that a delivered correction changed, with its old and new value as text.
 
-    An order's versions are its stored row, if any, and then its corrections in order of arrival.
+    An order's versions are its stored row, if any, and then its sound delivered rows in order of arrival. Most
+    orders have only one, so the others are found from the ids alone, and only their rows are parsed and sorted.
     """
     fields = ORDERS.columns[1:]
-    versions = corrections.unionByName(stored, allowMissingColumns=True)
+    ids = raw.select("order_id").union(stored.select("order_id"))
+    corrected = materialize(duplicate_keys(ids, "order_id").select("order_id"))
+    corrections = sound_rows(lookup_join(raw, corrected, "order_id", "left_semi"), ORDERS)
+    originals = stored.join(corrected, "order_id", "left_semi")
+    versions = materialize(corrections.unionByName(originals, allowMissingColumns=True))
     steps = with_previous(versions, ["order_id"], ["line_id"], fields, "previous")
     changes = [
         F.struct(

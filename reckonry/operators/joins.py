@@ -96,6 +96,14 @@ def lookup_join(
     return joined.drop("_lookup_key", "_slice", "_lookup_slice", "_is_copy")
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match one of ``keys``, without a shuffle: all rows if the keys are too many to broadcast.
+
+    It spares work for a later step that would discard the other rows anyway.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def unmatched(aggregate: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows of an aggregate by ``key`` whose key is on none of the ``others``, which has few rows per key.
 

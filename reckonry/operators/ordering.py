@@ -3,7 +3,8 @@
 A window function sends each group to a single task. These operators cut a large group into consecutive blocks
 instead, work within each block, and hand the next block the little it needs from the ones before.
 
-The ``order`` columns must leave no ties within a group, and the ``group`` columns must not be null.
+The ``order`` columns must leave no ties within a group, and the ``group`` columns must not be null. Running totals
+and previous values read their rows several times, so rows that are costly to compute should be materialized first.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reckonry.runtime.scratch import materialize, materialize_measured, scratch_folder
+from reckonry.runtime.scratch import materialize, materialize_measured
 from reckonry.runtime.session import hot_key_rows, shuffle_partitions
 
 # Blocks reach their partitions by a hash, so it takes many of them to fill all partitions evenly.
@@ -43,69 +44,84 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return number_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.spark_partition_id(), name)
 
 
-def _cut_points(rows: DataFrame, row_count: int, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows at which new blocks start. Only hot groups get any, a few dozen per shuffle partition in all.
+def _cut_points(placed: DataFrame, row_count: int, group: Sequence[str]) -> DataFrame:
+    """One row per hot group, with the sorted places at which its blocks start as ``_cuts``.
 
-    They come from a sample, which affects the sizes of the blocks but never the result.
+    They come from a sample of a few hundred rows per shuffle partition, whatever the size of the table. The sample
+    affects the sizes of the blocks but never the result.
     """
-    spark = rows.sparkSession
+    spark = placed.sparkSession
     hot_rows, most_blocks = hot_key_rows(spark), _BLOCKS_PER_PARTITION * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLES_PER_BLOCK / max(hot_rows / 4, row_count / most_blocks))
-    in_group = Window.partitionBy(*group)
+    cuts = F.filter("_places", lambda _, number: (number + 1) % _SAMPLES_PER_BLOCK == 0)
     return (
-        rows.select(*group, *order)
-        .sample(fraction, seed=0)
-        .withColumn("_is_cut", F.row_number().over(in_group.orderBy(*order)) % _SAMPLES_PER_BLOCK == 0)
-        .withColumn("_is_hot", F.count("*").over(in_group) >= hot_rows * fraction)
-        .where("_is_cut AND _is_hot")
-        .select(*group, *order)
+        placed.sample(fraction, seed=0)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("_place")).alias("_places"))
+        .where(F.size("_places") >= hot_rows * fraction)
+        .select(*group, cuts.alias("_cuts"))
     )
 
 
-def _with_block(rows: DataFrame, cuts: DataFrame, cut_count: int) -> DataFrame:
-    """Add ``_block``, the number of cut points up to the row, by a binary search with one projection per step."""
-    position = F.struct(*cuts.columns)
-    sorted_cuts = cuts.select(F.sort_array(F.collect_list(position))).scalar()
-    block, rows = F.col("_block"), rows.withColumn("_block", F.lit(0))
-    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
-        is_beyond = F.get(sorted_cuts, block + step - 1) <= position
-        rows = rows.withColumn("_block", F.when(is_beyond, block + step).otherwise(block))
-    return rows
+def _with_block(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``_block``, the number of ``_cuts`` up to the row's place, by a binary search with a projection per step."""
+    rows = rows.withColumn("_block", F.lit(0))
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        rows = rows.withColumn("_block", F.expr(f"_block + if(get(_cuts, _block + {step - 1}) <= _place, {step}, 0)"))
+    return rows.drop("_cuts")
 
 
-def _blocks_with_carry(
+def _in_blocks(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], summary: Column, combine: Callable[[str], Column]
 ) -> DataFrame:
-    """Add ``_block`` and ``_carry``, which combines the group's ``summary`` of each earlier block.
+    """Add ``_block``, the block's ``_summary`` and its ``_carry``, which combines those of the blocks before it.
 
-    Only a block that starts at a cut point has a carry, which bounds what is broadcast.
+    A group that is not hot is one block with neither, so what is broadcast has a size that the sample bounds.
     """
-    folder, size = scratch_folder(rows.sparkSession, "blocks"), F.count("*")
-    rows, stored = materialize_measured(rows, folder, count=size)
-    uncut = rows.withColumns({"_block": F.lit(0), "_carry": F.lit(None)})
-    if stored["count"] <= hot_key_rows(rows.sparkSession):
+    placed = rows.withColumn("_place", F.struct(*order))
+    uncut = placed.withColumns({"_block": F.lit(0), "_summary": F.lit(None), "_carry": F.lit(None)})
+    if (row_count := rows.count()) <= hot_key_rows(rows.sparkSession):
         return uncut
-    cuts, found = materialize_measured(_cut_points(rows, stored["count"], group, order), folder, count=size)
-    if not found["count"]:
+    cuts, longest = materialize_measured(_cut_points(placed, row_count, group), None, cuts=F.max(F.size("_cuts")))
+    if not longest["cuts"]:
         return uncut
 
+    def cut(how: str) -> DataFrame:
+        return _with_block(placed.join(F.broadcast(cuts), list(group), how), longest["cuts"])
+
     earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    in_cut_groups = rows.join(F.broadcast(cuts.select(*group)), list(group), "left_semi")
-    carries = (
-        _with_block(in_cut_groups, cuts, found["count"])
-        .groupBy(*group, "_block")
-        .agg(summary.alias("_summary"))
-        .select(*group, "_block", combine("_summary").over(earlier).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
-    )
-    return _with_block(rows, cuts, found["count"]).join(F.broadcast(carries), [*group, "_block"], "left")
+    blocks = cut("inner").groupBy(*group, "_block").agg(summary.alias("_summary"))
+    carries = blocks.withColumn("_carry", combine("_summary").over(earlier))
+    return cut("left").join(F.broadcast(carries), [*group, "_block"], "left")
+
+
+def _running_total(group: Sequence[str], order: Sequence[str], value: str) -> Column:
+    so_far = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(value).over(so_far) + F.zeroifnull("_carry")
 
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of ``value``, which must not be null, over the group's rows up to and including this one."""
-    so_far = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum(value).over(so_far) + F.coalesce("_carry", F.lit(0))
-    return _blocks_with_carry(rows, group, order, F.sum(value), F.sum).select(*rows.columns, running.alias(name))
+    blocks = _in_blocks(rows, group, order, F.sum(value), F.sum)
+    return blocks.select(*rows.columns, _running_total(group, order, value).alias(name))
+
+
+def passing_marks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, marks_up_to: Callable[[Column], Column]
+) -> DataFrame:
+    """The rows at which the running total of a positive ``value`` passes marks, with the number of these ``marks``.
+
+    ``marks_up_to`` counts the marks up to a total. Only the blocks that hold a mark are shuffled and sorted.
+    """
+    before, reached = F.zeroifnull("_carry"), F.col("_reached")
+    holds_mark = marks_up_to(before + F.col("_summary")) > marks_up_to(before)
+    return (
+        _in_blocks(rows, group, order, F.sum(value), F.sum)
+        .where(F.coalesce(holds_mark, F.lit(True)))
+        .withColumn("_reached", _running_total(group, order, value))
+        .select(*rows.columns, (marks_up_to(reached) - marks_up_to(reached - F.col(value))).alias("marks"))
+        .where("marks > 0")
+    )
 
 
 def with_previous(
@@ -114,6 +130,5 @@ def with_previous(
     """Add a struct of the ``values`` of the group's preceding row; null on its first row."""
     current = F.struct(*values)
     in_block = Window.partitionBy(*group, "_block").orderBy(*order)
-    previous = F.coalesce(F.lag(current).over(in_block), "_carry")
-    last_row = F.max_by(current, F.struct(*order))
-    return _blocks_with_carry(rows, group, order, last_row, F.last).select(*rows.columns, previous.alias(name))
+    blocks = _in_blocks(rows, group, order, F.max_by(current, "_place"), F.last)
+    return blocks.select(*rows.columns, F.coalesce(F.lag(current).over(in_block), "_carry").alias(name))

@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reckonry.functions.measures import sum_or_zero, total_or_zero
+from reckonry.functions.measures import money_or_zero, sum_or_zero, total
 from reckonry.functions.parsing import non_empty
 from reckonry.model import Table
 from reckonry.operators.calendar import broadcast_calendar
+from reckonry.operators.constraints import duplicate_keys
+from reckonry.operators.joins import narrowed_to
+from reckonry.runtime.scratch import materialize
 
 
 def repeated_keys(raw: DataFrame, table: Table) -> DataFrame:
-    """Keys delivered more than once. A ``version_count`` above 1 means that their rows differ in some text."""
+    """Keys delivered more than once. A ``version_count`` above 1 means that their rows differ in some text.
+
+    The repeated keys are found first, so that only their rows are compared in full.
+    """
+    repeated = materialize(duplicate_keys(raw.where(F.col(table.key) != ""), table.key).select(table.key))
     values = [non_empty(F.col(name)).alias(name) for name in table.columns[1:]]
     versions = (
-        raw.where(F.col(table.key) != "")
+        narrowed_to(raw, repeated)
+        .where(F.col(table.key) != "")
         .groupBy(F.col(table.key).alias("row_key"), *values)
         .agg(F.count("*").alias("copies"), F.min("line_id").alias("first"), F.max("line_id").alias("last"))
     )
@@ -48,33 +56,38 @@ def delivery_profile(raw: DataFrame, table: Table) -> DataFrame:
 def late_arrivals(staged: DataFrame, table: Table) -> DataFrame:
     """Per delivery, the rows dated before the previous delivery, and how many of them were never seen before."""
     deliveries = (
-        staged.select("delivery_date")
-        .distinct()
+        staged.groupBy("delivery_date")
+        .agg(F.count("*").alias("row_count"))
         .withColumn("closed_before", F.lag("delivery_date").over(Window.orderBy("delivery_date")))
     )
-    rows = staged.join(broadcast_calendar(deliveries), "delivery_date")
-    is_late = F.col(table.date_column) < F.col("closed_before")
-    totals = rows.groupBy("delivery_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_late).alias("late_rows"),
-        total_or_zero(F.when(is_late, F.col(table.amount_column))).alias("late_amount"),
-        F.max(F.when(is_late, F.datediff("delivery_date", table.date_column))).alias("max_days_late"),
-    )
-    first_seen = staged.groupBy(table.key).agg(F.min("delivery_date").alias("first_delivery"))
-    late_and_new = (
-        rows.where(is_late)
+    late = materialize(
+        staged.join(broadcast_calendar(deliveries), "delivery_date")
+        .where(F.col(table.date_column) < F.col("closed_before"))
         .groupBy(table.key, "delivery_date")
-        .count()
-        .join(first_seen, table.key)
+        .agg(
+            F.count("*").alias("rows"),
+            total(table.amount_column).alias("amount"),
+            F.min(table.date_column).alias("oldest"),
+        )
+    )
+    arrivals = narrowed_to(staged, late.select(table.key))
+    first_seen = arrivals.groupBy(table.key).agg(F.min("delivery_date").alias("first_delivery"))
+    totals = (
+        late.join(first_seen, table.key, "left")
         .groupBy("delivery_date")
-        .agg(F.sum(F.when(F.expr("delivery_date = first_delivery"), F.col("count"))).alias("late_new_rows"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum(F.when(F.expr("delivery_date = first_delivery"), F.col("rows"))).alias("new_rows"),
+            total("amount").alias("amount"),
+            F.min("oldest").alias("oldest"),
+        )
     )
-    return totals.join(broadcast_calendar(late_and_new), "delivery_date", "left").select(
+    return deliveries.join(broadcast_calendar(totals), "delivery_date", "left").select(
         F.lit(table.name).alias("table_name"),
         "delivery_date",
         "row_count",
-        "late_rows",
-        F.coalesce("late_new_rows", F.lit(0)).alias("late_new_rows"),
-        "late_amount",
-        "max_days_late",
+        F.zeroifnull("rows").alias("late_rows"),
+        F.zeroifnull("new_rows").alias("late_new_rows"),
+        money_or_zero("amount").alias("late_amount"),
+        F.datediff("delivery_date", "oldest").alias("max_days_late"),
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reckonry.model import ORDER_STATUSES, PAYMENT_STATUSES
 from reckonry.operators.calendar import fill_days
-from reckonry.operators.constraints import duplicate_keys
+from reckonry.operators.constraints import duplicate_keys, key_mentions
 from reckonry.operators.joins import lookup_join
+from reckonry.runtime.session import hot_key_rows, shuffle_partitions
 
 
 def _as_issues(rows: DataFrame, issue_type: str, key: str = "order_id") -> DataFrame:
@@ -63,14 +64,35 @@ def invalid_payment_status(payments: DataFrame) -> DataFrame:
     return _as_issues(unknown, "invalid_payment_status", "payment_id")
 
 
+def _repeated(issues: DataFrame) -> DataFrame:
+    """Each issue as many ``times`` as it says. Long runs are dealt out to many tasks before they are expanded."""
+    spark = issues.sparkSession
+    run = hot_key_rows(spark)
+    return (
+        issues.where("times > 0")
+        .withColumn("skipped", F.explode(F.expr(f"sequence(0, times - 1, {run})")))
+        .repartition(shuffle_partitions(spark), "issue_key", "skipped")
+        .selectExpr("issue_type", f"explode(array_repeat(issue_key, int(least(times - skipped, {run})))) AS issue_key")
+    )
+
+
+def _order_id_issues(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """``duplicate_order`` and ``order_without_payment`` from a single shuffle, since both depend on the id alone."""
+    counts = key_mentions(orders, "order_id", payments).selectExpr(
+        "order_id AS issue_key",
+        "bigint(count > 1) AS duplicate_order",
+        "if(order_id IS NULL OR NOT is_known, count, 0) AS order_without_payment",
+    )
+    return _repeated(counts.unpivot("issue_key", None, "issue_type", "times"))
+
+
 def quality_issues(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """The issues of all six rules. Equal rows are kept: each stands for one offending input row."""
     parts = [
         _apply_rules(orders, _order_row_rules()),
         invalid_payment_status(payments),
-        duplicate_order(orders),
+        _order_id_issues(orders, payments),
         order_without_customer(orders, customers),
-        order_without_payment(orders, payments),
     ]
     return reduce(DataFrame.unionByName, parts)
 

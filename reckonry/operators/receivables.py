@@ -1,6 +1,6 @@
 """What was billed against what was collected: per order, per customer and over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckonry.functions.dates import month_of
@@ -9,6 +9,7 @@ from reckonry.operators.joins import lookup_join
 from reckonry.operators.kpis import order_values, payment_rollup
 from reckonry.operators.ordering import with_previous, with_running_total
 from reckonry.operators.revenue import customer_sales
+from reckonry.runtime.scratch import materialize
 
 # Each bucket of open orders with the greatest age in days that it holds; older orders are ``over_90``.
 AGE_BUCKETS = {"0-30": 30, "31-60": 60, "61-90": 90}
@@ -90,9 +91,8 @@ def customer_statements(orders: DataFrame, payments: DataFrame) -> DataFrame:
         "payment_date AS entry_date",
         "-payment_amount AS amount",
     )
-    statements = with_running_total(
-        billed.unionByName(paid), ["customer_id"], ["entry_date", "entry_type", "entry_id"], "amount", "balance"
-    )
+    entries, sequence = billed.unionByName(materialize(paid)), ["entry_date", "entry_type", "entry_id"]
+    statements = with_running_total(entries, ["customer_id"], sequence, "amount", "balance")
     return statements.withColumn("balance", money(F.col("balance")))
 
 
@@ -113,8 +113,8 @@ def duplicate_charges(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .select("order_id", "net")
     )
     sequence = ["payment_date", "payment_id"]
-    suspects = lookup_join(charges, overpaid, "order_id")
-    summed = with_running_total(suspects, ["order_id"], sequence, "payment_amount", "charged")
+    suspects = materialize(lookup_join(charges, materialize(overpaid), "order_id"))
+    summed = materialize(with_running_total(suspects, ["order_id"], sequence, "payment_amount", "charged"))
     paired = with_previous(summed, ["order_id", "payment_amount"], sequence, sequence, "previous")
     return paired.where("previous IS NOT NULL AND charged > net").selectExpr(
         "payment_id",
@@ -145,7 +145,7 @@ def collection_times(orders: DataFrame, payments: DataFrame, customers: DataFram
         {"paid_by_then": F.sum("paid").over(group.orderBy("wait")), "paid_ever": F.sum("paid").over(group)}
     )
 
-    def percentile(share: int):
+    def percentile(share: int) -> Column:
         return F.min(F.when(F.col("paid_by_then") * 100 >= F.col("paid_ever") * share, F.col("wait")))
 
     return cumulative.groupBy("month_start", "segment").agg(

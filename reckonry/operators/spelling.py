@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reckonry.functions.parsing import label
 from reckonry.model import Table
 from reckonry.operators.constraints import unknown_references
+from reckonry.operators.joins import narrowed_to
+from reckonry.runtime.scratch import materialize
 
 
 def label_variants(rows: DataFrame, table: Table) -> DataFrame:
@@ -30,12 +32,16 @@ def label_variants(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def mistyped_keys(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
-    """Unknown values of ``key`` that equal exactly one ``known`` value but for case and padding. Nothing is changed."""
+    """Unknown values of ``key`` that equal exactly one ``known`` value but for case and padding. Nothing is changed.
+
+    The unknown values are found first, so that only the few known ones that resemble them are compared.
+    """
     folded = label(F.col(key)).alias("folded")
+    unknown = materialize(unknown_references(rows, key, known).select("*", folded))
     unambiguous = (
-        known.groupBy(folded)
+        narrowed_to(known.select(key, folded), unknown.select("folded"))
+        .groupBy("folded")
         .agg(F.min(key).alias("suggested_key"), F.max(key).alias("last_key"))
         .where("suggested_key = last_key")
     )
-    unknown = unknown_references(rows, key, known.select(key).distinct()).select("*", folded)
     return unknown.join(unambiguous, "folded").selectExpr(f"{key} AS stated_key", "count AS row_count", "suggested_key")

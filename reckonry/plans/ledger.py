@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from reckonry.model import ORDERS, PAYMENTS, REVIEW_LOG_SCHEMA, TABLES, Table
 from reckonry.operators.audit import row_totals
-from reckonry.operators.constraints import sound_rows
+from reckonry.operators.constraints import sound_rows, unknown_references
 from reckonry.operators.issues import dated_issues, reconciliation_issues
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.kpis import daily_kpis_by_attempt
 from reckonry.operators.merging import absent_rows
+from reckonry.runtime.scratch import materialize, temporary_folder
 from reckonry.runtime.session import no_rows
 from reckonry.sources.store import Draft, Store, Version
 
@@ -59,10 +60,11 @@ def register_views(ledger: Mapping[Table, DataFrame], prefix: str = VIEW_PREFIX)
 
 def _add_absent(draft: Draft, table: Table, raw: DataFrame) -> DataFrame:
     """Append the sound delivered rows whose parent is stored and whose key is not, and return them."""
-    if table.parent:
-        reference = table.parent.key
-        raw = lookup_join(raw, draft.read(table.parent.name).select(reference), reference, "left_semi")
-    return draft.append(table.name, absent_rows(draft.read(table.name), sound_rows(raw, table), table.key))
+    with temporary_folder(draft.store.spark, "references") as scratch:
+        if parent := table.parent:
+            unknown = materialize(unknown_references(raw, parent.key, draft.read(parent.name)), scratch)
+            raw = lookup_join(raw, unknown, parent.key, "left_anti")
+        return draft.append(table.name, absent_rows(draft.read(table.name), sound_rows(raw, table), table.key))
 
 
 def initialize_ledger(store: Store, starter: Mapping[Table, DataFrame] | None = None) -> DataFrame:

@@ -86,7 +86,7 @@ def _check_references(draft: Draft, batch: Batch) -> None:
         parent, key = table.parent, table.parent.key
         with temporary_folder(draft.store.spark, "references") as scratch:
             # With the wanted keys stored, Spark knows their size and can scan the ledger without shuffling it.
-            wanted = materialize(unknown_references(batch[table], key, batch[parent].select(key).distinct()), scratch)
+            wanted = materialize(unknown_references(batch[table], key, batch[parent]), scratch)
             unknown = unmatched(wanted, draft.read(parent.name).join(wanted, key, "left_semi"), key)
             count, example = unknown.agg(F.sum("count"), F.min(key)).first()
         return f"{table.file_name}: {count} rows name unknown {parent.name}, such as {example}" if count else None

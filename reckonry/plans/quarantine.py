@@ -10,9 +10,9 @@ from reckonry.model import TABLES, Table
 from reckonry.operators.constraints import faulty_rows, keeping_originals, screen, sound_rows, unknown_references
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.merging import upsert_with_changes
-from reckonry.plans.ledger import begin_ledger
+from reckonry.plans.ledger import begin_ledger, read_ledger
 from reckonry.runtime.scratch import materialize, temporary_folder
-from reckonry.runtime.session import together
+from reckonry.runtime.session import concurrently, together
 from reckonry.sources.store import Draft, Store, Version
 
 OUTCOMES = "load_outcomes"
@@ -54,21 +54,22 @@ def _judge(raw: DataFrame, table: Table, parents: Sequence[DataFrame], scratch:
     return materialize(keeping_originals(rows, table), scratch)
 
 
-def _outcomes(judged: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The winners are joined back by line and not by key, so a much repeated key causes no skew."""
-    winners = (
-        judged.where("reason IS NULL")
+def _outcomes(judged: DataFrame, stored: DataFrame, table: Table, scratch: str) -> DataFrame:
+    """An accepted row is inserted unless its key is stored or repeated, so only those keys are looked up."""
+    lines = judged.where("reason IS NULL").select(table.key, "line_id")
+    contested = (
+        lines.unionByName(stored.select(table.key), allowMissingColumns=True)
         .groupBy(table.key)
-        .agg(F.max("line_id").alias("line_id"))
-        .join(stored.select(table.key, F.lit("replaced").alias("effect")), table.key, "left")
-        .selectExpr("line_id", "coalesce(effect, 'inserted') AS effect")
+        .agg(F.max("line_id").alias("last_line"), F.count("line_id").alias("lines"), F.count("*").alias("rows"))
+        .where("rows > 1")
     )
+    effect = F.when(F.expr("line_id < last_line"), "superseded").when(F.expr("lines < rows"), "replaced")
     outcome = (
-        F.when(F.col("reason").isNull(), F.coalesce("effect", F.lit("superseded")))
+        F.when(F.col("reason").isNull(), effect.otherwise("inserted"))
         .when(F.col("reason") == _orphan_reason(table), "missing_parent")
         .otherwise("invalid_field")
     )
-    return judged.join(winners, "line_id", "left").select(
+    return lookup_join(judged, materialize(contested, scratch), table.key, "left").select(
         F.lit(table.name).alias("table_name"), "line_id", outcome.alias("outcome")
     )
 
@@ -79,7 +80,7 @@ def _judge_all(raw: Mapping[Table, DataFrame], draft: Draft, scratch: str) -> di
     for table in sorted(raw, key=TABLES.index):
         parents = [draft.read(table.parent.name)] if table.parent else []
         if table.parent in judged:
-            parents.append(judged[table.parent].where("reason IS NULL").select(table.parent.key).distinct())
+            parents.append(judged[table.parent].where("reason IS NULL"))
         judged[table] = _judge(raw[table], table, parents, scratch)
     return judged
 
@@ -92,13 +93,18 @@ def load_with_quarantine(store: Store, raw: Mapping[Table, DataFrame], batch_nam
     """
     draft = begin_ledger(store)
     with temporary_folder(store.spark, "batch") as scratch:
-        writes, outcomes = [], []
-        for table, rows in _judge_all(raw, draft, scratch).items():
-            outcomes.append(_outcomes(rows, draft.read(table.name), table))
+        judged, stored = _judge_all(raw, draft, scratch), read_ledger(draft)
+
+        def write_outcomes() -> None:
+            parts = concurrently(store.spark, lambda t: _outcomes(judged[t], stored[t], t, scratch), judged)
+            draft.replace(OUTCOMES, reduce(DataFrame.unionByName, parts))
+
+        writes = [write_outcomes]
+        for table, rows in judged.items():
             accepted, refused = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL").select("original.*")
             writes.append(partial(draft.upsert, table.name, accepted, [table.key], "line_id"))
             writes.append(partial(_quarantine, draft, table, refused, batch_name))
-        together(store.spark, partial(draft.replace, OUTCOMES, reduce(DataFrame.unionByName, outcomes)), *writes)
+        together(store.spark, *writes)
     return draft.publish()
 
 

@@ -9,6 +9,7 @@ from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, TABLES, TARGETS, Table
 from reckonry.operators import calendar, constraints, profiling, quality, sketches, spelling, staging
 from reckonry.plans import marts, uploads
 from reckonry.queries.rehearsal import empty_store, one_delivery
+from reckonry.runtime.session import concurrently
 from reckonry.sources.dataset import Dataset
 
 
@@ -123,7 +124,8 @@ def mistyped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys delivered more than once in any table, and in how many different versions."""
     data = Dataset(spark, data_dir)
-    return reduce(DataFrame.unionByName, (profiling.repeated_keys(data.raw(table), table) for table in TABLES))
+    parts = concurrently(spark, lambda table: profiling.repeated_keys(data.raw(table), table), TABLES)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,7 @@ def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each delivery belongs to days that an earlier one had already closed."""
     data = Dataset(spark, data_dir)
-    orders, payments = (profiling.late_arrivals(data.staged(table), table) for table in (ORDERS, PAYMENTS))
+    orders, payments = concurrently(spark, lambda t: profiling.late_arrivals(data.staged(t), t), (ORDERS, PAYMENTS))
     return orders.unionByName(payments)
 
 

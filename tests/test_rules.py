@@ -161,6 +161,11 @@ def test_a_point_on_the_edge_of_two_orders_belongs_to_the_first(spark):
     assert_same_rows(audit_sample(orders).select("order_id", "hits"), [("A", 1), ("C", 24)])
 
 
+def test_the_audit_sample_stays_exact_where_64_bits_overflow(spark):
+    orders = frame(spark, ORDERS, [order(f"O{number}", "9999999999.99") for number in range(4)])
+    assert [row.hits for row in audit_sample(orders, points=10**8).collect()] == [10**8 // 4] * 4
+
+
 def test_a_field_reports_only_the_first_rule_it_breaks(spark):
     raw = frame(spark, ORDERS.raw_schema, delivered([order("", "-0.005", "2030-02", "x" * 21, "-0.004", units=0)]))
     expected = "order_id: not_null; order_date: type; quantity: range; order_amount: range; status: length"

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reckonry.model import TEXT, schema_of
+from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, TEXT, schema_of
 from reckonry.operators.components import connected_components
-from reckonry.operators.joins import hot_keys, lookup_join
-from reckonry.operators.ordering import with_position, with_previous, with_running_total
-from tests.building import frame
+from reckonry.operators.joins import hot_keys, lookup_join, narrowed_to
+from reckonry.operators.ordering import passing_marks, with_position, with_previous, with_running_total
+from reckonry.operators.quality import quality_issues
+from tests.building import customer, frame, order
 from tests.comparing import assert_same_rows
 
 ROWS = 6000
@@ -59,6 +60,27 @@ def test_a_full_join_is_refused(skewed, lookup):
         lookup_join(skewed, lookup, "key", "full")
 
 
+def test_rows_are_narrowed_only_to_keys_that_can_be_broadcast(spark, strained_spark):
+    kept = [narrowed_to(session.range(10), session.range(3)).count() for session in (spark, strained_spark)]
+    assert kept == [3, 10]
+
+
+def test_the_issues_of_a_much_repeated_order_come_from_many_tasks(strained_spark):
+    rows = {ORDERS: [order()] * 2001, CUSTOMERS: [customer()], PAYMENTS: []}
+    issues = quality_issues(*(frame(strained_spark, table, rows[table]) for table in rows))
+    assert_same_rows(issues, [("duplicate_order", "O1"), *[("order_without_payment", "O1")] * 2001])
+    assert largest_task_share(issues) < 0.4
+
+
+def test_marks_are_found_in_hot_and_small_groups_alike(skewed):
+    rows = skewed.dropna().withColumn("value", F.abs("value") * 40 + 1)
+    reached = F.sum("value").over(Window.partitionBy("key").orderBy("line_id"))
+    for step in (100, 5000):
+        found = passing_marks(rows, ["key"], ["line_id"], "value", lambda total, step=step: F.floor(total / step))
+        marks = F.floor(reached / step) - F.floor((reached - F.col("value")) / step)
+        assert_same_rows(found, rows.withColumn("marks", marks).where("marks > 0"))
+
+
 def test_running_totals_equal_a_window_and_spread_a_hot_group(skewed):
     rows = skewed.dropna()
     totals = with_running_total(rows, ["key"], ["value", "line_id"], "value", "total")
