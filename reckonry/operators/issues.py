@@ -1,4 +1,4 @@
-"""Reconciliation issues in the stored ledger: orders without a payment, and payments of the wrong amount."""
+"""Issues in the stored ledger: orders without a payment, payments of the wrong amount, and contradictions."""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reckonry.functions.dates import within
-from reckonry.functions.measures import is_live, is_success, money, net, percent, total, total_or_zero
+from reckonry.functions.measures import is_live, is_success, money, money_or_zero, net, percent, total, total_or_zero
 from reckonry.operators.joins import lookup_join
+from reckonry.operators.kpis import payment_rollup
 from reckonry.runtime.scratch import materialize
 
 UNPAID = "order_without_payment"
@@ -18,6 +19,16 @@ ISSUE_COLUMNS = ("issue_type", "issue_date", "entity_type", "issue_key")
 # The order in which issues are listed for people.
 ISSUE_ORDER = ("issue_date", "issue_key", "issue_type")
 
+# The ways in which an order can contradict itself, its payments or its customer.
+INCONSISTENCIES = {
+    "completed_but_unpaid": "status = 'completed' AND net_value > 0 AND amount_paid = 0",
+    "pending_but_paid": "status = 'pending' AND net_value > 0 AND amount_paid >= net_value",
+    "cancelled_but_paid": "status = 'cancelled' AND amount_paid > 0",
+    "discount_above_amount": "net_value < 0",
+    "paid_before_ordered": "first_paid_date < order_date",
+    "ordered_before_signup": "order_date < signup_date",
+}
+
 
 def _pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order with each of its payments, or once if it has none, and the ``issue`` that the pair is, if any.
@@ -113,3 +124,17 @@ def issue_counts(
     return chosen.groupBy("issue_date", "issue_type").agg(
         F.count("*").alias("issue_count"), total("amount_at_stake").alias("amount_at_stake")
     )
+
+
+def inconsistent_orders(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per order and ``inconsistency``. No field rule catches these, since each value is valid by itself."""
+    described = ["order_id", "order_date", "net_value", "amount_paid"]
+    return (
+        lookup_join(orders, customers, "customer_id", "left")
+        .join(payment_rollup(payments), "order_id", "left")
+        .withColumns({"net_value": money(net()), "amount_paid": money_or_zero("amount_paid")})
+        .select(*described, *(F.expr(condition).alias(name) for name, condition in INCONSISTENCIES.items()))
+        .unpivot(described, None, "inconsistency", "applies")
+        .where("applies")
+        .drop("applies")
+    )

@@ -5,10 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reckonry.functions.measures import money, total_or_zero
 from reckonry.model import ORDER_STATUSES, PAYMENT_STATUSES
 from reckonry.operators.calendar import fill_days
 from reckonry.operators.constraints import duplicate_keys, key_mentions
 from reckonry.operators.joins import lookup_join
+from reckonry.operators.kpis import order_values
+from reckonry.runtime.scratch import materialize
 from reckonry.runtime.session import hot_key_rows, shuffle_partitions
 
 
@@ -105,6 +108,28 @@ def order_alerts(orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
     return alerts.select("line_id", "issue_type", "issue_key", "delivery_date")
 
 
+def duplicate_impact(orders: DataFrame) -> DataFrame:
+    """Per day, the orders and revenue that the KPIs owe to rows which a later row of the same order replaces."""
+    repeated = materialize(
+        orders.dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(F.max("line_id").alias("last_line"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    is_surplus = F.expr("line_id < last_line")
+    days = (
+        lookup_join(order_values(orders), repeated, "order_id", "left")
+        .groupBy("order_date")
+        .agg(
+            F.count("*").alias("order_count"),
+            total_or_zero("net_revenue").alias("net_revenue"),
+            F.count_if(is_surplus).alias("surplus_orders"),
+            total_or_zero(F.when(is_surplus, F.col("net_revenue"))).alias("surplus_revenue"),
+        )
+    )
+    return days.withColumn("corrected_revenue", money(F.expr("net_revenue - surplus_revenue")))
+
+
 def missing_dates(orders: DataFrame) -> DataFrame:
     """The days between the first and the last order on which there is no order of any status."""
     days = fill_days(orders.groupBy("order_date").count(), "order_date")

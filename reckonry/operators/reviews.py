@@ -10,6 +10,7 @@ from reckonry.model import REVIEW_FIELDS, REVIEW_LOG_SCHEMA
 from reckonry.operators.calendar import fill_days
 from reckonry.operators.constraints import broken_rule, describe_faults
 from reckonry.operators.ordering import with_position
+from reckonry.runtime.scratch import materialize
 
 _DETAILS = ("review_id", "severity", "reviewer", "decision", "reviewer_notes", "reviewed_at")
 
@@ -60,3 +61,11 @@ def review_backlog(issues: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     backlog = F.sum(F.expr("opened - reviewed")).over(Window.orderBy("calendar_date"))
     return fill_days(days, "calendar_date").fillna(0, events).withColumn("backlog", backlog)
+
+
+def review_queue(facts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``issue_facts`` that nobody has reviewed, with their ``queue_position``: most money first, then oldest."""
+    unreviewed = facts.join(reviews.select("issue_key").distinct(), "issue_key", "left_anti")
+    waiting = unreviewed.select("issue_type", "issue_key", "issue_date", "amount_at_stake")
+    urgency = [F.desc("amount_at_stake"), "issue_date", "issue_key", "issue_type"]
+    return with_position(materialize(waiting), urgency, "queue_position")

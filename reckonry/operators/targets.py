@@ -96,7 +96,13 @@ def day_evidence(orders: DataFrame, payments: DataFrame, targets: DataFrame) ->
     days = (
         orders.join(payment_rollup(payments), "order_id", "left")
         .groupBy(F.col("order_date").alias("metric_date"))
-        .agg(F.count_if(live).alias("order_count"), *(total(value).alias(name) for name, value in values.items()))
+        .agg(
+            F.count_if(live).alias("order_count"),
+            F.count_if(F.col("attempts").isNull()).alias("unpaid_orders"),
+            F.sum("attempts").alias("attempts"),
+            F.max("attempts").alias("most_attempts"),
+            *(total(value).alias(name) for name, value in values.items()),
+        )
     )
     filled = days.join(targets, "metric_date", "full").withColumns(
         {"order_count": F.coalesce("order_count", F.lit(0))} | {name: money_or_zero(name) for name in values}

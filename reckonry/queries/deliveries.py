@@ -61,6 +61,11 @@ def duplicate_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_order(Dataset(spark, data_dir).staged(ORDERS))
 
 
+def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's delivered orders and revenue is owed to repeated order rows."""
+    return quality.duplicate_impact(Dataset(spark, data_dir).staged(ORDERS))
+
+
 def order_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders whose customer was never delivered."""
     data = Dataset(spark, data_dir)

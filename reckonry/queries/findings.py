@@ -55,6 +55,12 @@ def issue_counts(
     return issues.issue_counts(issues.issue_facts(data.orders, data.payments), start, end, types)
 
 
+def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose status, amounts or dates contradict each other, their payments or their customer."""
+    data = Dataset(spark, data_dir)
+    return issues.inconsistent_orders(data.orders, data.payments, data.customers)
+
+
 def investigation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the ledger with the reasons, if any, to investigate it and its number of issues."""
     data = Dataset(spark, data_dir)
@@ -62,6 +68,13 @@ def investigation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.investigation_reasons(days, data.targets, dated_issues)
 
 
+def recurring_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of findings that share a reason and lie at most three days apart."""
+    data = Dataset(spark, data_dir)
+    days, dated_issues = issues.kpis_and_issues(data.orders, data.payments)
+    return investigation.recurring_findings(days, data.targets, dated_issues)
+
+
 def investigate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that miss a target or hold an issue, as read back from the JSON report."""
     return read_report(_investigated(Dataset(spark, data_dir), keys_per_row=None)).findings
@@ -116,3 +129,9 @@ def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how many issues still wait for their first review."""
     return reviews.review_backlog(quality_issues_dated(spark, data_dir), Dataset(spark, data_dir).reviews)
+
+
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issues that nobody has reviewed yet, ranked by the money at stake."""
+    data = Dataset(spark, data_dir)
+    return reviews.review_queue(issues.issue_facts(data.orders, data.payments), data.reviews)

@@ -11,6 +11,7 @@ from reckonry.operators import anomalies, constraints, dashboard, issues, kpis,
 from reckonry.operators.audit import audit_sample
 from reckonry.operators.investigation import investigation_findings
 from reckonry.operators.narratives import explain_findings
+from reckonry.operators.payments import payment_method_outages
 from reckonry.operators.staging import stage
 from reckonry.operators.targets import day_evidence, derive_targets, kpi_target_comparison
 from tests.building import customer, delivered, frame, order, payment, target
@@ -115,6 +116,9 @@ def test_the_payment_target_is_compared_with_the_rounded_rate(spark):
 
 
 def test_each_kind_of_bad_day_gets_its_own_explanation(spark):
+    def by_wire(status):
+        return [order(key) for key in "ABCDE"], [payment(key, key, status=status, method="wire") for key in "ABCDE"]
+
     days = {
         "implausible_target": ([order()], [payment()], target(revenue="10000")),
         "cancellations": (
@@ -126,7 +130,9 @@ def test_each_kind_of_bad_day_gets_its_own_explanation(spark):
         "fewer_orders": ([order()], [payment()], target(revenue="300", orders=3)),
         "failed_payments": ([order()], [payment(status="failed")], target()),
         "unreconciled_records": ([order()], [payment(amount="99")], target()),
-        "ordinary_variation": ([order()], [payment()], target(revenue="101")),
+        "ordinary_variation": (*by_wire("success"), target(revenue="501")),
+        "method_outage": (*by_wire("failed"), target()),
+        "retry_loop": ([order()], [payment(f"P{number}", status="failed") for number in range(12)], target()),
     }
     order_rows, payment_rows, target_rows = [], [], []
     for number, (placed, paid, planned) in enumerate(days.values(), 1):
@@ -135,8 +141,22 @@ def test_each_kind_of_bad_day_gets_its_own_explanation(spark):
         payment_rows += [(f"{row[0]}-{number}", f"{row[1]}-{number}", day, *row[3:]) for row in paid]
         target_rows.append((day, *planned[1:]))
     ledger = frame(spark, ORDERS, order_rows), frame(spark, PAYMENTS, payment_rows), frame(spark, TARGETS, target_rows)
-    explained = explain_findings(findings_of(*ledger), day_evidence(*ledger)).orderBy("finding_date")
-    assert [row.likely_cause for row in explained.collect()] == list(days)
+    outages = payment_method_outages(ledger[1])
+    explained = sorted(explain_findings(findings_of(*ledger), day_evidence(*ledger), outages).collect())
+    assert [row.likely_cause for row in explained] == list(days)
+    assert "0.00% of payment attempts succeeded against a target of 80.00%." in explained[-2].evidence
+    assert "0.00% of that day's payments by wire succeeded, after 100.00%" in explained[-2].narrative
+
+
+def test_each_contradiction_within_an_order_is_named(spark):
+    orders = [order("FINE"), order("OPEN", status="pending"), order("UNPAID"), order("PAID", status="pending")]
+    orders += [order("REFUND", status="cancelled"), order("GIFT", discount="101"), order("EARLY", day="2030-01-02")]
+    orders += [order("STRANGER", status="pending", day="2029-11-30")]
+    payments = [payment(key, key) for key in ("FINE", "PAID", "REFUND", "EARLY")]
+    tables = frame(spark, ORDERS, orders), frame(spark, PAYMENTS, payments), frame(spark, CUSTOMERS, [customer()])
+    found = issues.inconsistent_orders(*tables).select("order_id", "inconsistency")
+    keys = ("UNPAID", "PAID", "REFUND", "GIFT", "EARLY", "STRANGER")
+    assert_same_rows(found, zip(keys, issues.INCONSISTENCIES, strict=True))
 
 
 def test_the_target_factor_may_vary_by_day(spark):
