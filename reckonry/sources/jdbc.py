@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import date
 from tempfile import TemporaryDirectory
@@ -20,6 +20,12 @@ SETTING_PREFIX = "spark.reckonry.jdbc."
 
 # Not every database allows a longer VARCHAR. Beyond it, Spark picks the database's type for unlimited text.
 _WIDEST_VARCHAR = 4000
+# How tables are renamed in the databases that do not use ALTER TABLE for it.
+_RENAME_STATEMENTS = {
+    "db2": "RENAME TABLE {old} TO {new}",
+    "derby": "RENAME TABLE {old} TO {new}",
+    "sqlserver": "EXEC sp_rename {old}, {new}",
+}
 
 
 def _text_column_types(rows: DataFrame, table: Table) -> str:
@@ -53,12 +59,50 @@ class Database:
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
         return dialects.get(self.options["url"]).quoteIdentifier(column)
 
-    def write_table(self, rows: DataFrame, table: Table) -> None:
-        """Replace the database's copy of a ledger table."""
-        types = _text_column_types(rows, table)
+    @contextmanager
+    def _transaction(self):
+        """A JDBC statement whose effects are committed together at the end of a ``with`` block."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.options)
+        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _save(self, rows: DataFrame, name: str, types: str = "", mode: str = "overwrite") -> None:
         defaults = {"batchsize": "10000"} | ({"createTableColumnTypes": types} if types else {})
-        writer = rows.select(table.columns).write.format("jdbc").options(**defaults | dict(self.options))
-        writer.options(dbtable=table.public_name, numPartitions=self.connections).mode("overwrite").save()
+        writer = rows.write.format("jdbc").options(**defaults | dict(self.options))
+        writer.options(dbtable=name, numPartitions=self.connections).mode(mode).save()
+
+    def write_table(self, rows: DataFrame, table: Table) -> None:
+        """Replace the database's copy of a ledger table.
+
+        Each task commits by itself, so one that is lost just after its commit inserts its rows again. The rows of
+        a ledger all differ, so the database can remove such repeats.
+        """
+        rows, name, types = rows.select(table.columns), table.public_name, _text_column_types(rows, table)
+        self._save(rows, name, types)
+        if self.read_query(f"SELECT COUNT(*) AS written FROM {name}").first()[0] > rows.count():
+            self._save(rows.limit(0), f"{name}_once", types)
+            with self._transaction() as statement:
+                statement.execute(f"INSERT INTO {name}_once SELECT DISTINCT * FROM {name}")
+            self.rename_tables({f"{name}_once": name})
+
+    def rename_tables(self, new_names: Mapping[str, str]) -> None:
+        """Rename tables in one transaction and in the given order, in place of any that have the new names."""
+        for name in new_names.values():
+            # Not every database can drop a table only if it exists.
+            self._save(self.spark.range(0), name, mode="ignore")
+        rename = _RENAME_STATEMENTS.get(self.options["url"].split(":")[1], "ALTER TABLE {old} RENAME TO {new}")
+        with self._transaction() as statement:
+            for old, new in new_names.items():
+                statement.execute(f"DROP TABLE {new}")
+                statement.execute(rename.format(old=old, new=new))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**{"fetchsize": "10000", **self.options})

@@ -308,8 +308,18 @@ class TestDatabase:
             database.publish_ledger(tables, target_database)
             assert_same_rows(database.read_published(target_database, ORDERS), tables[ORDERS])
 
-    def test_rows_that_arrive_twice_are_noticed(self, spark, monkeypatch):
-        write_table = Database.write_table
-        monkeypatch.setattr(Database, "write_table", lambda db, rows, table: write_table(db, rows.union(rows), table))
-        with embedded_database(spark) as target_database, pytest.raises(ControlTotalMismatch, match="orders"):
-            database.publish_ledger(typed_tables(spark, {ORDERS: [order()]}), target_database)
+    def test_rows_that_a_retried_task_inserts_again_are_published_once(self, spark, monkeypatch):
+        save, tables = Database._save, typed_tables(spark, {ORDERS: [order("O1"), order("O2")]})
+        monkeypatch.setattr(Database, "_save", lambda db, rows, *rest, **how: save(db, rows.union(rows), *rest, **how))
+        with embedded_database(spark) as target_database:
+            database.publish_ledger(tables, target_database)
+            assert_same_rows(database.read_published(target_database, ORDERS), tables[ORDERS])
+
+    def test_wrong_totals_are_noticed_and_leave_the_earlier_publication(self, spark, monkeypatch):
+        write, earlier = Database.write_table, typed_tables(spark, {ORDERS: [order("OLD")]})
+        with embedded_database(spark) as target_database:
+            database.publish_ledger(earlier, target_database)
+            monkeypatch.setattr(Database, "write_table", lambda db, rows, table: write(db, rows.union(rows), table))
+            with pytest.raises(ControlTotalMismatch, match="orders"):
+                database.publish_ledger(typed_tables(spark, {ORDERS: [order()]}), target_database)
+            assert_same_rows(database.read_published(target_database, ORDERS), earlier[ORDERS])
