@@ -30,8 +30,7 @@ from reckonry.sources.store import Draft, Store, Version
 RUN_LOG = "run_events"
 _LOG_SCHEMA = StructType([*RUN_EVENT_SCHEMA, *schema_of(delivery=TEXT, is_settled=BooleanType())])
 _DELIVERIES_READ_AT_ONCE = 2
-
-Batch = dict[Table, DataFrame]
+_CHILDREN = [table for table in TABLES if table.parent]
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +52,17 @@ class Run:
     error_message: str | None = None
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """A delivery as far as it can be checked without the ledger.
+
+    ``outside_references`` holds, for each child table, the parents that it names but the delivery does not bring.
+    """
+
+    rows: dict[Table, DataFrame]
+    outside_references: dict[Table, DataFrame]
+
+
 def _publish_with_event(draft: Draft, run: Run) -> Run:
     event = {"event_no": 1 if run.status == "running" else 2, "event_at": datetime.now(UTC)}
     draft.log(RUN_LOG, _LOG_SCHEMA, asdict(run) | event)
@@ -65,11 +75,11 @@ def _reject_if_any(problems: Iterable[str | None]) -> None:
         raise InvalidInput(message)
 
 
-def _read_checking_fields(spark: SparkSession, delivery: str, scratch: str, multi_line: bool) -> Batch:
-    """The delivery's typed rows. They are stored first, so that what is loaded is exactly what was checked."""
+def _read_batch(spark: SparkSession, delivery: str, scratch: str) -> _Batch:
+    """Type the delivery and check its fields. It is stored first, so that what is loaded is what was checked."""
 
     def read(table: Table) -> tuple[DataFrame, str | None]:
-        raw = read_delivered(spark, delivery, table, multi_line=multi_line, scratch=scratch)
+        raw = read_delivered(spark, delivery, table, scratch=scratch)
         rows, faults = materialize_measured(as_typed(screen(raw, table), table), scratch, count=F.count("reason"))
         if not faults["count"]:
             return rows, None
@@ -78,26 +88,29 @@ def _read_checking_fields(spark: SparkSession, delivery: str, scratch: str, mult
 
     tables, problems = zip(*concurrently(spark, read, TABLES), strict=True)
     _reject_if_any(problems)
-    return dict(zip(TABLES, tables, strict=True))
+    typed = dict(zip(TABLES, tables, strict=True))
+
+    def outside_references(child: Table) -> DataFrame:
+        return materialize(unknown_references(typed[child], child.parent.key, typed[child.parent]), scratch)
+
+    return _Batch(typed, dict(zip(_CHILDREN, concurrently(spark, outside_references, _CHILDREN), strict=True)))
 
 
-def _check_references(draft: Draft, batch: Batch) -> None:
-    def check(table: Table) -> str | None:
-        parent, key = table.parent, table.parent.key
-        with temporary_folder(draft.store.spark, "references") as scratch:
-            # With the wanted keys stored, Spark knows their size and can scan the ledger without shuffling it.
-            wanted = materialize(unknown_references(batch[table], key, batch[parent]), scratch)
-            unknown = unmatched(wanted, draft.read(parent.name).join(wanted, key, "left_semi"), key)
-            count, example = unknown.agg(F.sum("count"), F.min(key)).first()
-        return f"{table.file_name}: {count} rows name unknown {parent.name}, such as {example}" if count else None
+def _check_references(draft: Draft, batch: _Batch) -> None:
+    def check(child: Table) -> str | None:
+        # The wanted keys are stored, so Spark knows their size and can scan the ledger without shuffling it.
+        parent, key, wanted = child.parent, child.parent.key, batch.outside_references[child]
+        unknown = unmatched(wanted, draft.read(parent.name).join(wanted, key, "left_semi"), key)
+        count, example = unknown.agg(F.sum("count"), F.min(key)).first()
+        return f"{child.file_name}: {count} rows name unknown {parent.name}, such as {example}" if count else None
 
-    _reject_if_any(concurrently(draft.store.spark, check, (table for table in TABLES if table.parent)))
+    _reject_if_any(concurrently(draft.store.spark, check, _CHILDREN))
 
 
-def _load_and_export(draft: Draft, batch: Batch) -> dict[str, int]:
+def _load_and_export(draft: Draft, batch: _Batch) -> dict[str, int]:
     spark = draft.store.spark
     _check_references(draft, batch)
-    concurrently(spark, lambda table: draft.upsert(table.name, batch[table], [table.key], "line_id"), TABLES)
+    concurrently(spark, lambda table: draft.upsert(table.name, batch.rows[table], [table.key], "line_id"), TABLES)
     orders, payments = draft.read(ORDERS.name), draft.read(PAYMENTS.name)
     order_count, payment_count, (_, issue_count) = together(
         spark, orders.count, payments.count, lambda: export_ledger(draft, orders, payments)
@@ -105,7 +118,7 @@ def _load_and_export(draft: Draft, batch: Batch) -> dict[str, int]:
     return {"orders_loaded": order_count, "payments_loaded": payment_count, "issues_exported": issue_count}
 
 
-def _run(store: Store, delivery_name: str, read_batch: Callable[[], Batch]) -> Run:
+def _run(store: Store, delivery_name: str, read_batch: Callable[[], _Batch]) -> Run:
     draft = begin_ledger(store)
     run = _publish_with_event(draft, Run(draft.notes.get("last_run_id", 0) + 1, delivery_name))
     try:
@@ -118,15 +131,14 @@ def _run(store: Store, delivery_name: str, read_batch: Callable[[], Batch]) -> R
     return _publish_with_event(draft, replace(run, status="success", is_settled=True, **counts))
 
 
-def load_delivery(store: Store, delivery: str, *, multi_line: bool = True) -> Run:
+def load_delivery(store: Store, delivery: str) -> Run:
     """Validate the four CSV files in the ``delivery`` folder, upsert them, and export KPIs and issues.
 
     One row that breaks a field rule or names an unknown parent rejects the delivery with ``InvalidInput``, even
     if a later row would replace it. Every failure is logged before it is raised.
     """
     with temporary_folder(store.spark, "delivery") as scratch:
-        read_batch = partial(_read_checking_fields, store.spark, delivery, scratch, multi_line)
-        return _run(store, files.base_name(delivery), read_batch)
+        return _run(store, files.base_name(delivery), partial(_read_batch, store.spark, delivery, scratch))
 
 
 def read_runs(version: Version) -> DataFrame:
@@ -151,7 +163,7 @@ def waiting_deliveries(store: Store, inbox: str) -> list[str]:
     return list(deliveries.values())
 
 
-def load_deliveries(store: Store, inbox: str, *, multi_line: bool = True) -> Version:
+def load_deliveries(store: Store, inbox: str) -> Version:
     """Load the ``waiting_deliveries`` one after the other, while the later ones are already being read.
 
     A rejected delivery does not hold up the later ones. Any other failure does, and the next call starts again at
@@ -159,7 +171,7 @@ def load_deliveries(store: Store, inbox: str, *, multi_line: bool = True) -> Ver
     """
     spark, deliveries = store.spark, waiting_deliveries(store, inbox)
     with temporary_folder(spark, "deliveries") as scratch:
-        read = partial(_read_checking_fields, spark, scratch=scratch, multi_line=multi_line)
+        read = partial(_read_batch, spark, scratch=scratch)
         with in_background(spark, read, deliveries, _DELIVERIES_READ_AT_ONCE) as batches:
             for delivery, batch in zip(deliveries, batches, strict=True):
                 try:

@@ -32,10 +32,10 @@ MART_AMOUNTS = {staged_name(table): table.amount_column for table in TABLES} | {
 }
 
 
-def _stage(draft: Draft, delivery: str, table: Table, strict: bool, multi_line: bool) -> DataFrame:
+def _stage(draft: Draft, delivery: str, table: Table, strict: bool) -> DataFrame:
     """The CSV is parsed once: unreadable text is stored beside the staged values and reported from there."""
     name = staged_name(table)
-    raw = read_delivered(draft.store.spark, delivery, table, multi_line=multi_line)
+    raw = read_delivered(draft.store.spark, delivery, table)
     written = draft.replace(name, stage_keeping_unreadable(raw, table))
     draft.project(name, name, ["line_id", *table.columns])
     unreadable = draft.replace(unreadable_name(table), unreadable_values(written, table))
@@ -44,14 +44,14 @@ def _stage(draft: Draft, delivery: str, table: Table, strict: bool, multi_line:
     return draft.read(name)
 
 
-def stage_table(out: Store, delivery: str, table: Table, *, strict: bool = False, multi_line: bool = True) -> Version:
+def stage_table(out: Store, delivery: str, table: Table, *, strict: bool = False) -> Version:
     """Replace one staged table, and the list of its unreadable values, from its CSV in the ``delivery`` folder."""
     draft = out.begin()
-    _stage(draft, delivery, table, strict, multi_line)
+    _stage(draft, delivery, table, strict)
     return draft.publish()
 
 
-def rebuild_marts(out: Store, delivery: str, *, strict: bool = False, multi_line: bool = True) -> Version:
+def rebuild_marts(out: Store, delivery: str, *, strict: bool = False) -> Version:
     """Replace the four staged and eight derived tables from the CSV files in the ``delivery`` folder.
 
     Quality issues never stop the run. Unreadable values are reported with line and column, and stop it only if
@@ -59,7 +59,7 @@ def rebuild_marts(out: Store, delivery: str, *, strict: bool = False, multi_line
     """
     draft = out.begin()
     customers, orders, attempts, plans = concurrently(
-        out.spark, lambda table: _stage(draft, delivery, table, strict, multi_line), TABLES
+        out.spark, lambda table: _stage(draft, delivery, table, strict), TABLES
     )
 
     def build_daily_tables() -> None:

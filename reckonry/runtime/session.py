@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,8 @@ SETTINGS = {
 HOT_KEY_SETTING = "spark.reckonry.hotKeyRows"
 _HOT_KEY_ROWS = 20_000
 
+_configuring = RLock()
+
 
 def build_session(app_name: str = "reckonry", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Results do not depend on them."""
@@ -50,18 +53,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    """Apply session settings for the length of a ``with`` block. Threads take turns, so each restores the originals."""
+    with _configuring:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @contextmanager

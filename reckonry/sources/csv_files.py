@@ -22,12 +22,24 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file beyond this size is too much for one task.
+_LARGE_FILE_BYTES = 128 << 20
+
 
 def number_records(records: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Add each record's place, from 1, in the files that it is read from, taken in the order of their names."""
     return number_blocks(records, F.struct("_metadata.file_path", "_metadata.file_block_start"), name, folder)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether there is a large file, and every line closes its quotes, so that each is a whole record."""
+    if files.size(spark, path) <= _LARGE_FILE_BYTES:
+        return False
+    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > _LARGE_FILE_BYTES)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not large_files.isEmpty() and not spark.read.text(path).where(quotes % 2 == 1).count()
+
+
 def _read_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     """The header's columns as text, and as ``_unsplit`` the text of a record that has more or fewer fields."""
     reader = spark.read.options(**DIALECT, multiLine=multi_line)
@@ -42,7 +54,7 @@ def _read_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame
 
 
 def read_delivered(
-    spark: SparkSession, delivery: str, table: Table, *, multi_line: bool = True, scratch: str | None = None
+    spark: SparkSession, delivery: str, table: Table, *, multi_line: bool | None = None, scratch: str | None = None
 ) -> DataFrame:
     """``line_id`` and the table's columns as text, from its CSV file, or folder of files, in a delivery folder.
 
@@ -54,13 +66,13 @@ def read_delivered(
     nobody can tell which belongs where. Its text is in ``malformed``. So is that of a record without a readable
     ``line_id``, in a file that has the column.
 
-    Spark reads a file whose fields may hold line breaks in a single task. For very large files that have none,
-    turn ``multi_line`` off so that they are split.
+    Spark can split a file over several tasks only if no field holds a line break. Large files are scanned for that
+    first, unless ``multi_line`` says whether they may have any.
     """
     path = f"{delivery}/{table.file_name}"
     if not files.exists(spark, path):
         raise InvalidInput(f"{table.file_name} is missing from {delivery}")
-    records = _read_records(spark, path, multi_line)
+    records = _read_records(spark, path, not _should_split(spark, path) if multi_line is None else multi_line)
     if missing := [name for name in table.columns if name not in (*records.columns, *table.defaults)]:
         raise InvalidInput(f"{table.file_name} lacks the columns {', '.join(missing)}")
     given = [name for name in table.columns if name in records.columns]

@@ -1,3 +1,4 @@
+import csv
 import json
 import shutil
 from datetime import date
@@ -9,12 +10,14 @@ from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from reckonry.errors import InvalidInput, MissingOutput, StaleDraft
 from reckonry.model import LONG, ORDERS, TARGETS, TEXT, UPLOAD_SCHEMA, schema_of
 from reckonry.plans import uploads
 from reckonry.runtime.scratch import materialize, scratch_folder, temporary_folder
 from reckonry.runtime.session import configured
+from reckonry.sources import csv_files
 from reckonry.sources.csv_files import read_delivered, write_csv
 from reckonry.sources.replay import unpack_as_one_delivery
 from reckonry.sources.reports import read_report_document
@@ -193,6 +196,17 @@ class TestCsv:
             rows = read_delivered(spark, str(tmp_path), TARGETS, multi_line=False)
         assert_same_rows(rows.select("line_id", "target_order_count"), [(n, str(n)) for n in range(1, 2001)])
 
+    @pytest.mark.parametrize(("memo", "is_split"), [('a "b", c', True), ("two\nlines", False)])
+    def test_a_large_file_is_split_unless_a_field_spans_lines(self, spark, tmp_path, monkeypatch, memo, is_split):
+        rows = [(line, memo if line == 700 else "x", "1", "1", "1") for line in range(1000)]
+        with (tmp_path / TARGETS.file_name).open("w", newline="") as file:
+            csv.writer(file).writerows([["line_id", *TARGETS.columns], *rows])
+        monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 2000)
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            read = read_delivered(spark, str(tmp_path), TARGETS).withColumn("task", F.spark_partition_id()).toArrow()
+        assert_same_rows(read.drop_columns(["malformed", "task"]), rows)
+        assert (len(read["task"].unique()) > 1) == is_split
+
     def test_any_archived_text_survives_being_replayed_as_csv(self, spark, tmp_path):
         texts = ["".join(characters) for characters in product('a,"\\ #\r\n\0', repeat=3)]
         raw = frame(spark, TARGETS.raw_schema, delivered((text, None, "x", text) for text in texts))
