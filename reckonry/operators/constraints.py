@@ -3,7 +3,7 @@
 Unlike staging, these checks take text as it was delivered: ``" Completed "`` is not an allowed status.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import cache, reduce
 
@@ -14,40 +14,49 @@ from reckonry.functions.dates import date_literal
 from reckonry.functions.parsing import non_empty, parse
 from reckonry.model import MALFORMED, TEXT, Field, Table
 from reckonry.operators.joins import lookup_join
+from reckonry.operators.keys import duplicate_keys, unknown_references
 from reckonry.runtime.scratch import materialize
 
 
-def broken_rule(field: Field, value: Column, text: Column | None = None) -> Column:
-    """The name of the first rule of ``field`` that a typed value breaks, or null.
+def broken_rule(field: Field, value: Column, text: Column | None = None, prefix: str = "") -> Column:
+    """The name, after ``prefix``, of the first rule of ``field`` that a typed value breaks, or null.
 
     Given the ``text`` that the value was read from, an unreadable value is told apart from a missing one.
     """
-    if text is None or field.dtype == TEXT:
-        rule = F.when(value.isNull(), "not_null")
-    else:
-        rule = F.when(value.isNull(), F.when(text != "", "type").otherwise("not_null"))
+    absence = F.lit(f"{prefix}not_null")
+    if text is not None and field.dtype != TEXT:
+        absence = F.when(text != "", f"{prefix}type").otherwise(absence)
+    rule = F.when(value.isNull(), absence)
     if field.max_length is not None:
-        rule = rule.when(F.length(value) > field.max_length, "length")
+        rule = rule.when(F.length(value) > field.max_length, f"{prefix}length")
     if field.minimum is not None:
-        rule = rule.when(value < field.minimum, "range")
+        rule = rule.when(value < field.minimum, f"{prefix}range")
     if field.maximum is not None:
-        rule = rule.when(value > field.maximum, "range")
+        rule = rule.when(value > field.maximum, f"{prefix}range")
     if field.allowed:
-        rule = rule.when(~value.isin(*field.allowed), "allowed_value")
+        rule = rule.when(~value.isin(*field.allowed), f"{prefix}allowed_value")
     return rule
 
 
-def describe_faults(rules: Mapping[str, Column]) -> Column:
-    """Text such as ``quantity: range; status: not_null`` from each column's broken rule; null if none."""
-    faults = [F.concat(F.lit(f"{name}: "), rule) for name, rule in rules.items()]
-    return F.nullif(F.concat_ws("; ", *faults), F.lit(""))
+def describe_faults(fields: Iterable[Field], typed: str | None = None) -> Column:
+    """Text such as ``quantity: range; status: not_null`` from each field's broken rule; empty if there is none.
+
+    If the columns hold delivered text, ``typed`` names the struct of the values that were read from it.
+    """
+    faults = (
+        broken_rule(f, F.col(f"{typed}.{f.name}" if typed else f.name), F.col(f.name), f"{f.name}: ") for f in fields
+    )
+    return F.concat_ws("; ", *faults)
+
+
+def _once(value: Column) -> Column:
+    """The value as a generator of one row, which keeps Spark from computing it again for each later filter."""
+    return F.explode(F.array(value))
 
 
 @cache
 def _typed_row(table: Table) -> Column:
-    """A struct of the typed values. As a generator, it keeps later filters from parsing the text again."""
-    values = [parse(F.col(field.name), field.dtype).alias(field.name) for field in table.fields]
-    return F.explode(F.array(F.struct(*values)))
+    return _once(F.struct(*(parse(F.col(field.name), field.dtype).alias(field.name) for field in table.fields)))
 
 
 @cache
@@ -57,15 +66,16 @@ def _broken_rules(table: Table) -> dict[str, Column]:
 
 @cache
 def _field_faults(table: Table) -> Column:
-    return describe_faults(_broken_rules(table))
+    return describe_faults(table.fields, "typed")
 
 
 def screen(raw: DataFrame, table: Table) -> DataFrame:
     """Add to delivered rows a struct ``typed`` of their values, and a ``reason`` if they break a field rule."""
-    reason = _field_faults(table)
+    faults = _field_faults(table)
     if MALFORMED in raw.columns:
-        reason = F.when(F.col(MALFORMED).isNotNull(), "record: malformed").otherwise(reason)
-    return raw.withColumn("typed", _typed_row(table)).withColumn("reason", reason)
+        faults = F.when(F.col(MALFORMED).isNotNull(), "record: malformed").otherwise(faults)
+    described = raw.withColumn("typed", _typed_row(table)).withColumn("reason", _once(faults))
+    return described.withColumn("reason", non_empty(F.col("reason")))
 
 
 def as_typed(screened: DataFrame, table: Table) -> DataFrame:
@@ -74,9 +84,15 @@ def as_typed(screened: DataFrame, table: Table) -> DataFrame:
 
 
 def keeping_originals(screened: DataFrame, table: Table) -> DataFrame:
-    """Like ``as_typed``, with a struct ``original`` that holds the whole delivered row if it has a ``reason``."""
-    delivered = F.struct(*screened.drop("typed").columns)
-    return as_typed(screened.withColumn("original", F.when(F.col("reason").isNotNull(), delivered)), table)
+    """Like ``as_typed``, with an array ``original`` that holds the delivered text if the row has a ``reason``."""
+    original = F.when(F.col("reason").isNotNull(), F.array(*table.columns))
+    return as_typed(screened.withColumn("original", original), table)
+
+
+def refused_originals(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows of ``keeping_originals`` that have a ``reason``, with their delivered text back in its columns."""
+    texts = {name: F.col("original")[place] for place, name in enumerate(table.columns)}
+    return rows.where("reason IS NOT NULL").withColumns(texts).drop("original")
 
 
 def sound_rows(raw: DataFrame, table: Table) -> DataFrame:
@@ -128,29 +144,6 @@ def constraint_violations(raw: Mapping[Table, DataFrame], stored: Mapping[Table,
     return reduce(DataFrame.unionByName, (_violations(raw, stored, table) for table in raw))
 
 
-def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that stand on several rows, with their ``count``. Nulls count as one value."""
-    return rows.groupBy(key).count().where("count > 1")
-
-
-def key_mentions(children: DataFrame, key: str, *parents: DataFrame) -> DataFrame:
-    """Each value of ``key`` with its ``count`` of child rows and whether it ``is_known`` to any of the ``parents``.
-
-    This is one aggregate over all the keys and no join, so a key may be hot in any of the tables.
-    """
-    mentions = [rows.select(key, F.lit(place > 0).alias("is_known")) for place, rows in enumerate((children, *parents))]
-    return (
-        reduce(DataFrame.union, mentions)
-        .groupBy(key)
-        .agg(F.count_if(~F.col("is_known")).alias("count"), F.bool_or("is_known").alias("is_known"))
-    )
-
-
-def unknown_references(children: DataFrame, key: str, *parents: DataFrame) -> DataFrame:
-    """The non-null values of ``key`` that none of the ``parents`` holds, with their ``count`` of child rows."""
-    return key_mentions(children, key, *parents).where(F.col(key).isNotNull() & ~F.col("is_known")).drop("is_known")
-
-
 def _table_integrity(tables: Mapping[Table, DataFrame], table: Table) -> DataFrame:
     rows = tables[table]
 

@@ -9,9 +9,10 @@ from reckonry.functions.dates import date_literal, month_of
 from reckonry.functions.measures import is_live, money, money_or_zero, net, total
 from reckonry.model import ORDERS
 from reckonry.operators.calendar import broadcast_calendar
-from reckonry.operators.constraints import duplicate_keys, sound_rows
+from reckonry.operators.constraints import sound_rows
 from reckonry.operators.issues import MISMATCH, UNPAID
 from reckonry.operators.joins import lookup_join
+from reckonry.operators.keys import duplicate_keys
 from reckonry.operators.merging import latest
 from reckonry.operators.ordering import with_previous
 from reckonry.runtime.scratch import materialize

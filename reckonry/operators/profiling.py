@@ -7,8 +7,8 @@ from reckonry.functions.measures import money_or_zero, sum_or_zero, total
 from reckonry.functions.parsing import non_empty
 from reckonry.model import Table
 from reckonry.operators.calendar import broadcast_calendar
-from reckonry.operators.constraints import duplicate_keys
 from reckonry.operators.joins import narrowed_to
+from reckonry.operators.keys import duplicate_keys
 from reckonry.runtime.scratch import materialize
 
 

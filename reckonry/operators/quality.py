@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reckonry.functions.measures import money, total_or_zero
 from reckonry.model import ORDER_STATUSES, PAYMENT_STATUSES
 from reckonry.operators.calendar import fill_days
-from reckonry.operators.constraints import duplicate_keys, key_mentions
 from reckonry.operators.joins import lookup_join
+from reckonry.operators.keys import duplicate_keys, key_mentions
 from reckonry.operators.kpis import order_values
 from reckonry.runtime.scratch import materialize
 from reckonry.runtime.session import hot_key_rows, shuffle_partitions

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckonry.functions.dates import utc_date
+from reckonry.functions.parsing import non_empty
 from reckonry.model import REVIEW_FIELDS, REVIEW_LOG_SCHEMA
 from reckonry.operators.calendar import fill_days
-from reckonry.operators.constraints import broken_rule, describe_faults
+from reckonry.operators.constraints import describe_faults
 from reckonry.operators.ordering import with_position
 from reckonry.runtime.scratch import materialize
 
@@ -17,8 +18,7 @@ _DETAILS = ("review_id", "severity", "reviewer", "decision", "reviewer_notes", "
 
 def screen_submissions(inbox: DataFrame) -> DataFrame:
     """One row per submission, with the ``reason`` for which it is refused, or null. Empty text is allowed."""
-    rules = {field.name: broken_rule(field, F.col(field.name)) for field in REVIEW_FIELDS}
-    return inbox.dropDuplicates(["submission_id"]).withColumn("reason", describe_faults(rules))
+    return inbox.dropDuplicates(["submission_id"]).withColumn("reason", non_empty(describe_faults(REVIEW_FIELDS)))
 
 
 def new_reviews(log: DataFrame, submissions: DataFrame, now: datetime) -> DataFrame:

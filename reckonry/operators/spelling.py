@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reckonry.functions.parsing import label
 from reckonry.model import Table
-from reckonry.operators.constraints import unknown_references
 from reckonry.operators.joins import narrowed_to
+from reckonry.operators.keys import unknown_references
 from reckonry.runtime.scratch import materialize
 
 

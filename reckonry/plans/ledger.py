@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reckonry.model import ORDERS, PAYMENTS, REVIEW_LOG_SCHEMA, TABLES, Table
 from reckonry.operators.audit import row_totals
-from reckonry.operators.constraints import sound_rows, unknown_references
+from reckonry.operators.constraints import sound_rows
 from reckonry.operators.issues import dated_issues, reconciliation_issues
 from reckonry.operators.joins import lookup_join
+from reckonry.operators.keys import unknown_references
 from reckonry.operators.kpis import daily_kpis_by_attempt
 from reckonry.operators.merging import absent_rows
 from reckonry.runtime.scratch import materialize, temporary_folder

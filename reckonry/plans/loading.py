@@ -17,8 +17,9 @@ from pyspark.sql.types import BooleanType, StructType
 from reckonry.errors import InvalidInput
 from reckonry.model import ORDERS, PAYMENTS, RUN_EVENT_SCHEMA, TABLES, TEXT, Table, schema_of
 from reckonry.operators.audit import run_history
-from reckonry.operators.constraints import as_typed, screen, unknown_references
+from reckonry.operators.constraints import as_typed, screen
 from reckonry.operators.joins import unmatched
+from reckonry.operators.keys import unknown_references
 from reckonry.plans.exports import export_ledger
 from reckonry.plans.ledger import begin_ledger
 from reckonry.runtime import files

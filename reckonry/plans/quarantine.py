@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reckonry.model import TABLES, Table
-from reckonry.operators.constraints import faulty_rows, keeping_originals, screen, sound_rows, unknown_references
+from reckonry.operators.constraints import faulty_rows, keeping_originals, refused_originals, screen, sound_rows
 from reckonry.operators.joins import lookup_join
+from reckonry.operators.keys import unknown_references
 from reckonry.operators.merging import upsert_with_changes
 from reckonry.plans.ledger import begin_ledger, read_ledger
 from reckonry.runtime.scratch import materialize, temporary_folder
@@ -30,15 +31,18 @@ def _quarantine(draft: Draft, table: Table, refused: DataFrame, batch_name: str)
     """Add a batch's refused rows to the quarantine, in place of those from an earlier attempt at that batch."""
     name, rows = quarantine_name(table), refused.withColumn("batch", F.lit(batch_name))
     draft.ensure(name, rows.schema)
-    other_batches = draft.read(name).where(F.col("batch") != batch_name)
-    draft.replace(name, rows.unionByName(other_batches, allowMissingColumns=True))
+    stored, is_same_batch = draft.read(name), F.col("batch") == batch_name
+    if stored.where(is_same_batch).isEmpty():
+        draft.append(name, stored.limit(0).unionByName(rows, allowMissingColumns=True))
+    else:
+        draft.replace(name, stored.where(~is_same_batch).unionByName(rows, allowMissingColumns=True))
 
 
 def _orphan_reason(table: Table) -> str | None:
     return table.parent and f"{table.parent.key}: foreign_key"
 
 
-def _judge(raw: DataFrame, table: Table, parents: Sequence[DataFrame], scratch: str) -> DataFrame:
+def _screen_with_parents(raw: DataFrame, table: Table, parents: Sequence[DataFrame], scratch: str) -> DataFrame:
     """Typed rows with the ``reason`` for refusing them, if any, and the ``original`` of those that are refused.
 
     The unknown parents are found first, from the keys alone. There are usually few, so whole rows are not shuffled.
@@ -54,9 +58,9 @@ def _judge(raw: DataFrame, table: Table, parents: Sequence[DataFrame], scratch:
     return materialize(keeping_originals(rows, table), scratch)
 
 
-def _outcomes(judged: DataFrame, stored: DataFrame, table: Table, scratch: str) -> DataFrame:
+def _outcomes(screened: DataFrame, stored: DataFrame, table: Table, scratch: str) -> DataFrame:
     """An accepted row is inserted unless its key is stored or repeated, so only those keys are looked up."""
-    lines = judged.where("reason IS NULL").select(table.key, "line_id")
+    lines = screened.where("reason IS NULL").select(table.key, "line_id")
     contested = (
         lines.unionByName(stored.select(table.key), allowMissingColumns=True)
         .groupBy(table.key)
@@ -69,20 +73,20 @@ def _outcomes(judged: DataFrame, stored: DataFrame, table: Table, scratch: str)
         .when(F.col("reason") == _orphan_reason(table), "missing_parent")
         .otherwise("invalid_field")
     )
-    return lookup_join(judged, materialize(contested, scratch), table.key, "left").select(
+    return lookup_join(screened, materialize(contested, scratch), table.key, "left").select(
         F.lit(table.name).alias("table_name"), "line_id", outcome.alias("outcome")
     )
 
 
-def _judge_all(raw: Mapping[Table, DataFrame], draft: Draft, scratch: str) -> dict[Table, DataFrame]:
+def _screen_parents_first(raw: Mapping[Table, DataFrame], draft: Draft, scratch: str) -> dict[Table, DataFrame]:
     """A row's parent must be stored already or be accepted from the same batch."""
-    judged = {}
+    screened = {}
     for table in sorted(raw, key=TABLES.index):
         parents = [draft.read(table.parent.name)] if table.parent else []
-        if table.parent in judged:
-            parents.append(judged[table.parent].where("reason IS NULL"))
-        judged[table] = _judge(raw[table], table, parents, scratch)
-    return judged
+        if table.parent in screened:
+            parents.append(screened[table.parent].where("reason IS NULL"))
+        screened[table] = _screen_with_parents(raw[table], table, parents, scratch)
+    return screened
 
 
 def load_with_quarantine(store: Store, raw: Mapping[Table, DataFrame], batch_name: str) -> Version:
@@ -93,15 +97,15 @@ def load_with_quarantine(store: Store, raw: Mapping[Table, DataFrame], batch_nam
     """
     draft = begin_ledger(store)
     with temporary_folder(store.spark, "batch") as scratch:
-        judged, stored = _judge_all(raw, draft, scratch), read_ledger(draft)
+        screened, stored = _screen_parents_first(raw, draft, scratch), read_ledger(draft)
 
         def write_outcomes() -> None:
-            parts = concurrently(store.spark, lambda t: _outcomes(judged[t], stored[t], t, scratch), judged)
+            parts = concurrently(store.spark, lambda t: _outcomes(screened[t], stored[t], t, scratch), screened)
             draft.replace(OUTCOMES, reduce(DataFrame.unionByName, parts))
 
         writes = [write_outcomes]
-        for table, rows in judged.items():
-            accepted, refused = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL").select("original.*")
+        for table, rows in screened.items():
+            accepted, refused = rows.where("reason IS NULL"), refused_originals(rows, table)
             writes.append(partial(draft.upsert, table.name, accepted, [table.key], "line_id"))
             writes.append(partial(_quarantine, draft, table, refused, batch_name))
         together(store.spark, *writes)

@@ -35,7 +35,10 @@ _configuring = RLock()
 
 def build_session(app_name: str = "reckonry", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Results do not depend on them."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -9,7 +9,7 @@ from reckonry.functions.dates import utc_date, utc_midnight
 from reckonry.functions.measures import is_success, percent
 from reckonry.model import LONG, PAYMENTS
 from reckonry.operators.calendar import broadcast_calendar
-from reckonry.operators.constraints import keeping_originals, screen
+from reckonry.operators.constraints import keeping_originals, refused_originals, screen
 from reckonry.operators.payments import payment_summary
 from reckonry.operators.staging import stage
 from reckonry.runtime.session import configured, together
@@ -67,7 +67,7 @@ def start_payment_health(
 def _upsert_payments(draft: Draft, screened: DataFrame, _scratch: str) -> None:
     draft.ensure(PAYMENTS.name, STORED_PAYMENT_SCHEMA)
     sound = screened.where("reason IS NULL").withColumnRenamed("line_id", "source_line_id")
-    faulty = screened.where("reason IS NOT NULL").select("original.*")
+    faulty = refused_originals(screened, PAYMENTS)
     together(
         draft.store.spark,
         lambda: draft.upsert(PAYMENTS.name, sound, [PAYMENTS.key], "source_line_id"),

@@ -176,6 +176,9 @@ def test_a_refused_row_takes_its_descendants_into_quarantine_once(spark, store):
     assert tuples(loaded.read(quarantine.quarantine_name(PAYMENTS)).select("payment_id")) == [("P2",)]
     assert ledger_integrity(ledger.read_ledger(loaded)).where("faulty_rows > 0").isEmpty()
 
+    later = quarantine.load_with_quarantine(store, {CUSTOMERS: raw[CUSTOMERS]}, "february")
+    assert_same_rows(later.read(quarantine.quarantine_name(CUSTOMERS)).select("batch"), [("january",), ("february",)])
+
 
 def test_merging_the_same_batch_again_changes_nothing_and_the_table_stays_loadable(spark, store, tmp_path):
     (raw,) = raw_tables(spark, {ORDERS: [order("O1"), order("O1", "-1")]}).values()

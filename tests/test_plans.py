@@ -4,7 +4,14 @@ import re
 
 import pytest
 
+from reckonry.model import ORDERS
+from reckonry.operators.constraints import faulty_rows, keeping_originals, screen, sound_rows
+from reckonry.operators.staging import stage_keeping_unreadable
 from reckonry.queries.catalog import all_queries
+from reckonry.sources.csv_files import read_delivered
+
+# The JVM does not compile a method of more bytes than this, but interprets it, for every row.
+LARGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture
@@ -49,3 +56,15 @@ def test_the_status_filter_reaches_the_scan(plan_of):
 
 def test_top_movers_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_customer_movers"))
+
+
+def screened_rows(raw, table):
+    return keeping_originals(screen(raw, table), table)
+
+
+@pytest.mark.parametrize("check", [sound_rows, faulty_rows, screened_rows, stage_keeping_unreadable])
+def test_the_code_that_checks_each_delivered_row_can_be_compiled(spark, tmp_path, capsys, check):
+    (tmp_path / ORDERS.file_name).write_text(",".join(["line_id", *ORDERS.columns]))
+    check(read_delivered(spark, str(tmp_path), ORDERS), ORDERS).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < LARGEST_COMPILED_METHOD

@@ -148,6 +148,15 @@ def test_each_kind_of_bad_day_gets_its_own_explanation(spark):
     assert "0.00% of that day's payments by wire succeeded, after 100.00%" in explained[-2].narrative
 
 
+def test_an_outage_too_small_to_cause_the_miss_is_not_blamed(spark):
+    attempts = [payment(f"OLD{number}", "?", day="2029-12-31", method="rare") for number in range(5)]
+    attempts += [payment(f"P{n}", f"O{n}", status="failed", method="rare" if n < 5 else "card") for n in range(40)]
+    orders, payments = frame(spark, ORDERS, [order(f"O{n}") for n in range(40)]), frame(spark, PAYMENTS, attempts)
+    ledger, outages = (orders, payments, frame(spark, TARGETS, [target()])), payment_method_outages(payments)
+    (explained,) = explain_findings(findings_of(*ledger), day_evidence(*ledger), outages).collect()
+    assert outages.count() == 1 and explained.likely_cause == "failed_payments"
+
+
 def test_each_contradiction_within_an_order_is_named(spark):
     orders = [order("FINE"), order("OPEN", status="pending"), order("UNPAID"), order("PAID", status="pending")]
     orders += [order("REFUND", status="cancelled"), order("GIFT", discount="101"), order("EARLY", day="2030-01-02")]
