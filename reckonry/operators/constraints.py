@@ -5,7 +5,7 @@ Unlike staging, these checks take text as it was delivered: ``" Completed "`` is
 
 from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from reckonry.model import MALFORMED, TEXT, Field, Table
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.keys import duplicate_keys, unknown_references
 from reckonry.runtime.scratch import materialize
+from reckonry.runtime.session import concurrently
 
 
 def broken_rule(field: Field, value: Column, text: Column | None = None, prefix: str = "") -> Column:
@@ -141,7 +142,8 @@ def constraint_violations(raw: Mapping[Table, DataFrame], stored: Mapping[Table,
     A reference must name a parent that is stored or was delivered by then. The few that don't are found from the
     keys alone, after which one scan of a table checks all its rules. Repeated keys are corrections, not faults.
     """
-    return reduce(DataFrame.unionByName, (_violations(raw, stored, table) for table in raw))
+    spark = next(iter(raw.values())).sparkSession
+    return reduce(DataFrame.unionByName, concurrently(spark, partial(_violations, raw, stored), raw))
 
 
 def _table_integrity(tables: Mapping[Table, DataFrame], table: Table) -> DataFrame:

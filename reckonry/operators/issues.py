@@ -45,8 +45,11 @@ def _pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
             F.col(f"{entity}_id").alias("issue_key"),
         )
 
-    due = orders.select("order_id", "order_date", "status", net().alias("net"))
-    attempts = payments.select("payment_id", "order_id", "payment_date", "payment_status", "payment_amount")
+    # Flags are shorter to shuffle than the statuses, which Spark leaves out for callers that do not use them.
+    due = orders.select("order_id", "order_date", "status", net().alias("net"), is_live().alias("is_live"))
+    attempts = payments.select(
+        "payment_id", "order_id", "payment_date", "payment_status", "payment_amount", is_success().alias("is_success")
+    )
     return lookup_join(attempts, due, "order_id", "right").withColumn(
         "issue",
         F.when(F.col("payment_id").isNull(), issue(UNPAID, "order")).when(
@@ -75,7 +78,7 @@ def kpis_and_issues(orders: DataFrame, payments: DataFrame, folder: str | None =
 
     The join is reduced to one row per day and one per issue, and that small table is stored below ``folder``.
     """
-    live = is_live()
+    live = F.col("is_live")
     digest = materialize(
         _pairs(orders, payments)
         .select("*", "issue.*")
@@ -83,7 +86,7 @@ def kpis_and_issues(orders: DataFrame, payments: DataFrame, folder: str | None =
         .agg(
             F.count("*").alias("pairs"),
             F.count_if(live).alias("live_pairs"),
-            F.count_if(is_success()).alias("successes"),
+            F.count_if("is_success").alias("successes"),
             total(F.when(live, F.col("net"))).alias("revenue"),
         ),
         folder,

@@ -72,16 +72,17 @@ def kpi_definition_gap(orders: DataFrame, payments: DataFrame) -> DataFrame:
     so an order with a million retries is still a single row in the join.
     """
     rollup = payment_rollup(payments).select("order_id", "attempts", "successes")
-    live, weight = is_live(), F.coalesce("attempts", F.lit(1))
+    valued = orders.withColumns({"is_live": is_live(), "net": net()})
+    live, value, weight = F.col("is_live"), F.col("net"), F.coalesce("attempts", F.lit(1))
     days = (
-        lookup_join(orders, rollup, "order_id", "left")
+        lookup_join(valued, rollup, "order_id", "left")
         .groupBy("order_date")
         .agg(
             F.count_if(live).alias("order_count"),
-            total_or_zero(F.when(live, net())).alias("order_revenue"),
+            total_or_zero(F.when(live, value)).alias("order_revenue"),
             percent(F.count_if(live & (F.col("successes") > 0)), F.count_if(live)).alias("order_rate"),
             sum_or_zero(F.when(live, weight)).alias("attempt_count"),
-            total_or_zero(F.when(live, net() * weight)).alias("attempt_revenue"),
+            total_or_zero(F.when(live, value * weight)).alias("attempt_revenue"),
             percent(sum_or_zero("successes"), F.sum(weight)).alias("attempt_rate"),
         )
     )

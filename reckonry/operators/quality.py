@@ -74,7 +74,8 @@ def _repeated(issues: DataFrame) -> DataFrame:
     return (
         issues.where("times > 0")
         .withColumn("skipped", F.explode(F.expr(f"sequence(0, times - 1, {run})")))
-        .repartition(shuffle_partitions(spark), "issue_key", "skipped")
+        .withColumn("source", F.spark_partition_id())
+        .repartition(shuffle_partitions(spark), "source", "skipped")
         .selectExpr("issue_type", f"explode(array_repeat(issue_key, int(least(times - skipped, {run})))) AS issue_key")
     )
 

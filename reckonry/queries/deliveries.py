@@ -117,12 +117,13 @@ def mistyped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return data.ledger(table).select(table.key).union(data.raw(table).select(table.key))
 
     reviewable = data.orders.select("order_id").union(data.payments.select("payment_id")).toDF("issue_key")
-    found = {
-        ORDERS.name: spelling.mistyped_keys(data.raw(ORDERS), "customer_id", known_ids(CUSTOMERS)),
-        PAYMENTS.name: spelling.mistyped_keys(data.raw(PAYMENTS), "order_id", known_ids(ORDERS)),
-        "reviews": spelling.mistyped_keys(data.reviews, "issue_key", reviewable),
+    searches = {
+        ORDERS.name: (data.raw(ORDERS), "customer_id", known_ids(CUSTOMERS)),
+        PAYMENTS.name: (data.raw(PAYMENTS), "order_id", known_ids(ORDERS)),
+        "reviews": (data.reviews, "issue_key", reviewable),
     }
-    named = (keys.select(F.lit(name).alias("table_name"), "*") for name, keys in found.items())
+    found = concurrently(spark, lambda search: spelling.mistyped_keys(*search), searches.values())
+    named = (keys.select(F.lit(name).alias("table_name"), "*") for name, keys in zip(searches, found, strict=True))
     return reduce(DataFrame.unionByName, named)
 
 

@@ -133,6 +133,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     if not is_local(spark):
         raise RuntimeError(f"executors cannot reach an embedded database; set {SETTING_PREFIX}url")
     with TemporaryDirectory(prefix="reckonry-") as folder:
+        spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         url = f"jdbc:derby:{folder}/ledger"
         try:
             yield Database(spark, {"url": f"{url};create=true"})
