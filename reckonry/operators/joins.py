@@ -7,6 +7,7 @@ not so when the lookup side is aggregated first. The hot keys are therefore spli
 
 import math
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,14 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
     return dict(sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(2 * shuffle_partitions(spark)))
 
 
-def _slice_count(rows: DataFrame, key: str) -> Column | None:
-    """The number of slices for each value of ``key``: a power of two, and 1 unless it is hot. ``None`` if none is."""
-    spark = rows.sparkSession
-    most, slice_rows = _SLICES_PER_PARTITION * shuffle_partitions(spark), hot_key_rows(spark) / 4
+def slice_counts(key: str, wanted: Mapping[object, float]) -> Column | None:
+    """The number of slices for each value of ``key``: the ``wanted`` one, rounded up to a power of two, or else 1.
+
+    ``None`` if no value is to be sliced.
+    """
     values_by_count = defaultdict(list)
-    for value, size in hot_keys(rows, key).items():
-        values_by_count[2 ** math.ceil(math.log2(min(size / slice_rows, most)))].append(value)
+    for value, count in wanted.items():
+        values_by_count[2 ** math.ceil(math.log2(count))].append(value)
     counts = [
         F.when(F.col(key).isin(values) | (F.col(key).isNull() & F.lit(None in values)), count)
         for count, values in values_by_count.items()
@@ -52,6 +54,12 @@ def _slice_count(rows: DataFrame, key: str) -> Column | None:
     return F.coalesce(*counts, F.lit(1)) if counts else None
 
 
+def _slice_count(rows: DataFrame, key: str) -> Column | None:
+    spark = rows.sparkSession
+    most, slice_rows = _SLICES_PER_PARTITION * shuffle_partitions(spark), hot_key_rows(spark) / 4
+    return slice_counts(key, {value: min(size / slice_rows, most) for value, size in hot_keys(rows, key).items()})
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
