@@ -30,8 +30,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved")
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """``node`` and ``component``, the lowest node it can reach, for every node that is linked to another."""
+def connected_components(edges: DataFrame, left: str, right: str, result_folder: str | None = None) -> DataFrame:
+    """``node`` and ``component``, the lowest node it can reach, for every node that is linked to another.
+
+    The result is materialized below ``result_folder``, or in a scratch folder of its own.
+    """
     ends = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     with temporary_folder(edges.sparkSession, "components") as folder:
         links = materialize(ends.where("high != low").distinct(), folder)
@@ -44,4 +47,4 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             quiet_steps = 0 if measured["moves"] else quiet_steps + 1
 
         centres = links.selectExpr("low AS node", "low AS component").distinct()
-        return materialize(links.selectExpr("high AS node", "low AS component").unionByName(centres))
+        return materialize(links.selectExpr("high AS node", "low AS component").unionByName(centres), result_folder)
