@@ -8,6 +8,7 @@ the smallest identifier, its *owner*, so a hash collision can never merge two te
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
@@ -18,13 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reckonry.llm.patricia import Node, PatriciaTrie
-from reckonry.llm.tasks import as_batches, as_rows, documents, hot_slice, map_partitions, stored, stored_measured
+from reckonry.llm.tasks import (
+    as_batches,
+    as_rows,
+    chosen_rows,
+    documents,
+    hot_slice,
+    map_partitions,
+    stored,
+    stored_measured,
+    text_hash,
+)
 from reckonry.runtime.scratch import temporary_folder
 from reckonry.runtime.session import shuffle_partitions
 
-_ENTRY = ("rank", "copies", "slice", "content")
+_ENTRY = ("rank", "text_hash", "copies", "slice", "content")
 # A spilled entry has no digest yet. A settled one keeps its content only if it owns a slice.
-_OUTCOME = "rank long, copies long, slice int, content binary, owner long, kept boolean, digest binary"
+_OUTCOME = "rank long, text_hash long, copies long, slice int, content binary, owner long, kept boolean, digest binary"
+_UNSETTLED = (None, None, None)
 
 
 def _folded(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -33,22 +45,22 @@ def _folded(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _settled(key: bytes, node: Node, slice_number: int | None) -> Iterator[tuple]:
-    total, digest = sum(copies for _, copies in node.entries), hashlib.sha256(key).digest()
-    keeper = [rank for rank, _ in node.entries].index(node.owner)
-    for place, (rank, _) in enumerate(node.entries):
+    total, digest = sum(copies for *_, copies in node.entries), hashlib.sha256(key).digest()
+    keeper = [rank for rank, *_ in node.entries].index(node.owner)
+    for place, (rank, row_hash, _) in enumerate(node.entries):
         content = key if place == keeper and slice_number is not None else None
-        yield rank, total, slice_number, content, node.owner, place == keeper, digest
+        yield rank, row_hash, total, slice_number, content, node.owner, place == keeper, digest
 
 
 def _find_owners(batches: Iterator[pa.RecordBatch], memory_bytes: int) -> Iterator[tuple]:
     """Each slice has a trie of its own, which holds hot texts only."""
-    tries: dict[int | None, PatriciaTrie] = {}
-    for rank, copies, slice_number, content in as_rows(batches):
-        trie = tries.get(slice_number) or tries.setdefault(slice_number, PatriciaTrie())
-        if not trie.insert(content, rank, copies):
-            yield rank, copies, slice_number, content, None, None, None
+    tries: dict[int | None, PatriciaTrie] = defaultdict(PatriciaTrie)
+    for *entry, slice_number, content in as_rows(batches):
+        trie = tries[slice_number]
+        if not trie.insert(content, *entry):
+            yield *entry, slice_number, content, *_UNSETTLED
         while trie.weight > memory_bytes and (subtree := trie.spill()):
-            yield from ((*entry, slice_number, key, None, None, None) for key, node in subtree for entry in node.entries)
+            yield from ((*spilled, slice_number, key, *_UNSETTLED) for key, node in subtree for spilled in node.entries)
     for slice_number, trie in tries.items():
         for key, node in trie.terminals():
             yield from _settled(key, node, slice_number)
@@ -88,7 +100,9 @@ def _settle(entries: DataFrame, fold_case: bool, memory_bytes: int, folder: str)
 def find_exact_duplicates(
     docs: DataFrame, *, fold_case: bool = False, keep_largest: bool = False, memory_bytes: int = 128 << 20
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the text as compared.
+    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``text_hash``.
+
+    The digest is that of the text as it is compared, the hash that of the text as it was given.
 
     Of equal texts the row with the smallest id is kept, or with ``keep_largest`` the largest. ``fold_case`` makes A-Z
     equal to a-z. ``memory_bytes`` bounds the trie of a task, though one text of any length always fits.
@@ -97,8 +111,8 @@ def find_exact_duplicates(
     without an id only if no other has one. Other columns are ignored, and no rows give no rows.
     """
     ranked = F.bitwise_not if keep_largest else F.col
-    entries = documents(docs).select(
-        ranked("doc_id").alias("rank"), F.lit(1).alias("copies"), F.col("text").cast("binary").alias("content")
+    entries = documents(docs, text_hash()).withColumns(
+        {"rank": ranked("doc_id"), "copies": F.lit(1), "content": F.col("text").cast("binary")}
     )
     keyed = partial(_keyed, fold_case=fold_case)
     entries = keyed(entries).withColumn("slice", hot_slice(entries, keyed, "key", "rank"))
@@ -110,8 +124,9 @@ def find_exact_duplicates(
 
         # There is one owner per slice, and a few slices per shuffle partition, which bounds the broadcast.
         is_own_slice = (sliced.digest == merged.digest) & sliced.owner.eqNullSafe(merged["rank"])
+        kept = (sliced.kept & merged.kept).alias("kept")
         rejoined = sliced.join(F.broadcast(merged), is_own_slice).select(
-            sliced["rank"], merged.owner, merged.copies, (sliced.kept & merged.kept).alias("kept"), merged.digest
+            sliced["rank"], sliced.text_hash, merged.owner, merged.copies, kept, merged.digest
         )
         result = rejoined.unionByName(settled.where(F.col("slice").isNull()).select(rejoined.columns)).select(
             ranked("rank").alias("doc_id"),
@@ -119,5 +134,11 @@ def find_exact_duplicates(
             F.col("copies").alias("group_size"),
             "kept",
             F.lower(F.hex("digest")).alias("text_sha256"),
+            "text_hash",
         )
         return stored(result)
+
+
+def drop_exact_duplicates(docs: DataFrame, *, fold_case: bool = False, keep_largest: bool = False) -> DataFrame:
+    """The rows that ``find_exact_duplicates`` keeps, with all their columns."""
+    return chosen_rows(docs, find_exact_duplicates(docs, fold_case=fold_case, keep_largest=keep_largest).where("kept"))

@@ -4,17 +4,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 # Rough sizes of the Python objects, for the memory budget.
-_NODE_BYTES, _ENTRY_BYTES = 400, 100
+_NODE_BYTES, _ENTRY_BYTES = 400, 150
 
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A string ends at a node that has ``entries``: one ``(identifier, copies)`` per insertion."""
+    """A string ends at a node that has ``entries``: one ``(identifier, *details)`` per insertion."""
 
     label: bytes
     weight: int = 0
     children: dict[int, "Node"] = field(default_factory=dict)
-    entries: list[tuple[int | None, int]] = field(default_factory=list)
+    entries: list[tuple] = field(default_factory=list)
     owner: int | None = None
     is_spilled: bool = False
 
@@ -49,7 +49,7 @@ class PatriciaTrie:
         """About how many bytes the trie holds."""
         return self._root.weight
 
-    def insert(self, key: bytes, identifier: int | None, copies: int = 1) -> bool:
+    def insert(self, key: bytes, identifier: int | None, *details: int) -> bool:
         """Add an occurrence of ``key``, unless it belongs to a spilled subtree. ``None`` is the largest identifier."""
         node, path, done, growth = self._root, [self._root], 0, _ENTRY_BYTES
         while done < len(key):
@@ -65,7 +65,7 @@ class PatriciaTrie:
                 child = node.children[key[done]] = fork
             node, done = child, done + len(child.label)
             path.append(node)
-        node.entries.append((identifier, copies))
+        node.entries.append((identifier, *details))
         if identifier is not None and (node.owner is None or identifier < node.owner):
             node.owner = identifier
         for above in path:

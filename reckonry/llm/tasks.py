@@ -6,7 +6,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,13 +26,30 @@ _PROBE_HITS = 50
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def whole_text() -> Column:
+    """The column ``text``, empty where it is null and with invalid UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
+
+
 def documents(docs: DataFrame, *others: Column) -> DataFrame:
-    """``doc_id`` as a long and ``text``, empty where it was null and with invalid UTF-8 replaced, then ``others``."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *others)
+    """``doc_id`` as a long, the whole ``text``, and then ``others``."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *others)
+
+
+def text_hash() -> Column:
+    """Tells apart rows that share an id or have none."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
+def chosen_rows(docs: DataFrame, choices: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_hash`` among ``choices``."""
+    keyed = docs.select(F.struct("*").alias("row"), F.array(F.col("doc_id").cast("long"), text_hash()).alias("key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    wanted = choices.select(F.array("doc_id", "text_hash").alias("key")).distinct()
+    return keyed.withColumn("copy", copy).where("copy = 1").join(wanted, "key").select("row.*")
 
 
-def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``_BATCH_BYTES``. No batch is empty and no row is cut."""
     for batch in filter(len, batches):
         sizes = np.zeros(len(batch), np.int64)
@@ -51,7 +68,7 @@ def map_partitions(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), schema=fields) for columns in work(_bounded(batches)))
+        return (pa.record_batch(list(columns), schema=fields) for columns in work(bounded(batches)))
 
     return rows.mapInArrow(task, schema)
 
