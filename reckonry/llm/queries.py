@@ -1,15 +1,20 @@
-"""The corpus operators with production settings, on a folder that holds ``documents.parquet``."""
+"""The corpus operators with production settings, on a folder that holds the tables ``documents`` and ``labels``."""
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckonry.llm import byte_bpe
 from reckonry.llm.exact_dedup import find_exact_duplicates
+from reckonry.llm.jaccard_join import jaccard_components
 from reckonry.llm.packing import cut_pieces, pack_pieces
+from reckonry.llm.passages import find_repeated_passages
+from reckonry.llm.secret_examples import starter_findings
+from reckonry.llm.secret_scan import scan_secrets, train_forest
 from reckonry.llm.token_counts import count_by_section
 from reckonry.llm.token_files import read_token_files, write_token_files
+from reckonry.llm.toxicity import ToxicityModel, score_toxicity, train_from_labels
 from reckonry.runtime.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -32,6 +37,28 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model from four fifths of the folder's labels. The other fifth is held out to measure it."""
+    return train_from_labels(docs, docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~_is_held_out()))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
+    components = jaccard_components(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
+    return components.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, and mark those whose labels the model never saw."""
+    docs = read_documents(spark, data_dir)
+    scores = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few training sequences as the search finds."""
     return packing_plan(read_documents(spark, data_dir))
@@ -39,7 +66,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the texts that are equal but for the case of A-Z. The row with the largest id stays."""
-    return find_exact_duplicates(read_documents(spark, data_dir), fold_case=True, keep_largest=True)
+    return find_exact_duplicates(read_documents(spark, data_dir), fold_case=True, keep_largest=True).drop("text_hash")
 
 
 def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +86,13 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = byte_bpe.encode(read_documents(spark, data_dir), RANKS, decode_again=True)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", "n_tokens", *digests)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that documents repeat, exactly or nearly, from earlier ones."""
+    return find_repeated_passages(read_documents(spark, data_dir)).drop("text_hash")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every candidate for a credential with the forest's verdict. A document's source serves as its path."""
+    return scan_secrets(read_documents(spark, data_dir), train_forest(starter_findings(spark)), "source")
