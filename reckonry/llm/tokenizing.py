@@ -1,8 +1,8 @@
 """Encoding batches of whole texts with a published vocabulary.
 
-The split pattern of byte-level BPE never looks behind, and always starts a new pre-token at a space that precedes a
-visible character. A text can therefore be cut there into *chunks* whose ids, end to end, are those of the text. Most
-chunks are words that a worker has seen before, so only a few in a hundred have to go through the tokenizer.
+The split pattern of byte-level BPE never looks behind, and there are places at which it always starts a new pre-token.
+A text can be cut there into *chunks* whose ids, end to end, are those of the text. Most chunks are words that a worker
+has seen before, so only a few in a hundred have to go through the tokenizer.
 """
 
 import json
@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 from reckonry.llm.arrays import TOKEN_ID, Ragged, offsets_of
 from reckonry.runtime import files
 
-_REMEMBERED_CHUNKS = 400_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_CHUNKS = 1_000_000
+_LONGEST_REMEMBERED = 32
 # A full memory is emptied after so many misses, so that it follows a corpus whose language changes.
 _MISSES_PER_RENEWAL = 10 * _REMEMBERED_CHUNKS
 _CHUNKS_PER_CALL = 4096
@@ -43,6 +43,21 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(files.read_text(spark, path))
 
 
+def _starts_chunk(utf8: np.ndarray) -> np.ndarray:
+    """Whether a pre-token is sure to start at each byte, whatever stands further left or right."""
+    is_letter = (utf8 | 0x20) - ord("a") < 26
+    is_cut = np.zeros(len(utf8) + 1, bool)
+    # Any other ASCII character ends a run of letters.
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (utf8[1:] < 0x80)
+    # A space goes with the visible character after it.
+    spaces = np.flatnonzero(utf8[:-1] == ord(" "))
+    is_cut[spaces] |= _STARTS_VISIBLE[utf8[spaces + 1]]
+    # A line break between visible characters stands alone.
+    breaks = np.flatnonzero(utf8[1:-1] == ord("\n")) + 1
+    is_cut[breaks + 1] |= (utf8[breaks - 1] > 0x20) & (utf8[breaks - 1] < 0x80) & _STARTS_VISIBLE[utf8[breaks + 1]]
+    return is_cut
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk, or whole unless ``cuts`` is set, and remembers a bounded number of chunks."""
 
@@ -69,10 +84,7 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         utf8 = Ragged.from_arrow(texts)
-        is_cut = np.zeros(len(utf8.values) + 1, bool)
-        if self._cuts:
-            spaces = np.flatnonzero(utf8.values[:-1] == 0x20)
-            is_cut[spaces] = _STARTS_VISIBLE[utf8.values[spaces + 1]]
+        is_cut = _starts_chunk(utf8.values) if self._cuts else np.zeros(len(utf8.values) + 1, bool)
         is_cut[utf8.offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Ragged(utf8.values, cuts).to_arrow(pa.large_string()).dictionary_encode()
