@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reckonry.runtime.session import configured
+
 FINGERPRINT_WIDTH = 8
 
 _TABLES = 3
@@ -24,6 +26,8 @@ _LOW_BITS = 2**32 - 1
 _PEELING_STEPS, _RETRIES = 48, 12
 # Peeling needs 1.23 cells per difference if there are many. The first retry allows for few, and for a low estimate.
 _CELLS_PER_DIFFERENCE = 2.2
+# Spark resolves nested lambdas one by one, and by default gives up before it reaches the innermost of these.
+_DEEP_ANALYSIS = {"spark.sql.analyzer.maxIterations": "1000"}
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -184,13 +188,23 @@ def _reconciled(first: Column, second: Column) -> Column:
     return _let(final, lambda last: _comparison(last["found"], first["sketch"], last["width"]))
 
 
-def fingerprint(text: Column) -> Column:
-    """A text's fingerprint, as a string of under a kilobyte. A null text has that of the empty one."""
-    return _written(_version(text)["sketch"])
+def _with_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, which keeps the optimizer from copying its expression into each use."""
+    with configured(rows.sparkSession, _DEEP_ANALYSIS):
+        return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``fingerprint``, a string of under a kilobyte, for every row.
+
+    A null text counts as empty and a text of any length counts whole. Rows are independent, so null and repeated ids
+    pass through. Other columns are ignored, and no rows give no rows.
+    """
+    return _with_column(docs, "fingerprint", _written(_version(F.col("text"))["sketch"])).select("doc_id", "fingerprint")
 
 
-def compare_fingerprints(first: Column, second: Column) -> Column:
-    """What changed between two texts, from their fingerprints alone, as a struct.
+def compare_fingerprints(rows: DataFrame, first: str, second: str) -> DataFrame:
+    """Add the struct ``change``: how two texts differ, from nothing but the columns with their fingerprints.
 
     ``removed`` and ``added`` are paragraph digests, ``likeness`` is the share of all distinct paragraphs that both
     texts have, or 1 if neither has any, and ``width`` is the cells per table. The first three are null if the texts
@@ -199,18 +213,19 @@ def compare_fingerprints(first: Column, second: Column) -> Column:
     width = F.lit(FINGERPRINT_WIDTH)
 
     def compared(sketch: Column) -> Column:
-        found = _peeled(F.zip_with(sketch, _parsed(second), _minus), width)
+        found = _peeled(F.zip_with(sketch, _parsed(F.col(second)), _minus), width)
         return _let(found, lambda items: _comparison(items, sketch, width))
 
-    return _let(_parsed(first), compared)
+    are_given = F.isnotnull(first) & F.isnotnull(second)
+    return _with_column(rows, "change", F.when(are_given, _let(_parsed(F.col(first)), compared)))
 
 
 def compare_versions(docs: DataFrame, versions: Sequence[str]) -> DataFrame:
     """Replace ``text`` by its ``fingerprint``, and each of the text columns ``versions`` by how it differs from it.
 
     That is the struct of ``compare_fingerprints``, found with sketches as large as it takes, and the version's own
-    ``fingerprint``. Null texts count as empty and texts of any length count whole. Rows are independent, so null and
-    repeated ids pass through, as do other columns except one called ``fingerprint``. No rows give no rows.
+    ``fingerprint``. Odd rows fare as in ``fingerprint_documents``, but other columns pass through, unless one is
+    called ``fingerprint``.
     """
 
     def compared(own: Column) -> Column:
@@ -219,8 +234,8 @@ def compare_versions(docs: DataFrame, versions: Sequence[str]) -> DataFrame:
             return _let(_reconciled(own, other), lambda comparison: comparison.withField("fingerprint", written))
 
         others = F.transform(F.transform(F.array(*versions).cast("array<string>"), _version), described)
-        return F.struct(_written(own["sketch"]).alias("fingerprint"), others.alias("versions"))
+        return F.struct(_written(own["sketch"]).alias("own"), others.alias("versions"))
 
-    rest = F.struct("*").dropFields("text", "fingerprint", *versions).alias("rest")
-    rows = docs.select(rest, F.inline(F.transform(F.array(_version(F.col("text"))), compared)))
-    return rows.select("rest.*", "fingerprint", *(rows.versions[at].alias(name) for at, name in enumerate(versions)))
+    rows = _with_column(docs, "fingerprint", _let(_version(F.col("text")), compared))
+    changes = {name: F.col("fingerprint.versions")[place] for place, name in enumerate(versions)}
+    return rows.withColumns(changes | {"fingerprint": F.col("fingerprint.own")}).drop("text")

@@ -91,3 +91,7 @@ def words_of(text: str | None) -> list[str]:
 def shingle_set(text: str | None, width: int) -> frozenset[tuple[str, ...]]:
     words = words_of(text)
     return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
+
+
+def uses_python(rows: DataFrame) -> bool:
+    return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))
