@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckonry.llm.arrays import Ragged, scramble
@@ -27,8 +27,10 @@ from reckonry.llm.words import shingles, text_shingles, word_spans
 from reckonry.operators.joins import lookup_join
 from reckonry.runtime.scratch import temporary_folder
 
-# A window's ``place`` packs its centre and how far its runs reach back and ahead, to keep the largest shuffle narrow.
-_REACH_BITS = 12
+_MOST_REACH, _MOST_HASHES = 2**12, 2**6
+# To keep the largest shuffle narrow, a window's ``place`` is one number. Its digits, with these bases, are the centre,
+# how far the window's runs reach back and ahead of that, and the hash function.
+_PLACE = 2**31, _MOST_REACH, _MOST_REACH, _MOST_HASHES
 _PASSAGE = (
     "doc_id long, char_start long, char_end long, n_words long, "
     "source_doc_id long, source_start long, source_end long, similarity double, text_hash long"
@@ -46,7 +48,8 @@ class PassageSearch:
     agreeing: int = 2
 
     def __post_init__(self) -> None:
-        if not (2 <= self.shortest <= 2**_REACH_BITS and 1 <= self.agreeing <= self.hashes and 0 < self.threshold <= 1):
+        fits = 2 <= self.shortest <= _MOST_REACH and 1 <= self.agreeing <= self.hashes <= _MOST_HASHES
+        if not (fits and 0 < self.threshold <= 1):
             raise ValueError(f"not a possible search: {self}")
 
     @property
@@ -64,12 +67,12 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             hashes = shingles(batch["text"], search.shingle_words)
-            for factor in scramble(np.arange(1, search.hashes + 1, dtype=np.uint64)) | 1:
+            for number, factor in enumerate(scramble(np.arange(1, search.hashes + 1, dtype=np.uint64)) | 1):
                 rehashed = Ragged(hashes.values * factor, hashes.offsets)
                 starts, centres, ends = compact_windows(rehashed, search.shortest)
                 row = np.searchsorted(hashes.offsets, centres, "right") - 1
                 back, ahead = np.minimum((centres - starts, ends - 1 - centres), search.shortest - 1)
-                places = (centres - hashes.offsets[row] << _REACH_BITS | back) << _REACH_BITS | ahead
+                places = np.ravel_multi_index((centres - hashes.offsets[row], back, ahead, number), _PLACE)
                 yield rehashed.values[centres].view(np.int64), batch["doc_id"].take(row), places
 
     return map_partitions(texts.select("doc_id", "text"), work, "signature long, doc_id long, place long")
@@ -93,12 +96,12 @@ def _stretches(followers: DataFrame, search: PassageSearch) -> DataFrame:
     """Per document, in shingles: candidates with their source, and without one the stretches known from anywhere."""
 
     def of_document(doc_id: int, places: np.ndarray, sources: np.ndarray, source_places: np.ndarray) -> Iterator[tuple]:
-        centres, reach = np.divmod(places, 4**_REACH_BITS)
-        back, ahead = np.divmod(reach, 2**_REACH_BITS)
+        centres, back, ahead, _ = np.unravel_index(places, _PLACE)
+        shifts = np.unravel_index(source_places, _PLACE)[0] - centres
         starts, ends = centres - back, centres + ahead + 2 - search.shortest
         for start, end in covered(starts, ends, search.hashes - search.agreeing + 1).tolist():
             yield doc_id, start, end + search.shortest - 1, None, None, None
-        foreign = np.stack((starts, ends, sources, source_places // 4**_REACH_BITS - centres))[:, sources != doc_id]
+        foreign = np.stack((starts, ends, sources, shifts))[:, sources != doc_id]
         for stretch in aligned_stretches(*foreign, search.shortest, search.agreeing):
             yield doc_id, *stretch
 
