@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reckonry.llm import queries
-from reckonry.llm.exact_dedup import find_exact_duplicates
+from reckonry.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from reckonry.llm.patricia import PatriciaTrie
 from reckonry.llm.tasks import hot_slice
 from tests.comparing import assert_same_rows, connect
@@ -39,10 +39,10 @@ def test_each_string_is_wholly_held_or_wholly_spilled(insertions):
         if not trie.insert(key, identifier):
             spilled[key].append(identifier)
         for gone, node in trie.spill() if spills else ():
-            spilled[gone] += [identifier for identifier, _ in node.entries]
+            spilled[gone] += [entry[0] for entry in node.entries]
     held = dict(trie.terminals())
     assert held and not held.keys() & spilled.keys()
-    assert spilled | {key: [identifier for identifier, _ in node.entries] for key, node in held.items()} == inserted
+    assert spilled | {key: [entry[0] for entry in node.entries] for key, node in held.items()} == inserted
     assert all(node.owner == min(inserted[key]) for key, node in held.items())
 
 
@@ -50,7 +50,7 @@ def test_each_string_is_wholly_held_or_wholly_spilled(insertions):
 def test_odd_rows(spark, fold_case, keep_largest):
     rows = odd_rows() + [(20, "É"), (21, "é"), (22, "é")]
     found = find_exact_duplicates(frame(spark, rows), fold_case=fold_case, keep_largest=keep_largest)
-    assert_same_rows(found, grouped(rows, fold_case, keep_largest))
+    assert_same_rows(found.drop("text_hash"), grouped(rows, fold_case, keep_largest))
 
 
 def test_spilling_and_hot_texts_change_nothing(strained_spark):
@@ -58,15 +58,23 @@ def test_spilling_and_hot_texts_change_nothing(strained_spark):
     rows += [(number, "Hot TEXT" if number % 2 else "hot text") for number in range(1000, 1600)]
     rows += [(None, "hot text"), (1599, "hot text"), (None, "hot text")]
     found = find_exact_duplicates(frame(strained_spark, rows), fold_case=True, keep_largest=True, memory_bytes=20_000)
-    assert_same_rows(found, grouped(rows, True, True))
+    assert_same_rows(found.drop("text_hash"), grouped(rows, True, True))
 
 
 def test_only_a_hot_text_is_sliced(spark):
     docs = frame(spark, [(number, "hot" if number % 2 else str(number)) for number in range(2000)], clashing=False)
-    sliced = docs.select("text", hot_slice(docs, lambda rows: rows, "text", "doc_id").alias("slice")).dropna().distinct()
+    slices = hot_slice(docs, lambda rows: rows, "text", "doc_id")
+    sliced = docs.select("text", slices.alias("slice")).dropna().distinct()
     assert {row.text for row in sliced.collect()} == {"hot"} and sliced.count() >= 4
 
 
+def test_dropping_keeps_one_whole_row_of_each_text(spark):
+    docs = frame(spark, odd_rows())
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "text"), set(odd_rows()) - {(2, ""), (None, None), (None, "one")})
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_exact_duplicates(frame(spark, [])).collect() == []
 
