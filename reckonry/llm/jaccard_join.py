@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from reckonry.llm.arrays import Ragged, offsets_of
 from reckonry.llm.counters import sum_counters
 from reckonry.llm.set_pairs import linked_pairs, lowest_reachable, prefix_length
-from reckonry.llm.tasks import Columns, chosen_rows, documents, flat_map, map_batches, stored, text_hash
+from reckonry.llm.tasks import Columns, chosen_rows, documents, flat_map, map_batches, possibly_among, stored, text_hash
 from reckonry.llm.words import shingles
 from reckonry.operators.components import connected_components
 from reckonry.operators.joins import lookup_join
@@ -134,10 +134,11 @@ def _filled_blocks(texts: DataFrame, members: DataFrame, shingling: _Shingling)
     """Shingle the texts of ``members`` again, which costs less than storing the sets of all documents."""
 
     def work(batch: pa.RecordBatch) -> Columns:
-        return batch["block"], batch["set_no"], batch["copies"], [own.tobytes() for own in shingling.sets(batch["text"])]
+        return *batch.columns[:3], [own.tobytes() for own in shingling.sets(batch["text"])]
 
-    is_same_row = texts.doc_id.eqNullSafe(members.doc_id) & (texts.text_hash == members.text_hash)
-    fetched = texts.join(members, is_same_row).select("block", "set_no", "copies", "text")
+    texts = possibly_among(texts, members.select("doc_id", "text_hash"))
+    is_same_row = F.expr("own.doc_id <=> member.doc_id AND own.text_hash = member.text_hash")
+    fetched = texts.alias("own").join(members.alias("member"), is_same_row).select("block", "set_no", "copies", "text")
     filled = map_batches(fetched, work, "block long, set_no long, copies long, shingles binary")
     return filled.groupBy("block").agg(F.collect_set(F.struct("set_no", "copies", "shingles")).alias("sets"))
 

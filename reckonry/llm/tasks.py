@@ -23,6 +23,7 @@ _BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 1000
 # The search for hot keys reads just enough documents to meet each of them this often.
 _PROBE_HITS = 50
+_BITMAP_WORDS = 1 << 19
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -49,6 +50,18 @@ def chosen_rows(docs: DataFrame, choices: DataFrame) -> DataFrame:
     return keyed.withColumn("copy", copy).where("copy = 1").join(wanted, "key").select("row.*")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match one of ``wanted`` in all its columns, and a few more, without shuffling them.
+
+    It spares a later join most texts. What is broadcast is a bitmap of fixed size; the fuller, the more rows pass.
+    """
+    hashed = F.xxhash64(*wanted.columns)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), hashed.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``_BATCH_BYTES``. No batch is empty and no row is cut."""
     for batch in filter(len, batches):
