@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 
 from reckonry.llm.arrays import Ragged, scramble
 from reckonry.llm.compact_windows import aligned_stretches, compact_windows, covered, run_digests, verified_passages
-from reckonry.llm.tasks import Columns, as_batches, documents, flat_map, hot_slice, map_partitions, stored, text_hash
+from reckonry.llm.tasks import (
+    Columns,
+    as_batches,
+    documents,
+    flat_map,
+    hot_slice,
+    map_partitions,
+    possibly_among,
+    stored,
+    text_hash,
+)
 from reckonry.llm.words import shingles, text_shingles, word_spans
 from reckonry.operators.joins import lookup_join
 from reckonry.runtime.scratch import temporary_folder
@@ -157,6 +167,7 @@ def _verify(doc_id: int, text: str, row_hash: int, stretches: list[dict], search
 
 
 def _verified(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    texts = possibly_among(texts, stretches.select(F.explode(F.array("doc_id", "source")).alias("doc_id")))
     known = stretches.where("source IS NULL")
     stretch = F.struct("start", "end", "source", "excerpt_start", "excerpt")
     gathered = (
