@@ -200,7 +200,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     A null text counts as empty and a text of any length counts whole. Rows are independent, so null and repeated ids
     pass through. Other columns are ignored, and no rows give no rows.
     """
-    return _with_column(docs, "fingerprint", _written(_version(F.col("text"))["sketch"])).select("doc_id", "fingerprint")
+    sketch = _version(F.col("text"))["sketch"]
+    return _with_column(docs, "fingerprint", _written(sketch)).select("doc_id", "fingerprint")
 
 
 def compare_fingerprints(rows: DataFrame, first: str, second: str) -> DataFrame:

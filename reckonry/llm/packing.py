@@ -43,7 +43,7 @@ class Search:
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    """Encode every text, append ``end_id``, and cut it into pieces of ``capacity`` ids, of which the first may be short.
+    """Encode every text, append ``end_id``, and cut it into pieces of ``capacity`` ids. The first may be shorter.
 
     Columns: ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length`` and binary ``ids``. A null or empty
     text is one piece with just the end id. Null and repeated ids pass through, and other columns are ignored.
@@ -139,7 +139,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its binary ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces for attention masks."""
+    """One row per sequence: its binary ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces, for masking."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

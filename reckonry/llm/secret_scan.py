@@ -94,7 +94,7 @@ def _features() -> str:
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Each tree is SQL over the array ``features`` that votes 1 for a secret and 0 against. Plain data, fit for JSON."""
+    """Each tree is SQL over the array ``features`` that votes 1 for a secret, or 0. Plain data, fit for JSON."""
 
     trees: list[str]
 

@@ -64,7 +64,8 @@ def unpack_segment(segment: bytes) -> tuple[pa.Array, Ragged]:
     marker, count, blocks, words, _, unnamed = _SIZES.unpack_from(body)
     edges = 8 * np.cumsum([count, count + 1, blocks + 1, words])
     doc_ids, offsets, block_offsets, words, escapes = np.split(np.frombuffer(body[_SIZES.size :], np.uint8), edges)
-    packed = simple8b.Packed(marker, block_offsets.view("<u4").reshape(-1, 2), words.view("<u8"), escapes.view(TOKEN_ID))
+    block_offsets = block_offsets.view("<u4").reshape(-1, 2)
+    packed = simple8b.Packed(marker, block_offsets, words.view("<u8"), escapes.view(TOKEN_ID))
     named = pa.array(doc_ids.view("<i8"), mask=np.arange(count) >= count - unnamed)
     return named, Ragged(simple8b.unpack(packed), offsets.view("<i8"))
 

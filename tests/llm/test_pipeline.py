@@ -14,8 +14,8 @@ LEAK = (601, f"{prose(601, 40)} password=5d1c9e7b30fa84c26e")
 
 
 def write_tables(spark, folder, rows: Rows) -> list[str]:
-    unknown = F.lit(None).cast("string")
-    docs = frame(spark, rows).withColumns({"lang": unknown, "source": unknown, "n_chars": F.length("text").cast("long")})
+    unknown, length = F.lit(None).cast("string"), F.length("text").cast("long")
+    docs = frame(spark, rows).withColumns({"lang": unknown, "source": unknown, "n_chars": length})
     docs.write.parquet(str(folder / "documents.parquet"))
     labels = [(number, int(number >= 500)) for number in range(100, 560, 2)] + [(None, 1), (101, None)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))

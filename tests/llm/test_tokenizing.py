@@ -24,7 +24,8 @@ from reckonry.llm.tokenizing import text_encoder
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import as_bytes, frame, odd_rows, token_ids, tokenizer
 
-TRICKY_TEXT = st.text(st.sampled_from(" \n\t\r\x1c\x85\xa0\u2003\u2028\u3000'stlreA1.é漢😀—") | st.characters(codec="utf-8"))
+TRICKY_CHARACTERS = " \n\t\r\x1c\x85\xa0\u2003\u2028\u3000'stlreA1.é漢😀—"
+TRICKY_TEXT = st.text(st.sampled_from(TRICKY_CHARACTERS) | st.characters(codec="utf-8"))
 
 
 @cache
