@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import Self
 
@@ -65,7 +66,7 @@ class Ragged:
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    @property
+    @cached_property
     def row_numbers(self) -> np.ndarray:
         """The row to which each value belongs."""
         return np.repeat(np.arange(len(self)), self.lengths)

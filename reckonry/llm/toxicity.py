@@ -112,7 +112,8 @@ def _collect_examples(sample: DataFrame, cells: np.ndarray) -> list[Examples]:
 
     def examples(rows: pa.Table) -> Examples:
         features = Ragged.from_arrow(rows["features"].combine_chunks(), np.uint16)
-        return Examples(features, Ragged.from_arrow(rows["values"].combine_chunks(), np.float16).values)
+        values = Ragged.from_arrow(rows["values"].combine_chunks(), np.float16).values
+        return Examples(Ragged(features.values.astype(np.intp), features.offsets), values.astype(np.float64))
 
     table = map_batches(sample, work, "is_toxic boolean, features binary, values binary").toArrow()
     return [examples(table.filter(pc.field("is_toxic") == is_toxic)) for is_toxic in (True, False)]
