@@ -21,13 +21,14 @@ _BLOCKS_PER_PARTITION = 32
 _SAMPLES_PER_BLOCK = 8
 
 
-def number_blocks(rows: DataFrame, block: Column, name: str, folder: str | None = None) -> DataFrame:
-    """Number rows from 1, by ``block`` and then in the order in which they are read.
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place, from 1 and without gaps, in the whole table sorted by ``order``.
 
-    A block must be an unbroken run of rows of one partition, such as a file split. There is one offset per
-    block, so the broadcast is no larger than the list of tasks that Spark itself keeps for the scan.
+    There is one offset per range partition, which bounds the broadcast.
     """
-    marked = materialize(rows.withColumns({"_block": block, "_serial": F.monotonically_increasing_id()}), folder)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    marked = materialize(ordered.withColumns(marks))
     rows_through = F.sum("_rows").over(Window.orderBy("_block"))
     offsets = (
         marked.groupBy("_block")
@@ -39,11 +40,6 @@ def number_blocks(rows: DataFrame, block: Column, name: str, folder: str | None
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's place, from 1 and without gaps, in the whole table sorted by ``order``."""
-    return number_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.spark_partition_id(), name)
-
-
 def _cut_points(placed: DataFrame, row_count: int, group: Sequence[str]) -> DataFrame:
     """One row per hot group, with the sorted places at which its blocks start as ``_cuts``.
 

@@ -1,4 +1,4 @@
-"""CSV exports for spreadsheets and dashboards. Each takes the place of the earlier one when it is published."""
+"""CSV exports for spreadsheets and dashboards. Once published, each lies at ``<store>/latest/<its name>``."""
 
 from decimal import Decimal
 
@@ -54,8 +54,8 @@ def export_targets(
     return write_csv(derive_targets(orders, factor, rate), path, [TARGETS.key])
 
 
-def read_export(version: Version, name: str) -> DataFrame:
-    return read_csv(version.store.spark, version.folder(name), _SCHEMAS[name])
+def read_export(version: Version, name: str, position: str | None = None) -> DataFrame:
+    return read_csv(version.store.spark, version.folder(name), _SCHEMAS[name], position)
 
 
 def read_derived_targets(version: Version) -> DataFrame:

@@ -6,6 +6,7 @@ from reckonry.errors import InvalidInput
 from reckonry.model import TABLES, Table
 from reckonry.operators import anomalies, kpis, payments, quality, revenue, targets
 from reckonry.operators.staging import stage_keeping_unreadable, unreadable_values
+from reckonry.runtime.scratch import temporary_folder
 from reckonry.runtime.session import concurrently, together
 from reckonry.sources.csv_files import read_delivered
 from reckonry.sources.store import Draft, Store, Version
@@ -35,8 +36,9 @@ MART_AMOUNTS = {staged_name(table): table.amount_column for table in TABLES} | {
 def _stage(draft: Draft, delivery: str, table: Table, strict: bool) -> DataFrame:
     """The CSV is parsed once: unreadable text is stored beside the staged values and reported from there."""
     name = staged_name(table)
-    raw = read_delivered(draft.store.spark, delivery, table)
-    written = draft.replace(name, stage_keeping_unreadable(raw, table))
+    with temporary_folder(draft.store.spark, "records") as scratch:
+        raw = read_delivered(draft.store.spark, delivery, table, scratch=scratch)
+        written = draft.replace(name, stage_keeping_unreadable(raw, table))
     draft.project(name, name, ["line_id", *table.columns])
     unreadable = draft.replace(unreadable_name(table), unreadable_values(written, table))
     if strict and (first := unreadable.orderBy("line_id", "column_name").first()):

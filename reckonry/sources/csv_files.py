@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reckonry.errors import InvalidInput
-from reckonry.model import MALFORMED, TEXT, Table, schema_of
+from reckonry.model import MALFORMED, Table
 from reckonry.operators.merging import apply_defaults
-from reckonry.operators.ordering import number_blocks
+from reckonry.operators.ordering import with_position
 from reckonry.runtime import files
+from reckonry.sources.csv_records import read_records
 
 # Standard CSV, in which quotes are doubled and backslashes are ordinary. Spaces belong to the value.
 DIALECT = {
@@ -22,67 +23,33 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file beyond this size is too much for one task.
-_LARGE_FILE_BYTES = 128 << 20
 
-
-def number_records(records: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Add each record's place, from 1, in the files that it is read from, taken in the order of their names."""
-    return number_blocks(records, F.struct("_metadata.file_path", "_metadata.file_block_start"), name, folder)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether there is a large file, and every line closes its quotes, so that each is a whole record."""
-    if files.size(spark, path) <= _LARGE_FILE_BYTES:
-        return False
-    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > _LARGE_FILE_BYTES)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not large_files.isEmpty() and not spark.read.text(path).where(quotes % 2 == 1).count()
-
-
-def _read_records(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """The header's columns as text, and as ``_unsplit`` the text of a record that has more or fewer fields."""
-    reader = spark.read.options(**DIALECT, multiLine=multi_line)
-    header = reader.csv(path).columns
-    return reader.option("columnPruning", False).csv(
-        path,
-        schema_of(**dict.fromkeys([*header, "_unsplit"], TEXT)),
-        columnNameOfCorruptRecord="_unsplit",
-        # Comparing the headers of several files is what Spark does when it is not told to enforce the schema.
-        enforceSchema=files.is_file(spark, path),
-    )
-
-
-def read_delivered(
-    spark: SparkSession, delivery: str, table: Table, *, multi_line: bool | None = None, scratch: str | None = None
-) -> DataFrame:
+def read_delivered(spark: SparkSession, delivery: str, table: Table, *, scratch: str | None = None) -> DataFrame:
     """``line_id`` and the table's columns as text, from its CSV file, or folder of files, in a delivery folder.
 
     Columns are bound by header name. Extra ones are ignored, and an omitted one takes its default if it has one.
-    Files of one table that disagree on their header fail the job instead of swapping values. Without a
-    ``line_id`` column, rows are numbered in the order of the files, through a table below ``scratch``.
+    Files of one table that disagree on their header are refused instead of swapping values. Without a ``line_id``
+    column, a row gets the number of its line. Records that span lines are stored below ``scratch``.
 
     A record with more or fewer fields than the header, as after an unquoted ``1,204.50``, has no values, since
     nobody can tell which belongs where. Its text is in ``malformed``. So is that of a record without a readable
     ``line_id``, in a file that has the column.
-
-    Spark can split a file over several tasks only if no field holds a line break. Large files are scanned for that
-    first, unless ``multi_line`` says whether they may have any.
     """
     path = f"{delivery}/{table.file_name}"
     if not files.exists(spark, path):
         raise InvalidInput(f"{table.file_name} is missing from {delivery}")
-    records = _read_records(spark, path, not _should_split(spark, path) if multi_line is None else multi_line)
-    if missing := [name for name in table.columns if name not in (*records.columns, *table.defaults)]:
+    records = read_records(spark, path, scratch)
+    header = records.header
+    if missing := [name for name in table.columns if name not in (*header, *table.defaults)]:
         raise InvalidInput(f"{table.file_name} lacks the columns {', '.join(missing)}")
-    given = [name for name in table.columns if name in records.columns]
-    if "line_id" not in records.columns:
-        records = number_records(records.select(*given, "_unsplit"), "line_id", scratch)
-    line = F.col("line_id").try_cast("long")
-    malformed = F.coalesce("_unsplit", F.when(line.isNull(), F.concat_ws(",", "line_id", *given)))
-    marked = apply_defaults(records, table.defaults).withColumns({"line_id": line, MALFORMED: malformed})
-    values = (f"if({MALFORMED} IS NULL, {name}, NULL) AS {name}" for name in table.columns)
-    return marked.selectExpr("line_id", *values, MALFORMED)
+    line = f"try_cast(get(fields, {header.index('line_id')}) AS long)" if "line_id" in header else "line"
+    bound = records.rows.selectExpr(
+        f"{line} AS line_id",
+        *(f"nullif(get(fields, {header.index(name)}), '') AS {name}" for name in table.columns if name in header),
+        f"IF(size(fields) != {len(header)} OR {line} IS NULL, text, NULL) AS {MALFORMED}",
+    )
+    values = (f"IF({MALFORMED} IS NULL, {name}, NULL) AS {name}" for name in table.columns)
+    return apply_defaults(bound, table.defaults).selectExpr("line_id", *values, MALFORMED)
 
 
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str]) -> int:
@@ -96,7 +63,12 @@ def write_csv(rows: DataFrame, path: str, order_by: Sequence[str]) -> int:
     return observation.get["rows"]
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote. Anything that does not fit ``schema`` fails the job."""
-    # With a null marker that never occurs, a quoted empty text stays text and only an empty field is null.
-    return spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST", nullValue="\0null").csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType, position: str | None = None) -> DataFrame:
+    """Read back what ``write_csv`` wrote, optionally with each row's place from 1 as the column ``position``."""
+    records = read_records(spark, path)
+    if records.header != schema.names:
+        raise InvalidInput(f"{path} does not have the columns {', '.join(schema.names)}")
+    columns = [F.col("fields")[place].cast(field.dataType).alias(field.name) for place, field in enumerate(schema)]
+    if position and records.spans_lines:
+        return with_position(records.rows.select(*columns, "line"), ["line"], position).drop("line")
+    return records.rows.select(*columns, *([F.col("line").alias(position)] if position else []))
