@@ -6,13 +6,16 @@ not so when the lookup side is aggregated first. The hot keys are therefore spli
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reckonry.runtime.session import hot_key_rows, shuffle_partitions
+from reckonry.runtime.session import estimated_bytes, hot_key_rows, shuffle_partitions
 
 # The search for hot keys looks at just enough rows to meet each of them this often.
 _PROBE_HITS = 50
@@ -23,7 +26,21 @@ _SLICES_PER_PARTITION = 32
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A search for hot keys, which equals another if it has the same plan and reads the same files."""
+
+    rows: DataFrame = field(compare=False)
+    plan: str
+    files: int
+
+
+@lru_cache(maxsize=16)
+def _answer(search: _Search) -> dict[object, float]:
+    return dict(search.rows.collect())
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
@@ -31,12 +48,17 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
 
     The answer is an estimate. It only decides how work is spread: every row is joined, whichever keys it names.
     It names two keys per shuffle partition at most, since a key beyond those fills less than half of one.
+    Joins that read the same keys from the same files share one search.
     """
     spark = rows.sparkSession
     threshold = hot_key_rows(spark)
     fraction = min(1.0, _PROBE_HITS / threshold)
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("rows"))
-    return dict(sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).take(2 * shuffle_partitions(spark)))
+    hot = sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).limit(2 * shuffle_partitions(spark))
+    if not (paths := hot.inputFiles()):
+        return dict(hot.collect())
+    plan = re.sub(r"#\d+", "", str(hot._jdf.queryExecution().optimizedPlan()))
+    return _answer(_Search(hot, plan, hash(frozenset(paths))))
 
 
 def slice_counts(key: str, wanted: Mapping[object, float]) -> Column | None:

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from reckonry.runtime import files
 from reckonry.runtime.session import is_local
 
+# As a property of the thread's Spark jobs, the scope passes to the threads that ``concurrently`` starts.
+_SCOPE = "reckonry.scratchScope"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,9 +29,10 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    folder = f"{_shared_root(spark)}/{purpose}-{uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, *, scoped: bool = True) -> str:
+    """A new, empty shared folder that lasts until the application ends or, if ``scoped``, the ``scratch_scope``."""
+    root, scope = _shared_root(spark), spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = f"{scope if scope and scoped else root}/{purpose}-{uuid4().hex}"
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -47,6 +51,19 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch data of a ``with`` block at its end. Results that read from it must be used up by then."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with temporary_folder(spark, "scope") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(rows: DataFrame, folder: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table below ``folder`` or in a new scratch folder, and read it back.
 

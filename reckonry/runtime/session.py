@@ -54,6 +54,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a table's size, which for stored rows is that of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block. Threads take turns, so each restores the originals."""
@@ -72,11 +77,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 @contextmanager
-def in_background[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int | None = None
-) -> Iterator[list[Future[R]]]:
+def in_background[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> Iterator[list[Future[R]]]:
     """Start one Spark action per item, in order, and give their futures. None outlives the ``with`` block."""
-    pool = ThreadPoolExecutor(at_once)
+    pool = ThreadPoolExecutor()
     try:
         yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     finally:

@@ -31,7 +31,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark, 'library')}/{_PACKAGE.name}-modules.zip"
+        path = f"{scratch_folder(spark, 'library', scoped=False)}/{_PACKAGE.name}-modules.zip"
         files.create(spark, path, content.getvalue())
         context.addPyFile(files.qualified(spark, path))
         _supplied.add(context)
