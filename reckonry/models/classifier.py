@@ -52,7 +52,7 @@ class Classifier:
         """Add ``probabilities``, in the order of the classes, from the model that is saved in ``version``."""
         if self.name not in version.folders:
             return rows.withColumn("probabilities", F.lit([1 / len(self.classes)] * len(self.classes)))
-        scored = PipelineModel.load(version.folders[self.name]).transform(rows)
+        scored = PipelineModel.load(version.folder(self.name)).transform(rows)
         # Partial sums arrive in any order during training, which shows in the last digits; they are cut off.
         rounded = F.transform(vector_to_array("probability"), lambda probability: F.round(probability, 6))
         return scored.select(*rows.columns, rounded.alias("probabilities"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from reckonry.model import PAYMENTS, Table
 from reckonry.plans.loading import load_deliveries
+from reckonry.plans.upserts import upsert_rows
 from reckonry.sources.store import Draft, Store
 
 
@@ -16,15 +17,10 @@ class _Stop(BaseException):
 def load_until_stopped(store: Store, inbox: str, unwritten: Table = PAYMENTS) -> None:
     """Load from ``inbox``, but stop the first valid run with all of its tables written except ``unwritten``."""
 
-    class StoppingDraft(Draft):
-        def upsert(self, name: str, batch: DataFrame, *arguments) -> None:
-            if name == unwritten.name:
-                raise _Stop
-            super().upsert(name, batch, *arguments)
-
-    class StoppingStore(Store):
-        def begin(self) -> Draft:
-            return StoppingDraft(**vars(self.current()))
+    def upsert_or_stop(draft: Draft, table: Table, batch: DataFrame, sequence: str) -> None:
+        if table == unwritten:
+            raise _Stop
+        upsert_rows(draft, table, batch, sequence)
 
     with suppress(_Stop):
-        load_deliveries(StoppingStore(**vars(store)), inbox)
+        load_deliveries(store, inbox, upsert_or_stop)

@@ -9,43 +9,60 @@ from reckonry.model import CUSTOMERS, ORDERS
 from reckonry.operators.constraints import sound_rows
 from reckonry.operators.history import customer_history, revenue_restatements
 from reckonry.operators.kpis import daily_revenue
+from reckonry.operators.merging import upsert
 from reckonry.operators.staging import stage
-from reckonry.plans.ledger import begin_ledger
+from reckonry.plans.ledger import begin_ledger, commit_ledger
+from reckonry.plans.upserts import upsert_rows
 from reckonry.runtime.scratch import materialize_measured, temporary_folder
 from reckonry.runtime.session import together
 from reckonry.sources.store import Store, Version
 
 DAILY_FIGURES = "daily_revenue"
 RESTATEMENTS = "restatements"
+LATE_ROWS = "late_orders"
 CUSTOMER_HISTORY = "customer_history"
 
+_SEEN_LINES = "seen_lines"
+_LINE = ["delivery_date", "line_id"]
+
 
 def restate_daily_revenue(store: Store, raw_orders: DataFrame) -> Version:
     """Apply the deliveries that are newer than the last one applied, and list the days that each restates.
 
     The daily figures are summed from the stored orders once. After that only the days that a delivery touches
     are updated, so this job must be the only one that changes the orders of its store.
+
+    A sound row that turns up under a delivery date that is already done could undo a newer correction. It is kept,
+    once, in ``LATE_ROWS`` with that reason; deliver it again under a new date to apply it.
     """
     draft = begin_ledger(store)
-    stored = draft.read(ORDERS.name)
+    stored, sound = draft.read(ORDERS.name), sound_rows(raw_orders, ORDERS)
     if DAILY_FIGURES not in draft.tables:
         draft.replace(DAILY_FIGURES, daily_revenue(stored))
     if applied := draft.notes.get("restated_through"):
-        raw_orders = raw_orders.where(F.col("delivery_date") > date.fromisoformat(applied))
+        is_new = F.col("delivery_date") > date.fromisoformat(applied)
+        late = sound.where(~is_new).join(draft.read(_SEEN_LINES), _LINE, "left_anti").select(sound.columns)
+        late = draft.append(LATE_ROWS, late.withColumn("reason", F.lit(f"deliveries up to {applied} were done")))
+        draft.append(_SEEN_LINES, late.select(_LINE))
+        sound = sound.where(is_new)
 
     with temporary_folder(store.spark, "corrections") as scratch:
-        corrections, newest = materialize_measured(
-            sound_rows(raw_orders, ORDERS), scratch, delivery=F.max("delivery_date").cast("string")
-        )
-        restated = draft.append(RESTATEMENTS, revenue_restatements(stored, draft.read(DAILY_FIGURES), corrections))
-        figures = restated.withColumnsRenamed({"orders_after": "order_count", "revenue_after": "net_revenue"})
-        versions = corrections.withColumn("arrival", F.struct("delivery_date", "line_id"))
+        corrections, newest = materialize_measured(sound, scratch, delivery=F.max("delivery_date").cast("string"))
+        versions = corrections.withColumn("arrival", F.struct(*_LINE))
+
+        def restate() -> None:
+            figures = draft.read(DAILY_FIGURES)
+            restated = draft.append(RESTATEMENTS, revenue_restatements(stored, figures, corrections))
+            changed = restated.withColumnsRenamed({"orders_after": "order_count", "revenue_after": "net_revenue"})
+            draft.replace(DAILY_FIGURES, upsert(figures, changed, ["order_date"], "delivery_date"))
+
         together(
             store.spark,
-            lambda: draft.upsert(DAILY_FIGURES, figures, ["order_date"], "delivery_date"),
-            lambda: draft.upsert(ORDERS.name, versions, [ORDERS.key], "arrival"),
+            restate,
+            lambda: upsert_rows(draft, ORDERS, versions, "arrival"),
+            lambda: draft.append(_SEEN_LINES, corrections.select(_LINE)),
         )
-    return draft.publish(restated_through=newest["delivery"] or applied)
+    return commit_ledger(draft, restated_through=newest["delivery"] or applied)
 
 
 def rebuild_customer_history(out: Store, raw_customers: DataFrame) -> Version:

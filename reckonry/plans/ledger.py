@@ -1,4 +1,4 @@
-"""Setting up the ledger in a store, and making it queryable in SQL."""
+"""Setting up the ledger in a store, and publishing its changes."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,21 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckonry.model import ORDERS, PAYMENTS, REVIEW_LOG_SCHEMA, TABLES, Table
+from reckonry.model import REVIEW_LOG, REVIEW_LOG_SCHEMA, TABLES, Table
 from reckonry.operators.audit import row_totals
 from reckonry.operators.constraints import sound_rows
-from reckonry.operators.issues import dated_issues, reconciliation_issues
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.keys import unknown_references
-from reckonry.operators.kpis import daily_kpis_by_attempt
 from reckonry.operators.merging import absent_rows
+from reckonry.plans.upserts import adopt_table
+from reckonry.plans.views import follow_in_session, refresh_views
 from reckonry.runtime.scratch import materialize, temporary_folder
 from reckonry.runtime.session import no_rows
 from reckonry.sources.store import Draft, Store, Version
 
-REVIEW_LOG = "investigation_reviews"
-VIEW_PREFIX = "finance_"
-
 
 def begin_ledger(store: Store) -> Draft:
     """A draft in which every ledger table and the review log exist. Tables that were there are kept."""
@@ -31,34 +28,29 @@ def begin_ledger(store: Store) -> Draft:
     return draft
 
 
+def commit_ledger(draft: Draft, **notes: object) -> Version:
+    """Publish a draft of the ledger, and point the views that follow the store at it."""
+    published = draft.publish(**notes)
+    refresh_views(published)
+    return published
+
+
 def read_ledger(version: Version) -> dict[Table, DataFrame]:
     return {table: version.read(table.name) for table in TABLES}
 
 
 def adopt_ledger(store: Store, paths: Mapping[Table, str], reviews: str | None = None) -> Version:
-    """Start a store from existing Parquet tables. They are neither copied nor ever changed."""
+    """Start a store from existing Parquet tables. They are never changed, and copied only if they are partitioned."""
     draft = begin_ledger(store)
     if draft.number:
         raise FileExistsError(f"{store.root} already holds a ledger")
     for table, path in paths.items():
-        draft.adopt(table.name, path, table.schema)
+        adopt_table(draft, table, path)
     if reviews:
         draft.adopt(REVIEW_LOG, reviews, REVIEW_LOG_SCHEMA)
     return draft.publish()
 
 
-def register_views(ledger: Mapping[Table, DataFrame], prefix: str = VIEW_PREFIX) -> None:
-    """Offer the four tables, the daily KPIs and the issues to SQL, in place of any earlier views."""
-    issues = dated_issues(ledger[ORDERS], ledger[PAYMENTS])
-    views = {table.public_name: rows for table, rows in ledger.items()} | {
-        "daily_kpis": daily_kpis_by_attempt(ledger[ORDERS], ledger[PAYMENTS]),
-        "quality_issues_dated": issues,
-        "quality_issues": reconciliation_issues(issues),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(prefix + name)
-
-
 def _add_absent(draft: Draft, table: Table, raw: DataFrame) -> DataFrame:
     """Append the sound delivered rows whose parent is stored and whose key is not, and return them."""
     with temporary_folder(draft.store.spark, "references") as scratch:
@@ -68,11 +60,16 @@ def _add_absent(draft: Draft, table: Table, raw: DataFrame) -> DataFrame:
         return draft.append(table.name, absent_rows(draft.read(table.name), sound_rows(raw, table), table.key))
 
 
-def initialize_ledger(store: Store, starter: Mapping[Table, DataFrame] | None = None) -> DataFrame:
+def initialize_ledger(
+    store: Store, starter: Mapping[Table, DataFrame] | None = None, database: str | None = None
+) -> DataFrame:
     """Create the tables that are absent, add the delivered ``starter`` rows, parents first, and set up the views.
 
     A starter row is added only if it keeps every field rule, its parent is stored and its key is not. No stored
     row changes, so a second run adds nothing. Returns the rows before, added and after, and the total, by table.
+
+    The session's temporary views follow the jobs that it runs on the store. With the name of a ``database`` in Spark's
+    catalog, there are lasting views too, which follow the jobs of any session from now on.
     """
     draft = begin_ledger(store)
     summaries = []
@@ -81,7 +78,8 @@ def initialize_ledger(store: Store, starter: Mapping[Table, DataFrame] | None =
         added = _add_absent(draft, table, starter[table]) if has_starter else no_rows(store.spark, table.schema)
         totals = row_totals(table.name, draft.read(table.name), table.amount_column)
         summaries.append(totals.withColumn("rows_added", added.select(F.count("*")).scalar()))
-    register_views(read_ledger(draft.publish()))
+    follow_in_session(store)
+    commit_ledger(draft, **({"view_database": database} if database else {}))
     return reduce(DataFrame.unionByName, summaries).selectExpr(
         "table_name", "row_count - rows_added AS rows_before", "rows_added", "row_count AS rows_after", "total"
     )

@@ -1,14 +1,16 @@
 """The controlled load: a delivery enters the ledger whole or not at all, and every attempt is logged.
 
 The new tables, the exports and the ``success`` event are published in one step. A run that stops earlier has
-changed nothing but the log, in which it never shows success.
+changed nothing but the log, in which it never shows success. An event is a note of the version that it comes with.
 """
 
 import logging
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +23,20 @@ from reckonry.operators.constraints import as_typed, screen
 from reckonry.operators.joins import unmatched
 from reckonry.operators.keys import unknown_references
 from reckonry.plans.exports import export_ledger
-from reckonry.plans.ledger import begin_ledger
+from reckonry.plans.ledger import begin_ledger, commit_ledger
+from reckonry.plans.upserts import upsert_rows
 from reckonry.runtime import files
 from reckonry.runtime.scratch import materialize, materialize_measured, temporary_folder
 from reckonry.runtime.session import concurrently, in_background, no_rows, together
 from reckonry.sources.csv_files import read_delivered
 from reckonry.sources.store import Draft, Store, Version
 
-RUN_LOG = "run_events"
 _LOG_SCHEMA = StructType([*RUN_EVENT_SCHEMA, *schema_of(delivery=TEXT, is_settled=BooleanType())])
-_DELIVERIES_READ_AT_ONCE = 2
 _CHILDREN = [table for table in TABLES if table.parent]
 
+# Writes a batch into one table of a draft, like ``upsert_rows``.
+type Upsert = Callable[[Draft, Table, DataFrame, str], None]
+
 logger = logging.getLogger(__name__)
 
 
@@ -65,9 +69,8 @@ class _Batch:
 
 
 def _publish_with_event(draft: Draft, run: Run) -> Run:
-    event = {"event_no": 1 if run.status == "running" else 2, "event_at": datetime.now(UTC)}
-    draft.log(RUN_LOG, _LOG_SCHEMA, asdict(run) | event)
-    draft.publish(last_run_id=run.run_id)
+    event = {"event_no": 1 if run.status == "running" else 2, "event_at": datetime.now(UTC).isoformat()}
+    commit_ledger(draft, last_run_id=run.run_id, run_event=asdict(run) | event)
     return run
 
 
@@ -108,10 +111,10 @@ def _check_references(draft: Draft, batch: _Batch) -> None:
     _reject_if_any(concurrently(draft.store.spark, check, _CHILDREN))
 
 
-def _load_and_export(draft: Draft, batch: _Batch) -> dict[str, int]:
+def _load_and_export(draft: Draft, batch: _Batch, upsert: Upsert) -> dict[str, int]:
     spark = draft.store.spark
     _check_references(draft, batch)
-    concurrently(spark, lambda table: draft.upsert(table.name, batch.rows[table], [table.key], "line_id"), TABLES)
+    concurrently(spark, lambda table: upsert(draft, table, batch.rows[table], "line_id"), TABLES)
     orders, payments = draft.read(ORDERS.name), draft.read(PAYMENTS.name)
     order_count, payment_count, (_, issue_count) = together(
         spark, orders.count, payments.count, lambda: export_ledger(draft, orders, payments)
@@ -119,12 +122,12 @@ def _load_and_export(draft: Draft, batch: _Batch) -> dict[str, int]:
     return {"orders_loaded": order_count, "payments_loaded": payment_count, "issues_exported": issue_count}
 
 
-def _run(store: Store, delivery_name: str, read_batch: Callable[[], _Batch]) -> Run:
+def _run(store: Store, delivery_name: str, read_batch: Callable[[], _Batch], upsert: Upsert = upsert_rows) -> Run:
     draft = begin_ledger(store)
     run = _publish_with_event(draft, Run(draft.notes.get("last_run_id", 0) + 1, delivery_name))
     try:
         draft = store.begin()
-        counts = _load_and_export(draft, read_batch())
+        counts = _load_and_export(draft, read_batch(), upsert)
     except Exception as error:
         failure = {"is_settled": isinstance(error, InvalidInput), "error_message": str(error) or repr(error)}
         _publish_with_event(store.begin(), replace(run, status="failed", **failure))
@@ -142,10 +145,19 @@ def load_delivery(store: Store, delivery: str) -> Run:
         return _run(store, files.base_name(delivery), partial(_read_batch, store.spark, delivery, scratch))
 
 
+def _run_events(version: Version) -> DataFrame:
+    """The events in the notes of all versions up to this one. A later version may repeat an event."""
+    spark, last = version.store.spark, version.store.version_path(version.number)
+    if "run_event" not in version.notes:
+        return no_rows(spark, _LOG_SCHEMA)
+    notes = spark.read.json(files.parent(last), schema_of(notes=schema_of(run_event=_LOG_SCHEMA)))
+    is_published = F.col("_metadata.file_name") <= files.base_name(last)
+    return notes.where(is_published).select("notes.run_event.*").dropna(subset="run_id")
+
+
 def read_runs(version: Version) -> DataFrame:
     """One row per load that was attempted on a store."""
-    has_log = RUN_LOG in version.tables
-    return run_history(version.read(RUN_LOG) if has_log else no_rows(version.store.spark, _LOG_SCHEMA))
+    return run_history(_run_events(version))
 
 
 def waiting_deliveries(store: Store, inbox: str) -> list[str]:
@@ -156,27 +168,36 @@ def waiting_deliveries(store: Store, inbox: str) -> list[str]:
     if not files.exists(store.spark, inbox):
         raise InvalidInput(f"{inbox} does not exist")
     deliveries = {files.base_name(path): path for path in files.list_entries(store.spark, inbox)}
-    version = store.current()
-    if RUN_LOG in version.tables:
-        settled = version.read(RUN_LOG).where(F.col("is_settled") & F.col("delivery").isin(list(deliveries)))
-        for run in settled.select("delivery").distinct().collect():
-            del deliveries[run.delivery]
+    settled = _run_events(store.current()).where(F.col("is_settled") & F.col("delivery").isin(list(deliveries)))
+    for run in settled.select("delivery").distinct().collect():
+        del deliveries[run.delivery]
     return list(deliveries.values())
 
 
-def load_deliveries(store: Store, inbox: str) -> Version:
-    """Load the ``waiting_deliveries`` one after the other, while the later ones are already being read.
+def load_deliveries(store: Store, inbox: str, upsert: Upsert = upsert_rows) -> Version:
+    """Load the ``waiting_deliveries`` one after the other, each while the next one is already being read.
 
     A rejected delivery does not hold up the later ones. Any other failure does, and the next call starts again at
     that delivery; so does a call after a crash.
     """
     spark, deliveries = store.spark, waiting_deliveries(store, inbox)
-    with temporary_folder(spark, "deliveries") as scratch:
-        read = partial(_read_batch, spark, scratch=scratch)
-        with in_background(spark, read, deliveries, _DELIVERIES_READ_AT_ONCE) as batches:
-            for delivery, batch in zip(deliveries, batches, strict=True):
+    with ExitStack() as everything:
+        lifetimes = [everything.enter_context(ExitStack()) for _ in deliveries]
+
+        @cache
+        def reading(number: int) -> Future[_Batch]:
+            scratch = lifetimes[number].enter_context(temporary_folder(spark, "delivery"))
+            read = partial(_read_batch, spark, scratch=scratch)
+            return lifetimes[number].enter_context(in_background(spark, read, [deliveries[number]]))[0]
+
+        def read_and_look_ahead(number: int) -> _Batch:
+            own, *_ = map(reading, range(len(deliveries))[number : number + 2])
+            return own.result()
+
+        for number, delivery in enumerate(deliveries):
+            with lifetimes[number]:
                 try:
-                    _run(store, files.base_name(delivery), batch.result)
+                    _run(store, files.base_name(delivery), partial(read_and_look_ahead, number), upsert)
                 except InvalidInput as rejection:
                     logger.info("%s was rejected: %s", delivery, rejection)
     return store.current()

@@ -11,7 +11,8 @@ from reckonry.operators.constraints import faulty_rows, keeping_originals, refus
 from reckonry.operators.joins import lookup_join
 from reckonry.operators.keys import unknown_references
 from reckonry.operators.merging import upsert_with_changes
-from reckonry.plans.ledger import begin_ledger, read_ledger
+from reckonry.plans.ledger import begin_ledger, commit_ledger, read_ledger
+from reckonry.plans.upserts import replace_table, upsert_rows
 from reckonry.runtime.scratch import materialize, temporary_folder
 from reckonry.runtime.session import concurrently, together
 from reckonry.sources.store import Draft, Store, Version
@@ -106,10 +107,10 @@ def load_with_quarantine(store: Store, raw: Mapping[Table, DataFrame], batch_nam
         writes = [write_outcomes]
         for table, rows in screened.items():
             accepted, refused = rows.where("reason IS NULL"), refused_originals(rows, table)
-            writes.append(partial(draft.upsert, table.name, accepted, [table.key], "line_id"))
+            writes.append(partial(upsert_rows, draft, table, accepted, "line_id"))
             writes.append(partial(_quarantine, draft, table, refused, batch_name))
         together(store.spark, *writes)
-    return draft.publish()
+    return commit_ledger(draft)
 
 
 def upsert_table(store: Store, table: Table, raw: DataFrame, batch_name: str) -> Version:
@@ -118,11 +119,11 @@ def upsert_table(store: Store, table: Table, raw: DataFrame, batch_name: str) ->
     merged = upsert_with_changes(draft.read(table.name), sound_rows(raw, table), table.key)
     together(
         store.spark,
-        lambda: draft.replace(_merge_name(table), merged),
+        lambda: replace_table(draft, _merge_name(table), table, merged),
         lambda: _quarantine(draft, table, faulty_rows(raw, table), batch_name),
     )
     draft.project(table.name, _merge_name(table), table.columns)
-    return draft.publish()
+    return commit_ledger(draft)
 
 
 def read_with_changes(version: Version, table: Table) -> DataFrame:

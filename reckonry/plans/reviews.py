@@ -4,8 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from reckonry.model import REVIEW_LOG
+from reckonry.operators.merging import upsert
 from reckonry.operators.reviews import new_reviews, screen_submissions
-from reckonry.plans.ledger import REVIEW_LOG, begin_ledger
+from reckonry.plans.ledger import begin_ledger, commit_ledger
 from reckonry.runtime.scratch import materialize, temporary_folder
 from reckonry.runtime.session import together
 from reckonry.sources.store import Store, Version
@@ -22,9 +24,12 @@ def record_reviews(store: Store, inbox: DataFrame, now: datetime | None = None)
     log, now = draft.read(REVIEW_LOG), now or datetime.now(UTC)
     with temporary_folder(store.spark, "submissions") as scratch:
         submissions = materialize(screen_submissions(inbox), scratch)
+        refused = submissions.where("reason IS NOT NULL")
+        draft.ensure(REJECTED_SUBMISSIONS, refused.schema)
+        rejected = upsert(draft.read(REJECTED_SUBMISSIONS), refused, ["submission_id"])
         together(
             store.spark,
             lambda: draft.append(REVIEW_LOG, new_reviews(log, submissions, now)),
-            lambda: draft.upsert(REJECTED_SUBMISSIONS, submissions.where("reason IS NOT NULL"), ["submission_id"]),
+            lambda: draft.replace(REJECTED_SUBMISSIONS, rejected),
         )
-    return draft.publish()
+    return commit_ledger(draft)

@@ -7,81 +7,49 @@ writer at a time is assumed.
 
     <root>/versions/0000000007.json
     <root>/<output name>/<unique id>/part-...
+    <root>/latest/<export name>/part-...
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from io import BytesIO
 from uuid import uuid4
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reckonry.errors import InvalidInput, MissingOutput, StaleDraft
-from reckonry.operators.merging import having_keys, upsert
 from reckonry.runtime import files
-from reckonry.runtime.scratch import materialize, temporary_folder
-from reckonry.runtime.session import no_rows, shuffle_partitions
+from reckonry.runtime.session import no_rows
 
-_UNIQUE_ID = re.compile("[0-9a-f]{32}")
-# Appends are merged once a table has this many small parts.
-_MOST_SMALL_PARTS = 24
+# A folder in ``latest`` holds a file of this name with its unique id.
+_EDITION = "_edition"
 
 
 @dataclass(frozen=True)
-class TableParts:
-    """The Parquet folders and files that make up a table, as a mapping from path to size.
-
-    Each write adds one folder, however many files it holds. Files are listed singly only where an upsert has
-    replaced some of their neighbours.
-    """
+class StoredTable:
+    """A table is the rows of some Parquet folders."""
 
     schema: StructType
-    sizes: Mapping[str, int] = field(default_factory=dict)
-
-    def only(self, paths: Iterable[str]) -> TableParts:
-        return TableParts(self.schema, {path: self.sizes[path] for path in sorted(paths)})
-
-    def without(self, paths: Collection[str]) -> TableParts:
-        return self.only(self.sizes.keys() - paths)
-
-    def plus(self, sizes: Mapping[str, int]) -> TableParts:
-        return TableParts(self.schema, {**self.sizes, **sizes})
-
-    def smaller_than(self, limit: int) -> set[str]:
-        return {path for path, size in self.sizes.items() if size < limit}
-
-    def itemised(self, spark: SparkSession, paths: Iterable[str]) -> TableParts:
-        """The same table, with each folder that holds one of ``paths`` listed file by file."""
-        folders = {files.parent(path) for path in paths} & self.sizes.keys()
-        listed = {path: size for folder in folders for path, size in files.list_entries(spark, folder).items()}
-        return self.without(folders).plus(listed)
+    paths: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not self.sizes:
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*self.sizes)
+        return spark.read.schema(self.schema).parquet(*self.paths) if self.paths else no_rows(spark, self.schema)
 
 
 @dataclass
 class Version:
     """The outputs of a store at one moment.
 
-    ``folders`` holds the location of each export, report or model, and ``notes`` what a job wants to remember
+    ``folders`` holds the unique id of each export, report or model, and ``notes`` what a job wants to remember
     until its next run.
     """
 
     store: Store
     number: int = 0
-    tables: dict[str, TableParts] = field(default_factory=dict)
+    tables: dict[str, StoredTable] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
 
@@ -91,9 +59,11 @@ class Version:
         return self.tables[name].read(self.store.spark)
 
     def folder(self, name: str) -> str:
+        """Where this version's export, report or model lies: in ``latest`` until a newer one takes its place."""
         if name not in self.folders:
             raise MissingOutput(f"{self.store.root} holds no {name}")
-        return self.folders[name]
+        own = f"{self.store.root}/{name}/{self.folders[name]}"
+        return own if files.exists(self.store.spark, own) else f"{self.store.root}/latest/{name}"
 
 
 class Draft(Version):
@@ -102,62 +72,38 @@ class Draft(Version):
     Different outputs may be written from different threads.
     """
 
-    def _new_path(self, name: str) -> str:
+    def new_path(self, name: str) -> str:
         return f"{self.store.root}/{name}/{uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame, kept: Mapping[str, int]) -> DataFrame:
-        path = self._new_path(name)
-        rows.write.parquet(path)
-        written = TableParts(rows.schema, {path: files.size(self.store.spark, path)})
-        self.tables[name] = written.plus(kept)
-        return written.read(self.store.spark)
-
-    def _merge_small_parts(self, name: str) -> None:
-        """Keep a table that grows by many small appends, such as those of a stream, quick to list and read."""
-        table = self.tables[name]
-        if len(small := table.smaller_than(self.store.small_file_bytes)) >= _MOST_SMALL_PARTS:
-            self._write(name, table.only(small).read(self.store.spark).hint("rebalance"), table.without(small).sizes)
+    def _write(self, name: str, rows: DataFrame, kept: Iterable[str]) -> DataFrame:
+        rows.write.parquet(path := self.new_path(name))
+        self.tables[name] = StoredTable(rows.schema, (*kept, path))
+        return StoredTable(rows.schema, (path,)).read(self.store.spark)
 
     def new_folder(self, name: str) -> str:
         """The path at which to write the next edition of an export, report or model."""
-        self.folders[name] = self._new_path(name)
-        return self.folders[name]
+        path = self.new_path(name)
+        self.folders[name] = files.base_name(path)
+        return path
 
     def ensure(self, name: str, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        self.tables.setdefault(name, TableParts(schema))
+        self.tables.setdefault(name, StoredTable(schema))
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
-        """Take the Parquet data at ``path`` as the table. It is not copied, so it must stay as and where it is.
-
-        A partitioned table is the exception: its files lack the partition columns, so it is written anew.
-        """
-        spark = self.store.spark
-        if not files.exists(spark, path):
+        """Take the Parquet data at ``path`` as the table. It is not copied, so it must stay as and where it is."""
+        if not files.exists(self.store.spark, path):
             raise InvalidInput(f"{path} does not exist")
-        if not files.is_file(spark, path) and files.last_match(spark, path, "*=*"):
-            self.replace(name, spark.read.schema(schema).parquet(path).select(schema.names))
-        else:
-            self.tables[name] = TableParts(schema, {files.qualified(spark, path): files.size(spark, path)})
+        self.tables[name] = StoredTable(schema, (files.qualified(self.store.spark, path),))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the whole table, and return them as read back."""
-        return self._write(name, rows, {})
+        return self._write(name, rows, ())
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as read back."""
         self.ensure(name, rows.schema)
-        self._merge_small_parts(name)
-        return self._write(name, rows, self.tables[name].sizes)
-
-    def log(self, name: str, schema: StructType, record: Mapping[str, object]) -> None:
-        """Add one record to the table, without a Spark job."""
-        self.ensure(name, schema)
-        self._merge_small_parts(name)
-        path, content = self._new_path(name), BytesIO()
-        pq.write_table(pa.Table.from_pylist([record], to_arrow_schema(schema)), content)
-        files.create(self.store.spark, f"{path}/record.parquet", content.getvalue())
-        self.tables[name] = self.tables[name].plus({path: content.tell()})
+        return self._write(name, rows, self.tables[name].paths)
 
     def withdraw(self, *names: str) -> None:
         """Leave outputs out of this version. Earlier versions keep them."""
@@ -167,77 +113,49 @@ class Draft(Version):
 
     def project(self, name: str, source: str, columns: Sequence[str]) -> None:
         """Make the table ``name`` some columns of the table ``source``. It shares the files, so nothing is written."""
-        self.tables[name] = TableParts(self.read(source).select(*columns).schema, self.tables[source].sizes)
-
-    def upsert(self, name: str, batch: DataFrame, keys: Sequence[str], sequence: str | None = None) -> None:
-        """Upsert into the table, keeping as they are the large files that hold none of the batch's keys.
-
-        The batch is read several times, so it should be materialized.
-        """
-        self.ensure(name, batch.schema)
-        spark, table, small_bytes = self.store.spark, self.tables[name], self.store.small_file_bytes
-        if sum(table.sizes.values()) <= small_bytes * shuffle_partitions(spark):
-            # Rewriting so little takes less time than searching it.
-            self.replace(name, upsert(table.read(spark), batch, keys, sequence))
-            return
-        with temporary_folder(spark, "upsert") as scratch:
-            located = table.read(spark).select(*keys, F.col("_metadata.file_path").alias("_uri"))
-            matches = materialize(having_keys(located, batch.select(*keys).distinct()), scratch)
-            hit = {files.path_of_uri(spark, uri) for (uri,) in matches.select("_uri").distinct().collect()}
-            table = table.itemised(spark, hit)
-            rewritten = hit | table.smaller_than(small_bytes)
-            merged = upsert(table.only(rewritten).read(spark), batch, keys, sequence, matches.select(*keys))
-            self._write(name, merged, table.without(rewritten).sizes)
+        self.tables[name] = StoredTable(self.read(source).select(*columns).schema, self.tables[source].paths)
 
     def publish(self, **notes: object) -> Version:
-        """Make all changes visible at once."""
+        """Make all changes visible at once. Paths are recorded relative to the store, so that it can be moved."""
         published = Version(self.store, self.number + 1, self.tables, self.folders, self.notes | notes)
+        inside = f"{self.store.root}/"
+        tables = {
+            name: {"schema": table.schema.jsonValue(), "parts": [path.removeprefix(inside) for path in table.paths]}
+            for name, table in self.tables.items()
+        }
+        content = json.dumps({"tables": tables, "folders": self.folders, "notes": published.notes})
         try:
-            files.create(self.store.spark, self.store.version_path(published.number), _to_json(published).encode())
+            files.create(self.store.spark, self.store.version_path(published.number), content.encode())
         except FileExistsError as error:
             raise StaleDraft(f"{self.store.root} has moved on from version {self.number}") from error
+        _show_as_latest(published)
         return published
 
 
-def _to_json(version: Version) -> str:
-    """Paths inside the store are recorded relative to it, so that it can be copied or moved."""
-    inside = f"{version.store.root}/"
-    tables = {
-        name: {
-            "schema": table.schema.jsonValue(),
-            "parts": {path.removeprefix(inside): size for path, size in table.sizes.items()},
-        }
-        for name, table in version.tables.items()
-    }
-    folders = {name: path.removeprefix(inside) for name, path in version.folders.items()}
-    return json.dumps({"tables": tables, "folders": folders, "notes": version.notes})
-
+def _show_as_latest(version: Version) -> None:
+    """Move the version's exports to their fixed paths, and those that were there back to their own.
 
-def _from_json(text: str, store: Store, number: int) -> Version:
-    def resolve(path: str) -> str:
-        return path if ":/" in path else f"{store.root}/{path}"
-
-    content = json.loads(text)
-    tables = {
-        name: TableParts(
-            StructType.fromJson(table["schema"]), {resolve(path): size for path, size in table["parts"].items()}
-        )
-        for name, table in content["tables"].items()
+    Each is always at one of its two places, so the next publication finishes what a stop leaves undone.
+    """
+    spark, root = version.store.spark, version.store.root
+    shown = {
+        files.base_name(path): files.read_text(spark, f"{path}/{_EDITION}")
+        for path in files.list_entries(spark, f"{root}/latest")
     }
-    folders = {name: resolve(path) for name, path in content["folders"].items()}
-    return Version(store, number, tables, folders, content["notes"])
+    for name, edition in shown.items() - version.folders.items():
+        files.move(spark, f"{root}/latest/{name}", f"{root}/{name}/{edition}")
+    for name, edition in version.folders.items() - shown.items():
+        if not files.exists(spark, marker := f"{root}/{name}/{edition}/{_EDITION}"):
+            files.create(spark, marker, edition.encode())
+        files.move(spark, files.parent(marker), f"{root}/latest/{name}")
 
 
 @dataclass
 class Store:
-    """The folder ``root`` on any storage that Spark can write. It need not exist yet.
-
-    An upsert rewrites files under ``small_file_bytes`` in any case, so that they do not pile up.
-    """
+    """The folder ``root`` on any storage that Spark can write. It need not exist yet."""
 
     spark: SparkSession
     root: str
-    small_file_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
         self.root = files.qualified(self.spark, self.root)
@@ -249,7 +167,16 @@ class Store:
         """The store as it once was. Version 0 is empty."""
         if not number:
             return Version(self)
-        return _from_json(files.read_text(self.spark, self.version_path(number)), self, number)
+        content = json.loads(files.read_text(self.spark, self.version_path(number)))
+        tables = {
+            name: StoredTable(
+                StructType.fromJson(table["schema"]),
+                tuple(path if ":/" in path else f"{self.root}/{path}" for path in table["parts"]),
+            )
+            for name, table in content["tables"].items()
+        }
+        folders = {name: files.base_name(edition) for name, edition in content["folders"].items()}
+        return Version(self, number, tables, folders, content["notes"])
 
     def current(self) -> Version:
         last = files.last_match(self.spark, f"{self.root}/versions", "*.json")
@@ -257,25 +184,3 @@ class Store:
 
     def begin(self) -> Draft:
         return Draft(**vars(self.current()))
-
-    def unused_paths(self, keep: int = 1) -> list[str]:
-        """The folders that none of the last ``keep`` versions needs. While no job writes, they are safe to delete."""
-        used = set()
-        for version in map(self.version, self._last_numbers(keep)):
-            used |= {*version.folders.values(), *(path for table in version.tables.values() for path in table.sizes)}
-        used |= set(map(files.parent, used))
-        outputs = files.list_entries(self.spark, self.root)
-        written = (path for output in outputs for path in files.list_entries(self.spark, output))
-        return [path for path in written if _UNIQUE_ID.fullmatch(files.base_name(path)) and path not in used]
-
-    def outdated_versions(self, keep: int = 1) -> list[str]:
-        """The files of the versions before the last ``keep``, to be deleted along with the ``unused_paths``."""
-        oldest_kept = self.version_path(self._last_numbers(keep)[0])
-        return [path for path in files.list_entries(self.spark, f"{self.root}/versions") if path < oldest_kept]
-
-    def _last_numbers(self, count: int) -> list[int]:
-        names = map(files.base_name, files.list_entries(self.spark, f"{self.root}/versions"))
-        numbers = [int(name.removesuffix(".json")) for name in names]
-        if count < 1 or not numbers:
-            raise InvalidInput(f"at least one version of {self.root} must exist and be kept")
-        return numbers[-count:]

@@ -1,6 +1,6 @@
 import csv
 import json
-import shutil
+import random
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -9,21 +9,22 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from reckonry.errors import InvalidInput, MissingOutput, StaleDraft
 from reckonry.model import LONG, ORDERS, TARGETS, TEXT, UPLOAD_SCHEMA, schema_of
 from reckonry.plans import uploads
-from reckonry.runtime.scratch import materialize, scratch_folder, temporary_folder
-from reckonry.runtime.session import configured
-from reckonry.sources import csv_files
-from reckonry.sources.csv_files import read_delivered, write_csv
+from reckonry.plans.ledger import adopt_ledger, begin_ledger
+from reckonry.plans.upserts import PARTITION_SETTING, upsert_rows
+from reckonry.runtime.scratch import materialize, scratch_folder, scratch_scope, temporary_folder
+from reckonry.runtime.session import concurrently, configured
+from reckonry.sources.csv_files import read_csv, read_delivered, write_csv
+from reckonry.sources.csv_records import read_records
 from reckonry.sources.replay import unpack_as_one_delivery
 from reckonry.sources.reports import read_report_document
 from reckonry.sources.store import Store
 from reckonry.sources.uploads import read_uploads
-from tests.building import delivered, frame
+from tests.building import delivered, frame, order
 from tests.comparing import assert_same_rows, lines_of, tuples
 
 PAIRS = schema_of(key=TEXT, value=LONG)
@@ -48,23 +49,29 @@ class TestStore:
             draft.publish()
         assert (store.version(1).read("a").count(), store.current().read("a").count()) == (3, 5)
 
-    def test_a_store_works_after_it_is_moved_and_rid_of_unused_paths(self, spark, tmp_path):
+    def test_a_store_works_after_it_is_moved(self, spark, tmp_path):
         store = Store(spark, str(tmp_path / "here"))
         for size in (1, 2, 3):
             draft = store.begin()
             draft.replace("a", spark.range(size))
             draft.append("b", spark.range(size))
-            draft.log("log", PAIRS, {"value": size})
             draft.publish()
-        unused = [Path(path).name for path in store.unused_paths(keep=2)]
-        assert unused == [Path(store.version(1).read("a").inputFiles()[0]).parent.name]
-        assert store.outdated_versions(keep=2) == [store.version_path(1)]
-        unused.append(Path(store.version_path(1)).name)
-        shutil.copytree(tmp_path / "here", tmp_path / "there", ignore=lambda *_: unused)
-        (tmp_path / "here").rename(tmp_path / "gone")
-        moved = Store(spark, str(tmp_path / "there"))
-        assert [moved.version(2).read(name).count() for name in ("a", "b", "log")] == [2, 3, 2]
-        assert moved.unused_paths(keep=5) == []
+        (tmp_path / "here").rename(tmp_path / "there")
+        assert [Store(spark, str(tmp_path / "there")).version(2).read(name).count() for name in "ab"] == [2, 3]
+
+    def test_the_latest_export_lies_at_a_fixed_path_and_earlier_ones_stay(self, spark, tmp_path):
+        store = Store(spark, str(tmp_path))
+        for text in ("first", "second"):
+            draft = store.begin()
+            frame(spark, PAIRS, [(text, 0)]).select("key").write.text(draft.new_folder("export"))
+            assert lines_of(f"{tmp_path}/latest/export") != [text]
+            draft.publish()
+            assert lines_of(f"{tmp_path}/latest/export") == [text]
+        draft = store.begin()
+        draft.withdraw("export")
+        draft.publish()
+        assert not (tmp_path / "latest" / "export").exists()
+        assert [lines_of(store.version(number).folder("export")) for number in (1, 2)] == [["first"], ["second"]]
 
     def test_the_second_of_two_writers_is_refused(self, store):
         first, second = store.begin(), store.begin()
@@ -72,66 +79,44 @@ class TestStore:
         with pytest.raises(StaleDraft):
             second.publish()
 
-    def test_a_log_keeps_every_record_over_many_versions(self, store):
-        for number in range(1, 12):
-            draft = store.begin()
-            draft.log("log", PAIRS, {"key": "é\n" * 2000, "value": number})
-            assert draft.publish().number == number
-        assert_same_rows(store.current().read("log"), [("é\n" * 2000, number) for number in range(1, 12)])
 
-    def test_small_appends_are_merged_before_they_pile_up(self, spark, store):
-        draft = store.begin()
-        for number in range(60):
-            draft.log("log", PAIRS, {"value": number})
-        draft.append("log", frame(spark, PAIRS, [(None, 60)]))
-        assert len(draft.tables["log"].sizes) < 25
-        assert_same_rows(draft.publish().read("log"), [(None, number) for number in range(61)])
-
-    def test_a_write_is_one_part_until_an_upsert_replaces_some_of_its_files(self, spark, store):
-        store.small_file_bytes = 0
-        draft = store.begin()
-        before = draft.replace("t", spark.range(6, numPartitions=6).selectExpr("string(id) AS key", "id AS value"))
-        assert len(draft.tables["t"].sizes) == 1
-        draft.upsert("t", frame(spark, PAIRS, [("5", 0)]), ["key"])
-        draft.publish()
-        after = store.current().read("t")
-        assert_same_rows(after, [(str(number), number % 5) for number in range(6)])
-        assert len(set(before.inputFiles()) & set(after.inputFiles())) == 5
-        assert store.unused_paths() == []
-
-    def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(self, spark, store):
-        store.small_file_bytes = 0
-        draft = store.begin()
-        untouched = draft.append("t", frame(spark, PAIRS, [("a", 1)])).inputFiles()
-        touched = draft.append("t", frame(spark, PAIRS, [("b", 1), (None, 1)]).coalesce(1)).inputFiles()
-        draft.upsert("t", frame(spark, PAIRS, [(None, 2), ("c", 2)]), ["key"])
-        table = draft.publish().read("t")
-        assert_same_rows(table, [("a", 1), ("b", 1), (None, 2), ("c", 2)])
-        assert set(untouched) <= set(table.inputFiles()) and not set(touched) & set(table.inputFiles())
-
-    @pytest.mark.parametrize("small_file_bytes", [0, 1000, 2000, 10**9])
-    def test_an_older_row_loses_whichever_files_are_searched(self, spark, store, small_file_bytes):
-        store.small_file_bytes = small_file_bytes
-        draft = store.begin()
-        draft.append("t", frame(spark, PAIRS, [("newer", 5), ("unknown age", None)]))
-        draft.append("t", frame(spark, PAIRS, [(str(number), 1) for number in range(1000)]).coalesce(1))
-        batch = frame(spark, PAIRS, [("newer", 4), ("unknown age", -1), ("7", 3), ("7", 2)])
-        draft.upsert("t", batch, ["key"], "value")
-        assert_same_rows(draft.read("t").where("value != 1"), [("newer", 5), ("unknown age", -1), ("7", 3)])
-        assert draft.read("t").count() == 1002
-
-    def test_an_adopted_table_is_never_changed(self, spark, store, tmp_path):
-        frame(spark, PAIRS, [("a", 1)]).write.parquet(source := str(tmp_path / "source"))
-        draft = store.begin()
-        draft.adopt("t", source, PAIRS)
-        draft.upsert("t", frame(spark, PAIRS, [("a", 2)]), ["key"])
-        assert (tuples(draft.read("t")), tuples(spark.read.parquet(source))) == ([("a", 2)], [("a", 1)])
-
-    def test_a_partitioned_table_keeps_its_partition_column_when_adopted(self, spark, store, tmp_path):
-        frame(spark, PAIRS, [("a", 1), ("b", 2)]).write.partitionBy("key").parquet(source := str(tmp_path / "source"))
-        draft = store.begin()
-        draft.adopt("t", source, PAIRS)
-        assert_same_rows(draft.read("t"), [("a", 1), ("b", 2)])
+class TestUpserts:
+    ROWS = [order(f"O{month}", day=f"2030-0{month}-15") for month in (1, 2, 3)]
+
+    @pytest.fixture(autouse=True)
+    def partitioned_at_any_size(self, spark):
+        spark.conf.set(PARTITION_SETTING, "0")
+        yield
+        spark.conf.unset(PARTITION_SETTING)
+
+    def upserted(self, store, rows) -> dict[str, set[str]]:
+        """Upsert orders, and return the table's files by month."""
+        draft = begin_ledger(store)
+        numbered = [(*row, line) for line, row in enumerate(rows)]
+        upsert_rows(draft, ORDERS, frame(store.spark, ORDERS.schema.add("line_id", LONG), numbered), "line_id")
+        paths = draft.publish().read("orders").inputFiles()
+        return {month: {path for path in paths if f"month=2030-{month}" in path} for month in ("01", "02", "03")}
+
+    def test_corrections_leave_the_files_of_other_months_as_they_are(self, spark, store):
+        before = self.upserted(store, self.ROWS)
+        after = self.upserted(store, [order("O2", "5", "2030-02-01"), correction := order("O2", "7", "2030-02-01")])
+        assert [month for month in before if before[month] and before[month] == after[month]] == ["01", "03"]
+        assert_same_rows(store.current().read("orders"), frame(spark, ORDERS, [*self.ROWS[::2], correction]))
+
+    def test_an_order_that_moves_to_another_month_is_stored_once(self, spark, store):
+        before = self.upserted(store, self.ROWS)
+        after = self.upserted(store, [moved := order("O1", day="2030-03-01")])
+        assert not after["01"] and after["02"] == before["02"]
+        assert_same_rows(store.current().read("orders"), frame(spark, ORDERS, [*self.ROWS[1:], moved]))
+
+    @pytest.mark.parametrize("partitions", [[], ["order_date"]])
+    def test_an_adopted_table_is_never_changed_and_ends_up_in_months(self, spark, store, tmp_path, partitions):
+        frame(spark, ORDERS, self.ROWS).write.partitionBy(*partitions).parquet(source := str(tmp_path / "source"))
+        adopted = adopt_ledger(store, {ORDERS: source}).read("orders")
+        assert all("month=" in path for path in adopted.inputFiles()) == bool(partitions)
+        assert all(self.upserted(store, [correction := order("O1", "7")]).values())
+        assert_same_rows(store.current().read("orders"), frame(spark, ORDERS, [*self.ROWS[1:], correction]))
+        assert_same_rows(spark.read.parquet(source).select(ORDERS.columns), frame(spark, ORDERS, self.ROWS))
 
 
 class TestScratch:
@@ -145,6 +130,12 @@ class TestScratch:
             materialize(spark.range(1), folder)
         assert Path(neighbour).exists() and not Path(folder).exists()
 
+    def test_a_scope_frees_what_its_threads_have_materialized(self, spark):
+        with scratch_scope(spark):
+            inside = concurrently(spark, lambda size: materialize(spark.range(size)).inputFiles()[0], [1, 2])
+        outside = materialize(spark.range(1)).inputFiles()[0]
+        assert [Path(urlparse(path).path).exists() for path in (*inside, outside)] == [False, False, True]
+
     def test_a_cluster_must_name_its_shared_folder(self):
         cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -165,13 +156,12 @@ class TestCsv:
         (tmp_path / TARGETS.file_name).write_text(f"memo,{','.join(TARGETS.columns)},memo,a.b,\nx,a,b,c,d,y,z,\n")
         assert tuples(read_delivered(spark, str(tmp_path), TARGETS)) == [(1, *"abcd", None)]
 
-    @pytest.mark.parametrize("multi_line", [True, False])
-    def test_a_record_that_does_not_fit_the_header_has_its_text_but_no_values(self, spark, tmp_path, multi_line):
+    def test_a_record_that_does_not_fit_the_header_has_its_text_but_no_values(self, spark, tmp_path):
         # The broken records are made up for this test.
         records = ["1,a,b,c,d", "2,a,1,204.50,c,d", "3,a,b", "four,a,b,c,d"]
         (tmp_path / TARGETS.file_name).write_text("\n".join([f"line_id,{','.join(TARGETS.columns)}", *records, ""]))
         expected = [(line, None, None, None, None, text) for line, text in zip((2, 3, None), records[1:], strict=True)]
-        rows = read_delivered(spark, str(tmp_path), TARGETS, multi_line=multi_line)
+        rows = read_delivered(spark, str(tmp_path), TARGETS)
         assert_same_rows(rows, [(1, *"abcd", None), *expected])
 
     def test_a_missing_file_or_column_is_invalid_input(self, spark, tmp_path):
@@ -185,7 +175,7 @@ class TestCsv:
         (folder := tmp_path / TARGETS.file_name).mkdir()
         (folder / "1.csv").write_text(",".join(TARGETS.columns) + "\na,b,c,d\n")
         (folder / "2.csv").write_text(",".join(reversed(TARGETS.columns)) + "\nh,g,f,e\n")
-        with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        with pytest.raises(InvalidInput, match="differ in their header"):
             read_delivered(spark, str(tmp_path), TARGETS)
 
     def test_lines_are_numbered_in_order_across_files_and_splits(self, spark, tmp_path):
@@ -193,19 +183,41 @@ class TestCsv:
         for name, numbers in (("b.csv", range(301, 2001)), ("a.csv", range(1, 301))):
             (folder / name).write_text("\n".join([",".join(TARGETS.columns), *(f"x,1,1,{n}" for n in numbers)]))
         with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-            rows = read_delivered(spark, str(tmp_path), TARGETS, multi_line=False)
-        assert_same_rows(rows.select("line_id", "target_order_count"), [(n, str(n)) for n in range(1, 2001)])
-
-    @pytest.mark.parametrize(("memo", "is_split"), [('a "b", c', True), ("two\nlines", False)])
-    def test_a_large_file_is_split_unless_a_field_spans_lines(self, spark, tmp_path, monkeypatch, memo, is_split):
-        rows = [(line, memo if line == 700 else "x", "1", "1", "1") for line in range(1000)]
-        with (tmp_path / TARGETS.file_name).open("w", newline="") as file:
-            csv.writer(file).writerows([["line_id", *TARGETS.columns], *rows])
-        monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 2000)
-        with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-            read = read_delivered(spark, str(tmp_path), TARGETS).withColumn("task", F.spark_partition_id()).toArrow()
-        assert_same_rows(read.drop_columns(["malformed", "task"]), rows)
-        assert (len(read["task"].unique()) > 1) == is_split
+            rows = read_delivered(spark, str(tmp_path), TARGETS)
+            assert_same_rows(rows.select("line_id", "target_order_count"), [(n, str(n)) for n in range(1, 2001)])
+
+    @pytest.mark.parametrize("split_bytes", [7, 300, 2**27])
+    def test_records_are_the_same_at_any_split_size(self, spark, tmp_path, split_bytes):
+        # These awkward fields are made up for the test.
+        fields = ["a", "", " ", '5" disk', '""', '"a""b,"', '"x\r\ny"', '"\n"', '"\n\n,""\n \n"', '"q"r"s', "é"]
+        pick = random.Random(0).choices
+        records = [",".join(pick(fields, k=3)) + pick(["\n", "\r\n", "\n\n", "\r\n  \r\n"])[0] for _ in range(40)]
+        text = "\ufeff\n" + "\r\n" * 5 + 'a,"b",c\r\n' + "".join(records)
+        (path := tmp_path / "file.csv").write_bytes(text.encode())
+        with path.open(newline="", encoding="utf-8-sig") as file:
+            header, *expected = (record for record in csv.reader(file) if len(record) > 1)
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            read = read_records(spark, str(path))
+            rows = sorted(read.rows.withColumn("task", F.spark_partition_id()).collect())
+        assert (read.header, [[field or "" for field in row.fields] for row in rows]) == (header, expected)
+        assert len({row.task for row in rows}) >= min(3, path.stat().st_size // split_bytes)
+
+    def test_splits_that_change_between_the_scans_fail_instead_of_misnumbering(self, spark, tmp_path):
+        (path := tmp_path / "file.csv").write_text("a\n" * 100)
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+            read = read_records(spark, str(path))
+        with pytest.raises(Exception, match="splits have changed"):
+            read.rows.collect()
+
+    def test_a_quote_that_is_never_closed_is_invalid_input(self, spark, tmp_path):
+        (path := tmp_path / "file.csv").write_text('a,b\n1,"2\n3,4\n')
+        with pytest.raises(InvalidInput, match="never closed"):
+            read_records(spark, str(path))
+
+    def test_an_export_is_read_back_with_its_empty_texts_and_places(self, spark, tmp_path):
+        rows = [("", 1), (None, 2), ("a\r\nb", 3), ('"', 4)]
+        write_csv(frame(spark, PAIRS, rows), folder := str(tmp_path / "export"), ["value"])
+        assert_same_rows(read_csv(spark, folder, PAIRS, "place"), [(*row, row[1]) for row in rows])
 
     def test_any_archived_text_survives_being_replayed_as_csv(self, spark, tmp_path):
         texts = ["".join(characters) for characters in product('a,"\\ #\r\n\0', repeat=3)]
