@@ -17,6 +17,7 @@ from reckonry.sources.dataset import Dataset
 from reckonry.sources.replay import feed_in_waves
 from reckonry.sources.store import Version
 from reckonry.streaming import kpis, orders, payments, reconciliation
+from reckonry.streaming.runner import read_current
 
 
 def _replayed(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs: tuple[DataFrame, str]) -> Version:
@@ -32,21 +33,21 @@ def _replayed(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs
 def stream_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment counts and amounts per day and status, kept current while deliveries arrive."""
     delivered = Dataset(spark, data_dir).raw(PAYMENTS), "delivery_date"
-    return _replayed(spark, payments.start_payment_summary, delivered).read(payments.SUMMARY)
+    return read_current(_replayed(spark, payments.start_payment_summary, delivered), payments.SUMMARY)
 
 
 def stream_payment_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's success rate over sliding seven-day periods, against the day's target."""
     data = Dataset(spark, data_dir)
     start = partial(payments.start_payment_health, targets=data.targets)
-    return _replayed(spark, start, (data.payments, "payment_date")).read(payments.HEALTH)
+    return read_current(_replayed(spark, start, (data.payments, "payment_date")), payments.HEALTH)
 
 
 def stream_payment_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment table after the stream of delivered payments has been merged into it."""
     data = Dataset(spark, data_dir)
     start = partial(payments.start_payment_upserts, opening=data.ledger_path(PAYMENTS))
-    return _replayed(spark, start, (data.raw(PAYMENTS), "delivery_date")).read(PAYMENTS.name)
+    return read_current(_replayed(spark, start, (data.raw(PAYMENTS), "delivery_date")), PAYMENTS.name)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that the stream brings more than once, however far apart."""
     delivered = Dataset(spark, data_dir).raw(ORDERS), "delivery_date"
-    return _replayed(spark, orders.start_duplicate_orders, delivered).read(orders.DUPLICATES)
+    return read_current(_replayed(spark, orders.start_duplicate_orders, delivered), orders.DUPLICATES)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,42 +1,41 @@
 """Daily KPIs from order and payment streams in which a correction replaces an earlier row.
 
-A streaming aggregate cannot take a row back. The store therefore keeps the current version of each order and
-payment, and each micro-batch adds to the daily counters what its orders contribute now, less what they did
-before. The stored rows are only scanned for that. A batch that touches too many orders to broadcast their ids,
-such as a backfill, has the counters summed afresh instead, which takes one shuffle.
+A streaming aggregate cannot take a row back. The store therefore keeps a journal of orders and one of payments, to
+which a correction appends its new version with sign 1 and the version that it replaces with sign -1. Each micro-batch
+adds to the daily counters what the orders it touches contribute now, less what they did before. The journals are only
+scanned for that, never rewritten.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reckonry.functions.measures import is_live, is_success, net, percent, total_or_zero
+from reckonry.functions.measures import is_live, is_success, net, percent, sum_or_zero, total_or_zero
 from reckonry.model import ORDERS, PAYMENTS
-from reckonry.operators.joins import fits_broadcast
+from reckonry.operators.merging import latest
 from reckonry.operators.staging import stage
-from reckonry.runtime.scratch import materialize
 from reckonry.runtime.session import together
 from reckonry.sources.store import Draft, Store
 from reckonry.streaming.runner import Pace, maintain, on_stored_batch, read_feed
 
 DAILY_KPIS = "daily_kpis"
-_CURRENT_ORDERS = "current_orders"
-_CURRENT_PAYMENTS = "current_payments"
-_CURRENT = (_CURRENT_ORDERS, _CURRENT_PAYMENTS)
+_ORDER_JOURNAL = "order_journal"
+_PAYMENT_JOURNAL = "payment_journal"
 
 
-def _counters(orders: DataFrame, payments: DataFrame, sign: int = 1) -> DataFrame:
-    """What the orders add to each day's counters, times ``sign``."""
-    paid = payments.where("succeeded").select("order_id").distinct().withColumn("succeeded", F.lit(True))
+def _counters(orders: DataFrame, payments: DataFrame, direction: int = 1) -> DataFrame:
+    """What the entries of the two journals add to each day's counters, times ``direction``."""
+    paid = payments.where("succeeded").groupBy("order_id").agg(F.sum("sign").alias("successes"))
+    sign = direction * F.col("sign")
     return (
         orders.where("order_date IS NOT NULL")
         .join(paid, "order_id", "left")
         .groupBy("order_date")
         .agg(
-            (sign * F.count("*")).alias("order_count"),
-            (sign * F.sum("net")).alias("net_revenue"),
-            (sign * F.count("net")).alias("priced_orders"),
-            (sign * F.count("succeeded")).alias("paid_orders"),
+            F.sum(sign).alias("order_count"),
+            F.sum(sign * F.col("net")).alias("net_revenue"),
+            sum_or_zero(F.when(F.isnotnull("net"), sign)).alias("priced_orders"),
+            sum_or_zero(F.when(F.col("successes") > 0, sign)).alias("paid_orders"),
         )
     )
 
@@ -53,37 +52,38 @@ def _summed(counters: DataFrame) -> DataFrame:
     return days.where("order_count > 0")
 
 
-def _touched_orders(batch: DataFrame, stored_payments: DataFrame, scratch: str) -> DataFrame | None:
-    """The ids of the orders whose contribution the batch may change, or ``None`` if they are too many to broadcast.
-
-    A rebooked payment also touches the order that it leaves.
-    """
-    if not fits_broadcast(batch.select("order_id", "payment_id")):
-        return None
-    rebooked = stored_payments.join(F.broadcast(batch.select("payment_id")), "payment_id", "left_semi")
-    touched = materialize(batch.select("order_id").union(rebooked.select("order_id")).distinct(), scratch)
-    return F.broadcast(touched) if fits_broadcast(touched) else None
+def _record(draft: Draft, journal: str, arrived: DataFrame, key: str) -> DataFrame:
+    """Append the rows that are newer than all before them, and the reversals of what they replace. Returns both."""
+    entries = latest(arrived, [key]).withColumn("sign", F.lit(1))
+    if journal in draft.tables:
+        known = draft.read(journal).where("sign = 1").join(arrived.select(key).distinct(), key, "left_semi")
+        new, old = (
+            rows.select(key, F.struct(*arrived.columns).alias(name))
+            for name, rows in (("new", entries), ("old", latest(known, [key])))
+        )
+        newer = new.join(old, key, "left").where("old IS NULL OR new.line_id > old.line_id")
+        entries = newer.selectExpr("stack(2, new, 1, old, -1) AS (entry, sign)").dropna().select("entry.*", "sign")
+    return draft.append(journal, entries)
 
 
-def _apply(draft: Draft, batch: DataFrame, scratch: str) -> None:
+def _apply(draft: Draft, batch: DataFrame, _scratch: str) -> None:
     new_orders = batch.where("payment_id IS NULL").select("order_id", "line_id", "order_date", "net")
     new_payments = batch.where("payment_id IS NOT NULL").select("payment_id", "line_id", "order_id", "succeeded")
-    before = [draft.read(name) for name in _CURRENT] if DAILY_KPIS in draft.tables else None
-    touched, *_ = together(
+    earlier = [draft.read(name) for name in (_ORDER_JOURNAL, _PAYMENT_JOURNAL) if name in draft.tables]
+    orders, payments = together(
         draft.store.spark,
-        lambda: before and _touched_orders(batch, before[1], scratch),
-        lambda: draft.upsert(_CURRENT_ORDERS, new_orders, ["order_id"], "line_id"),
-        lambda: draft.upsert(_CURRENT_PAYMENTS, new_payments, ["payment_id"], "line_id"),
+        lambda: _record(draft, _ORDER_JOURNAL, new_orders, "order_id"),
+        lambda: _record(draft, _PAYMENT_JOURNAL, new_payments, "payment_id"),
     )
-    after = [draft.read(name) for name in _CURRENT]
-    if touched is None:
-        counters = _counters(*after)
-    else:
-        withdrawn, added = (
-            _counters(*(rows.join(touched, "order_id", "left_semi") for rows in tables), sign)
-            for tables, sign in ((before, -1), (after, 1))
-        )
+    if earlier:
+        # The reversal of a rebooked payment names the order that it leaves.
+        touched = orders.select("order_id").union(payments.select("order_id")).distinct()
+        old_orders, old_payments = (journal.join(touched, "order_id", "left_semi") for journal in earlier)
+        added = _counters(old_orders.unionByName(orders), old_payments.unionByName(payments))
+        withdrawn = _counters(old_orders, old_payments, -1)
         counters = draft.read(DAILY_KPIS).select(added.columns).union(withdrawn).union(added)
+    else:
+        counters = _counters(orders, payments)
     draft.replace(DAILY_KPIS, _summed(counters))
 
 

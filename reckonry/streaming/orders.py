@@ -47,4 +47,4 @@ def start_duplicate_orders(feed: str, store: Store, pace: Pace = Pace()) -> Stre
         )
     )
     with configured(store.spark, _STATE_ON_DISK):
-        return maintain_aggregate(seen.where("copies > 1"), store, DUPLICATES, ["order_id"], pace)
+        return maintain_aggregate(seen.where("copies > 1"), store, DUPLICATES, ["order_id"], "copies", pace)

@@ -12,9 +12,10 @@ from reckonry.operators.calendar import broadcast_calendar
 from reckonry.operators.constraints import keeping_originals, refused_originals, screen
 from reckonry.operators.payments import payment_summary
 from reckonry.operators.staging import stage
-from reckonry.runtime.session import configured, together
+from reckonry.plans.upserts import adopt_table
+from reckonry.runtime.session import together
 from reckonry.sources.store import Draft, Store
-from reckonry.streaming.runner import Pace, maintain, maintain_aggregate, maintain_summary, on_stored_batch, read_feed
+from reckonry.streaming.runner import Pace, append_changes, maintain, maintain_aggregate, on_stored_batch, read_feed
 
 SUMMARY = "payment_summary"
 HEALTH = "payment_health"
@@ -23,9 +24,6 @@ QUARANTINE = "quarantined_payments"
 # A stored payment remembers the line it came from; the line is null for payments that were there before.
 STORED_PAYMENT_SCHEMA = StructType([*PAYMENTS.schema]).add("source_line_id", LONG)
 
-# State per day and label is tiny and arrives already summed. Every state partition costs files in each micro-batch.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 
 def start_payment_summary(feed: str, store: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the count and amount of delivered payments per day and status current.
@@ -33,8 +31,8 @@ def start_payment_summary(feed: str, store: Store, pace: Pace = Pace()) -> Strea
     There is no watermark, so no row is ever too late. The state is as small as the summary itself.
     """
     staged = stage(read_feed(store.spark, feed, PAYMENTS.raw_schema, pace), PAYMENTS)
-    with configured(store.spark, _SMALL_STATE):
-        return maintain_summary(payment_summary(staged), store, SUMMARY, pace)
+    keys = ["payment_date", "payment_status"]
+    return maintain_aggregate(payment_summary(staged), store, SUMMARY, keys, "payments", pace)
 
 
 def start_payment_health(
@@ -60,18 +58,15 @@ def start_payment_health(
         "success_rate",
         "coalesce(success_rate < 100 * target_payment_success_rate, false) AS below_target",
     )
-    with configured(store.spark, _SMALL_STATE):
-        return maintain_aggregate(health, store, HEALTH, ["payment_method", "last_date"], pace)
+    return maintain_aggregate(health, store, HEALTH, ["payment_method", "last_date"], "payments", pace)
 
 
 def _upsert_payments(draft: Draft, screened: DataFrame, _scratch: str) -> None:
-    draft.ensure(PAYMENTS.name, STORED_PAYMENT_SCHEMA)
-    sound = screened.where("reason IS NULL").withColumnRenamed("line_id", "source_line_id")
-    faulty = refused_originals(screened, PAYMENTS)
+    sound = screened.where("reason IS NULL").select(*PAYMENTS.columns, F.col("line_id").alias("source_line_id"))
     together(
         draft.store.spark,
-        lambda: draft.upsert(PAYMENTS.name, sound, [PAYMENTS.key], "source_line_id"),
-        lambda: draft.upsert(QUARANTINE, faulty.dropDuplicates(["line_id"]), ["line_id"]),
+        lambda: append_changes(draft, PAYMENTS.name, sound, [PAYMENTS.key], "source_line_id"),
+        lambda: append_changes(draft, QUARANTINE, refused_originals(screened, PAYMENTS), ["line_id"], "line_id"),
     )
 
 
@@ -83,7 +78,7 @@ def start_payment_upserts(feed: str, store: Store, pace: Pace = Pace(), opening:
     """
     draft = store.begin()
     if opening and PAYMENTS.name not in draft.tables:
-        draft.adopt(PAYMENTS.name, opening, STORED_PAYMENT_SCHEMA)
+        adopt_table(draft, PAYMENTS, opening, STORED_PAYMENT_SCHEMA)
         draft.publish()
     screened = screen(read_feed(store.spark, feed, PAYMENTS.raw_schema, pace), PAYMENTS)
     return maintain(keeping_originals(screened, PAYMENTS), store, on_stored_batch(_upsert_payments), pace)

@@ -1,14 +1,17 @@
 """Matching order and payment streams: wrong amounts at once, unpaid orders when their waiting period is over.
 
-Both feeds hold typed rows in date order, but either may run ahead of the other. Each has its own clock, the
-latest date seen, and the rows that still wait are kept as tables. Unlike the state of a stream-stream join,
-these spread an order with very many payments over many tasks and can be settled when the feeds end.
+Both feeds hold typed rows in date order, but either may run ahead of the other. Each has its own clock, and the rows
+that still wait are kept as tables. Unlike the state of a stream-stream join, these spread an order with very many
+payments over many tasks and can be settled when the feeds end.
+
+A mistyped date must not end waiting periods. A clock therefore moves to a date only once two recent rows have reached
+it, and a payment counts only while it is no more than a waiting period ahead of the latest order.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,9 +27,9 @@ from reckonry.streaming.runner import Pace, maintain, on_stored_batch, read_feed
 ISSUES = "reconciliation_issues"
 OPEN_ORDERS = "open_orders"
 EARLY_PAYMENTS = "early_payments"
+UNMATCHED_PAYMENTS = "unmatched_payments"
 
 _PAYMENT_COLUMNS = ["payment_id", "order_id", "payment_date", "payment_amount"]
-_CLOCKS = ("order_date", "payment_date")
 
 
 def _with_waiting(draft: Draft, name: str, arrived: DataFrame) -> DataFrame:
@@ -40,10 +43,26 @@ def _unpaid_issues(orders: DataFrame) -> DataFrame:
     )
 
 
+def _set_aside(draft: Draft, payments: DataFrame, reason: str) -> None:
+    draft.append(UNMATCHED_PAYMENTS, payments.select(*_PAYMENT_COLUMNS, F.lit(reason).alias("reason")))
+
+
+def _advance_clock(draft: Draft, rows: DataFrame, day: str) -> Column:
+    """Move a clock to the second highest of the rows' days and the highest day of the batch before."""
+    arrived = [text for (text,) in rows.select(day).dropna().orderBy(F.desc(day)).selectExpr(f"string({day})").take(2)]
+    never = date.min.isoformat()
+    confirmed = sorted([never, draft.notes.get(f"highest {day}", never), *arrived])[-2]
+    draft.notes[day] = max(draft.notes.get(day, never), confirmed)
+    if arrived:
+        draft.notes[f"highest {day}"] = arrived[0]
+    return F.lit(draft.notes[day]).cast("date")
+
+
 def _reconcile(draft: Draft, batch: DataFrame, scratch: str, wait_days: int) -> None:
-    for clock, latest in zip(_CLOCKS, batch.select(*map(F.max, _CLOCKS)).first(), strict=True):
-        draft.notes[clock] = max(draft.notes.get(clock, ""), (latest or date.min).isoformat())
-    order_clock, payment_clock = (F.to_date(F.lit(draft.notes[clock])) for clock in _CLOCKS)
+    order_clock = _advance_clock(draft, batch, "order_date")
+    latest_order = F.greatest(order_clock, F.lit(draft.notes.get("highest order_date")).cast("date"))
+    plausible = batch.where(F.datediff("payment_date", latest_order) <= wait_days)
+    payment_clock = _advance_clock(draft, plausible, "payment_date")
 
     new_orders = batch.where("payment_id IS NULL").selectExpr("order_id", "order_date", "net", "false AS is_matched")
     orders = _with_waiting(draft, OPEN_ORDERS, new_orders)
@@ -62,19 +81,23 @@ def _reconcile(draft: Draft, batch: DataFrame, scratch: str, wait_days: int) ->
     mismatches = paired.where("payment_amount != net").selectExpr(
         f"'{MISMATCH}' AS issue_type", "payment_id AS issue_key", "payment_date AS issue_date"
     )
-    may_still_match = F.col("order_date").isNull() & (F.col("payment_date") >= order_clock)
+    unpaired, may_still_match = paired.where("order_date IS NULL"), F.col("payment_date") >= order_clock
     together(
         draft.store.spark,
         lambda: draft.append(ISSUES, mismatches.unionByName(_unpaid_issues(orders.where(is_over)))),
         lambda: draft.replace(OPEN_ORDERS, orders.where(~is_over)),
-        lambda: draft.replace(EARLY_PAYMENTS, paired.where(may_still_match).select(_PAYMENT_COLUMNS)),
+        lambda: draft.replace(EARLY_PAYMENTS, unpaired.where(may_still_match).select(_PAYMENT_COLUMNS)),
+        lambda: _set_aside(draft, unpaired.where(~may_still_match.eqNullSafe(True)), "no order was waiting for it"),
     )
 
 
 def start_reconciliation(
     order_feed: str, payment_feed: str, store: Store, pace: Pace = Pace(), wait_days: int = 30
 ) -> StreamingQuery:
-    """Append each issue once to ``ISSUES``. A payment matches its order from the same day to ``wait_days`` later."""
+    """Append each issue once to ``ISSUES``. A payment matches its order from the same day to ``wait_days`` later.
+
+    A payment that matches no order, or comes after its order was judged, is kept in ``UNMATCHED_PAYMENTS``.
+    """
     placed = read_feed(store.spark, order_feed, ORDERS.schema, pace)
     orders = placed.select("order_id", "order_date", net().alias("net"))
     payments = read_feed(store.spark, payment_feed, PAYMENTS.schema, pace).select(_PAYMENT_COLUMNS)
@@ -87,5 +110,6 @@ def close_reconciliation(store: Store) -> Version:
     draft = store.begin()
     if OPEN_ORDERS in draft.tables:
         draft.append(ISSUES, _unpaid_issues(draft.read(OPEN_ORDERS)))
+        _set_aside(draft, draft.read(EARLY_PAYMENTS), "no order came for it before the feeds ended")
         draft.withdraw(OPEN_ORDERS, EARLY_PAYMENTS)
     return draft.publish()

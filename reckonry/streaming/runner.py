@@ -1,14 +1,20 @@
-"""What all streaming jobs share: the file source, and a sink that applies each micro-batch exactly once."""
+"""What all streaming jobs share: the file source, and a sink that applies each micro-batch exactly once.
+
+A micro-batch never rewrites a table that grows with the stream. It appends its changes, and ``read_current`` takes
+the newest row of each key.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reckonry.operators.merging import latest
 from reckonry.runtime.scratch import materialize, temporary_folder
-from reckonry.sources.store import Draft, Store
+from reckonry.sources.store import Draft, Store, Version
 
 # Applies one micro-batch to a draft. It must compute the batch exactly once, which advances the stream's state.
 BatchStep = Callable[[Draft, DataFrame], object]
@@ -59,19 +65,34 @@ def on_stored_batch(step: Callable[[Draft, DataFrame, str], object]) -> BatchSte
     return run
 
 
-def maintain_aggregate(aggregate: DataFrame, store: Store, name: str, keys: list[str], pace: Pace) -> StreamingQuery:
-    """Start a query that keeps the table ``name`` equal to a streaming aggregate by upserting its changed rows."""
-    upsert_changes = on_stored_batch(lambda draft, changes, _: draft.upsert(name, changes, keys))
+def append_changes(draft: Draft, name: str, changes: DataFrame, keys: list[str], sequence: str) -> None:
+    """Upsert by appending: of the rows of one key, that with the highest ``sequence`` is current. Null is lowest."""
+    draft.notes[f"current {name}"] = [keys, sequence]
+    draft.append(name, changes)
 
-    def step(draft: Draft, changes: DataFrame) -> None:
-        if name in draft.tables:
-            upsert_changes(draft, changes)
-        else:
-            draft.replace(name, changes)
 
-    return maintain(aggregate, store, step, pace, "update")
+def read_current(version: Version, name: str) -> DataFrame:
+    """A table without the rows that ``append_changes`` has superseded."""
+    if rule := version.notes.get(f"current {name}"):
+        keys, sequence = rule
+        return latest(version.read(name), keys, F.struct(sequence))
+    return version.read(name)
+
 
+def consolidate(store: Store) -> Version:
+    """Write each table of a stopped stream as one folder of current rows, which makes it quicker to read."""
+    draft = store.begin()
+    for name in [name for name, table in draft.tables.items() if len(table.paths) > 1]:
+        draft.replace(name, read_current(draft, name).hint("rebalance"))
+    return draft.publish()
 
-def maintain_summary(aggregate: DataFrame, store: Store, name: str, pace: Pace) -> StreamingQuery:
-    """Like ``maintain_aggregate``, for a few rows per day, which are quicker to write anew than to merge."""
-    return maintain(aggregate, store, lambda draft, rows: draft.replace(name, rows), pace, "complete")
+
+def maintain_aggregate(
+    aggregate: DataFrame, store: Store, name: str, keys: list[str], count: str, pace: Pace
+) -> StreamingQuery:
+    """Start a query that appends the changed rows of a streaming aggregate, whose ``count`` rises with each change."""
+
+    def step(draft: Draft, changes: DataFrame) -> None:
+        append_changes(draft, name, changes, keys, count)
+
+    return maintain(aggregate, store, step, pace, "update")

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, TARGETS
 from reckonry.sources.store import Draft, Store
 from reckonry.streaming import kpis, orders, payments, reconciliation
-from reckonry.streaming.runner import Pace
+from reckonry.streaming.runner import Pace, consolidate, read_current
 from tests.building import arrow_table, customer, delivered, frame, order, payment, target
 from tests.comparing import assert_same_rows, tuples
 
@@ -60,7 +60,7 @@ def test_a_crash_neither_loses_nor_doubles_counted_rows(store, payment_feed, mon
     crash(start, monkeypatch, after_publishing)
     payment_feed.add(delivered([payment(status="SUCCESS "), payment(day=None, status=None, amount="x")]))
     start().awaitTermination()
-    assert_same_rows(store.current().read(payments.SUMMARY), [(DAY, "success", 2, 200), (None, None, 2, 100)])
+    assert_same_rows(read_current(store.current(), payments.SUMMARY), [(DAY, "success", 2, 200), (None, None, 2, 100)])
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
@@ -82,7 +82,7 @@ def test_a_running_query_keeps_its_table_current(store, order_feed):
             query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(store.current().read(orders.DUPLICATES)) == [("O1", 2, DAY, date(2039, 1, 1))]
+    assert tuples(read_current(store.current(), orders.DUPLICATES)) == [("O1", 2, DAY, date(2039, 1, 1))]
 
 
 @pytest.mark.parametrize(("max_delay", "counted"), [(None, 2), ("30 days", 1)])
@@ -91,7 +91,7 @@ def test_a_late_payment_reopens_its_periods_unless_they_are_final(spark, store,
     for rows in ([payment(), payment(day="2030-06-01")], [payment(day="2030-06-02")], [payment(status="failed")]):
         feed.add(rows)
         payments.start_payment_health(feed.folder, targets, store, max_delay=max_delay).awaitTermination()
-    period = store.current().read(payments.HEALTH).where("last_date = '2030-01-01'")
+    period = read_current(store.current(), payments.HEALTH).where("last_date = '2030-01-01'")
     assert tuples(period.select("payments", "below_target")) == [(counted, counted == 2)]
 
 
@@ -102,9 +102,11 @@ def test_late_and_repeated_payment_files_change_nothing(store, payment_feed):
     payments.start_payment_upserts(payment_feed.folder, store, Pace(max_files=1)).awaitTermination()
     stored = store.current()
     assert stored.notes["last_batch_id"] == 1
-    assert tuples(stored.read("payments").select("payment_amount", "source_line_id")) == [(2, 20)]
-    refused = stored.read(payments.QUARANTINE).select("payment_amount", "reason")
+    assert tuples(read_current(stored, "payments").select("payment_amount", "source_line_id")) == [(2, 20)]
+    refused = read_current(stored, payments.QUARANTINE).select("payment_amount", "reason")
     assert tuples(refused) == [("-3", "payment_amount: range")]
+    assert set(store.version(1).read("payments").inputFiles()) < set(stored.read("payments").inputFiles())
+    assert_same_rows(consolidate(store).read("payments"), read_current(stored, "payments"))
 
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
@@ -139,8 +141,23 @@ def test_an_unpaid_order_is_reported_only_when_its_waiting_period_is_over(store,
 
     assert after([order("IN TIME"), order("TOO LATE")], [payment("EARLY", "LAGGING", "1", "2030-01-31")]) == []
     arrivals = [payment("P2", "IN TIME", day="2030-01-31"), payment("P3", "TOO LATE", day="2030-02-01")]
+    arrivals.append(payment("P4", "NOWHERE", day="2030-02-01"))
     lagging = [order("LAGGING", day="2030-01-30"), order("LAST", day="2030-01-30")]
     assert after(lagging, arrivals) == ["EARLY", "TOO LATE"]
     for _ in range(2):
         reconciliation.close_reconciliation(store)
         assert issues() == ["EARLY", "LAST", "TOO LATE"]
+    unmatched = store.current().read(reconciliation.UNMATCHED_PAYMENTS)
+    assert_same_rows(unmatched.dropna().select("payment_id"), [("P3",), ("P4",)])
+
+
+def test_future_dated_payments_end_no_waiting_period(store, tmp_path):
+    order_feed, payment_feed = Feed(tmp_path / "orders", ORDERS.schema), Feed(tmp_path / "payments", PAYMENTS.schema)
+    order_feed.add([order("O1"), order("O2", day="2030-01-20"), order("O3", day="2030-01-20")])
+    typos = [payment(f"T{day}", "O2", day=day) for day in ("2030-02-10", "2042-01-01", "2042-01-02")]
+    for payment_rows in (typos, [payment("SHORT", "O1", "1", "2030-01-02"), payment("STRAY", "O9", day="2030-01-02")]):
+        payment_feed.add(payment_rows)
+        reconciliation.start_reconciliation(order_feed.folder, payment_feed.folder, store).awaitTermination()
+    assert tuples(store.current().read(reconciliation.ISSUES).select("issue_key")) == [("SHORT",)]
+    unmatched = store.current().read(reconciliation.UNMATCHED_PAYMENTS)
+    assert tuples(unmatched.select("payment_id", "reason")) == [("STRAY", "no order was waiting for it")]
