@@ -1,8 +1,8 @@
 """Daily revenue per region for the coming weeks, as a basis for targets.
 
 A forecast is the region's recent level times a weekday factor. The factors come from all regions together,
-since a small region's own week is mostly noise. Both are medians, so that sale days, outages and mistyped
-amounts do not move them.
+since a small region's own week is mostly noise. Both are averages of all earlier days in which a day counts less
+with its age. Days are first clipped to the quartiles, so that sales, outages and mistyped amounts move them little.
 """
 
 from datetime import date, timedelta
@@ -20,8 +20,9 @@ from reckonry.sources.store import Store, Version
 FORECASTS = "revenue_forecasts"
 QUALITY = "forecast_quality"
 
-WEEKDAY_HISTORY_DAYS = 364
-LEVEL_HISTORY_DAYS = 84
+# At these ages a day counts half. Its weight then falls with the square of its age, but never to nothing.
+WEEKDAY_MEMORY_DAYS = 182
+LEVEL_MEMORY_DAYS = 42
 
 
 def regional_daily_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -29,30 +30,33 @@ def regional_daily_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame
     return sales.groupBy("region", F.col("order_date").alias("day")).agg(total("net_revenue").alias("revenue"))
 
 
+def _typical(days: DataFrame, group: str, memory_days: int) -> DataFrame:
+    """Per ``group``, the ``typical`` revenue of its days, by their ``age``."""
+    weight = 1 / (1 + F.pow(F.col("age") / memory_days, 2))
+    quartiles = days.groupBy(group).agg(F.percentile("revenue", [0.25, 0.75], F.ceil(1e6 * weight)).alias("quartiles"))
+    clipped = F.expr("least(greatest(revenue, quartiles[0]), quartiles[1])")
+    return days.join(quartiles, group).groupBy(group).agg((F.sum(weight * clipped) / F.sum(weight)).alias("typical"))
+
+
 def forecast(daily: DataFrame, origin: date, days: int = 28) -> DataFrame:
     """Forecast the ``days`` after ``origin`` for each region of ``regional_daily_revenue``. Later rows are unused."""
     known = daily.where(F.col("day") <= origin)
-    start = F.greatest(F.min("day"), F.date_sub(F.lit(origin), WEEKDAY_HISTORY_DAYS - 1))
     history = (
         known.groupBy("region")
-        .agg(start.alias("start"))
+        .agg(F.min("day").alias("start"))
         .select("region", each_day("start", F.lit(origin)).alias("day"))
         .join(known, ["region", "day"], "left")
-        .selectExpr("region", "day", "weekday(day) AS weekday", "double(coalesce(revenue, 0)) AS revenue")
+        .withColumn("age", F.datediff(F.lit(origin), "day"))
+        .selectExpr("region", "age", "weekday(day) AS weekday", "double(coalesce(revenue, 0)) AS revenue")
     )
-    factors = (
-        history.groupBy("day", "weekday")
-        .agg(F.sum("revenue").alias("revenue"))
-        .groupBy("weekday")
-        .agg(F.greatest(F.median("revenue"), F.lit(0.0)).alias("typical"))
-        .select("weekday", F.try_divide("typical", F.avg("typical").over(Window.partitionBy())).alias("factor"))
+    all_regions = history.groupBy("age", "weekday").agg(F.greatest(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    factors = _typical(all_regions, "weekday", WEEKDAY_MEMORY_DAYS).select(
+        "weekday", F.try_divide("typical", F.avg("typical").over(Window.partitionBy())).alias("factor")
     )
-    levels = (
-        history.where(F.datediff(F.lit(origin), "day") < LEVEL_HISTORY_DAYS)
-        .join(broadcast_calendar(factors), "weekday")
-        .groupBy("region")
-        .agg(F.median(F.expr("try_divide(revenue, coalesce(factor, 1))")).alias("level"))
+    levelled = history.join(broadcast_calendar(factors), "weekday").withColumn(
+        "revenue", F.expr("try_divide(revenue, coalesce(factor, 1))")
     )
+    levels = _typical(levelled.dropna(subset="revenue"), "region", LEVEL_MEMORY_DAYS).toDF("region", "level")
     return (
         levels.withColumn("forecast_date", each_day(F.date_add(F.lit(origin), 1), F.date_add(F.lit(origin), days)))
         .join(broadcast_calendar(factors), F.expr("weekday = weekday(forecast_date)"), "left")

@@ -1,5 +1,7 @@
 """The models' accuracy on held-out days, and that nothing from those days leaks into them."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +79,18 @@ def test_held_out_amounts_change_no_forecast(store, data):
     assert_same_rows(again.read(revenue_forecast.FORECASTS).drop("actual_revenue"), forecasts.drop("actual_revenue"))
 
 
+def test_a_day_over_a_year_old_still_counts_a_little(spark):
+    origin = date(2030, 6, 1)
+
+    def forecast_total(old_revenue: int) -> float:
+        revenues = {age: 10**6 + age * 7919 % 10**5 for age in range(500)} | {450: old_revenue}
+        days = [("North", origin - timedelta(days=age), revenue) for age, revenue in revenues.items()]
+        daily = spark.createDataFrame(days, "region string, day date, revenue long")
+        return revenue_forecast.forecast(daily, origin).agg(F.sum("forecast_revenue")).first()[0]
+
+    assert 1 < forecast_total(10**9) / forecast_total(0) < 1.001
+
+
 def test_planted_oddities_rank_first_and_a_habitual_big_buyer_does_not(spark):
     usual = [order(f"O{number}", str(90 + number % 21), buyer=f"C{number % 9}") for number in range(600)]
     habitual = [order(f"H{number}", "900", buyer="BIG") for number in range(20)]
