@@ -30,7 +30,7 @@ INCONSISTENCIES = {
 }
 
 
-def _pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def _pairs(orders: DataFrame, payments: DataFrame, how: str = "right") -> DataFrame:
     """Each order with each of its payments, or once if it has none, and the ``issue`` that the pair is, if any.
 
     Statuses don't matter and amounts are compared exactly, payment by payment, so each instalment is an issue.
@@ -50,7 +50,7 @@ def _pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     attempts = payments.select(
         "payment_id", "order_id", "payment_date", "payment_status", "payment_amount", is_success().alias("is_success")
     )
-    return lookup_join(attempts, due, "order_id", "right").withColumn(
+    return lookup_join(attempts, due, "order_id", how).withColumn(
         "issue",
         F.when(F.col("payment_id").isNull(), issue(UNPAID, "order")).when(
             F.expr("payment_amount != net"), issue(MISMATCH, "payment")
@@ -58,18 +58,32 @@ def _pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def issue_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per issue with the order and payment facts behind it. One outer join finds both kinds."""
-    return (
-        _pairs(orders, payments)
-        .where("issue IS NOT NULL")
-        .select(
-            "issue.*",
-            money(F.expr("abs(coalesce(payment_amount, 0) - net)")).alias("amount_at_stake"),
-            F.expr("coalesce(payment_amount > net, false) AS is_overpayment"),
-            F.col("status").alias("order_status"),
-            "payment_status",
-        )
+def issue_facts(
+    orders: DataFrame,
+    payments: DataFrame,
+    start: date | None = None,
+    end: date | None = None,
+    types: Collection[str] | None = None,
+) -> DataFrame:
+    """One row per issue with the order and payment facts behind it, optionally for some dates or types.
+
+    One outer join finds all issues. For part of them, each type has a join of its own, so that the range reaches the
+    scan of the table that dates it, and a type that is not wanted costs nothing.
+    """
+    if start is None and end is None and types is None:
+        pairs = _pairs(orders, payments)
+    else:
+        wanted = {name: F.lit(types is None or name in types) for name in (UNPAID, MISMATCH)}
+        placed = orders.where(within("order_date", start, end) & wanted[UNPAID])
+        unpaid = placed.join(payments.select("order_id").distinct(), "order_id", "left_anti")
+        made = payments.where(within("payment_date", start, end) & wanted[MISMATCH])
+        pairs = _pairs(unpaid, payments.limit(0)).unionByName(_pairs(orders, made, "inner"))
+    return pairs.where("issue IS NOT NULL").select(
+        "issue.*",
+        money(F.expr("abs(coalesce(payment_amount, 0) - net)")).alias("amount_at_stake"),
+        F.expr("coalesce(payment_amount > net, false) AS is_overpayment"),
+        F.col("status").alias("order_status"),
+        "payment_status",
     )
 
 
@@ -117,14 +131,9 @@ def payment_amount_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame
     return differing.select("payment_id", "order_id", "payment_date", "payment_amount", "amount_due", difference)
 
 
-def issue_counts(
-    facts: DataFrame, start: date | None = None, end: date | None = None, types: Collection[str] | None = None
-) -> DataFrame:
-    """The number of ``issue_facts`` and the money at stake per day and type, optionally for part of them."""
-    chosen = facts.where(within("issue_date", start, end))
-    if types is not None:
-        chosen = chosen.where(F.col("issue_type").isin(list(types)))
-    return chosen.groupBy("issue_date", "issue_type").agg(
+def issue_counts(facts: DataFrame) -> DataFrame:
+    """The number of ``issue_facts`` and the money at stake per day and type."""
+    return facts.groupBy("issue_date", "issue_type").agg(
         F.count("*").alias("issue_count"), total("amount_at_stake").alias("amount_at_stake")
     )
 

@@ -122,7 +122,7 @@ def dashboard_measures(
     """The six dashboard measures for every week, month and quarter, optionally within a date range."""
     data = Dataset(spark, data_dir)
     orders, payments = data.orders, data.payments
-    facts = dashboard.daily_facts(orders, payments, data.targets, issues.dated_issues(orders, payments))
+    facts = dashboard.daily_facts(orders, payments, data.targets, issues.issue_facts(orders, payments, start, end))
     return dashboard.measures_by_period(facts, start, end)
 
 

@@ -1,14 +1,19 @@
 """Properties of the physical plans that decide whether a query survives large data."""
 
 import re
+from datetime import date
+from functools import partial
 
 import pytest
 
 from reckonry.model import ORDERS
 from reckonry.operators.constraints import faulty_rows, keeping_originals, screen, sound_rows
+from reckonry.operators.issues import MISMATCH, UNPAID
 from reckonry.operators.staging import stage_keeping_unreadable
 from reckonry.queries.catalog import all_queries
+from reckonry.runtime.session import configured
 from reckonry.sources.csv_files import read_delivered
+from tests.comparing import assert_same_rows
 
 # The JVM does not compile a method of more bytes than this, but interprets it, for every row.
 LARGEST_COMPILED_METHOD = 8000
@@ -16,8 +21,8 @@ LARGEST_COMPILED_METHOD = 8000
 
 @pytest.fixture
 def plan_of(strained_spark, sample_data, capsys):
-    def explain(name: str) -> str:
-        all_queries()[name](strained_spark, str(sample_data / "sf0.001")).explain("formatted")
+    def explain(name: str, **arguments) -> str:
+        all_queries()[name](strained_spark, str(sample_data / "sf0.001"), **arguments).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -54,6 +59,22 @@ def test_the_status_filter_reaches_the_scan(plan_of):
     assert "Not(EqualTo(status,cancelled))" in plan_of("revenue_cube")
 
 
+@pytest.mark.parametrize(("issue_type", "day"), [(UNPAID, "order_date"), (MISMATCH, "payment_date")])
+def test_a_date_range_reaches_the_scan_that_dates_the_issue(plan_of, issue_type, day):
+    plan = plan_of("issue_counts", start=date(2024, 3, 1), types=[issue_type])
+    assert re.findall(r"GreaterThanOrEqual\((\w+),2024-03-01\)", plan) == [day]
+    assert plan.count("ReadSchema") == 2
+
+
+@pytest.mark.parametrize("types", [None, [UNPAID], []])
+def test_issues_of_some_dates_and_types_are_part_of_all_issues(strained_spark, sample_data, types):
+    counts = partial(all_queries()["issue_counts"], strained_spark, str(sample_data / "sf0.01"))
+    start, end = date(2024, 3, 1), date(2024, 4, 30)
+    wanted = [UNPAID, MISMATCH] if types is None else types
+    expected = [tuple(row) for row in counts().collect() if start <= row.issue_date <= end and row.issue_type in wanted]
+    assert_same_rows(counts(start, end, types), expected)
+
+
 def test_top_movers_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_customer_movers"))
 
@@ -65,6 +86,7 @@ def screened_rows(raw, table):
 @pytest.mark.parametrize("check", [sound_rows, faulty_rows, screened_rows, stage_keeping_unreadable])
 def test_the_code_that_checks_each_delivered_row_can_be_compiled(spark, tmp_path, capsys, check):
     (tmp_path / ORDERS.file_name).write_text(",".join(["line_id", *ORDERS.columns]))
-    check(read_delivered(spark, str(tmp_path), ORDERS), ORDERS).explain("codegen")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        check(read_delivered(spark, str(tmp_path), ORDERS), ORDERS).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < LARGEST_COMPILED_METHOD
