@@ -1,7 +1,7 @@
 """Scratch stores and replayed inputs for the queries that run a job."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -10,6 +10,7 @@ from reckonry.model import TABLES, Table
 from reckonry.plans.ledger import adopt_ledger
 from reckonry.runtime.scratch import scratch_folder, temporary_folder
 from reckonry.sources.dataset import Dataset
+from reckonry.sources.jdbc import Database, embedded_database
 from reckonry.sources.replay import unpack_as_one_delivery, unpack_deliveries
 from reckonry.sources.store import Store
 
@@ -41,3 +42,9 @@ def delivery_inbox(data: Dataset) -> Iterator[str]:
     """A folder with one CSV delivery per delivery date."""
     with temporary_folder(data.spark, "deliveries") as folder:
         yield unpack_deliveries(data.spark, data.raw_tables(), folder)
+
+
+def any_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database that the session's settings name, or else an embedded one."""
+    configured = Database.from_settings(spark)
+    return nullcontext(configured) if configured else embedded_database(spark)

@@ -12,14 +12,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from reckonry.errors import ControlTotalMismatch
 from reckonry.model import Table
 from reckonry.runtime.session import is_local
 
 # ``spark.reckonry.jdbc.url``, ``.user``, ``.password`` and so on are passed to Spark's JDBC source.
 SETTING_PREFIX = "spark.reckonry.jdbc."
 
-# Not every database allows a longer VARCHAR. Beyond it, Spark picks the database's type for unlimited text.
-_WIDEST_VARCHAR = 4000
+# Ids get the widest VARCHAR that all databases allow. Other text gets the database's type for unlimited text.
+_ID_TYPE = "VARCHAR(4000)"
+# The databases that cannot compare unlimited text, with the widest type that they can.
+_COMPARABLE_WIDTHS = {"db2": 32_672, "derby": 32_672}
 # How tables are renamed in the databases that do not use ALTER TABLE for it.
 _RENAME_STATEMENTS = {
     "db2": "RENAME TABLE {old} TO {new}",
@@ -28,15 +31,8 @@ _RENAME_STATEMENTS = {
 }
 
 
-def _text_column_types(rows: DataFrame, table: Table) -> str:
-    """Text columns as wide as the ledger allows, or as their longest value in bytes, which some databases count."""
-    widths = [
-        F.greatest(F.max(F.octet_length(text.name)), F.lit(text.max_length)).alias(text.name)
-        for text in table.fields
-        if text.max_length
-    ]
-    measured = rows.select(widths).first().asDict() if widths else {}
-    return ", ".join(f"{name} VARCHAR({width})" for name, width in measured.items() if width <= _WIDEST_VARCHAR)
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]
 
 
 @dataclass(frozen=True)
@@ -54,6 +50,10 @@ class Database:
         options = {k.removeprefix(SETTING_PREFIX): v for k, v in settings.items() if k.startswith(SETTING_PREFIX)}
         return cls(spark, options) if "url" in options else None
 
+    @property
+    def _product(self) -> str:
+        return self.options["url"].split(":")[1]
+
     def quote(self, column: str) -> str:
         """A column name as Spark spells it in this database, for use in ``read_query``."""
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
@@ -79,18 +79,28 @@ class Database:
         writer = rows.write.format("jdbc").options(**defaults | dict(self.options))
         writer.options(dbtable=name, numPartitions=self.connections).mode(mode).save()
 
-    def write_table(self, rows: DataFrame, table: Table) -> None:
-        """Replace the database's copy of a ledger table.
-
-        Each task commits by itself, so one that is lost just after its commit inserts its rows again. The rows of
-        a ledger all differ, so the database can remove such repeats.
+    def _comparable(self, rows: DataFrame) -> str:
+        """The columns of ``rows`` in a form in which this database can tell whether two rows are equal."""
+        width, texts = _COMPARABLE_WIDTHS.get(self._product), _text_columns(rows)
+        if not width:
+            return "*"
+        if not rows.where(F.array_max(F.array(F.lit(0), *map(F.octet_length, texts))) > width).isEmpty():
+            raise ControlTotalMismatch("a repeated task has doubled rows that are too long to compare; publish again")
+        cast = {name: f"CAST({self.quote(name)} AS VARCHAR({width}))" for name in texts}
+        return ", ".join(cast.get(name, self.quote(name)) for name in rows.columns)
+
+    def write_table(self, rows: DataFrame, name: str) -> None:
+        """Replace a table by ``rows``, which must all differ. Its column types follow from their schema alone.
+
+        Each task commits by itself, so one that is lost just after its commit inserts its rows again. The database
+        then removes the repeats.
         """
-        rows, name, types = rows.select(table.columns), table.public_name, _text_column_types(rows, table)
+        types = ", ".join(f"{text} {_ID_TYPE}" for text in _text_columns(rows) if text.endswith(("_id", "_key")))
         self._save(rows, name, types)
         if self.read_query(f"SELECT COUNT(*) AS written FROM {name}").first()[0] > rows.count():
             self._save(rows.limit(0), f"{name}_once", types)
             with self._transaction() as statement:
-                statement.execute(f"INSERT INTO {name}_once SELECT DISTINCT * FROM {name}")
+                statement.execute(f"INSERT INTO {name}_once SELECT DISTINCT {self._comparable(rows)} FROM {name}")
             self.rename_tables({f"{name}_once": name})
 
     def rename_tables(self, new_names: Mapping[str, str]) -> None:
@@ -98,7 +108,7 @@ class Database:
         for name in new_names.values():
             # Not every database can drop a table only if it exists.
             self._save(self.spark.range(0), name, mode="ignore")
-        rename = _RENAME_STATEMENTS.get(self.options["url"].split(":")[1], "ALTER TABLE {old} RENAME TO {new}")
+        rename = _RENAME_STATEMENTS.get(self._product, "ALTER TABLE {old} RENAME TO {new}")
         with self._transaction() as statement:
             for old, new in new_names.items():
                 statement.execute(f"DROP TABLE {new}")
