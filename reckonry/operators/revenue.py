@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckonry.functions.dates import each_day, month_of
-from reckonry.functions.measures import is_live, money, money_or_zero, net, rounded_ratio, total
+from reckonry.functions.measures import is_live, money, money_or_zero, net, rounded_ratio, total, total_or_zero
 from reckonry.operators.calendar import broadcast_calendar
 from reckonry.operators.joins import lookup_join
-from reckonry.operators.kpis import order_values
+from reckonry.operators.kpis import daily_revenue, order_values
 from reckonry.runtime.scratch import materialize
 
 DIMENSIONS = ("region", "segment", "product_category")
@@ -42,19 +42,23 @@ def product_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def _member_days(orders: DataFrame, customers: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The revenue of each ``member`` of each ``dimension`` on every day from the first order to the last."""
+def _member_revenue(orders: DataFrame, customers: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Daily revenue by ``dimension`` and ``member``, which is null for the orders of an unknown customer."""
     slices = (
         customer_sales(orders, customers, "left")
         .groupBy("order_date", *dimensions)
         .agg(total("net_revenue").alias("revenue"))
     )
-    earned = materialize(
+    return materialize(
         slices.unpivot(["order_date", "revenue"], list(dimensions), "dimension", "member")
-        .where("member IS NOT NULL")
         .groupBy("order_date", "dimension", "member")
         .agg(total("revenue").alias("revenue"))
     )
+
+
+def _member_days(orders: DataFrame, customers: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The revenue of each ``member`` of each ``dimension`` on every day from the first order to the last."""
+    earned = _member_revenue(orders, customers, dimensions).where("member IS NOT NULL")
     first_day, last_day = (earned.select(end("order_date")).scalar() for end in (F.min, F.max))
     every_day = (
         earned.select("dimension", "member")
@@ -83,21 +87,33 @@ def shortfall_breakdown(orders: DataFrame, customers: DataFrame, targets: DataFr
     """Which regions, segments and categories a missed revenue target is owed to.
 
     The target is shared out as revenue was over the ``days`` before, and each member's ``shortfall`` is its part
-    less what it earned. Within a dimension these add up to the day's shortfall, but for rounding.
+    less what it earned. Within a dimension these add up to the day's shortfall, but for rounding. A row without a
+    member holds what is nobody's: orders of unknown customers, and the whole target if nothing was earned before.
     """
-    before = Window.partitionBy("dimension", "member").orderBy("metric_date").rowsBetween(-days, -1)
-    whole_day = Window.partitionBy("dimension", "metric_date")
-    missed = (
-        _member_days(orders, customers, DIMENSIONS)
-        .withColumnRenamed("order_date", "metric_date")
-        .withColumn("recent_cents", (F.sum("revenue").over(before) * 100).cast("long"))
-        .join(broadcast_calendar(targets), "metric_date")
-        .withColumns({f"all_{name}": F.sum(name).over(whole_day) for name in ("revenue", "recent_cents")})
-        .where("all_revenue < target_revenue AND all_recent_cents > 0")
-    )
-    expected = money(rounded_ratio(F.expr("target_revenue * recent_cents"), F.col("all_recent_cents")))
-    shares = missed.select("metric_date", "dimension", "member", "revenue", expected.alias("expected_revenue"))
-    return shares.withColumn("shortfall", money(F.expr("expected_revenue - revenue")))
+    missed = targets.join(daily_revenue(orders), F.expr("metric_date = order_date"), "left").where(
+        "coalesce(net_revenue, 0) < target_revenue"
+    )
+    slots = missed.select("metric_date", "target_revenue", F.explode(F.lit(list(DIMENSIONS))).alias("dimension"))
+    is_that_day = F.col("order_date") == F.col("metric_date")
+    members = (
+        slots.withColumn("order_date", each_day(F.date_sub("metric_date", days), "metric_date"))
+        .join(_member_revenue(orders, customers, DIMENSIONS), ["order_date", "dimension"])
+        .unionByName(slots, allowMissingColumns=True)
+        .groupBy("metric_date", "target_revenue", "dimension", "member")
+        .agg(
+            total_or_zero(F.when(is_that_day, F.col("revenue"))).alias("revenue"),
+            (100 * total_or_zero(F.when(~is_that_day, F.col("revenue")))).cast("long").alias("recent_cents"),
+        )
+        .withColumn("all_cents", F.sum("recent_cents").over(Window.partitionBy("metric_date", "dimension")))
+    )
+    share = rounded_ratio(F.expr("target_revenue * recent_cents"), F.col("all_cents"))
+    expected = F.when(F.col("all_cents") > 0, share).when(F.isnull("member"), F.col("target_revenue"))
+    return (
+        members.withColumn("expected_revenue", money_or_zero(expected))
+        .select("metric_date", "dimension", "member", "revenue", "expected_revenue")
+        .where("revenue != 0 OR expected_revenue != 0")
+        .withColumn("shortfall", money(F.expr("expected_revenue - revenue")))
+    )
 
 
 def revenue_cube(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, TABLES
+from reckonry.operators.issues import MISMATCH, UNPAID
 from reckonry.queries.catalog import specification
 from tests.building import arrow_table
 from tests.comparing import connect, specified, tuples
@@ -45,12 +46,19 @@ def read_order_files(data_dir: str) -> list[tuple]:
     return rows
 
 
-def _load_one_by_one(data_dir: str) -> tuple[list[tuple], dict]:
-    """The runs, without their error text, and the final rows of each table by key."""
+def _issues(store: dict) -> set[tuple[str, str]]:
+    due, payments = {key: net(row) for key, row in store[ORDERS].items()}, store[PAYMENTS].values()
+    unpaid = due.keys() - {row["order_id"] for row in payments}
+    wrong = [row for row in payments if row["order_id"] in due and row["payment_amount"] != due[row["order_id"]]]
+    return {(UNPAID, key) for key in unpaid} | {(MISMATCH, row["payment_id"]) for row in wrong}
+
+
+def _load_one_by_one(data_dir: str) -> tuple[list[tuple], dict, dict]:
+    """The runs without their error text, the final rows of each table by key, and the issues after each load."""
     store = {table: {row[table.key]: row for row in rows_of(data_dir, f"ledger_{table.name}")} for table in TABLES}
     arrived = {table: specified(f"typed_{table.name}", data_dir).sort_by("line_id").to_pylist() for table in TABLES}
     faulty_days = set(specified("field_faults", data_dir)["delivery_date"].to_pylist())
-    runs = []
+    runs, issues = [], {None: _issues(store)}
     for run_id, day in enumerate(sorted({row["delivery_date"] for rows in arrived.values() for row in rows}), 1):
         trial, is_sound = {table: dict(rows) for table, rows in store.items()}, day not in faulty_days
         for table in TABLES:
@@ -60,13 +68,18 @@ def _load_one_by_one(data_dir: str) -> tuple[list[tuple], dict]:
         if not is_sound:
             runs.append((run_id, day, "failed", 0, 0, 0))
             continue
-        store = trial
-        orders, payments = store[ORDERS], store[PAYMENTS].values()
-        unpaid = orders.keys() - {row["order_id"] for row in payments}
-        due = {key: net(row) for key, row in orders.items()}
-        wrong = [row for row in payments if row["order_id"] in due and row["payment_amount"] != due[row["order_id"]]]
-        runs.append((run_id, day, "success", len(orders), len(payments), len(unpaid) + len(wrong)))
-    return runs, store
+        store, issues[day] = trial, _issues(trial)
+        runs.append((run_id, day, "success", len(store[ORDERS]), len(store[PAYMENTS]), len(issues[day])))
+    return runs, store, issues
+
+
+def issue_lifecycle(data_dir: str) -> list[tuple]:
+    """The issues that are left standing are by construction those of the loaded ledger."""
+    rows, standing = [], {}
+    for day, issues in _load_one_by_one(data_dir)[2].items():
+        rows += [(*issue, standing[issue], day) for issue in standing.keys() - issues]
+        standing = {issue: standing.get(issue, day) for issue in issues}
+    return rows + [(*issue, opened, None) for issue, opened in standing.items()]
 
 
 def controlled_load(data_dir: str) -> list[tuple]:

@@ -1,10 +1,13 @@
 """Every named query against an independent statement of its result, on sample, awkward and empty data."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
+from reckonry.operators.revenue import DIMENSIONS
 from reckonry.queries.catalog import all_queries
 from tests.building import write_awkward_dataset, write_dataset
 from tests.expectations import assert_as_expected
@@ -49,6 +52,16 @@ def test_review_history_arrives_in_its_order(strained_spark, folders):
     assert positions == list(range(1, 401))
 
 
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+def test_the_breakdown_shares_out_exactly_the_shortfalls_of_the_evidence(spark, folders, dataset):
+    owed = {row.metric_date: row.shortfall for row in QUERIES["shortfall_evidence"](spark, folders[dataset]).collect()}
+    parts = defaultdict(list)
+    for row in QUERIES["shortfall_breakdown"](spark, folders[dataset]).collect():
+        parts[row.metric_date, row.dimension].append(row.shortfall)
+    assert parts.keys() == set(product(owed, DIMENSIONS))
+    assert all(abs(sum(shares) - owed[day]) * 200 <= len(shares) for (day, _), shares in parts.items())
+
+
 def test_every_query_is_documented(pytestconfig):
     documentation = (pytestconfig.rootpath / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"| `{name}` |" not in documentation] == []
