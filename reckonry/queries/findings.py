@@ -5,23 +5,21 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reckonry.model import ORDERS, PAYMENTS, TARGETS
+from reckonry.model import ORDERS, PAYMENTS, REVIEW_LOG, TARGETS
 from reckonry.operators import investigation, issues, reviews
-from reckonry.plans import exports, ledger
+from reckonry.plans import database, exports, ledger, views
 from reckonry.plans import investigation as investigation_jobs
 from reckonry.plans import reviews as review_jobs
-from reckonry.plans.investigation import KEYS_PER_ROW
-from reckonry.queries.rehearsal import CLOCK, delivery_inbox, empty_store, ledger_store
-from reckonry.runtime.scratch import materialize
-from reckonry.sources.csv_files import number_records
+from reckonry.queries.rehearsal import CLOCK, any_database, delivery_inbox, empty_store, ledger_store
+from reckonry.runtime.scratch import materialize, temporary_folder
 from reckonry.sources.dataset import Dataset
 from reckonry.sources.reports import read_report
 from reckonry.sources.store import Version
 
 
-def _investigated(data: Dataset, now: datetime = CLOCK, keys_per_row: int | None = KEYS_PER_ROW) -> Version:
+def _investigated(data: Dataset, now: datetime = CLOCK) -> Version:
     ledger_tables, out = data.ledger_tables(ORDERS, PAYMENTS, TARGETS), empty_store(data.spark)
-    return investigation_jobs.investigate(ledger_tables, out, now, keys_per_row)
+    return investigation_jobs.investigate(ledger_tables, out, now)
 
 
 def quality_issues_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +31,15 @@ def quality_issues_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's issues as read back from their CSV export, each with its place there."""
     draft = empty_store(spark).begin()
-    exports.export_quality_issues(draft, materialize(quality_issues_dated(spark, data_dir)))
-    return number_records(exports.read_export(draft.publish(), exports.ISSUE_EXPORT), "sort_position")
+    with temporary_folder(spark, "issues") as scratch:
+        exports.export_quality_issues(draft, materialize(quality_issues_dated(spark, data_dir), scratch))
+    return exports.read_export(draft.publish(), exports.ISSUE_EXPORT, "sort_position")
 
 
 def query_issue_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's issues, asked for by name after its tables and views have been offered to SQL."""
-    ledger.register_views(Dataset(spark, data_dir).ledger_tables())
-    return spark.sql(f"SELECT issue_type, issue_key FROM {ledger.VIEW_PREFIX}quality_issues")
+    views.register_views(Dataset(spark, data_dir).ledger_tables())
+    return spark.sql(f"SELECT issue_type, issue_key FROM {views.VIEW_PREFIX}quality_issues")
 
 
 def issue_counts(
@@ -52,7 +51,7 @@ def issue_counts(
 ) -> DataFrame:
     """The ledger's issues and the money at stake per day and type, optionally for some dates or types."""
     data = Dataset(spark, data_dir)
-    return issues.issue_counts(issues.issue_facts(data.orders, data.payments), start, end, types)
+    return issues.issue_counts(issues.issue_facts(data.orders, data.payments, start, end, types))
 
 
 def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,21 @@ def recurring_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investigate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that miss a target or hold an issue, as read back from the JSON report."""
-    return read_report(_investigated(Dataset(spark, data_dir), keys_per_row=None)).findings
+    return read_report(_investigated(Dataset(spark, data_dir))).findings
+
+
+def finding_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issues of every finding, one per row."""
+    data = Dataset(spark, data_dir)
+    return investigation.finding_issues(*issues.kpis_and_issues(data.orders, data.payments))
+
+
+def investigate_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings on a ledger that is read from a relational database, after it has been published there."""
+    with any_database(spark) as source, temporary_folder(spark, "snapshot") as scratch:
+        database.publish_ledger(Dataset(spark, data_dir).ledger_tables(), source)
+        published = investigation_jobs.investigate(database.fetch_ledger(source, scratch), empty_store(spark), CLOCK)
+    return read_report(published).findings
 
 
 def investigation_report(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
@@ -88,7 +101,7 @@ def investigation_report(spark: SparkSession, data_dir: str, now: datetime = CLO
 
 def evidence_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One self-contained evidence record per finding of the saved report."""
-    out = _investigated(Dataset(spark, data_dir), keys_per_row=None).store
+    out = _investigated(Dataset(spark, data_dir)).store
     return investigation_jobs.prepare_evidence(out).read(investigation_jobs.EVIDENCE)
 
 
@@ -104,7 +117,7 @@ def load_and_investigate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store, out = ledger_store(data), empty_store(spark)
     with delivery_inbox(data) as inbox:
-        published = investigation_jobs.load_and_investigate(store, inbox, out, CLOCK, keys_per_row=None)
+        published = investigation_jobs.load_and_investigate(store, inbox, out, CLOCK)
     return read_report(published).findings
 
 
@@ -112,7 +125,7 @@ def record_reviews(spark: SparkSession, data_dir: str, now: datetime = CLOCK) ->
     """The review log after the valid submissions of the inbox have been appended to it."""
     data, store = Dataset(spark, data_dir), empty_store(spark)
     ledger.adopt_ledger(store, {}, reviews=data.path("investigation_reviews"))
-    return review_jobs.record_reviews(store, data.review_inbox, now).read(ledger.REVIEW_LOG)
+    return review_jobs.record_reviews(store, data.review_inbox, now).read(REVIEW_LOG)
 
 
 def issue_review_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 
+from reckonry.operators.narratives import CAUSES
 from reckonry.queries.catalog import specification
 from tests import brute_force
 from tests.comparing import assert_as_specified, assert_same_rows, specified, tuples
@@ -34,6 +35,10 @@ def check_explain_findings(result, data_dir):
         finding = findings[row["finding_date"]]
         assert row["approval_required"] and row["severity"] == finding["severity"]
         assert f"{finding['net_revenue']:,}" in row["evidence"]
+        assert [cause["reason"] for cause in row["causes"]] == finding["reasons"]
+        for cause in row["causes"]:
+            assert cause["cause"] in [known.name for known in CAUSES[cause["reason"]]]
+            assert cause["explanation"] in row["likely_explanation"]
         assert all(row[part] in row["narrative"] for part in ("evidence", "likely_explanation", "recommended_review"))
 
 

@@ -4,9 +4,10 @@ import json
 from datetime import UTC, date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from reckonry.errors import ControlTotalMismatch, InvalidInput
-from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, REVIEW_INBOX_SCHEMA, TABLES, TARGETS
+from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, REVIEW_INBOX_SCHEMA, REVIEW_LOG, TABLES, TARGETS
 from reckonry.operators.constraints import ledger_integrity
 from reckonry.operators.investigation import report_headline
 from reckonry.operators.kpis import daily_revenue
@@ -78,7 +79,7 @@ class TestControlledLoad:
         run = loading.load_delivery(store, delivery)
         loaded = store.current()
         assert (run.run_id, run.orders_loaded, run.payments_loaded, run.issues_exported) == (1, 2, 1, 1)
-        assert lines_of(loaded.folder(exports.KPI_EXPORT)) == [
+        assert lines_of(f"{store.root}/latest/daily_kpis.csv") == [
             "order_date,order_count,net_revenue,payment_success_rate",
             "2030-01-01,1,100.00,0.00",
             "2030-01-03,1,12.34,100.00",
@@ -108,7 +109,7 @@ class TestControlledLoad:
         write_delivery(inbox / "1", {ORDERS: [order("O9")]})
         write_delivery(inbox / "2", SOUND)
         load_until_stopped(store, str(inbox))
-        assert {path.split("/")[-2] for path in store.unused_paths()} & {"orders", "payments"} == {"orders"}
+        assert {path.name for path in (tmp_path / "the store").iterdir()} & {"orders", "payments"} == {"orders"}
         assert amounts(store.current()) == {}
 
         assert set(amounts(finished := loading.load_deliveries(store, str(inbox)))) == {"O1", "O2"}
@@ -157,7 +158,19 @@ def test_starter_rows_never_replace_stored_ones_and_the_views_follow(spark, stor
     assert tuples(spark.sql("SELECT * FROM finance_quality_issues")) == [("order_without_payment", "O1")]
     planned = spark.sql("SELECT * FROM finance_daily_kpis JOIN finance_daily_kpi_targets ON order_date = metric_date")
     assert planned.count() == 1
-    assert store.current().read(ledger.REVIEW_LOG).count() == 0
+    assert store.current().read(REVIEW_LOG).count() == 0
+
+
+def test_views_follow_a_load_and_lasting_ones_serve_another_session(spark, store, tmp_path):
+    ledger.initialize_ledger(store, database="books")
+    assert spark.newSession().table("books.quality_issues").isEmpty()
+    more = {PAYMENTS: [*SOUND[PAYMENTS], payment("P2", "O2", "1", status="failed"), payment("P3", "O2", "12.34")]}
+    loading.load_delivery(store, write_delivery(tmp_path / "first", SOUND | more))
+    other = spark.newSession()
+    for view in ("orders", "daily_kpi_targets", "daily_kpis", "quality_issues_dated", "quality_issues"):
+        lasting, temporary = other.table(f"books.{view}"), spark.table(f"finance_{view}")
+        assert lasting.dtypes == temporary.dtypes and not temporary.isEmpty()
+        assert_same_rows(lasting, temporary)
 
 
 def test_a_refused_row_takes_its_descendants_into_quarantine_once(spark, store):
@@ -194,7 +207,8 @@ def test_merging_the_same_batch_again_changes_nothing_and_the_table_stays_loadab
 def test_restating_delivery_by_delivery_ends_at_a_full_recomputation(spark, store):
     first = delivered([order("O1"), order("O2", "10")], "2030-02-01")
     second = delivered([order("O1", day="2030-01-05"), order("O2", "10")], "2030-03-01", 10)
-    for rows in (first, first + second, first + second):
+    late = delivered([order("O3")], "2030-02-01", 5)
+    for rows in (first, first + second + late, first + second + late):
         restated = history.restate_daily_revenue(store, frame(spark, ORDERS.raw_schema, rows))
     assert_same_rows(
         restated.read(history.RESTATEMENTS),
@@ -205,6 +219,8 @@ def test_restating_delivery_by_delivery_ends_at_a_full_recomputation(spark, stor
         ],
     )
     assert_same_rows(restated.read(history.DAILY_FIGURES), daily_revenue(restated.read("orders")))
+    set_aside = restated.read(history.LATE_ROWS).select("order_id", "reason")
+    assert tuples(set_aside) == [("O3", "deliveries up to 2030-02-01 were done")]
 
 
 class TestInvestigation:
@@ -234,21 +250,36 @@ class TestInvestigation:
         replaced = investigation.investigate(typed_tables(spark, {}), store)
         assert read_report(replaced).findings.isEmpty() and investigation.EXPLANATIONS not in replaced.tables
 
-    def test_a_finding_with_very_many_keys_is_continued_and_still_counts_once(self, strained_spark, tmp_path):
-        keys = sorted(f"O{number}" for number in range(250))
-        tables = typed_tables(strained_spark, {ORDERS: [*map(order, keys), order("NEXT", day="2030-01-02")]})
+    def test_a_day_with_very_many_issues_is_one_finding_with_one_whole_packet(self, strained_spark, tmp_path):
+        keys = sorted(f"O{number}" for number in range(250_000))
+        tables = typed_tables(strained_spark, {ORDERS: [order("NEXT", day="2030-01-02")]})
+        renamed = {"order_id": F.concat(F.lit("O"), "order_id"), "order_date": F.date_sub("order_date", 1)}
+        many = tables[ORDERS].withColumn("order_id", F.explode(F.sequence(F.lit(0), F.lit(len(keys) - 1))))
+        tables[ORDERS] = tables[ORDERS].union(many.withColumns(renamed))
         out = Store(strained_spark, str(tmp_path))
-        folder = investigation.investigate(tables, out, NOW, keys_per_row=100).folder("report")
-        listed = [json.loads(line)["quality_issue_keys"] for line in lines_of(f"{folder}/findings")]
-        assert listed == [keys[:100], keys[100:200], keys[200:], ["NEXT"]]
+        folder = investigation.investigate(tables, out, NOW).folder("report")
+        assert [json.loads(line)["quality_issue_keys"] for line in lines_of(f"{folder}/findings")] == [keys, ["NEXT"]]
 
         report = read_report(out.current())
         (headline,) = tuples(report_headline(report.summary, report.findings))
-        assert headline[2:] == (["2030-01-01", "2030-01-02"], 2, 0, 251, 251)
-        evidence = investigation.prepare_evidence(out).read(investigation.EVIDENCE)
-        assert_same_rows(evidence.select("issue_count"), [(100,), (100,), (50,), (1,)])
+        assert headline[2:] == (["2030-01-01", "2030-01-02"], 2, 0, 250_001, 250_001)
+        packet, _ = sorted(investigation.prepare_evidence(out).read(investigation.EVIDENCE).collect())
+        assert packet.issue_count == 250_000 and json.loads(packet.evidence)["quality_issue_keys"] == keys
         first, _ = sorted(investigation.explain(tables, out).read(investigation.EXPLANATIONS).collect())
-        assert "Quality issues: 250, such as O0, O1, O10." in first.evidence
+        assert "Quality issues: 250,000, such as O0, O1, O10." in first.evidence
+
+    def test_each_reason_gets_its_own_cause_and_no_other(self, spark, store):
+        days = [f"2030-01-0{number}" for number in range(1, 5)]
+        orders = [order("RETRIED", day=days[0]), order("GONE", day=days[0], status="cancelled")]
+        orders += [order("CUT", day=days[1], discount="40"), order("SMALL", "60", days[2]), order("FINE", day=days[3])]
+        payments = [payment("P1", "RETRIED", status="failed"), payment("P2", "RETRIED"), payment("P3", "GONE")]
+        payments += [payment("P4", "CUT", "60"), payment("P5", "SMALL", "1", days[2]), payment("P6", "FINE")]
+        rows = {ORDERS: orders, PAYMENTS: payments, TARGETS: [target(days[0], "150"), *map(target, days[1:])]}
+        tables = typed_tables(spark, rows)
+        investigation.investigate(tables, store)
+        explained = investigation.explain(tables, store).read(investigation.EXPLANATIONS).orderBy("finding_date")
+        causes = [["failed_payments"], ["discounts"], ["smaller_orders", "unreconciled_records"]]
+        assert [row.cause for row in explained.select("causes.cause").collect()] == causes
 
     def test_a_language_model_sees_one_finding_at_a_time_and_cannot_waive_approval(self, spark, store):
         def stand_in_model(prompt):
@@ -277,7 +308,7 @@ def test_submissions_are_recorded_once_and_refused_ones_keep_their_reason(spark,
     record_reviews(store, frame(spark, REVIEW_INBOX_SCHEMA, [valid, valid, refused]), NOW)
     later = NOW + timedelta(days=1)
     recorded = record_reviews(store, frame(spark, REVIEW_INBOX_SCHEMA, [valid, refused, (3, *valid[1:])]), later)
-    log = recorded.read(ledger.REVIEW_LOG).select("review_id", "submission_id", "reviewed_at")
+    log = recorded.read(REVIEW_LOG).select("review_id", "submission_id", "reviewed_at")
     assert_same_rows(log, [(1, 7, NOW), (2, 3, later)])
     reasons = recorded.read(REJECTED_SUBMISSIONS).select("submission_id", "reason")
     assert tuples(reasons) == [(8, "issue_key: not_null; severity: allowed_value")]
@@ -285,7 +316,7 @@ def test_submissions_are_recorded_once_and_refused_ones_keep_their_reason(spark,
 
 def test_a_dashboard_refresh_publishes_all_pages_around_one_calendar(spark, store):
     tables = typed_tables(spark, {ORDERS: [order()], TARGETS: [target("2030-01-08")]})
-    refreshed = dashboard.refresh_dashboard(tables, ledger.begin_ledger(store).read(ledger.REVIEW_LOG), store)
+    refreshed = dashboard.refresh_dashboard(tables, ledger.begin_ledger(store).read(REVIEW_LOG), store)
     days = [(date(2030, 1, number),) for number in range(1, 9)]
     assert_same_rows(refreshed.read(dashboard.DATES).select("calendar_date"), days)
     assert_same_rows(refreshed.read(dashboard.MEASURES).select("calendar_date"), days)
@@ -308,8 +339,25 @@ class TestDatabase:
         tables = typed_tables(spark, {ORDERS: [*rows, order("WORDY", category="x" * 40_000)]})
         with embedded_database(spark) as target_database:
             database.publish_ledger(typed_tables(spark, {ORDERS: [order("OLD")]}), target_database)
+            types = database.read_published(target_database, ORDERS).schema
             database.publish_ledger(tables, target_database)
             assert_same_rows(database.read_published(target_database, ORDERS), tables[ORDERS])
+            assert database.read_published(target_database, ORDERS).schema == types
+
+    def test_results_are_published_with_the_ledger(self, spark, store, tmp_path):
+        loading.load_delivery(store, write_delivery(tmp_path / "first", SOUND))
+        # The decision is made up for this test.
+        record_reviews(store, frame(spark, REVIEW_INBOX_SCHEMA, [(7, "O1", "high", "desk_1", "open", None, None)]), NOW)
+        expected = {
+            ("daily_kpis", "order_count"): [(1,), (1,)],
+            ("quality_issues_dated", "issue_key"): [("O1",)],
+            ("investigation_reviews", "reviewer"): [("desk_1",)],
+            ("pipeline_runs", "status"): [("success",)],
+        }
+        with embedded_database(spark) as target_database:
+            database.publish_store(store.current(), target_database)
+            for (name, column), rows in expected.items():
+                assert tuples(target_database.read_query(f"SELECT * FROM {name}").select(column)) == rows
 
     def test_rows_that_a_retried_task_inserts_again_are_published_once(self, spark, monkeypatch):
         save, tables = Database._save, typed_tables(spark, {ORDERS: [order("O1"), order("O2")]})
@@ -322,7 +370,7 @@ class TestDatabase:
         write, earlier = Database.write_table, typed_tables(spark, {ORDERS: [order("OLD")]})
         with embedded_database(spark) as target_database:
             database.publish_ledger(earlier, target_database)
-            monkeypatch.setattr(Database, "write_table", lambda db, rows, table: write(db, rows.union(rows), table))
+            monkeypatch.setattr(Database, "write_table", lambda db, rows, name: write(db, rows.union(rows), name))
             with pytest.raises(ControlTotalMismatch, match="orders"):
                 database.publish_ledger(typed_tables(spark, {ORDERS: [order()]}), target_database)
             assert_same_rows(database.read_published(target_database, ORDERS), earlier[ORDERS])
