@@ -80,9 +80,17 @@ def run_digests(shingles: np.ndarray, shortest: int) -> np.ndarray:
     return (sums[shortest:] - sums[:-shortest]).view(np.int64)
 
 
+def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, which is several times slower on arrays of this size."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    others = np.sort(others)
+    return others.take(np.searchsorted(others, values), mode="clip") == values
+
+
 def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
-    own, other = set(first.tolist()), set(second.tolist())
-    return len(own & other) / len(own | other)
+    own, other, union = (np.count_nonzero(np.diff(np.sort(part))) + 1 for part in (first, second, np.r_[first, second]))
+    return float((own + other - union) / union)
 
 
 def verified_passages(
@@ -93,16 +101,16 @@ def verified_passages(
     Both sides of a passage have at least ``shortest`` shingles, and their exact Jaccard similarity reaches the
     threshold. Every verbatim run lies within a passage.
     """
-    is_shared = np.isin(own, source)
+    is_shared = _is_among(own, source)
     shared = offsets_of(is_shared)
     is_similar = (shared[shortest:] - shared[:-shortest]) * (1 + threshold) >= 2 * threshold * shortest
     digests, source_digests = run_digests(own, shortest), run_digests(source, shortest)
-    is_verbatim = np.isin(digests, source_digests)
+    is_verbatim = _is_among(digests, source_digests)
     passages, is_pending = [], is_verbatim.copy()
 
     def accepted(first_run: int, end_run: int) -> bool:
         start, last = np.flatnonzero(is_shared[first_run : end_run + shortest - 1])[[0, -1]] + first_run
-        hits = np.flatnonzero(np.isin(source, own[start : last + 1]))
+        hits = np.flatnonzero(_is_among(source, own[start : last + 1]))
         hits = max(np.split(hits, np.flatnonzero(np.diff(hits) > shortest // 2) + 1), key=len)
         similarity = _jaccard(own[start : last + 1], source[hits[0] : hits[-1] + 1])
         if min(last - start, hits[-1] - hits[0]) + 1 < shortest or similarity < threshold:

@@ -25,6 +25,7 @@ from reckonry.llm.compact_windows import aligned_stretches, compact_windows, cov
 from reckonry.llm.tasks import (
     Columns,
     as_batches,
+    as_rows,
     documents,
     flat_map,
     hot_slice,
@@ -89,12 +90,13 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _followers(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
-    """The windows that are not the first of their signature, each with that ``leader``."""
-    own = F.struct("doc_id", "place")
+    """The windows that follow a ``leader`` with the same signature, unless only their own document has it."""
+    own, same = F.struct("doc_id", "place"), Window.partitionBy("signature", "slice")
     slices = hot_slice(texts, lambda some: _windows(some, search), "signature", "doc_id")
-    leader = F.first(own).over(Window.partitionBy("signature", "slice").orderBy("doc_id", "place"))
-    led = _windows(texts, search).withColumn("slice", slices).withColumn("leader", leader)
-    led = stored(led.where((F.col("leader") != own) | F.col("slice").isNotNull()), folder)
+    marks = {"leader": F.min(own).over(same), "last_id": F.max("doc_id").over(same)}
+    follows = (F.col("leader") != own) & (F.col("leader.doc_id") < F.col("last_id"))
+    led = _windows(texts, search).withColumn("slice", slices).withColumns(marks)
+    led = stored(led.where(follows | F.isnotnull("slice")).drop("last_id"), folder)
 
     # There are two hot signatures per shuffle partition at most, which bounds the broadcast.
     hot = led.where("slice IS NOT NULL").groupBy("signature").agg(F.min("leader").alias("overall"))
@@ -143,9 +145,9 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame, search: PassageSearch
     return asking.join(excerpts.hint("merge"), "request")
 
 
-def _verify(doc_id: int, text: str, row_hash: int, stretches: list[dict], search: PassageSearch) -> Iterator[tuple]:
-    """A document's verified passages, and then its unexplained runs with their start and digest."""
-    own, (starts, ends) = text_shingles(text, search.shingle_words), search.characters(text).tolist()
+def _verify(text: str, stretches: list[dict], search: PassageSearch) -> tuple[set[tuple], np.ndarray]:
+    """A document's verified passages, and as rows the characters, numbers and digests of its unexplained runs."""
+    own, (starts, ends) = text_shingles(text, search.shingle_words), search.characters(text)
     is_known, is_explained = np.zeros((2, max(len(own) - search.shortest + 1, 0)), bool)
     found = set()
     for start, end, source, excerpt_start, excerpt in map(dict.values, stretches):
@@ -155,15 +157,26 @@ def _verify(doc_id: int, text: str, row_hash: int, stretches: list[dict], search
         theirs = text_shingles(excerpt, search.shingle_words)
         passages, is_verbatim = verified_passages(own[start:end], theirs, search.shortest, search.threshold)
         is_explained[start : start + len(is_verbatim)] |= is_verbatim
-        their_starts, their_ends = (search.characters(excerpt) + excerpt_start).tolist()
+        their_starts, their_ends = search.characters(excerpt if passages else "") + excerpt_start
         for first, after, their_first, their_after, similarity in passages:
             span = starts[start + first], ends[start + after - 1], after - first + search.shingle_words - 1
             found.add((*span, source, their_starts[their_first], their_ends[their_after - 1], similarity))
-    yield from ((doc_id, *passage, row_hash, None, None) for passage in found)
-    unexplained = np.flatnonzero(is_known & ~is_explained)
-    for run, digest in zip(unexplained.tolist(), run_digests(own, search.shortest)[unexplained].tolist(), strict=True):
-        span = starts[run], ends[run + search.shortest - 1], search.min_words
-        yield doc_id, *span, None, None, None, None, row_hash, run, digest
+    runs = np.flatnonzero(is_known & ~is_explained)
+    digests = run_digests(own, search.shortest)[runs]
+    return found, np.stack((starts[runs], ends[runs + search.shortest - 1], runs, digests))
+
+
+def _verify_batch(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
+    """Passages, and then runs without a source, in the same columns."""
+    passages, runs = [], []
+    for doc_id, row_hash, text, stretches in as_rows([batch]):
+        found, unexplained = _verify(text, stretches, search)
+        passages += [(doc_id, *passage, row_hash, None, None) for passage in found]
+        runs.append(unexplained)
+    yield from as_batches(passages)
+    doc_ids, row_hashes = batch.select([0, 1]).take(np.repeat(range(len(runs)), [own.shape[1] for own in runs])).columns
+    starts, ends, numbers, digests = np.concatenate(runs, axis=1)
+    yield doc_ids, starts, ends, *[pa.nulls(len(starts))] * 5, row_hashes, numbers, digests
 
 
 def _verified(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -176,8 +189,11 @@ def _verified(stretches: DataFrame, texts: DataFrame, search: PassageSearch) ->
         .groupBy("doc_id")
         .agg(F.collect_set(stretch).alias("stretches"))
     )
-    cases = texts.join(gathered, "doc_id").select("doc_id", "text", text_hash(), "stretches")
-    return flat_map(cases, lambda *case: _verify(*case, search), f"{_PASSAGE}, run long, digest long")
+    return map_partitions(
+        texts.join(gathered, "doc_id").select("doc_id", text_hash(), "text", "stretches"),
+        lambda batches: (columns for batch in batches for columns in _verify_batch(batch, search)),
+        f"{_PASSAGE}, run long, digest long",
+    )
 
 
 def _matched_runs(runs: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
