@@ -10,11 +10,11 @@ line and the number of flips since, and each split can be summed up in these ter
 """
 
 import csv
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +26,9 @@ _CLOSED_LINE = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _QUOTED_PART = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 # A record beyond this size is the work of a quote that was not meant to open a field.
 _LARGEST_RECORD_BYTES = 64 << 20
+# Spark starts the serials of each task at its number shifted by so many bits.
+_SERIAL_BITS = 33
+_SPLIT = "struct<shift: long, first: long, start: long, end: long, is_entered_inside: boolean, is_tangled: boolean>"
 
 _IS_FILLED = "btrim(value, ' \\r') != ''"
 _UNQUOTED = f"""concat(
@@ -68,6 +71,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 def _summaries(lines: DataFrame) -> list[Row]:
     """One short row per split, in order. That is no more than Spark itself keeps for the scan."""
     splits = lines.groupBy("file", "block").agg(
+        F.expr("xxhash64(file, block) AS key"),
         F.expr("min(serial) AS first"),
         F.expr("count(*) AS lines"),
         F.expr(f"first(IF({_IS_FILLED}, serial, NULL), true) AS first_filled"),
@@ -91,8 +95,7 @@ def _placed(summaries: list[Row]) -> Iterator[dict]:
                 has_header = split.first_filled is not None
                 start = split.first_filled + 1 if has_header else split.first + split.lines
             yield {
-                "file": file,
-                "block": split.block,
+                "key": split.key,
                 "shift": lines_before + 1 - start,
                 "first": split.first,
                 "start": start,
@@ -106,6 +109,19 @@ def _placed(summaries: list[Row]) -> Iterator[dict]:
             raise InvalidInput(f"{file} has a quote that is never closed")
 
 
+def _numbered(lines: DataFrame, splits: list[dict]) -> DataFrame:
+    """The lines after the headers, with their numbers. Each task looks up its few splits in a constant."""
+    tasks = [[] for _ in range(max((split["first"] >> _SERIAL_BITS for split in splits), default=0) + 1)]
+    for split in splits:
+        tasks[split["first"] >> _SERIAL_BITS].append({"key": split["key"], "value": split})
+    known = F.from_json(F.lit(json.dumps(tasks)), f"array<array<struct<key: long, value: {_SPLIT}>>>")
+    own = F.get(known, F.spark_partition_id())
+    split = F.get(own, F.array_position(own["key"], F.xxhash64("file", "block")).cast("int") - 1)["value"]
+    line = "IF(serial >= first AND serial < end, serial + shift, raise_error('the file splits have changed')) AS line"
+    placed = lines.select("*", F.inline_outer(F.array(split)))
+    return placed.selectExpr("*", line).where("line >= coalesce(start + shift, 0)")
+
+
 def _header(summaries: list[Row], path: str) -> list[str]:
     first_lines = {split.file: split.first_text for split in reversed(summaries) if split.first_text}
     headers = {tuple(next(csv.reader([line.partition("\r")[0] + "\n"]))) for line in first_lines.values()}
@@ -159,12 +175,7 @@ def read_records(spark: SparkSession, path: str, scratch: str | None = None) ->
     lines = _lines(spark, path)
     summaries = _summaries(lines)
     header, splits = _header(summaries, path), list(_placed(summaries))
-    if splits:
-        line = "IF(serial >= first AND serial < end, serial + shift, raise_error('the file splits have changed'))"
-        placed = lines.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(splits))), ["file", "block"], "left")
-        numbered = placed.withColumn("line", F.expr(line)).where("line >= coalesce(start + shift, 0)")
-    else:
-        numbered = lines.withColumnRenamed("serial", "line")
+    numbered = _numbered(lines, splits)
     spans_lines = any(split["is_tangled"] for split in splits)
     records = (_rejoined(numbered, path, scratch) if spans_lines else numbered).where(_IS_FILLED)
     texts = records.selectExpr("line", "IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS text")
