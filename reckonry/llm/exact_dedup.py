@@ -14,7 +14,6 @@ from functools import partial, reduce
 from itertools import count
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +38,6 @@ _OUTCOME = "rank long, text_hash long, copies long, slice int, content binary, o
 _UNSETTLED = (None, None, None)
 
 
-def _folded(batch: pa.RecordBatch) -> pa.RecordBatch:
-    lowered = pc.ascii_lower(batch["content"].cast(pa.large_string())).cast(pa.large_binary())
-    return batch.set_column(_ENTRY.index("content"), "content", lowered)
-
-
 def _settled(key: bytes, node: Node, slice_number: int | None) -> Iterator[tuple]:
     total, digest = sum(copies for *_, copies in node.entries), hashlib.sha256(key).digest()
     keeper = [rank for rank, *_ in node.entries].index(node.owner)
@@ -52,11 +46,11 @@ def _settled(key: bytes, node: Node, slice_number: int | None) -> Iterator[tuple
         yield rank, row_hash, total, slice_number, content, node.owner, place == keeper, digest
 
 
-def _find_owners(batches: Iterator[pa.RecordBatch], memory_bytes: int) -> Iterator[tuple]:
+def _find_owners(batches: Iterator[pa.RecordBatch], fold_case: bool, memory_bytes: int) -> Iterator[tuple]:
     """Each slice has a trie of its own, which holds hot texts only."""
     tries: dict[int | None, PatriciaTrie] = defaultdict(PatriciaTrie)
-    for *entry, slice_number, content in as_rows(batches):
-        trie = tries[slice_number]
+    for *entry, slice_number, given in as_rows(batches):
+        trie, content = tries[slice_number], given.lower() if fold_case else given
         if not trie.insert(content, *entry):
             yield *entry, slice_number, content, *_UNSETTLED
         while trie.weight > memory_bytes and (subtree := trie.spill()):
@@ -79,7 +73,7 @@ def _settle(entries: DataFrame, fold_case: bool, memory_bytes: int, folder: str)
     """Give every entry its owner and count within its slice, in as many passes as spilling makes necessary."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator:
-        return as_batches(_find_owners(map(_folded, batches) if fold_case else batches, memory_bytes))
+        return as_batches(_find_owners(batches, fold_case, memory_bytes))
 
     passes, task_count = [], ()
     for attempt in count():

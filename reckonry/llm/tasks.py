@@ -63,14 +63,17 @@ def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``_BATCH_BYTES``. No batch is empty and no row is cut."""
+    """The same rows in batches of about ``_BATCH_BYTES``. No batch is empty and no row is cut.
+
+    The batches are copies, not slices, because some of Arrow's string functions misread a slice that has been cast.
+    """
     for batch in filter(len, batches):
         sizes = np.zeros(len(batch), np.int64)
         for column in batch.columns:
             if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BATCH_BYTES)) + 1
-        yield from (batch[start:end] for start, end in pairwise([0, *cuts.tolist(), len(batch)]))
+        yield from (batch.take(np.arange(start, end)) for start, end in pairwise([0, *cuts.tolist(), len(batch)]))
 
 
 def map_partitions(
