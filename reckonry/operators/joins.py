@@ -34,6 +34,7 @@ class _Search:
     """A search for hot keys, which equals another if it has the same plan and reads the same files."""
 
     rows: DataFrame = field(compare=False)
+    threshold: int
     plan: str
     files: int
 
@@ -43,22 +44,22 @@ def _answer(search: _Search) -> dict[object, float]:
     return dict(search.rows.collect())
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
+def hot_keys(rows: DataFrame, key: str, *, afresh: bool = False) -> dict[object, float]:
     """The values of ``key``, null included, that are frequent enough to slow a task down, with their row counts.
 
     The answer is an estimate. It only decides how work is spread: every row is joined, whichever keys it names.
     It names two keys per shuffle partition at most, since a key beyond those fills less than half of one.
-    Joins that read the same keys from the same files share one search.
+    Searches of the same keys in the same files share one answer, unless it is wanted ``afresh``.
     """
     spark = rows.sparkSession
     threshold = hot_key_rows(spark)
     fraction = min(1.0, _PROBE_HITS / threshold)
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("rows"))
     hot = sizes.where(F.col("rows") >= threshold).orderBy(F.desc("rows")).limit(2 * shuffle_partitions(spark))
-    if not (paths := hot.inputFiles()):
+    if afresh or not (paths := hot.inputFiles()):
         return dict(hot.collect())
-    plan = re.sub(r"#\d+", "", str(hot._jdf.queryExecution().optimizedPlan()))
-    return _answer(_Search(hot, plan, hash(frozenset(paths))))
+    plan = re.sub(r"#\d+", "", str(rows.select(key)._jdf.queryExecution().optimizedPlan()))
+    return _answer(_Search(hot, threshold, plan, hash(frozenset(paths))))
 
 
 def slice_counts(key: str, wanted: Mapping[object, float]) -> Column | None:
@@ -76,10 +77,11 @@ def slice_counts(key: str, wanted: Mapping[object, float]) -> Column | None:
     return F.coalesce(*counts, F.lit(1)) if counts else None
 
 
-def _slice_count(rows: DataFrame, key: str) -> Column | None:
+def _slice_count(rows: DataFrame, key: str, afresh: bool) -> Column | None:
     spark = rows.sparkSession
     most, slice_rows = _SLICES_PER_PARTITION * shuffle_partitions(spark), hot_key_rows(spark) / 4
-    return slice_counts(key, {value: min(size / slice_rows, most) for value, size in hot_keys(rows, key).items()})
+    sizes = hot_keys(rows, key, afresh=afresh)
+    return slice_counts(key, {value: min(size / slice_rows, most) for value, size in sizes.items()})
 
 
 def lookup_join(
@@ -108,7 +110,8 @@ def lookup_join(
     if not keeps_lookup and fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif spread_by != key and not fits_broadcast(rows):
-        slices = _slice_count(rows, key)
+        # A right join relies on every hot key having rows, which a file that was replaced since could belie.
+        slices = _slice_count(rows, key, afresh=keeps_lookup)
 
     matches = [F.col(key) == F.col("_lookup_key"), *([] if where is None else [where])]
     if slices is not None:

@@ -11,6 +11,7 @@ from reckonry.operators.components import connected_components
 from reckonry.operators.joins import hot_keys, lookup_join, narrowed_to
 from reckonry.operators.ordering import passing_marks, with_position, with_previous, with_running_total
 from reckonry.operators.quality import quality_issues
+from reckonry.runtime.scratch import materialize
 from tests.building import customer, frame, order
 from tests.comparing import assert_same_rows
 
@@ -111,3 +112,10 @@ def test_components_span_long_chains_cycles_and_hubs(spark):
     edges += [("a", "b"), ("b", "c"), ("c", "a"), ("a", "b"), ("alone", "alone"), ("loose", None)]
     found = connected_components(frame(spark, schema_of(left=TEXT, right=TEXT), edges), "left", "right")
     assert_same_rows(found, [(node, min(nodes)) for nodes in (chain, [*spokes, "z"], "abc") for node in nodes])
+
+
+def test_hot_keys_of_stored_rows_are_searched_once_unless_wanted_afresh(strained_spark):
+    rows = materialize(strained_spark.range(100).selectExpr("id", "id div 90 AS key"))
+    found = hot_keys(rows, "key")
+    assert found == {0: 90} and hot_keys(rows.withColumn("other", F.lit(1)), "key") is found
+    assert hot_keys(rows, "key", afresh=True) is not found and hot_keys(rows.where("id > 80"), "key") == {}
