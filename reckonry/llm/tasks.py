@@ -24,7 +24,11 @@ _BATCH_ROWS = 1000
 # The search for hot keys reads just enough documents to meet each of them this often.
 _PROBE_HITS = 50
 _BITMAP_WORDS = 1 << 19
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# While a step is stored, Spark hands text to Python in modest batches, and afterwards frees the step's shuffle files.
+_FRUGAL = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _BATCH_BYTES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def whole_text() -> Column:
@@ -74,6 +78,7 @@ def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BATCH_BYTES)) + 1
         yield from (batch.take(np.arange(start, end)) for start, end in pairwise([0, *cuts.tolist(), len(batch)]))
+        pa.default_memory_pool().release_unused()
 
 
 def map_partitions(
@@ -112,13 +117,13 @@ def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str)
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``materialize`` the rows and free the shuffle files behind them, which often hold a copy of the corpus."""
-    with configured(rows.sparkSession, _FREE_SHUFFLES):
+    with configured(rows.sparkSession, _FRUGAL):
         return materialize(rows, folder)
 
 
 def stored_measured(rows: DataFrame, folder: str | None, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``stored``, and also return aggregates that were taken during the write."""
-    with configured(rows.sparkSession, _FREE_SHUFFLES):
+    with configured(rows.sparkSession, _FRUGAL):
         return materialize_measured(rows, folder, **measures)
 
 

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from reckonry.llm.arrays import TOKEN_ID, Ragged, offsets_of
 from reckonry.runtime import files
 
-_REMEMBERED_CHUNKS = 1_000_000
+_REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 32
 # A full memory is emptied after so many misses, so that it follows a corpus whose language changes.
 _MISSES_PER_RENEWAL = 10 * _REMEMBERED_CHUNKS
