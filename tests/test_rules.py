@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reckonry.model import CUSTOMERS, DATE, MONEY, ORDERS, PAYMENTS, TARGETS, schema_of
 from reckonry.operators import anomalies, constraints, dashboard, issues, kpis, merging, quality, receivables, revenue
 from reckonry.operators.audit import audit_sample
-from reckonry.operators.investigation import investigation_findings
+from reckonry.operators.investigation import finding_issues, finding_outlines, investigation_findings
 from reckonry.operators.narratives import explain_findings
 from reckonry.operators.payments import payment_method_outages
 from reckonry.operators.staging import stage
@@ -29,6 +29,11 @@ def findings_of(orders, payments, targets):
     return investigation_findings(days, targets, issues.dated_issues(orders, payments))
 
 
+def outlines_of(orders, payments, targets):
+    found = finding_issues(kpis.daily_kpis_by_attempt(orders, payments), issues.dated_issues(orders, payments))
+    return finding_outlines(findings_of(orders, payments, targets), found)
+
+
 def test_a_retry_counts_once_by_order_and_twice_by_attempt(spark):
     orders = frame(spark, ORDERS, [order(discount="10")])
     payments = frame(spark, PAYMENTS, [payment("P1", status="failed"), payment("P2")])
@@ -142,8 +147,10 @@ def test_each_kind_of_bad_day_gets_its_own_explanation(spark):
         target_rows.append((day, *planned[1:]))
     ledger = frame(spark, ORDERS, order_rows), frame(spark, PAYMENTS, payment_rows), frame(spark, TARGETS, target_rows)
     outages = payment_method_outages(ledger[1])
-    explained = sorted(explain_findings(findings_of(*ledger), day_evidence(*ledger), outages).collect())
-    assert [row.likely_cause for row in explained] == list(days)
+    explained = sorted(explain_findings(outlines_of(*ledger), day_evidence(*ledger), outages).collect())
+    # An unpaid order also misses the payment target, which gets a cause of its own.
+    expected = [["orders_without_attempt", name] if name == "missing_payment_records" else [name] for name in days]
+    assert [[entry.cause for entry in row.causes] for row in explained] == expected
     assert "0.00% of payment attempts succeeded against a target of 80.00%." in explained[-2].evidence
     assert "0.00% of that day's payments by wire succeeded, after 100.00%" in explained[-2].narrative
 
@@ -153,8 +160,8 @@ def test_an_outage_too_small_to_cause_the_miss_is_not_blamed(spark):
     attempts += [payment(f"P{n}", f"O{n}", status="failed", method="rare" if n < 5 else "card") for n in range(40)]
     orders, payments = frame(spark, ORDERS, [order(f"O{n}") for n in range(40)]), frame(spark, PAYMENTS, attempts)
     ledger, outages = (orders, payments, frame(spark, TARGETS, [target()])), payment_method_outages(payments)
-    (explained,) = explain_findings(findings_of(*ledger), day_evidence(*ledger), outages).collect()
-    assert outages.count() == 1 and explained.likely_cause == "failed_payments"
+    (explained,) = explain_findings(outlines_of(*ledger), day_evidence(*ledger), outages).collect()
+    assert outages.count() == 1 and [entry.cause for entry in explained.causes] == ["failed_payments"]
 
 
 def test_each_contradiction_within_an_order_is_named(spark):
@@ -181,8 +188,10 @@ def test_measures_and_issue_counts_take_each_table_by_its_own_date(spark):
     facts = dashboard.daily_facts(orders, payments, frame(spark, TARGETS, [target(revenue="200")]), found)
     assert tuples(dashboard.measures_between(facts, end=DAY)) == [(130, 2, None, -70, "below_target", 1)]
     assert tuples(dashboard.measures_between(facts, date(2030, 1, 2))) == [(0, 0, 100, None, "on_target", 1)]
-    assert tuples(issues.issue_counts(found, end=DAY)) == [(DAY, issues.UNPAID, 1, 30)]
-    assert tuples(issues.issue_counts(found, types=[issues.MISMATCH])) == [(date(2030, 2, 1), issues.MISMATCH, 1, 10)]
+    early = issues.issue_facts(orders, payments, end=DAY)
+    assert tuples(issues.issue_counts(early)) == [(DAY, issues.UNPAID, 1, 30)]
+    mismatches = issues.issue_facts(orders, payments, types=[issues.MISMATCH])
+    assert tuples(issues.issue_counts(mismatches)) == [(date(2030, 2, 1), issues.MISMATCH, 1, 10)]
 
 
 def test_a_point_on_the_edge_of_two_orders_belongs_to_the_first(spark):
