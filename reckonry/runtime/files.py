@@ -1,7 +1,6 @@
 """File operations through Hadoop, so that a path can name any storage that Spark reads."""
 
 from functools import cache
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -99,8 +98,3 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as ``list_entries`` gives it."""
     file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
-
-
-def path_of_uri(spark: SparkSession, uri: str) -> str:
-    """A URI with escaped characters, as Spark reports for input files, as ``list_entries`` gives it."""
-    return locate(spark, unquote(uri))[1].toString()
