@@ -9,6 +9,7 @@ A *run* below is a stretch of exactly ``shortest`` shingles, and is named by its
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 
@@ -57,6 +58,11 @@ def _merged(intervals: np.ndarray, gap: int) -> list[list[int]]:
     return merged
 
 
+def spanned(is_chosen: np.ndarray, shortest: int) -> list[tuple[int, int]]:
+    """``(start, end)`` of the shingles that the chosen runs span."""
+    return [(start, end + shortest - 1) for start, end in _merged(runs(is_chosen), shortest)]
+
+
 def aligned_stretches(
     starts: np.ndarray, ends: np.ndarray, sources: np.ndarray, shifts: np.ndarray, shortest: int, times: int
 ) -> Iterator[tuple[int, int, int, int, int]]:
@@ -93,6 +99,17 @@ def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
     return float((own + other - union) / union)
 
 
+def fewest_shared(shortest: int, threshold: float) -> int:
+    """How many shingles two runs share at least if their similarity reaches the threshold."""
+    return ceil(2 * threshold * shortest / (1 + threshold) - 1e-9)
+
+
+def similar_runs(is_shared: np.ndarray, shortest: int, threshold: float) -> np.ndarray:
+    """Which runs have enough shared shingles."""
+    shared = offsets_of(is_shared)
+    return shared[shortest:] - shared[:-shortest] >= fewest_shared(shortest, threshold)
+
+
 def verified_passages(
     own: np.ndarray, source: np.ndarray, shortest: int, threshold: float
 ) -> tuple[list[tuple[int, int, int, int, float]], np.ndarray]:
@@ -102,8 +119,7 @@ def verified_passages(
     threshold. Every verbatim run lies within a passage.
     """
     is_shared = _is_among(own, source)
-    shared = offsets_of(is_shared)
-    is_similar = (shared[shortest:] - shared[:-shortest]) * (1 + threshold) >= 2 * threshold * shortest
+    is_similar = similar_runs(is_shared, shortest, threshold)
     digests, source_digests = run_digests(own, shortest), run_digests(source, shortest)
     is_verbatim = _is_among(digests, source_digests)
     passages, is_pending = [], is_verbatim.copy()

@@ -9,7 +9,9 @@
 The first window of a signature may belong to a text that has only part of a passage. Runs that nearly all hash
 functions know from elsewhere, but that no source showed verbatim, are therefore matched with each other by digest.
 The first holder of any repeated run either leads enough signatures for step 3 or is among these, so no verbatim
-repeat is missed. A near repeat is found with high probability.
+repeat is missed. Likewise the first window may belong to a variant that is too far from a passage while a later one is
+near it. ``passage_variants`` searches these other holders, so a near repeat is found with high probability whichever
+text leads its signatures.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckonry.llm.arrays import Ragged, scramble
-from reckonry.llm.compact_windows import aligned_stretches, compact_windows, covered, run_digests, verified_passages
+from reckonry.llm.compact_windows import (
+    aligned_stretches,
+    compact_windows,
+    covered,
+    fewest_shared,
+    run_digests,
+    spanned,
+    verified_passages,
+)
+from reckonry.llm.passage_variants import variant_passages
 from reckonry.llm.tasks import (
     Columns,
     as_batches,
@@ -68,6 +79,11 @@ class PassageSearch:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def fewest_shared(self) -> int:
+        """The shingles that a run shares with its source at least."""
+        return fewest_shared(self.shortest, self.threshold)
+
     def characters(self, text: str) -> np.ndarray:
         """The rows of where each shingle of a text starts and where it ends."""
         starts, ends = word_spans(text).T
@@ -89,33 +105,39 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return map_partitions(texts.select("doc_id", "text"), work, "signature long, doc_id long, place long")
 
 
-def _followers(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
-    """The windows that follow a ``leader`` with the same signature, unless only their own document has it."""
+def _shared_windows(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
+    """The windows whose signature another document has too, each with the first of them as its ``leader``."""
     own, same = F.struct("doc_id", "place"), Window.partitionBy("signature", "slice")
     slices = hot_slice(texts, lambda some: _windows(some, search), "signature", "doc_id")
     marks = {"leader": F.min(own).over(same), "last_id": F.max("doc_id").over(same)}
-    follows = (F.col("leader") != own) & (F.col("leader.doc_id") < F.col("last_id"))
+    is_shared = F.col("leader.doc_id") < F.col("last_id")
     led = _windows(texts, search).withColumn("slice", slices).withColumns(marks)
-    led = stored(led.where(follows | F.isnotnull("slice")).drop("last_id"), folder)
+    led = stored(led.where(is_shared | F.isnotnull("slice")).drop("last_id"), folder)
 
     # There are two hot signatures per shuffle partition at most, which bounds the broadcast.
     hot = led.where("slice IS NOT NULL").groupBy("signature").agg(F.min("leader").alias("overall"))
-    led = led.join(F.broadcast(hot), "signature", "left").withColumn("leader", F.coalesce("overall", "leader"))
-    return led.where(F.col("leader") != own)
+    return led.join(F.broadcast(hot), "signature", "left").withColumn("leader", F.coalesce("overall", "leader"))
 
 
-def _stretches(followers: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per document, in shingles: candidates with their source, and without one the stretches known from anywhere."""
+def _stretches(shared: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per document, in shingles: candidates with their source, and without one the stretches shared with any text.
+
+    Of the latter, those are ``known`` in which nearly all hash functions follow a leader.
+    """
 
     def of_document(doc_id: int, places: np.ndarray, sources: np.ndarray, source_places: np.ndarray) -> Iterator[tuple]:
         centres, back, ahead, _ = np.unravel_index(places, _PLACE)
         shifts = np.unravel_index(source_places, _PLACE)[0] - centres
         starts, ends = centres - back, centres + ahead + 2 - search.shortest
-        for start, end in covered(starts, ends, search.hashes - search.agreeing + 1).tolist():
-            yield doc_id, start, end + search.shortest - 1, None, None, None
+        for start, end in covered(starts, ends, search.agreeing).tolist():
+            yield doc_id, start, end + search.shortest - 1, None, None, None, False
+        if not (follows := (sources != doc_id) | (source_places != places)).any():
+            return
+        for start, end in covered(starts[follows], ends[follows], search.hashes - search.agreeing + 1).tolist():
+            yield doc_id, start, end + search.shortest - 1, None, None, None, True
         foreign = np.stack((starts, ends, sources, shifts))[:, sources != doc_id]
         for stretch in aligned_stretches(*foreign, search.shortest, search.agreeing):
-            yield doc_id, *stretch
+            yield doc_id, *stretch, False
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -123,9 +145,9 @@ def _stretches(followers: DataFrame, search: PassageSearch) -> DataFrame:
                 yield from of_document(doc_id, *(field.to_numpy() for field in windows.values.flatten()))
 
     window = F.struct("place", F.col("leader.doc_id").alias("source"), F.col("leader.place").alias("source_place"))
-    gathered = followers.groupBy("doc_id").agg(F.collect_set(window).alias("windows"))
+    gathered = shared.groupBy("doc_id").agg(F.collect_set(window).alias("windows"))
     enough = gathered.where(F.size("windows") >= min(search.agreeing, search.hashes - search.agreeing + 1))
-    schema = "doc_id long, start long, end long, source long, source_start long, source_end long"
+    schema = "doc_id long, start long, end long, source long, source_start long, source_end long, known boolean"
     return map_partitions(enough, lambda batches: as_batches(work(batches)), schema)
 
 
@@ -145,14 +167,14 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame, search: PassageSearch
     return asking.join(excerpts.hint("merge"), "request")
 
 
-def _verify(text: str, stretches: list[dict], search: PassageSearch) -> tuple[set[tuple], np.ndarray]:
-    """A document's verified passages, and as rows the characters, numbers and digests of its unexplained runs."""
+def _verify(text: str, stretches: list[dict], search: PassageSearch) -> tuple[set[tuple], list[tuple], np.ndarray]:
+    """A text's passages, its loose stretches, and as rows the characters, numbers and digests of unexplained runs."""
     own, (starts, ends) = text_shingles(text, search.shingle_words), search.characters(text)
-    is_known, is_explained = np.zeros((2, max(len(own) - search.shortest + 1, 0)), bool)
+    is_known, is_shared, is_explained = np.zeros((3, max(len(own) - search.shortest + 1, 0)), bool)
     found = set()
-    for start, end, source, excerpt_start, excerpt in map(dict.values, stretches):
+    for start, end, known, source, excerpt_start, excerpt in map(dict.values, stretches):
         if source is None:
-            is_known[start : end - search.shortest + 1] = True
+            (is_known if known else is_shared)[start : end - search.shortest + 1] = True
             continue
         theirs = text_shingles(excerpt, search.shingle_words)
         passages, is_verbatim = verified_passages(own[start:end], theirs, search.shortest, search.threshold)
@@ -161,28 +183,31 @@ def _verify(text: str, stretches: list[dict], search: PassageSearch) -> tuple[se
         for first, after, their_first, their_after, similarity in passages:
             span = starts[start + first], ends[start + after - 1], after - first + search.shingle_words - 1
             found.add((*span, source, their_starts[their_first], their_ends[their_after - 1], similarity))
+    spans = spanned(is_shared & ~is_explained, search.shortest)
+    loose = [(starts[start], text[starts[start] : ends[end - 1]]) for start, end in spans]
     runs = np.flatnonzero(is_known & ~is_explained)
     digests = run_digests(own, search.shortest)[runs]
-    return found, np.stack((starts[runs], ends[runs + search.shortest - 1], runs, digests))
+    return found, loose, np.stack((starts[runs], ends[runs + search.shortest - 1], runs, digests))
 
 
 def _verify_batch(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
-    """Passages, and then runs without a source, in the same columns."""
-    passages, runs = [], []
+    """Passages, loose stretches and runs without a source, in the same columns."""
+    rows, runs = [], []
     for doc_id, row_hash, text, stretches in as_rows([batch]):
-        found, unexplained = _verify(text, stretches, search)
-        passages += [(doc_id, *passage, row_hash, None, None) for passage in found]
+        found, loose, unexplained = _verify(text, stretches, search)
+        rows += [(doc_id, *passage, row_hash, None, None, None) for passage in found]
+        rows += [(doc_id, start, *[None] * 6, row_hash, None, None, excerpt) for start, excerpt in loose]
         runs.append(unexplained)
-    yield from as_batches(passages)
+    yield from as_batches(rows)
     doc_ids, row_hashes = batch.select([0, 1]).take(np.repeat(range(len(runs)), [own.shape[1] for own in runs])).columns
     starts, ends, numbers, digests = np.concatenate(runs, axis=1)
-    yield doc_ids, starts, ends, *[pa.nulls(len(starts))] * 5, row_hashes, numbers, digests
+    yield doc_ids, starts, ends, *[pa.nulls(len(starts))] * 5, row_hashes, numbers, digests, pa.nulls(len(starts))
 
 
 def _verified(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
     texts = possibly_among(texts, stretches.select(F.explode(F.array("doc_id", "source")).alias("doc_id")))
     known = stretches.where("source IS NULL")
-    stretch = F.struct("start", "end", "source", "excerpt_start", "excerpt")
+    stretch = F.struct("start", "end", "known", "source", "excerpt_start", "excerpt")
     gathered = (
         _with_excerpts(stretches, texts, search)
         .unionByName(known, allowMissingColumns=True)
@@ -192,7 +217,7 @@ def _verified(stretches: DataFrame, texts: DataFrame, search: PassageSearch) ->
     return map_partitions(
         texts.join(gathered, "doc_id").select("doc_id", text_hash(), "text", "stretches"),
         lambda batches: (columns for batch in batches for columns in _verify_batch(batch, search)),
-        f"{_PASSAGE}, run long, digest long",
+        f"{_PASSAGE}, run long, digest long, excerpt string",
     )
 
 
@@ -228,11 +253,13 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """
     texts = documents(docs).where("doc_id IS NOT NULL")
     with temporary_folder(docs.sparkSession, "passages") as folder:
-        stretches = stored(_stretches(_followers(texts, search, folder), search), folder)
-        outcome = stored(_verified(stretches, texts, search), folder)
-        passages = outcome.where("run IS NULL").drop("run", "digest").distinct()
+        stretches = stored(_stretches(_shared_windows(texts, search, folder), search), folder)
+        verified = _verified(stretches, texts, search)
+        outcome = stored(verified.withColumn("stretch", F.monotonically_increasing_id()), folder)
+        passages = outcome.where("similarity IS NOT NULL").drop("run", "digest", "excerpt", "stretch").distinct()
         matched = _matched_runs(outcome.where("run IS NOT NULL"), search, folder)
-        return stored(passages.unionByName(matched.select(passages.columns)))
+        passages = stored(passages.unionByName(matched.select(passages.columns)), folder)
+        return stored(passages.union(variant_passages(outcome.where("excerpt IS NOT NULL"), passages, search, folder)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

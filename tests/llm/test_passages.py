@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
-from reckonry.llm import queries
+from reckonry.llm import passage_variants, queries
 from reckonry.llm.arrays import Ragged, offsets_of
 from reckonry.llm.compact_windows import compact_windows
 from reckonry.llm.passages import PassageSearch, find_repeated_passages, remove_passages
@@ -89,6 +89,26 @@ def test_removal_leaves_the_first_holder_and_all_other_text(strained_spark, foun
     assert_same_rows(shortened.where(untouched), docs.where(untouched))
 
 
+def chain(seed: int, length: int) -> list[str]:
+    """Made-up variants of a passage of 60 words, each with one word of the one before it changed."""
+    words, variants = prose(seed, 60).split(), []
+    for step in range(length):
+        variants.append(" ".join(words))
+        words[5 + (seed + 19 * step) % 50] = f"edit{seed}x{step}"
+    return variants
+
+
+def test_a_variant_is_found_though_a_less_similar_one_comes_first(strained_spark, monkeypatch):
+    monkeypatch.setattr(passage_variants, "_BLOCK", 2)
+    variants = {first + step: text for first in range(0, 200, 10) for step, text in enumerate(chain(first + 10**8, 8))}
+    rows = [(number, around(number, text)) for number, text in variants.items()]
+    docs = frame(strained_spark, rows)
+    passages = find_repeated_passages(docs)
+    assert_sound_and_complete(passages.collect(), rows)
+    expected = [(number, text.replace(variants[number], "") if number % 10 else text) for number, text in rows]
+    assert_same_rows(remove_passages(docs, passages).select("doc_id", "text"), expected)
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="possible"):
         PassageSearch(hashes=2, agreeing=3)
