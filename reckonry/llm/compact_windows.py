@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 
-from reckonry.llm.arrays import Ragged, offsets_of, runs
+from reckonry.llm.arrays import Ragged, offsets_of, ranges, runs
 
 # A position is shuffled by this odd factor to break ties, which keeps the tree of a repetitive text shallow.
 _SHUFFLE = 0x9E3779B1
@@ -148,3 +148,38 @@ def verified_passages(
             passages.append((start, start + count + shortest - 1, there, there + count + shortest - 1, 1.0))
             is_pending[start : start + count] = False
     return passages, is_verbatim
+
+
+def passages_within(
+    own: np.ndarray, shortest: int, threshold: float, gap: int
+) -> Iterator[tuple[int, int, int, int, float]]:
+    """Passages as from ``verified_passages``, whose source ends at least ``gap`` shingles before them in ``own``."""
+    fewest, order = fewest_shared(shortest, threshold), np.argsort(own, kind="stable")
+    is_new = np.append(True, np.diff(own[order]) != 0)[: len(own)]
+    if np.count_nonzero(~is_new) < fewest:
+        return
+    bounds, kinds = np.append(np.flatnonzero(is_new), len(own)), np.empty_like(order)
+    kinds[order] = np.cumsum(is_new) - 1
+    is_repeated = order[bounds[kinds]] + shortest + gap <= np.arange(len(own))
+    is_pending = similar_runs(is_repeated, shortest, threshold)
+
+    def places(start: int) -> list[tuple[int, int]]:
+        """The first and last shingle of each earlier stretch that has enough of a run."""
+        wanted = np.unique(kinds[start : start + shortest])
+        hits = order[ranges(bounds[wanted], bounds[wanted + 1] - bounds[wanted])]
+        hits = np.sort(hits[hits < start - gap])
+        parts = np.split(hits, np.flatnonzero(np.diff(hits) > shortest // 2) + 1)
+        return [(int(part[0]), int(part[-1])) for part in parts if len(part) >= fewest]
+
+    for first_run, end in spanned(is_pending, shortest):
+        end = int(np.flatnonzero(is_repeated[:end])[-1]) + 1
+        for start in range(first_run, end - shortest + 1):
+            for there, last in places(start) if is_pending[start] and is_repeated[start] else ():
+                source = own[there : min(last + end - start, start - gap)]
+                passages, _ = verified_passages(own[start:end], source, shortest, threshold)
+                for first, after, their_first, their_after, similarity in passages:
+                    if (settled := is_pending[start + first : start + after - shortest + 1]).any():
+                        settled[:] = False
+                        yield start + first, start + after, there + their_first, there + their_after, similarity
+                if not is_pending[start]:
+                    break

@@ -1,4 +1,4 @@
-"""Substring deduplication: passages that a document repeats, exactly or nearly, from one with a smaller id.
+"""Substring deduplication: passages that a document repeats, exactly or nearly, from itself or an earlier one.
 
 1. Under each of several hash functions, a text becomes a few ``compact_windows`` per passage length.
 2. Windows with the same signature all point to the first of them, so a passage in a million documents makes a
@@ -11,7 +11,7 @@ functions know from elsewhere, but that no source showed verbatim, are therefore
 The first holder of any repeated run either leads enough signatures for step 3 or is among these, so no verbatim
 repeat is missed. Likewise the first window may belong to a variant that is too far from a passage while a later one is
 near it. ``passage_variants`` searches these other holders, so a near repeat is found with high probability whichever
-text leads its signatures.
+text leads its signatures. Repeats within a text are searched by the task that verifies it.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,7 @@ from reckonry.llm.compact_windows import (
     compact_windows,
     covered,
     fewest_shared,
+    passages_within,
     run_digests,
     spanned,
     verified_passages,
@@ -106,13 +107,12 @@ def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
-    """The windows whose signature another document has too, each with the first of them as its ``leader``."""
+    """The windows whose signature another window has too, each with the first of them as its ``leader``."""
     own, same = F.struct("doc_id", "place"), Window.partitionBy("signature", "slice")
     slices = hot_slice(texts, lambda some: _windows(some, search), "signature", "doc_id")
-    marks = {"leader": F.min(own).over(same), "last_id": F.max("doc_id").over(same)}
-    is_shared = F.col("leader.doc_id") < F.col("last_id")
+    marks = {"leader": F.min(own).over(same), "is_shared": F.count("*").over(same) > 1}
     led = _windows(texts, search).withColumn("slice", slices).withColumns(marks)
-    led = stored(led.where(is_shared | F.isnotnull("slice")).drop("last_id"), folder)
+    led = stored(led.where("is_shared OR slice IS NOT NULL").drop("is_shared"), folder)
 
     # There are two hot signatures per shuffle partition at most, which bounds the broadcast.
     hot = led.where("slice IS NOT NULL").groupBy("signature").agg(F.min("leader").alias("overall"))
@@ -167,7 +167,7 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame, search: PassageSearch
     return asking.join(excerpts.hint("merge"), "request")
 
 
-def _verify(text: str, stretches: list[dict], search: PassageSearch) -> tuple[set[tuple], list[tuple], np.ndarray]:
+def _verify(doc_id: int, text: str, stretches: list[dict], search: PassageSearch) -> tuple[set, list, np.ndarray]:
     """A text's passages, its loose stretches, and as rows the characters, numbers and digests of unexplained runs."""
     own, (starts, ends) = text_shingles(text, search.shingle_words), search.characters(text)
     is_known, is_shared, is_explained = np.zeros((3, max(len(own) - search.shortest + 1, 0)), bool)
@@ -183,6 +183,10 @@ def _verify(text: str, stretches: list[dict], search: PassageSearch) -> tuple[se
         for first, after, their_first, their_after, similarity in passages:
             span = starts[start + first], ends[start + after - 1], after - first + search.shingle_words - 1
             found.add((*span, source, their_starts[their_first], their_ends[their_after - 1], similarity))
+    within = passages_within(own, search.shortest, search.threshold, gap=search.shingle_words - 1)
+    for first, after, their_first, their_after, similarity in within:
+        span = starts[first], ends[after - 1], after - first + search.shingle_words - 1
+        found.add((*span, doc_id, starts[their_first], ends[their_after - 1], similarity))
     spans = spanned(is_shared & ~is_explained, search.shortest)
     loose = [(starts[start], text[starts[start] : ends[end - 1]]) for start, end in spans]
     runs = np.flatnonzero(is_known & ~is_explained)
@@ -194,7 +198,7 @@ def _verify_batch(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[Colu
     """Passages, loose stretches and runs without a source, in the same columns."""
     rows, runs = [], []
     for doc_id, row_hash, text, stretches in as_rows([batch]):
-        found, loose, unexplained = _verify(text, stretches, search)
+        found, loose, unexplained = _verify(doc_id, text, stretches, search)
         rows += [(doc_id, *passage, row_hash, None, None, None) for passage in found]
         rows += [(doc_id, start, *[None] * 6, row_hash, None, None, excerpt) for start, excerpt in loose]
         runs.append(unexplained)
@@ -242,10 +246,12 @@ def _matched_runs(runs: DataFrame, search: PassageSearch, folder: str) -> DataFr
 
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """One row for each passage that a document repeats from one with a smaller id, which keeps it.
+    """One row for each passage that a document repeats from an earlier place, which keeps it.
 
     Columns: ``doc_id``, ``char_start``, ``char_end``, ``n_words``, ``source_doc_id``, ``source_start``, ``source_end``,
-    ``similarity`` and ``text_hash``. Places count code points from 0, without the end. Passages may overlap.
+    ``similarity``, ``text_hash`` and ``within_document``. The source is a document with a smaller id or, where
+    ``within_document`` is true, a part of the same text that ends before the passage starts. Places count code points
+    from 0, without the end. Passages may overlap.
 
     Null, empty and short texts have no passages, and a text of any length is searched whole. Rows that share an id
     count as one document, so nothing is reported between them, and a row without an id is not searched, since no
@@ -259,7 +265,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
         passages = outcome.where("similarity IS NOT NULL").drop("run", "digest", "excerpt", "stretch").distinct()
         matched = _matched_runs(outcome.where("run IS NOT NULL"), search, folder)
         passages = stored(passages.unionByName(matched.select(passages.columns)), folder)
-        return stored(passages.union(variant_passages(outcome.where("excerpt IS NOT NULL"), passages, search, folder)))
+        variants = variant_passages(outcome.where("excerpt IS NOT NULL"), passages, search, folder)
+        return stored(passages.union(variants).withColumn("within_document", F.expr("source_doc_id = doc_id")))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the passages of 50 words or more that documents repeat, exactly or nearly, from earlier ones."""
+    """List the passages of 50 words or more that documents repeat, exactly or nearly, from earlier places."""
     return find_repeated_passages(read_documents(spark, data_dir)).drop("text_hash")
 
 

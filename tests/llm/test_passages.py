@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from reckonry.llm import passage_variants, queries
 from reckonry.llm.arrays import Ragged, offsets_of
@@ -15,13 +16,14 @@ from tests.llm.corpus import Rows, frame, odd_rows, prose, shingle_set, words_of
 
 
 def assert_sound_and_complete(passages: list[Row], rows: Rows) -> None:
-    """Every passage is as similar as it says, and every run of 50 words that an earlier document has lies in one."""
+    """Every passage is as similar as it says, and every run of 50 words that an earlier place has lies in one."""
     texts, reported = dict(rows), set()
     for passage in passages:
         text, source = texts[passage.doc_id], texts[passage.source_doc_id][passage.source_start : passage.source_end]
         own, other = (shingle_set(part, 5) for part in (text[passage.char_start : passage.char_end], source))
         assert 0.8 <= passage.similarity == pytest.approx(len(own & other) / len(own | other))
-        assert passage.source_doc_id < passage.doc_id and len(words_of(source)) >= 50
+        assert (passage.source_doc_id, passage.source_end) < (passage.doc_id, passage.char_start)
+        assert passage.within_document == (passage.source_doc_id == passage.doc_id) and len(words_of(source)) >= 50
         first, end = (len(words_of(text[:place])) for place in (passage.char_start, passage.char_end))
         assert 50 <= passage.n_words == end - first
         reported |= {(passage.doc_id, start) for start in range(first, end - 49)}
@@ -29,7 +31,7 @@ def assert_sound_and_complete(passages: list[Row], rows: Rows) -> None:
     for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
         words = words_of(text)
         for start in range(len(words) - 49):
-            if holders.setdefault(hash(tuple(words[start : start + 50])), doc_id) != doc_id:
+            if holders.setdefault(hash(tuple(words[start : start + 50])), (doc_id, start)) <= (doc_id, start - 50):
                 assert (doc_id, start) in reported
 
 
@@ -73,7 +75,7 @@ def found(strained_spark, planted):
 def test_planted_passages_are_found_and_clean_documents_left_alone(found, planted):
     passages = found.collect()
     assert_sound_and_complete(passages, planted)
-    repeating = {101, 130, 131, *range(1001, 1300), *range(202, 260, 3)}
+    repeating = {12, 101, 130, 131, *range(1001, 1300), *range(202, 260, 3)}
     assert {passage.doc_id for passage in passages} == repeating
     assert len(passages) < 1.2 * len(repeating)
     assert [passage.n_words for passage in passages if passage.doc_id == 101] == [180]
@@ -86,7 +88,8 @@ def test_removal_leaves_the_first_holder_and_all_other_text(strained_spark, foun
     hot = [(number, text.replace(prose(5, 60), "") if number > 1000 else text) for number, text in planted[12:312]]
     assert_same_rows(shortened.where("doc_id BETWEEN 1000 AND 1300").select("doc_id", "text"), hot)
     untouched = "doc_id IS NULL OR doc_id < 101"
-    assert_same_rows(shortened.where(untouched), docs.where(untouched))
+    first_place = F.when(F.col("doc_id") == 12, "again " * 50 + " ").otherwise(F.col("text"))
+    assert_same_rows(shortened.where(untouched), docs.where(untouched).withColumn("text", first_place))
 
 
 def chain(seed: int, length: int) -> list[str]:
@@ -109,6 +112,19 @@ def test_a_variant_is_found_though_a_less_similar_one_comes_first(strained_spark
     assert_same_rows(remove_passages(docs, passages).select("doc_id", "text"), expected)
 
 
+def test_a_passage_repeated_within_a_document_stays_only_in_its_first_place(spark):
+    passage, short = prose(21, 50), prose(22, 49)
+    parts = {1: [passage] * 3, 2: chain(10**8, 3), 3: [short] * 2}
+    rows = [(number, " ".join(map(around, range(100 * number, 999), own))) for number, own in parts.items()]
+    docs = frame(spark, rows := [*rows, (4, "echo " * 99), (5, "again " * 100)])
+    passages = find_repeated_passages(docs)
+    assert_sound_and_complete(passages.collect(), rows)
+    expected = [(1, 50, True), (1, 50, True), (2, 60, True), (2, 60, True), (5, 50, True)]
+    assert_same_rows(passages.select("doc_id", "n_words", "within_document"), expected)
+    kept = " ".join(map(around, range(100, 103), [passage, "", ""]))
+    assert_same_rows(remove_passages(docs, passages).where("doc_id = 1").select("text"), [(kept,)])
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="possible"):
         PassageSearch(hashes=2, agreeing=3)
