@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan for training: filter, deduplicate, redact and pack.
+"""From raw documents to packed token ids for training: filter, deduplicate, redact and pack.
 
 Each stage takes what the one before it kept, and all but the last return documents with the columns they were given.
 A null text counts as empty and stays null, long texts are handled whole, nulls in other columns and extra columns
@@ -46,7 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048. The result has one row per piece."""
+    """Place every row's tokens in sequences of 2048. The result has one row per piece, with its token ``ids``."""
     return packing_plan(docs)
 
 

@@ -32,9 +32,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece goes in sequences of 2048 tokens, with a checksum in place of its ids. Id 0 ends a document."""
-    pieces = cut_pieces(docs, TOKENIZER, end_id=0, capacity=SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    """Each piece with its place in sequences of 2048 tokens, its ``ids`` and their checksum. Id 0 ends a document."""
+    packed = pack_pieces(cut_pieces(docs, TOKENIZER, end_id=0, capacity=SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 def _is_held_out() -> Column:
@@ -61,7 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few training sequences as the search finds."""
-    return packing_plan(read_documents(spark, data_dir))
+    return packing_plan(read_documents(spark, data_dir)).drop("ids")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

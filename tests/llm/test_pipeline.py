@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reckonry.llm.packing import assemble_sequences
 from tests.comparing import assert_same_rows, tuples
-from tests.llm.corpus import Rows, frame, odd_rows, prose, token_ids
+from tests.llm.corpus import Rows, as_bytes, frame, odd_rows, prose, token_ids
 
 CLEAN = [(number, prose(number, 120)) for number in range(100, 500)]
 TOXIC = [(number, f"{prose(number, 60)} grumbleton snarfwit") for number in range(500, 560)]
@@ -37,6 +38,11 @@ def test_each_stage_does_its_part_and_no_more(spark, tmp_path, monkeypatch):
         assert_same_rows(kept.select("doc_id", "text"), expected)
         assert kept.where("n_chars != length(text)").isEmpty()
     assert tuples(packed.agg(F.sum("length"))) == [(sum(len(token_ids(text, 0)) for _, text in masked),)]
+    encoded = [(number, token_ids(text, 0)) for number, text in masked]
+    pieces = [(number, as_bytes(ids[:end][-2048:])) for number, ids in encoded for end in range(len(ids), 0, -2048)]
+    assert_same_rows(packed.select("doc_id", "ids"), pieces)
+    sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
+    assert all(sequences[piece.sequence_id].startswith(piece.ids, 4 * piece.offset) for piece in packed.collect())
 
     finished = [(name, lambda *_: pytest.fail("a finished stage ran again")) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
