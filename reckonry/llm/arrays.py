@@ -15,7 +15,9 @@ TOKEN_ID = np.dtype("<u4")
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.add.accumulate(offsets, out=offsets)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -26,7 +28,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def runs(flags: np.ndarray) -> np.ndarray:
     """One row ``(start, end)`` for each unbroken run of true values."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

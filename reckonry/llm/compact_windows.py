@@ -9,6 +9,7 @@ A *run* below is a stretch of exactly ``shortest`` shingles, and is named by its
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -18,6 +19,8 @@ from reckonry.llm.arrays import Ragged, offsets_of, ranges, runs
 # A position is shuffled by this odd factor to break ties, which keeps the tree of a repetitive text shallow.
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE, _LOW_BITS = pow(_SHUFFLE, -1, 2**32), 2**32 - 1
+# The places of many groups are laid on one line, this far apart, so that a batch is joined in one step.
+_LANE = 2**32
 
 
 def _interleaved(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -41,10 +44,16 @@ def compact_windows(hashes: Ragged, shortest: int) -> np.ndarray:
     return np.concatenate(levels, axis=1)
 
 
-def covered(starts: np.ndarray, ends: np.ndarray, times: int) -> np.ndarray:
-    """The interval join: rows ``(start, end)`` of the places that lie in at least ``times`` of the intervals."""
-    points, inverse = np.unique(np.concatenate((starts, ends)), return_inverse=True)
-    return points[runs(np.cumsum(np.bincount(inverse, np.repeat([1, -1], len(starts)))) >= times)]
+def covered(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, times: int, gap: int = 0) -> np.ndarray:
+    """The interval join: the rows ``groups``, ``starts`` and ``ends`` of the places in ``times`` intervals of a group.
+
+    Places that are less than ``gap`` apart are joined.
+    """
+    points, inverse = np.unique((np.stack((starts, ends)) + groups * _LANE).ravel(), return_inverse=True)
+    starts, ends = points[runs(np.cumsum(np.bincount(inverse, np.repeat([1, -1], len(starts)))) >= times)].T
+    is_apart = np.ones(len(starts) + 1, bool)
+    is_apart[1:-1] = starts[1:] - ends[:-1] >= gap
+    return np.stack((*np.divmod(starts[is_apart[:-1]], _LANE), ends[is_apart[1:]] % _LANE))
 
 
 def _merged(intervals: np.ndarray, gap: int) -> list[list[int]]:
@@ -63,27 +72,37 @@ def spanned(is_chosen: np.ndarray, shortest: int) -> list[tuple[int, int]]:
     return [(start, end + shortest - 1) for start, end in _merged(runs(is_chosen), shortest)]
 
 
-def aligned_stretches(
-    starts: np.ndarray, ends: np.ndarray, sources: np.ndarray, shifts: np.ndarray, shortest: int, times: int
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """``(start, end, source, source start, source end)`` wherever ``times`` windows point to one place of a source.
+def aligned_stretches(windows: np.ndarray, shortest: int, times: int) -> np.ndarray:
+    """The rows of text, start, end, source, source start and source end wherever ``times`` windows point to one place.
 
-    Each window gives the runs from ``starts`` up to ``ends``, and how far its signature is shifted in its source.
+    ``windows`` has five rows: each one's text, the start and end of its runs, its source, and how far its signature is
+    shifted there.
     """
-    order = np.lexsort((shifts, sources))
-    is_apart = (sources[order][1:] != sources[order][:-1]) | (np.diff(shifts[order]) > 2 * shortest)
-    for own in np.split(order, np.flatnonzero(is_apart) + 1):
-        for start, end in _merged(covered(starts[own], ends[own], times), shortest) if len(own) >= times else ():
-            near = shifts[own[(starts[own] < end) & (ends[own] > start)]]
-            end += shortest - 1
-            source_span = max(start + int(near.min()) - shortest, 0), end + int(near.max()) + shortest
-            yield start, end, int(sources[own[0]]), *source_span
+    texts, starts, ends, sources, shifts = windows[:, np.lexsort(windows[[4, 3, 0]])]
+    is_first = np.ones(len(texts), bool)
+    is_first[1:] = (texts[1:] != texts[:-1]) | (sources[1:] != sources[:-1]) | (np.diff(shifts) > 2 * shortest)
+    groups = np.cumsum(is_first) - 1
+    owners, firsts, afters = covered(groups, starts, ends, times, gap=shortest)
+    # Stretches lie further apart than a window is long, so a window reaches into one at most.
+    reached = np.searchsorted(owners * _LANE + afters, groups * _LANE + starts, "right")
+    is_near = reached < np.searchsorted(owners * _LANE + firsts, groups * _LANE + ends)
+    least, most = np.full(len(owners), _LANE), np.full(len(owners), -_LANE)
+    np.minimum.at(least, reached[is_near], shifts[is_near])
+    np.maximum.at(most, reached[is_near], shifts[is_near])
+    afters += shortest - 1
+    source_span = np.maximum(firsts + least - shortest, 0), afters + most + shortest
+    return np.stack((texts[is_first][owners], firsts, afters, sources[is_first][owners], *source_span))
 
 
 def run_digests(shingles: np.ndarray, shortest: int) -> np.ndarray:
     """A number for each run that is equal for runs of the same shingles."""
-    sums = np.append(np.uint64(0), np.cumsum(shingles))
-    return (sums[shortest:] - sums[:-shortest]).view(np.int64)
+    return run_sums(shingles.view(np.int64), shortest)
+
+
+def run_sums(values: np.ndarray, shortest: int) -> np.ndarray:
+    """The sum of the values of each run."""
+    sums = offsets_of(values)
+    return sums[shortest:] - sums[:-shortest]
 
 
 def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -91,12 +110,25 @@ def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     if not len(others):
         return np.zeros(len(values), bool)
     others = np.sort(others)
-    return others.take(np.searchsorted(others, values), mode="clip") == values
+    return others.take(others.searchsorted(values), mode="clip") == values
+
+
+def _count_distinct(values: np.ndarray) -> int:
+    values = np.sort(values)
+    return len(values) - int(np.count_nonzero(values[1:] == values[:-1]))
 
 
 def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
-    own, other, union = (np.count_nonzero(np.diff(np.sort(part))) + 1 for part in (first, second, np.r_[first, second]))
-    return float((own + other - union) / union)
+    if first.tobytes() == second.tobytes():
+        return 1.0
+    own, other, union = map(_count_distinct, (first, second, np.concatenate((first, second))))
+    return (own + other - union) / union
+
+
+def _clusters(places: np.ndarray, shortest: int) -> list[np.ndarray]:
+    """Sorted places, cut wherever two lie more than half a run apart."""
+    cuts = (places[1:] - places[:-1] > shortest // 2).nonzero()[0].tolist()
+    return [places[before + 1 : last + 1] for before, last in pairwise([-1, *cuts, len(places)])]
 
 
 def fewest_shared(shortest: int, threshold: float) -> int:
@@ -106,8 +138,7 @@ def fewest_shared(shortest: int, threshold: float) -> int:
 
 def similar_runs(is_shared: np.ndarray, shortest: int, threshold: float) -> np.ndarray:
     """Which runs have enough shared shingles."""
-    shared = offsets_of(is_shared)
-    return shared[shortest:] - shared[:-shortest] >= fewest_shared(shortest, threshold)
+    return run_sums(is_shared, shortest) >= fewest_shared(shortest, threshold)
 
 
 def verified_passages(
@@ -118,20 +149,25 @@ def verified_passages(
     Both sides of a passage have at least ``shortest`` shingles, and their exact Jaccard similarity reaches the
     threshold. Every verbatim run lies within a passage.
     """
+    if len(own) >= shortest and own.tobytes() == source.tobytes():
+        return [(0, len(own), 0, len(own), 1.0)], np.ones(len(own) - shortest + 1, bool)
     is_shared = _is_among(own, source)
-    is_similar = similar_runs(is_shared, shortest, threshold)
+    if not (is_similar := similar_runs(is_shared, shortest, threshold)).any():
+        return [], is_similar
     digests, source_digests = run_digests(own, shortest), run_digests(source, shortest)
     is_verbatim = _is_among(digests, source_digests)
     passages, is_pending = [], is_verbatim.copy()
 
     def accepted(first_run: int, end_run: int) -> bool:
-        start, last = np.flatnonzero(is_shared[first_run : end_run + shortest - 1])[[0, -1]] + first_run
-        hits = np.flatnonzero(_is_among(source, own[start : last + 1]))
-        hits = max(np.split(hits, np.flatnonzero(np.diff(hits) > shortest // 2) + 1), key=len)
-        similarity = _jaccard(own[start : last + 1], source[hits[0] : hits[-1] + 1])
-        if min(last - start, hits[-1] - hits[0]) + 1 < shortest or similarity < threshold:
+        shared = is_shared[first_run : end_run + shortest - 1].nonzero()[0]
+        start, last = int(shared[0] + first_run), int(shared[-1] + first_run)
+        if last - start + 1 < shortest:
+            return False
+        hits = max(_clusters(_is_among(source, own[start : last + 1]).nonzero()[0], shortest), key=len)
+        there, after = int(hits[0]), int(hits[-1]) + 1
+        if after - there < shortest or (similarity := _jaccard(own[start : last + 1], source[there:after])) < threshold:
             return False
-        passages.append((int(start), int(last) + 1, int(hits[0]), int(hits[-1]) + 1, similarity))
+        passages.append((start, last + 1, there, after, similarity))
         is_pending[start : last + 2 - shortest] = False
         return True
 
@@ -140,7 +176,7 @@ def verified_passages(
             for part in parts:
                 accepted(*part)
 
-    for start in np.flatnonzero(is_pending).tolist():
+    for start in is_pending.nonzero()[0].tolist():
         if is_pending[start]:
             there = int(np.argmax(source_digests == digests[start]))
             most = min(len(digests) - start, len(source_digests) - there)
@@ -154,10 +190,10 @@ def passages_within(
     own: np.ndarray, shortest: int, threshold: float, gap: int
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """Passages as from ``verified_passages``, whose source ends at least ``gap`` shingles before them in ``own``."""
-    fewest, order = fewest_shared(shortest, threshold), np.argsort(own, kind="stable")
-    is_new = np.append(True, np.diff(own[order]) != 0)[: len(own)]
-    if np.count_nonzero(~is_new) < fewest:
+    if len(own) - _count_distinct(own) < (fewest := fewest_shared(shortest, threshold)):
         return
+    order = np.argsort(own, kind="stable")
+    is_new = np.append(True, np.diff(own[order]) != 0)
     bounds, kinds = np.append(np.flatnonzero(is_new), len(own)), np.empty_like(order)
     kinds[order] = np.cumsum(is_new) - 1
     is_repeated = order[bounds[kinds]] + shortest + gap <= np.arange(len(own))
@@ -167,8 +203,7 @@ def passages_within(
         """The first and last shingle of each earlier stretch that has enough of a run."""
         wanted = np.unique(kinds[start : start + shortest])
         hits = order[ranges(bounds[wanted], bounds[wanted + 1] - bounds[wanted])]
-        hits = np.sort(hits[hits < start - gap])
-        parts = np.split(hits, np.flatnonzero(np.diff(hits) > shortest // 2) + 1)
+        parts = _clusters(np.sort(hits[hits < start - gap]), shortest)
         return [(int(part[0]), int(part[-1])) for part in parts if len(part) >= fewest]
 
     for first_run, end in spanned(is_pending, shortest):

@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckonry.llm.compact_windows import similar_runs, verified_passages
-from reckonry.llm.tasks import Columns, flat_map, map_batches, possibly_among, stored
+from reckonry.llm.arrays import offsets_of, ranges
+from reckonry.llm.buckets import shared_records
+from reckonry.llm.compact_windows import run_sums, similar_runs, verified_passages
+from reckonry.llm.tasks import as_batches, as_list, flat_map, map_partitions, possibly_among, stored
 from reckonry.llm.words import shingles, text_shingles
 from reckonry.operators.joins import lookup_join
 from reckonry.runtime.session import shuffle_partitions
@@ -30,36 +32,45 @@ _TEXT = ["doc_id", "text_hash"]
 def _postings(loose: DataFrame, search: "PassageSearch", folder: str) -> DataFrame:
     """Each place of a shingle that several documents have, with the number of its ``holders`` and the first id."""
 
-    def work(batch: pa.RecordBatch) -> Columns:
-        hashes = shingles(batch["excerpt"], search.shingle_words)
+    def places_of(batch: pa.RecordBatch) -> np.ndarray:
+        hashes = shingles(batch["text"], search.shingle_words)
         row = hashes.row_numbers
-        numbers = np.arange(len(row)) - hashes.offsets[row]
-        return hashes.values.view(np.int64), batch["doc_id"].take(row), batch["stretch"].take(row), numbers
+        doc_ids, stretches = (batch[name].to_numpy()[row] for name in ("doc_id", "stretch"))
+        return np.stack((hashes.values.view(np.int64), doc_ids, stretches, np.arange(len(row)) - hashes.offsets[row]))
 
-    schema = "shingle long, doc_id long, stretch long, number long"
-    places = map_batches(loose.select("doc_id", "stretch", "excerpt"), work, schema)
-    measures = F.count("*").alias("holders"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-    shared = stored(places.groupBy("shingle").agg(*measures).where("first_id < last_id").drop("last_id"), folder)
-    places = stored(possibly_among(places, shared.select("shingle")), folder)
-    return stored(lookup_join(places, shared, "shingle", spread_by="stretch"), folder)
+    def holders_of(places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        extremes = (extreme.reduceat(places[1], starts) for extreme in (np.minimum, np.maximum))
+        return np.diff(starts, append=places.shape[1]), *extremes
+
+    fields = ["shingle", "doc_id", "stretch", "number"]
+    measures = {"holders": F.count("*"), "first_id": F.min("doc_id"), "last_id": F.max("doc_id")}
+    texts = loose.select("doc_id", "stretch", F.col("excerpt").alias("text"))
+    places = shared_records(texts, places_of, holders_of, (fields, list(measures)), per_word=1)
+    places = stored(places.where("is_hot OR first_id < last_id"), folder)
+
+    # The number of hot shingles is limited, which bounds the broadcast.
+    overall = (measure.alias(f"overall_{name}") for name, measure in measures.items())
+    hot = stored(places.where("is_hot").groupBy("shingle").agg(*overall), folder)
+    whole = (F.coalesce(f"overall_{name}", name).alias(name) for name in measures)
+    return places.join(F.broadcast(hot), "shingle", "left").select(*fields, *whole).where("first_id < last_id")
 
 
 def _is_outside(starts: np.ndarray, ends: np.ndarray, spans: list[dict]) -> np.ndarray:
     """Which shingles lie within none of the spans."""
     is_outside = np.ones(len(starts), bool)
     for start, end in map(dict.values, spans):
-        is_outside[np.searchsorted(starts, start) : np.searchsorted(ends, end, "right")] = False
+        is_outside[starts.searchsorted(start) : ends.searchsorted(end, "right")] = False
     return is_outside
 
 
 def _probes(holders: np.ndarray, is_missing: np.ndarray, search: "PassageSearch") -> np.ndarray:
     """For each run, its rarest or its missing shingles, whichever have fewer ``holders``. Unknown ones have none."""
     is_probe = np.zeros(len(holders), bool)
-    for start in np.flatnonzero(similar_runs(holders > 0, search.shortest, search.threshold)).tolist():
-        if len(missing := np.flatnonzero(is_missing[start : start + search.shortest]) + start):
-            known = np.flatnonzero(holders[start : start + search.shortest]) + start
-            rarest = known[np.argsort(holders[known], kind="stable")[: len(known) - search.fewest_shared + 1]]
-            is_probe[min(missing, rarest, key=lambda numbers: holders[numbers[~is_probe[numbers]]].sum())] = True
+    is_known = similar_runs(holders > 0, search.shortest, search.threshold)
+    for start in np.flatnonzero(is_known & (run_sums(is_missing, search.shortest) > 0)).tolist():
+        missing, known = (kind[start : start + search.shortest].nonzero()[0] + start for kind in (is_missing, holders))
+        rarest = known[holders[known].argsort(kind="stable")[: len(known) - search.fewest_shared + 1]]
+        is_probe[min(missing, rarest, key=lambda numbers: holders[numbers[~is_probe[numbers]]].sum())] = True
     return np.flatnonzero(is_probe)
 
 
@@ -82,7 +93,9 @@ def _askers(loose: DataFrame, postings: DataFrame, passages: DataFrame, search:
     """Each probe with its surroundings, and the spans of the passages that reach into them."""
 
     def ask(doc_id: int, row_hash: int, offset: int, excerpt: str, known: list, spans: list | None) -> Iterator[tuple]:
-        places, (numbers, counts) = search.characters(excerpt), np.reshape(known, (-1, 2)).T
+        if any(start <= offset and offset + len(excerpt) <= end for start, end in map(dict.values, spans or [])):
+            return
+        places, (numbers, counts) = search.characters(excerpt), np.array(known).reshape(-1, 2).T
         holders = np.zeros(places.shape[1], np.int64)
         holders[numbers] = counts
         is_missing = (holders > 0) & _is_outside(*(places + offset), spans or [])
@@ -94,7 +107,8 @@ def _askers(loose: DataFrame, postings: DataFrame, passages: DataFrame, search:
             near = [span for span in spans or [] if span["char_end"] > start > span["char_start"] - len(text)]
             yield probe, doc_id, row_hash, start, text, near
 
-    earlier = postings.where("first_id < doc_id").groupBy("stretch")
+    # The postings of a stretch are scattered, so gathering them before the shuffle would only sort them twice.
+    earlier = postings.where("first_id < doc_id").repartition("stretch").groupBy("stretch")
     known = earlier.agg(F.flatten(F.collect_list(F.array("number", "holders"))).alias("known"))
     known = known.where(F.size("known") >= 2 * search.fewest_shared)
     spans = passages.groupBy(_TEXT).agg(F.collect_set(F.struct("char_start", "char_end")).alias("spans"))
@@ -107,15 +121,16 @@ def _askers(loose: DataFrame, postings: DataFrame, passages: DataFrame, search:
 
 
 def _sources(loose: DataFrame, postings: DataFrame, probes: DataFrame, search: "PassageSearch") -> DataFrame:
-    """The distinct surroundings of each probe, each with its first holder."""
+    """The distinct surroundings of each probe before its ``last_asker``, each with its first holder."""
 
     def offer(doc_id: int, offset: int, excerpt: str, wanted: list[dict]) -> Iterator[tuple]:
         places = search.characters(excerpt)
         for shingle, start, text in _surroundings(excerpt, places, map(dict.values, wanted), search):
             yield shingle, doc_id, offset + start, text
 
-    wanted = lookup_join(postings, probes, "shingle", spread_by="stretch").groupBy("stretch")
-    wanted = wanted.agg(F.collect_list(F.struct("shingle", "number")).alias("wanted"))
+    postings = possibly_among(postings, probes.select("shingle"))
+    wanted = lookup_join(postings, probes, "shingle", where=F.expr("doc_id < last_asker"), spread_by="stretch")
+    wanted = wanted.groupBy("stretch").agg(F.collect_list(F.struct("shingle", "number")).alias("wanted"))
     asked = loose.join(wanted.hint("merge"), "stretch").select("doc_id", "char_start", "excerpt", "wanted")
     offers = flat_map(asked, offer, "shingle long, doc_id long, start long, text string")
     firsts = offers.groupBy("shingle", "text").agg(F.min(F.struct("doc_id", "start")).alias("first"))
@@ -140,20 +155,47 @@ def _blocks(askers: DataFrame, sources: DataFrame, folder: str) -> DataFrame:
     return grouped.agg(F.collect_list("asker").alias("askers"), F.collect_list("source").alias("sources")).drop(*block)
 
 
-def _meet(askers: list[dict], sources: list[dict], search: "PassageSearch") -> Iterator[tuple]:
+class _Holders:
+    """Which of some texts hold each shingle."""
+
+    def __init__(self, texts: list[np.ndarray]) -> None:
+        order = (values := np.concatenate(texts)).argsort()
+        values, numbers = values[order], np.repeat(np.arange(len(texts)), list(map(len, texts)))[order]
+        is_new = np.append(True, values[1:] != values[:-1])
+        pairs = np.sort((is_new.cumsum() - 1) * len(texts) + numbers)
+        kinds, self.numbers = np.divmod(pairs[np.append(True, pairs[1:] != pairs[:-1])], len(texts))
+        self.values, self.count = values[is_new][kinds], len(texts)
+
+    def promising(self, own: np.ndarray, is_missing: np.ndarray, search: "PassageSearch") -> list[int]:
+        """The numbers of the texts whose similar runs in ``own`` span a passage's length and a missing shingle.
+
+        No other text can give a passage that adds anything.
+        """
+        lows, lane, step = self.values.searchsorted(own), len(own) + search.shortest, search.fewest_shared - 1
+        counts = self.values.searchsorted(own, "right") - lows
+        shared = np.sort(self.numbers[ranges(lows, counts)] * lane + np.arange(len(own)).repeat(counts))
+        lasts = shared[step:]
+        if not len(dense := (lasts - shared[: len(lasts)] < search.shortest).nonzero()[0]):
+            return []
+        (numbers, firsts), is_edge = np.divmod(shared[dense], lane), np.ones(len(dense) + 1, bool)
+        is_edge[1:-1] = numbers[1:] != numbers[:-1]
+        starts, ends, missing = firsts[is_edge[:-1]], lasts[dense[is_edge[1:]]] % lane + 1, offsets_of(is_missing)
+        return numbers[is_edge[:-1]][(ends - starts >= search.shortest) & (missing[ends] > missing[starts])].tolist()
+
+
+def _meet(askers: list[tuple], sources: list[tuple], search: "PassageSearch") -> Iterator[tuple]:
     """Verify each asker against the earlier sources of a block that have a shingle it is still missing."""
-    offers = []
-    for source, offset, text in sorted(tuple(source.values()) for source in sources):
-        theirs = text_shingles(text, search.shingle_words)
-        offers.append((source, offset, text, theirs, set(theirs.tolist())))
-    for doc_id, row_hash, offset, text, spans in map(dict.values, askers):
-        own, (starts, ends) = text_shingles(text, search.shingle_words), search.characters(text) + offset
-        is_missing, values = _is_outside(starts, ends, spans), own.tolist()
+    sources = sorted(sources, key=lambda source: source[:-1])
+    holders = _Holders([source[-1] for source in sources])
+    for doc_id, row_hash, offset, text, spans, own in askers:
+        starts, ends = search.characters(text) + offset
+        is_missing = _is_outside(starts, ends, spans)
         missing = set(own[is_missing].tolist())
-        for source, their_offset, their_text, theirs, held in offers:
+        for number in holders.promising(own, is_missing, search):
+            source, their_offset, their_text, theirs = sources[number]
             if source >= doc_id or not missing:
                 break
-            if missing.isdisjoint(held) or sum(map(held.__contains__, values)) < search.fewest_shared:
+            if missing.isdisjoint(theirs.tolist()):
                 continue
             passages, _ = verified_passages(own, theirs, search.shortest, search.threshold)
             for first, after, their_first, their_after, similarity in passages:
@@ -166,6 +208,18 @@ def _meet(askers: list[dict], sources: list[dict], search: "PassageSearch") -> I
                     yield doc_id, *span, source, *their_span, similarity, row_hash
 
 
+def _meet_blocks(batches: Iterable[pa.RecordBatch], search: "PassageSearch") -> Iterator[tuple]:
+    """``_meet`` for each block. The texts of a batch are hashed together, and each member ends in its shingles."""
+
+    def members(side: pa.ListArray) -> Iterator[list[tuple]]:
+        hashes = iter(shingles(side.flatten().field("text"), search.shingle_words))
+        return ([(*member.values(), next(hashes)) for member in block] for block in as_list(side))
+
+    for batch in batches:
+        for askers, sources in filter(all, zip(*map(members, batch.columns), strict=True)):
+            yield from _meet(askers, sources, search)
+
+
 def _widest(passages: list[dict]) -> Iterator[tuple]:
     """The passages of one text that lie within no other. Of equal ones, that with the first source stays."""
     reached = 0
@@ -182,6 +236,7 @@ def variant_passages(loose: DataFrame, passages: DataFrame, search: "PassageSear
     """
     postings, schema = _postings(loose, search, folder), passages.schema.toNullable().toDDL()
     askers = stored(_askers(loose, postings, passages, search), folder)
-    sources = stored(_sources(loose, postings, stored(askers.select("shingle").distinct(), folder), search), folder)
-    found = flat_map(_blocks(askers, sources, folder), lambda *block: _meet(*block, search), schema)
+    probes = stored(askers.groupBy("shingle").agg(F.max("doc_id").alias("last_asker")), folder)
+    blocks = _blocks(askers, stored(_sources(loose, postings, probes, search), folder), folder)
+    found = map_partitions(blocks, lambda batches: as_batches(_meet_blocks(batches, search)), schema)
     return flat_map(found.groupBy(_TEXT).agg(F.collect_set(F.struct("*"))).drop(*_TEXT), _widest, schema)

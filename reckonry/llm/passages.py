@@ -16,6 +16,8 @@ text leads its signatures. Repeats within a text are searched by the task that v
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckonry.llm.arrays import Ragged, scramble
+from reckonry.llm.buckets import shared_records
 from reckonry.llm.compact_windows import (
     aligned_stretches,
     compact_windows,
@@ -40,13 +43,12 @@ from reckonry.llm.tasks import (
     as_rows,
     documents,
     flat_map,
-    hot_slice,
     map_partitions,
     possibly_among,
     stored,
     text_hash,
 )
-from reckonry.llm.words import shingles, text_shingles, word_spans
+from reckonry.llm.words import shingles, word_spans
 from reckonry.operators.joins import lookup_join
 from reckonry.runtime.scratch import temporary_folder
 
@@ -88,34 +90,38 @@ class PassageSearch:
     def characters(self, text: str) -> np.ndarray:
         """The rows of where each shingle of a text starts and where it ends."""
         starts, ends = word_spans(text).T
-        return np.stack((starts[: len(ends[self.shingle_words - 1 :])], ends[self.shingle_words - 1 :]))
+        return np.array((starts[: len(ends[self.shingle_words - 1 :])], ends[self.shingle_words - 1 :]))
 
 
-def _windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            hashes = shingles(batch["text"], search.shingle_words)
-            for number, factor in enumerate(scramble(np.arange(1, search.hashes + 1, dtype=np.uint64)) | 1):
-                rehashed = Ragged(hashes.values * factor, hashes.offsets)
-                starts, centres, ends = compact_windows(rehashed, search.shortest)
-                row = np.searchsorted(hashes.offsets, centres, "right") - 1
-                back, ahead = np.minimum((centres - starts, ends - 1 - centres), search.shortest - 1)
-                places = np.ravel_multi_index((centres - hashes.offsets[row], back, ahead, number), _PLACE)
-                yield rehashed.values[centres].view(np.int64), batch["doc_id"].take(row), places
+def _windows(batch: pa.RecordBatch, search: PassageSearch) -> np.ndarray:
+    """The rows of each window's signature, document and place."""
+    hashes, doc_ids, windows = shingles(batch["text"], search.shingle_words), batch["doc_id"].to_numpy(), []
+    for number, factor in enumerate(scramble(np.arange(1, search.hashes + 1, dtype=np.uint64)) | 1):
+        rehashed = Ragged(hashes.values * factor, hashes.offsets)
+        starts, centres, ends = compact_windows(rehashed, search.shortest)
+        row = hashes.row_numbers[centres]
+        back, ahead = np.minimum((centres - starts, ends - 1 - centres), search.shortest - 1)
+        places = np.ravel_multi_index((centres - hashes.offsets[row], back, ahead, number), _PLACE)
+        windows.append((rehashed.values[centres].view(np.int64), doc_ids[row], places))
+    return np.concatenate(windows, axis=1)
 
-    return map_partitions(texts.select("doc_id", "text"), work, "signature long, doc_id long, place long")
+
+def _leaders(windows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document and place of the first window of each signature."""
+    _, doc_ids, places = windows
+    sources = np.minimum.reduceat(doc_ids, starts)
+    is_source = doc_ids == sources.repeat(np.diff(starts, append=len(doc_ids)))
+    return sources, np.minimum.reduceat(np.where(is_source, places, np.iinfo(np.int64).max), starts)
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch, folder: str) -> DataFrame:
     """The windows whose signature another window has too, each with the first of them as its ``leader``."""
-    own, same = F.struct("doc_id", "place"), Window.partitionBy("signature", "slice")
-    slices = hot_slice(texts, lambda some: _windows(some, search), "signature", "doc_id")
-    marks = {"leader": F.min(own).over(same), "is_shared": F.count("*").over(same) > 1}
-    led = _windows(texts, search).withColumn("slice", slices).withColumns(marks)
-    led = stored(led.where("is_shared OR slice IS NOT NULL").drop("is_shared"), folder)
-
-    # There are two hot signatures per shuffle partition at most, which bounds the broadcast.
-    hot = led.where("slice IS NOT NULL").groupBy("signature").agg(F.min("leader").alias("overall"))
+    names = ["signature", "doc_id", "place"], ["source", "source_place"]
+    led = shared_records(texts, partial(_windows, search=search), _leaders, names, 2 * search.hashes / search.shortest)
+    led = stored(led, folder).withColumn("leader", F.expr("struct(source AS doc_id, source_place AS place)"))
+
+    # The number of hot signatures is limited, which bounds the broadcast.
+    hot = led.where("is_hot").groupBy("signature").agg(F.min("leader").alias("overall"))
     return led.join(F.broadcast(hot), "signature", "left").withColumn("leader", F.coalesce("overall", "leader"))
 
 
@@ -125,30 +131,28 @@ def _stretches(shared: DataFrame, search: PassageSearch) -> DataFrame:
     Of the latter, those are ``known`` in which nearly all hash functions follow a leader.
     """
 
-    def of_document(doc_id: int, places: np.ndarray, sources: np.ndarray, source_places: np.ndarray) -> Iterator[tuple]:
+    def work(batch: pa.RecordBatch) -> Iterator[Columns]:
+        doc_ids, windows = batch["doc_id"].to_numpy(), batch["windows"]
+        rows = np.repeat(np.arange(len(batch)), windows.value_lengths().to_numpy())
+        places, sources, source_places = (field.to_numpy() for field in windows.flatten().flatten())
         centres, back, ahead, _ = np.unravel_index(places, _PLACE)
         shifts = np.unravel_index(source_places, _PLACE)[0] - centres
-        starts, ends = centres - back, centres + ahead + 2 - search.shortest
-        for start, end in covered(starts, ends, search.agreeing).tolist():
-            yield doc_id, start, end + search.shortest - 1, None, None, None, False
-        if not (follows := (sources != doc_id) | (source_places != places)).any():
-            return
-        for start, end in covered(starts[follows], ends[follows], search.hashes - search.agreeing + 1).tolist():
-            yield doc_id, start, end + search.shortest - 1, None, None, None, True
-        foreign = np.stack((starts, ends, sources, shifts))[:, sources != doc_id]
-        for stretch in aligned_stretches(*foreign, search.shortest, search.agreeing):
-            yield doc_id, *stretch, False
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for doc_id, windows in zip(batch["doc_id"].to_pylist(), batch["windows"], strict=True):
-                yield from of_document(doc_id, *(field.to_numpy() for field in windows.values.flatten()))
+        spans = np.stack((rows, centres - back, centres + ahead + 2 - search.shortest, sources, shifts))
+        is_foreign = sources != doc_ids[rows]
+        shared = covered(*spans[:3], search.agreeing)
+        known = covered(*spans[:3, is_foreign | (source_places != places)], search.hashes - search.agreeing + 1)
+        for (row, starts, ends), is_known in ((shared, False), (known, True)):
+            no_source = [pa.nulls(len(row))] * 3
+            yield doc_ids[row], starts, ends + search.shortest - 1, *no_source, np.full(len(row), is_known)
+        row, *candidates = aligned_stretches(spans[:, is_foreign], search.shortest, search.agreeing)
+        yield doc_ids[row], *candidates, np.full(len(row), False)
 
     window = F.struct("place", F.col("leader.doc_id").alias("source"), F.col("leader.place").alias("source_place"))
-    gathered = shared.groupBy("doc_id").agg(F.collect_set(window).alias("windows"))
+    dealt = shared.select("doc_id", window.alias("window")).repartition("doc_id")
+    gathered = dealt.groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
     enough = gathered.where(F.size("windows") >= min(search.agreeing, search.hashes - search.agreeing + 1))
     schema = "doc_id long, start long, end long, source long, source_start long, source_end long, known boolean"
-    return map_partitions(enough, lambda batches: as_batches(work(batches)), schema)
+    return map_partitions(enough, lambda batches: chain.from_iterable(map(work, batches)), schema)
 
 
 def _with_excerpts(stretches: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -167,16 +171,21 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame, search: PassageSearch
     return asking.join(excerpts.hint("merge"), "request")
 
 
-def _verify(doc_id: int, text: str, stretches: list[dict], search: PassageSearch) -> tuple[set, list, np.ndarray]:
-    """A text's passages, its loose stretches, and as rows the characters, numbers and digests of unexplained runs."""
-    own, (starts, ends) = text_shingles(text, search.shingle_words), search.characters(text)
+def _verify(
+    doc_id: int, text: str, stretches: list[dict], own: np.ndarray, excerpts: list[np.ndarray], search: PassageSearch
+) -> tuple[set, list, np.ndarray]:
+    """A text's passages, its loose stretches, and as rows the characters, numbers and digests of unexplained runs.
+
+    ``own`` holds the shingles of the text, and ``excerpts`` those of each stretch's excerpt.
+    """
+    starts, ends = search.characters(text)
     is_known, is_shared, is_explained = np.zeros((3, max(len(own) - search.shortest + 1, 0)), bool)
     found = set()
-    for start, end, known, source, excerpt_start, excerpt in map(dict.values, stretches):
+    for stretch, theirs in zip(stretches, excerpts, strict=True):
+        start, end, known, source, excerpt_start, excerpt = stretch.values()
         if source is None:
             (is_known if known else is_shared)[start : end - search.shortest + 1] = True
             continue
-        theirs = text_shingles(excerpt, search.shingle_words)
         passages, is_verbatim = verified_passages(own[start:end], theirs, search.shortest, search.threshold)
         is_explained[start : start + len(is_verbatim)] |= is_verbatim
         their_starts, their_ends = search.characters(excerpt if passages else "") + excerpt_start
@@ -189,16 +198,19 @@ def _verify(doc_id: int, text: str, stretches: list[dict], search: PassageSearch
         found.add((*span, doc_id, starts[their_first], ends[their_after - 1], similarity))
     spans = spanned(is_shared & ~is_explained, search.shortest)
     loose = [(starts[start], text[starts[start] : ends[end - 1]]) for start, end in spans]
-    runs = np.flatnonzero(is_known & ~is_explained)
+    if not len(runs := (is_known & ~is_explained).nonzero()[0]):
+        return found, loose, np.empty((4, 0), np.int64)
     digests = run_digests(own, search.shortest)[runs]
-    return found, loose, np.stack((starts[runs], ends[runs + search.shortest - 1], runs, digests))
+    return found, loose, np.array((starts[runs], ends[runs + search.shortest - 1], runs, digests))
 
 
 def _verify_batch(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[Columns]:
     """Passages, loose stretches and runs without a source, in the same columns."""
     rows, runs = [], []
-    for doc_id, row_hash, text, stretches in as_rows([batch]):
-        found, loose, unexplained = _verify(doc_id, text, stretches, search)
+    texts = shingles(batch["text"], search.shingle_words)
+    excerpts = iter(shingles(batch["stretches"].flatten().field("excerpt").fill_null(""), search.shingle_words))
+    for (doc_id, row_hash, text, stretches), own in zip(as_rows([batch]), texts, strict=True):
+        found, loose, unexplained = _verify(doc_id, text, stretches, own, [next(excerpts) for _ in stretches], search)
         rows += [(doc_id, *passage, row_hash, None, None, None) for passage in found]
         rows += [(doc_id, start, *[None] * 6, row_hash, None, None, excerpt) for start, excerpt in loose]
         runs.append(unexplained)

@@ -11,6 +11,7 @@ from reckonry.llm import passage_variants, queries
 from reckonry.llm.arrays import Ragged, offsets_of
 from reckonry.llm.compact_windows import compact_windows
 from reckonry.llm.passages import PassageSearch, find_repeated_passages, remove_passages
+from reckonry.llm.words import text_shingles
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import Rows, frame, odd_rows, prose, shingle_set, words_of
 
@@ -136,3 +137,14 @@ def test_no_rows_give_no_rows(spark):
 
 def test_no_verbatim_repeat_in_the_sample_is_missed(spark, corpus_dir, corpus_rows):
     assert_sound_and_complete(queries.repeated_passages(spark, corpus_dir).collect(), corpus_rows)
+
+
+def test_holders_of_a_line_just_short_of_a_passage_are_not_verified(monkeypatch):
+    verified, verify = [], passage_variants.verified_passages
+    monkeypatch.setattr(passage_variants, "verified_passages", lambda *pair: verified.append(pair) or verify(*pair))
+    passage = prose(31, 60)
+    texts = [*(around(number, " ".join(passage.split()[:48])) for number in range(40)), around(40, passage)]
+    sources = [(number, 0, text, text_shingles(text, 5)) for number, text in enumerate(texts)]
+    asker = (99, 0, 0, own := around(99, passage), [], text_shingles(own, 5))
+    found = list(passage_variants._meet([asker], sources, PassageSearch()))
+    assert [row[3:5] for row in found] == [(60, 40)] and len(verified) == 1

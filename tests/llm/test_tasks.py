@@ -5,7 +5,7 @@ import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reckonry.llm.tasks import bounded, possibly_among
+from reckonry.llm.tasks import as_rows, bounded, possibly_among
 from reckonry.llm.words import shingles, text_shingles, word_spans
 from tests.llm.corpus import fold, shingle_set, words_of
 
@@ -31,3 +31,9 @@ def test_the_bitmap_passes_all_wanted_rows_and_few_others(spark):
     wanted = spark.range(0, 50_000, 10)
     passed = {row.id for row in possibly_among(spark.range(50_000), wanted).collect()}
     assert set(range(0, 50_000, 10)) <= passed and len(passed) < 5100
+
+
+def test_texts_within_lists_count_towards_the_size_of_a_batch():
+    blocks = [[{"number": number, "text": "word " * 100_000}, {"number": None, "text": None}] for number in range(20)]
+    batches = list(bounded([pa.record_batch({"block": [*blocks, [], None]})]))
+    assert len(batches) > 2 and [block for (block,) in as_rows(batches)] == [*blocks, [], None]
