@@ -23,4 +23,5 @@ def load_until_stopped(store: Store, inbox: str, unwritten: Table = PAYMENTS) ->
         upsert_rows(draft, table, batch, sequence)
 
     with suppress(_Stop):
-        load_deliveries(store, inbox, upsert_or_stop)
+        # A delivery that was read ahead would be lost with the stop, and read again after it.
+        load_deliveries(store, inbox, upsert_or_stop, read_ahead=0)

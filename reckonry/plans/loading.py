@@ -174,8 +174,8 @@ def waiting_deliveries(store: Store, inbox: str) -> list[str]:
     return list(deliveries.values())
 
 
-def load_deliveries(store: Store, inbox: str, upsert: Upsert = upsert_rows) -> Version:
-    """Load the ``waiting_deliveries`` one after the other, each while the next one is already being read.
+def load_deliveries(store: Store, inbox: str, upsert: Upsert = upsert_rows, *, read_ahead: int = 1) -> Version:
+    """Load the ``waiting_deliveries`` one after the other, each while the next ``read_ahead`` are being read.
 
     A rejected delivery does not hold up the later ones. Any other failure does, and the next call starts again at
     that delivery; so does a call after a crash.
@@ -191,7 +191,7 @@ def load_deliveries(store: Store, inbox: str, upsert: Upsert = upsert_rows) -> V
             return lifetimes[number].enter_context(in_background(spark, read, [deliveries[number]]))[0]
 
         def read_and_look_ahead(number: int) -> _Batch:
-            own, *_ = map(reading, range(len(deliveries))[number : number + 2])
+            own, *_ = map(reading, range(len(deliveries))[number : number + 1 + read_ahead])
             return own.result()
 
         for number, delivery in enumerate(deliveries):

@@ -117,6 +117,18 @@ class TestControlledLoad:
         # The customer of the rejected delivery is known by now, but that delivery is not tried again.
         assert loading.load_deliveries(store, str(inbox)) == finished
 
+    def test_the_drill_reads_no_delivery_beyond_its_stop(self, store, tmp_path, monkeypatch):
+        def noting(spark, delivery, table, **options):
+            read.add(delivery.rpartition("/")[2])
+            return read_delivered(spark, delivery, table, **options)
+
+        read = set()
+        monkeypatch.setattr(loading, "read_delivered", noting)
+        for name in "12":
+            write_delivery(tmp_path / "inbox" / name, SOUND)
+        load_until_stopped(store, str(tmp_path / "inbox"))
+        assert read == {"1"}
+
     def test_a_technical_failure_holds_up_later_deliveries_and_is_retried(self, store, tmp_path, monkeypatch):
         def fail(*_):
             raise OSError("disk full")
