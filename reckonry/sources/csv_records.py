@@ -30,7 +30,8 @@ _LARGEST_RECORD_BYTES = 64 << 20
 _SERIAL_BITS = 33
 _SPLIT = "struct<shift: long, first: long, start: long, end: long, is_entered_inside: boolean, is_tangled: boolean>"
 
-_IS_FILLED = "btrim(value, ' \\r') != ''"
+# The comparison settles nearly every line by its first byte.
+_IS_FILLED = "(value >= '!' OR btrim(value, ' \\r') != '')"
 _UNQUOTED = f"""concat(
     replace(regexp_extract(field, r'{_QUOTED_PART}', 1), '""', '"'), regexp_extract(field, r'{_QUOTED_PART}', 2))"""
 _FIELDS = f"""IF(
@@ -38,7 +39,10 @@ _FIELDS = f"""IF(
     transform(
         regexp_extract_all(concat(text, ','), r'({_CLOSED_FIELD}),', 1),
         field -> IF(startswith(field, '"'), {_UNQUOTED}, IF(field = '', NULL, field))),
-    transform(split(text, ','), field -> IF(field = '', NULL, field)))"""
+    IF(
+        contains(concat(',', text, ','), ',,'),
+        transform(split(text, ','), field -> IF(field = '', NULL, field)),
+        split(text, ',')))"""
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,8 @@ from reckonry.sources.csv_files import DIALECT
 
 # Each file is read by one task, so none may grow large.
 _CSV_OPTIONS = DIALECT | {"maxRecordsPerFile": "500000"}
+# An inbox holds all deliveries at once. Compressed files cannot be split, so they are kept shorter.
+_INBOX_OPTIONS = DIALECT | {"maxRecordsPerFile": "200000", "compression": "snappy"}
 
 
 def unpack_as_one_delivery(spark: SparkSession, raw: Mapping[Table, DataFrame], folder: str) -> None:
@@ -38,7 +40,7 @@ def unpack_deliveries(spark: SparkSession, raw: Mapping[Table, DataFrame], folde
 
     def unpack(table: Table) -> None:
         by_date = f"{folder}/{table.name}"
-        raw[table].write.options(**_CSV_OPTIONS).partitionBy("delivery_date").csv(by_date)
+        raw[table].write.options(**_INBOX_OPTIONS).partitionBy("delivery_date").csv(by_date)
         for part in files.list_entries(spark, by_date):
             files.move(spark, part, f"{inbox}/{part.rpartition('=')[2]}/{table.file_name}")
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reckonry.errors import InvalidInput, MissingOutput, StaleDraft
 from reckonry.model import LONG, ORDERS, TARGETS, TEXT, UPLOAD_SCHEMA, schema_of
-from reckonry.plans import uploads
+from reckonry.operators.merging import upsert
+from reckonry.plans import uploads, upserts
 from reckonry.plans.ledger import adopt_ledger, begin_ledger
 from reckonry.plans.upserts import PARTITION_SETTING, upsert_rows
 from reckonry.runtime.scratch import materialize, scratch_folder, scratch_scope, temporary_folder
@@ -109,6 +110,24 @@ class TestUpserts:
         assert not after["01"] and after["02"] == before["02"]
         assert_same_rows(store.current().read("orders"), frame(spark, ORDERS, [*self.ROWS[1:], moved]))
 
+    def test_only_contested_keys_are_merged(self, spark, store, monkeypatch):
+        def counting(current, batch, *others):
+            merged.append((current.count(), batch.count()))
+            return upsert(current, batch, *others)
+
+        merged, added = [], [order(f"N{number}") for number in range(50)]
+        self.upserted(store, stored := [order(f"O{number}") for number in range(50)])
+        monkeypatch.setattr(upserts, "upsert", counting)
+        self.upserted(store, [order("N0", "5"), *added, correction := order("O0", "7")])
+        assert merged == [(1, 3)]
+        assert_same_rows(store.current().read("orders"), frame(spark, ORDERS, [correction, *stored[1:], *added]))
+
+    def test_a_month_of_many_small_files_is_gathered_again(self, spark, store, monkeypatch):
+        monkeypatch.setattr(upserts, "_MOST_SMALL_FILES", 1)
+        rows = [order(f"O{number}") for number in range(3)]
+        assert [len(self.upserted(store, [row])["01"]) for row in rows] == [1, 2, 1]
+        assert_same_rows(store.current().read("orders"), frame(spark, ORDERS, rows))
+
     @pytest.mark.parametrize("partitions", [[], ["order_date"]])
     def test_an_adopted_table_is_never_changed_and_ends_up_in_months(self, spark, store, tmp_path, partitions):
         frame(spark, ORDERS, self.ROWS).write.partitionBy(*partitions).parquet(source := str(tmp_path / "source"))
