@@ -11,7 +11,7 @@ from reckonry.model import ORDERS
 from reckonry.operators.calendar import broadcast_calendar
 from reckonry.operators.constraints import sound_rows
 from reckonry.operators.issues import MISMATCH, UNPAID
-from reckonry.operators.joins import lookup_join
+from reckonry.operators.joins import lookup_join, sift
 from reckonry.operators.keys import duplicate_keys
 from reckonry.operators.merging import latest
 from reckonry.operators.ordering import with_previous
@@ -84,10 +84,21 @@ def revenue_restatements(stored: DataFrame, figures: DataFrame, corrections: Dat
 
 
 def _validity(stored: DataFrame, corrections: DataFrame, key: str) -> DataFrame:
-    """Each key's version per delivery, valid ``since`` that delivery and ``until`` the one that replaces it."""
-    versions = latest(corrections, [key, "delivery_date"]).unionByName(stored, allowMissingColumns=True)
-    dated = versions.select(*stored.columns, F.coalesce("delivery_date", date_literal(date.min)).alias("since"))
-    return dated.withColumn("until", F.lead("since").over(Window.partitionBy(key).orderBy("since")))
+    """Each key's version per delivery, valid ``since`` that delivery and ``until`` the one that replaces it.
+
+    Most keys have one version. The others are found from the keys alone, and only their rows are shuffled.
+    """
+
+    def dated(versions: DataFrame) -> DataFrame:
+        return versions.select(*stored.columns, F.coalesce("delivery_date", date_literal(date.min)).alias("since"))
+
+    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(corrections, allowMissingColumns=True)
+    rows = materialize(rows, compression="zstd")
+    rivals, single = sift(rows, materialize(duplicate_keys(rows, key).select(key)))
+    delivered = latest(rivals.where("is_stored IS NULL"), [key, "delivery_date"])
+    until = F.lead("since").over(Window.partitionBy(key).orderBy("since"))
+    revised = materialize(dated(delivered.union(rivals.where("is_stored"))).withColumn("until", until))
+    return revised.unionByName(dated(single), allowMissingColumns=True)
 
 
 def issue_lifecycle(
@@ -105,8 +116,8 @@ def issue_lifecycle(
     def validity(stored: DataFrame, corrections: DataFrame, key: str, *facts: Column | str) -> DataFrame:
         return _validity(stored.select(key, *facts), corrections.select(key, *facts, "line_id", "delivery_date"), key)
 
-    due = materialize(validity(orders, order_corrections, "order_id", net().alias("net")))
-    paid = materialize(validity(payments, payment_corrections, "payment_id", "order_id", "payment_amount"))
+    due = validity(orders, order_corrections, "order_id", net().alias("net"))
+    paid = validity(payments, payment_corrections, "payment_id", "order_id", "payment_amount")
     both_since, both_until = F.greatest("since", "due_since"), F.least("until", "due_until")
     differing = lookup_join(
         paid,
