@@ -1,6 +1,7 @@
 """Where revenue comes from, and what explains its changes."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from reckonry.runtime.scratch import materialize
 
 DIMENSIONS = ("region", "segment", "product_category")
 
+_CUBE_ROWS_PER_TASK = 250_000
+
 
 def customer_sales(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """``order_values`` with the columns of the customer. By default, orders without a customer drop out."""
@@ -121,31 +124,39 @@ def revenue_cube(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``rolled_up`` adds 8, 4, 2 and 1 for each of these columns that a row sums over.
 
-    A customer has one region and one segment, so buyers add up across those two. Only the four subsets of month
-    and category are therefore counted customer by customer; the other twelve are sums of their results.
+    A customer has one region and one segment, so buyers add up across those two. For each subset of month and
+    category, a customer's first row is marked and the marks are counted. The number of tasks follows the number of
+    rows, so the memory of one does not grow, and the calendar and the categories bound the rows of one customer.
     """
-    sales = customer_sales(orders, customers).withColumn("month_start", month_of("order_date"))
-    buyer, varying = ["customer_id", "region", "segment"], ["month_start", "product_category"]
-    sums = [total("discount").alias("discount"), total("revenue").alias("revenue")]
-
-    def subsets(fixed: list[str], first: str, second: str) -> list[list[str]]:
-        return [fixed + extra for extra in ([first, second], [first], [second], [])]
-
-    per_buyer = sales.groupingSets(subsets(buyer, *varying), *buyer, *varying).agg(
-        (F.grouping("month_start") * 8 + F.grouping("product_category")).alias("level"),
-        F.count("*").alias("orders"),
-        total("discount_amount").alias("discount"),
-        total("net_revenue").alias("revenue"),
-    )
-    fixed = ["level", *varying]
-    cells = per_buyer.groupBy(*fixed, "region", "segment").agg(
-        F.sum("orders").alias("orders"), F.count("*").alias("customers"), *sums
-    )
-    cube = cells.groupingSets(subsets(fixed, "region", "segment"), *fixed, "region", "segment").agg(
-        (F.col("level") + F.grouping("region") * 4 + F.grouping("segment") * 2).alias("rolled_up"),
-        F.sum("orders").alias("orders"),
-        F.sum("customers").alias("customers"),
-        *sums,
+    needed = ceil((orders.count() + customers.count()) / _CUBE_ROWS_PER_TASK)
+    tasks = max(needed, orders.sparkSession.sparkContext.defaultParallelism)
+    day = "customer_id", "order_date", "product_category"
+    daily = order_values(orders).repartition(tasks, *day).groupBy(*day)
+    daily = daily.agg(
+        F.count("*").alias("orders"), total("discount_amount").alias("discount"), total("net_revenue").alias("revenue")
+    )
+    sales = daily.repartition(tasks, "customer_id").join(
+        customers.repartition(tasks, "customer_id").hint("shuffle_hash"), "customer_id"
+    )
+
+    def is_first(subset: list[str], order: list[str]) -> Column:
+        own, in_order = F.struct("customer_id", *subset), Window.partitionBy("customer_id", "region", "segment")
+        return ~own.eqNullSafe(F.lag(own).over(in_order.orderBy(*order)))
+
+    both, category = ["month_start", "product_category"], ["product_category"]
+    levels = {0: (both, both), 1: (["month_start"], both), 9: ([], both), 8: (category, category)}
+    marks = {level: is_first(subset, order) for level, (subset, order) in levels.items()}
+    sums = F.sum("orders").alias("orders"), total("discount").alias("discount"), total("revenue").alias("revenue")
+    cells = (
+        sales.withColumn("month_start", month_of("order_date"))
+        .withColumns({f"first_{level}": mark for level, mark in marks.items()})
+        .groupBy("month_start", *DIMENSIONS)
+        .agg(*sums, *(F.count_if(f"first_{level}").alias(f"buyers_{level}") for level in marks))
+    )
+    own_level = F.grouping("month_start") * 8 + F.grouping("product_category")
+    buyers = F.coalesce(*(F.when(own_level == level, F.sum(f"buyers_{level}")) for level in marks))
+    cube = cells.cube("month_start", *DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("rolled_up"), buyers.alias("customers"), *sums
     )
     return cube.select("rolled_up", "month_start", *DIMENSIONS, "orders", "customers", "discount", "revenue")
 
