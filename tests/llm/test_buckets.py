@@ -18,6 +18,7 @@ def test_shared_keys_are_counted_whole_and_a_hot_one_in_many_buckets(spark, monk
 
     monkeypatch.setattr(buckets, "_BUCKET_RECORDS", 100)
     docs = frame(spark, [(number, f"-1 {number // 2} {number + 1000}") for number in range(600)])
+    docs = docs.select("doc_id", "text")
     found = buckets.shared_records(docs, records_of, sizes_of, (["key", "doc_id"], ["size"]), per_word=1).collect()
     assert sorted(tuple(row) for row in found if row.key != -1) == [(n // 2, n, 2, False) for n in range(600)]
     hot = [row for row in found if row.is_hot]

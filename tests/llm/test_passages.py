@@ -142,7 +142,7 @@ def test_no_verbatim_repeat_in_the_sample_is_missed(spark, corpus_dir, corpus_ro
 def test_holders_of_a_line_just_short_of_a_passage_are_not_verified(monkeypatch):
     verified, verify = [], passage_variants.verified_passages
     monkeypatch.setattr(passage_variants, "verified_passages", lambda *pair: verified.append(pair) or verify(*pair))
-    passage = prose(31, 60)
+    passage = prose(10**7, 60)
     texts = [*(around(number, " ".join(passage.split()[:48])) for number in range(40)), around(40, passage)]
     sources = [(number, 0, text, text_shingles(text, 5)) for number, text in enumerate(texts)]
     asker = (99, 0, 0, own := around(99, passage), [], text_shingles(own, 5))
