@@ -30,20 +30,26 @@ _TEXT = ["doc_id", "text_hash"]
 
 
 def _postings(loose: DataFrame, search: "PassageSearch", folder: str) -> DataFrame:
-    """Each place of a shingle that several documents have, with the number of its ``holders`` and the first id."""
+    """One row per stretch and shingle that several documents have, however often the stretch ``repeats`` it.
+
+    ``number`` is its first place there, ``holders`` counts its places in all stretches, and ``first_id`` has it first.
+    """
 
     def places_of(batch: pa.RecordBatch) -> np.ndarray:
         hashes = shingles(batch["text"], search.shingle_words)
-        row = hashes.row_numbers
+        order, is_first = hashes.values.argsort(kind="stable"), np.ones(len(hashes.values), bool)
+        values, rows = hashes.values[order].view(np.int64), hashes.row_numbers[order]
+        is_first[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
+        row, repeats = rows[is_first], np.diff(np.flatnonzero(is_first), append=len(order))
         doc_ids, stretches = (batch[name].to_numpy()[row] for name in ("doc_id", "stretch"))
-        return np.stack((hashes.values.view(np.int64), doc_ids, stretches, np.arange(len(row)) - hashes.offsets[row]))
+        return np.stack((values[is_first], doc_ids, stretches, order[is_first] - hashes.offsets[row], repeats))
 
     def holders_of(places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         extremes = (extreme.reduceat(places[1], starts) for extreme in (np.minimum, np.maximum))
-        return np.diff(starts, append=places.shape[1]), *extremes
+        return np.add.reduceat(places[4], starts), *extremes
 
-    fields = ["shingle", "doc_id", "stretch", "number"]
-    measures = {"holders": F.count("*"), "first_id": F.min("doc_id"), "last_id": F.max("doc_id")}
+    fields = ["shingle", "doc_id", "stretch", "number", "repeats"]
+    measures = {"holders": F.sum("repeats"), "first_id": F.min("doc_id"), "last_id": F.max("doc_id")}
     texts = loose.select("doc_id", "stretch", F.col("excerpt").alias("text"))
     places = shared_records(texts, places_of, holders_of, (fields, list(measures)), per_word=1)
     places = stored(places.where("is_hot OR first_id < last_id"), folder)
@@ -92,12 +98,17 @@ def _surroundings(excerpt: str, places: np.ndarray, probes: Iterable, search: "P
 def _askers(loose: DataFrame, postings: DataFrame, passages: DataFrame, search: "PassageSearch") -> DataFrame:
     """Each probe with its surroundings, and the spans of the passages that reach into them."""
 
-    def ask(doc_id: int, row_hash: int, offset: int, excerpt: str, known: list, spans: list | None) -> Iterator[tuple]:
+    def ask(
+        doc_id: int, row_hash: int, offset: int, excerpt: str, known: list, known_places: int, spans: list | None
+    ) -> Iterator[tuple]:
         if any(start <= offset and offset + len(excerpt) <= end for start, end in map(dict.values, spans or [])):
             return
         places, (numbers, counts) = search.characters(excerpt), np.array(known).reshape(-1, 2).T
         holders = np.zeros(places.shape[1], np.int64)
         holders[numbers] = counts
+        if known_places > len(numbers):
+            kinds = np.unique_all(text_shingles(excerpt, search.shingle_words))
+            holders = holders[kinds.indices[kinds.inverse_indices]]
         is_missing = (holders > 0) & _is_outside(*(places + offset), spans or [])
         if not is_missing.any() or not (chosen := _probes(holders, is_missing, search).tolist()):
             return
@@ -109,28 +120,33 @@ def _askers(loose: DataFrame, postings: DataFrame, passages: DataFrame, search:
 
     # The postings of a stretch are scattered, so gathering them before the shuffle would only sort them twice.
     earlier = postings.where("first_id < doc_id").repartition("stretch").groupBy("stretch")
-    known = earlier.agg(F.flatten(F.collect_list(F.array("number", "holders"))).alias("known"))
-    known = known.where(F.size("known") >= 2 * search.fewest_shared)
+    pairs = F.flatten(F.collect_list(F.array("number", "holders")))
+    known = earlier.agg(pairs.alias("known"), F.sum("repeats").alias("known_places"))
+    known = known.where(F.col("known_places") >= search.fewest_shared)
     spans = passages.groupBy(_TEXT).agg(F.collect_set(F.struct("char_start", "char_end")).alias("spans"))
     asking = loose.join(known.hint("merge"), "stretch").join(spans, _TEXT, "left")
     schema = (
         "shingle long, doc_id long, text_hash long, start long, text string, "
         "spans array<struct<char_start: long, char_end: long>>"
     )
-    return flat_map(asking.select(*_TEXT, "char_start", "excerpt", "known", "spans"), ask, schema)
+    return flat_map(asking.select(*_TEXT, "char_start", "excerpt", "known", "known_places", "spans"), ask, schema)
 
 
-def _sources(loose: DataFrame, postings: DataFrame, probes: DataFrame, search: "PassageSearch") -> DataFrame:
+def _sources(
+    loose: DataFrame, postings: DataFrame, probes: DataFrame, search: "PassageSearch", folder: str
+) -> DataFrame:
     """The distinct surroundings of each probe before its ``last_asker``, each with its first holder."""
 
-    def offer(doc_id: int, offset: int, excerpt: str, wanted: list[dict]) -> Iterator[tuple]:
-        places = search.characters(excerpt)
-        for shingle, start, text in _surroundings(excerpt, places, map(dict.values, wanted), search):
+    def offer(doc_id: int, offset: int, excerpt: str, wanted: list[int]) -> Iterator[tuple]:
+        own, sought = text_shingles(excerpt, search.shingle_words).view(np.int64).tolist(), set(wanted)
+        held = ((shingle, number) for number, shingle in enumerate(own) if shingle in sought)
+        for shingle, start, text in _surroundings(excerpt, search.characters(excerpt), held, search):
             yield shingle, doc_id, offset + start, text
 
-    postings = possibly_among(postings, probes.select("shingle"))
+    # The join reads its rows twice, first to find the hot probes, so they are sifted once and stored.
+    postings = stored(possibly_among(postings.select("shingle", "doc_id", "stretch"), probes.select("shingle")), folder)
     wanted = lookup_join(postings, probes, "shingle", where=F.expr("doc_id < last_asker"), spread_by="stretch")
-    wanted = wanted.groupBy("stretch").agg(F.collect_list(F.struct("shingle", "number")).alias("wanted"))
+    wanted = wanted.groupBy("stretch").agg(F.collect_list("shingle").alias("wanted"))
     asked = loose.join(wanted.hint("merge"), "stretch").select("doc_id", "char_start", "excerpt", "wanted")
     offers = flat_map(asked, offer, "shingle long, doc_id long, start long, text string")
     firsts = offers.groupBy("shingle", "text").agg(F.min(F.struct("doc_id", "start")).alias("first"))
@@ -237,6 +253,6 @@ def variant_passages(loose: DataFrame, passages: DataFrame, search: "PassageSear
     postings, schema = _postings(loose, search, folder), passages.schema.toNullable().toDDL()
     askers = stored(_askers(loose, postings, passages, search), folder)
     probes = stored(askers.groupBy("shingle").agg(F.max("doc_id").alias("last_asker")), folder)
-    blocks = _blocks(askers, stored(_sources(loose, postings, probes, search), folder), folder)
+    blocks = _blocks(askers, stored(_sources(loose, postings, probes, search, folder), folder), folder)
     found = map_partitions(blocks, lambda batches: as_batches(_meet_blocks(batches, search)), schema)
     return flat_map(found.groupBy(_TEXT).agg(F.collect_set(F.struct("*"))).drop(*_TEXT), _widest, schema)

@@ -12,6 +12,7 @@ from reckonry.llm.arrays import Ragged, offsets_of
 from reckonry.llm.compact_windows import compact_windows
 from reckonry.llm.passages import PassageSearch, find_repeated_passages, remove_passages
 from reckonry.llm.words import text_shingles
+from reckonry.operators.joins import lookup_join
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import Rows, frame, odd_rows, prose, shingle_set, words_of
 
@@ -148,3 +149,22 @@ def test_holders_of_a_line_just_short_of_a_passage_are_not_verified(monkeypatch)
     asker = (99, 0, 0, own := around(99, passage), [], text_shingles(own, 5))
     found = list(passage_variants._meet([asker], sources, PassageSearch()))
     assert [row[3:5] for row in found] == [(60, 40)] and len(verified) == 1
+
+
+def test_a_stretch_is_looked_up_once_per_shingle_however_often_it_repeats_it(strained_spark, tmp_path, monkeypatch):
+    def noting(rows, *others, **options):
+        joined.append(rows)
+        return lookup_join(rows, *others, **options)
+
+    joined = []
+    monkeypatch.setattr(passage_variants, "lookup_join", noting)
+    # The stammering texts are made up for this test.
+    text = "repeat('tick tock ', 100 + int(id)) AS excerpt"
+    loose = strained_spark.range(5).selectExpr("id stretch", "id doc_id", "id text_hash", "0L char_start", text)
+    names = "doc_id", "char_start", "char_end", "n_words", "source_doc_id", "source_start", "source_end"
+    none = loose.limit(0).selectExpr(*(f"0L AS {name}" for name in names), "0D AS similarity", "text_hash")
+    found = passage_variants.variant_passages(loose, none, PassageSearch(), str(tmp_path))
+    expected = [(number, 200 + 2 * number, 0) for number in range(1, 5)]
+    assert_same_rows(found.select("doc_id", "n_words", "source_doc_id"), expected)
+    assert joined[0].count() <= 5 * 2
+    assert "Join" not in str(joined[0]._jdf.queryExecution().optimizedPlan())
