@@ -4,6 +4,8 @@ Each stage takes what the one before it kept, and all but the last return docume
 A null text counts as empty and stays null, long texts are handled whole, nulls in other columns and extra columns
 pass through, and no rows give no rows.
 
+The stages share their executors, so those that run Python leave the session set to small Arrow batches.
+
 Run it with ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
 """
 
@@ -18,6 +20,7 @@ from reckonry.llm.jaccard_join import drop_near_duplicates
 from reckonry.llm.queries import packing_plan, read_documents, toxicity_model
 from reckonry.llm.secret_examples import starter_findings
 from reckonry.llm.secret_scan import redact_secrets, train_forest
+from reckonry.llm.tasks import hand_over_small_batches
 from reckonry.llm.toxicity import drop_toxic
 from reckonry.runtime import files
 from reckonry.runtime.scratch import scratch_folder
@@ -26,16 +29,19 @@ from reckonry.runtime.session import build_session
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model from the folder's ``labels`` rejects. Without a toxic label, all stay."""
+    hand_over_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A-Z, keep one row: that with the largest id."""
+    hand_over_small_batches(spark)
     return drop_exact_duplicates(docs, fold_case=True, keep_largest=True)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a similarity of 0.8 or more on five-word shingles, keep one row: that with the smallest id."""
+    hand_over_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -47,6 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 2048. The result has one row per piece, with its token ``ids``."""
+    hand_over_small_batches(spark)
     return packing_plan(docs)
 
 

@@ -3,7 +3,7 @@
 Only a document longer than a sequence is cut. A piece that fills a sequence needs no search. The others are dealt at
 random into *shards* of a few thousand, each a packing problem of its own with the same mix of lengths. Several
 islands work on each shard in separate tasks, and between epochs a shuffle carries every island's best packing to the
-next island of a ring. Islands see lengths only; the pieces themselves are shuffled once, to meet the winner.
+next island of a ring. The search sees lengths only; the pieces themselves are shuffled once, to meet their places.
 """
 
 from dataclasses import dataclass
@@ -127,15 +127,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
     is_full = F.col("length") == capacity
     numbered, measured = stored_measured(numbered, None, short=F.count_if(~is_full))
     shards = max(1, -(-measured.get("short", 0) // search.shard_pieces))
-    short = numbered.where(~is_full).withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
+    short = numbered.where(~is_full).drop("row").withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
 
     winners = _best_packings(short, capacity, search, min(shuffle_partitions(spark), 2 * shards * search.islands))
     winners = winners.select(F.col("shard").alias("solved"), "packing")
     schema = StructType(short.schema.fields[:]).add("bin", "integer").add("offset", "long")
     placed = short.groupBy("shard").cogroup(winners.groupBy("solved")).applyInArrow(_place, schema)
     even_id, odd_id = 2 * (F.col("shard") + F.col("bin").cast("long") * shards), 2 * F.col("serial") + 1
-    alone = numbered.where(is_full).select("row.*", odd_id, F.lit(0))
-    return placed.select("row.*", even_id.alias("sequence_id"), "offset").union(alone)
+    # The places are narrow. Hashing them lets the rows stream past, where a sort would gather the rows in memory.
+    places = placed.select("serial", even_id.alias("sequence_id"), "offset").hint("shuffle_hash")
+    sharing = numbered.where(~is_full).join(places, "serial").select("row.*", "sequence_id", "offset")
+    return sharing.union(numbered.where(is_full).select("row.*", odd_id, F.lit(0)))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

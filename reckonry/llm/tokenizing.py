@@ -8,16 +8,18 @@ has seen before, so only a few in a hundred have to go through the tokenizer.
 import json
 import os
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reckonry.llm.arrays import TOKEN_ID, Ragged, offsets_of
+from reckonry.llm.words import hash_strings
 from reckonry.runtime import files
 
 _REMEMBERED_CHUNKS = 600_000
@@ -58,28 +60,61 @@ def _starts_chunk(utf8: np.ndarray) -> np.ndarray:
     return is_cut
 
 
+class _Memory:
+    """Chunks and their ids in flat arrays, which take a fraction of the room of a dictionary.
+
+    A hash only says where to look. A chunk counts as known if it equals the one that stands there.
+    """
+
+    def __init__(self) -> None:
+        self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def recall(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, or null if it is not known."""
+        if not len(self._chunks):
+            return pa.nulls(len(chunks), self._ids.type)
+        places = self._places.take(np.searchsorted(self._hashes, hash_strings(chunks)), mode="clip")
+        is_other = pc.not_equal(self._chunks.take(places), chunks).to_numpy(zero_copy_only=False)
+        return self._ids.take(pa.array(places, mask=is_other))
+
+    def learn(self, chunks: pa.Array, ids: pa.Array) -> None:
+        """Add the short ones of some new, distinct chunks, as far as there is room."""
+        is_short = pc.utf8_length(chunks).to_numpy() <= _LONGEST_REMEMBERED
+        if not len(kept := np.flatnonzero(is_short)[: _REMEMBERED_CHUNKS - len(self._chunks)]):
+            return
+        order = np.argsort(hashes := hash_strings(chunks.take(kept)))
+        gaps = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, len(self._chunks) + order)
+        self._chunks = pa.concat_arrays([self._chunks, chunks.take(kept)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk, or whole unless ``cuts`` is set, and remembers a bounded number of chunks."""
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]], cuts: bool):
         self._encode_chunks, self._cuts = encode_chunks, cuts
-        self._known: dict[str, bytes] = {}
+        self._known = _Memory()
         self._misses = 0
 
-    def _ids_of(self, chunks: list[str]) -> list[bytes]:
+    def _encoded(self, chunks: pa.Array) -> Iterator[bytes]:
+        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
+            some = chunks[first : first + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            yield from (array("I", ids).tobytes() for ids in self._encode_chunks(some))
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
         if self._misses > _MISSES_PER_RENEWAL:
-            self._known, self._misses = {}, 0
-        known = self._known
-        found = list(map(known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
+            self._known, self._misses = _Memory(), 0
+        found = self._known.recall(chunks)
+        if not found.null_count:
+            return found
+        missing = chunks.filter(found.is_null())
         self._misses += len(missing)
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[first : first + _CHUNKS_PER_CALL]
-            for place, ids in zip(places, self._encode_chunks([chunks[place] for place in places]), strict=True):
-                found[place] = array("I", ids).tobytes()
-                if len(known) < _REMEMBERED_CHUNKS and len(chunks[place]) <= _LONGEST_REMEMBERED:
-                    known[chunks[place]] = found[place]
-        return found
+        ids = pa.array(self._encoded(missing), found.type)
+        self._known.learn(missing, ids)
+        return pc.replace_with_mask(found, found.is_null(), ids)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
@@ -88,8 +123,7 @@ class ChunkEncoder:
         is_cut[utf8.offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Ragged(utf8.values, cuts).to_arrow(pa.large_string()).dictionary_encode()
-        distinct = pa.array(self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids = Ragged.from_arrow(distinct.take(chunks.indices), TOKEN_ID)
+        ids = Ragged.from_arrow(self._ids_of(chunks.dictionary).take(chunks.indices), TOKEN_ID)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, utf8.offsets)])
 
 

@@ -1,5 +1,6 @@
 """Cutting, the genetic search, and the laws of a packing."""
 
+import re
 import zlib
 from collections import defaultdict
 
@@ -82,6 +83,13 @@ def test_other_columns_are_carried_whatever_their_names(spark):
     assert len(sequences_of(packed.collect(), 10)) == 3
 
 
+def test_what_the_pieces_carry_is_neither_sorted_nor_sent_to_python(strained_spark, capsys):
+    pieces = strained_spark.createDataFrame([(3, b"abc"), (7, b"defghij")], "length long, ids binary")
+    pack_pieces(pieces, 10).explain("formatted")
+    inputs = re.findall(r"^\(\d+\) (?:Sort|\w+InArrow)\n((?:.+\n)+)", capsys.readouterr().out, re.MULTILINE)
+    assert inputs and not re.search(r"\b(row|ids)#", "".join(inputs))
+
+
 def test_a_piece_that_is_too_long_is_refused(spark):
     with pytest.raises(Exception, match="fits no sequence"):
         pack_pieces(spark.createDataFrame([(11,)], "length long"), 10)

@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end. The insults and the credential are made up for the test."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,16 @@ def test_each_stage_does_its_part_and_no_more(spark, tmp_path, monkeypatch):
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")), packed)
 
 
+def test_a_stage_has_its_texts_sent_to_python_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    docs = session.range(0, 200, 1, 1).selectExpr("id AS doc_id", "concat(id, repeat(' word', 10000)) AS text")
+    corpus_pipeline.remove_exact_copies(session, docs, str(tmp_path))
+    assert max(row.size for row in docs.mapInArrow(sizes, "size long").collect()) < 2 << 20
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

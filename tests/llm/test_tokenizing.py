@@ -4,10 +4,12 @@ import base64
 import hashlib
 import os
 import re
+import tracemalloc
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -17,10 +19,10 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reckonry.llm import byte_bpe, queries
+from reckonry.llm import byte_bpe, queries, tokenizing
 from reckonry.llm.queries import RANKS, TOKENIZER
 from reckonry.llm.token_counts import RULES, count_by_field, count_by_section, count_by_span
-from reckonry.llm.tokenizing import text_encoder
+from reckonry.llm.tokenizing import ChunkEncoder, text_encoder
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import as_bytes, frame, odd_rows, token_ids, tokenizer
 
@@ -47,6 +49,28 @@ def test_chunks_give_the_ids_and_offsets_of_the_whole_text(texts):
     assert spans == tokenizer().encode(texts[0], add_special_tokens=False).offsets
 
 
+def test_a_remembered_chunk_takes_little_more_room_than_its_text_and_ids():
+    def by_length(chunks):
+        calls.append(len(chunks))
+        return [[len(chunk)] for chunk in chunks]
+
+    calls, words = [], pa.array([f"word{number}" for number in range(50_000)])
+    encoder, arrow_bytes = ChunkEncoder(by_length, cuts=False), pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(words)
+    python_bytes, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert python_bytes + pa.total_allocated_bytes() - arrow_bytes < 60 * len(words)
+    assert encoder.encode(words).values.tolist() == list(map(len, words.to_pylist())) and sum(calls) == len(words)
+
+
+def test_chunks_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "hash_strings", lambda chunks: np.zeros(len(chunks), np.uint64))
+    encoder = ChunkEncoder(lambda chunks: [list(chunk.encode()) for chunk in chunks], cuts=True)
+    for text in "one two three", "", f"three two one {'long' * 20}", "one":
+        assert encoder.encode(pa.array([text])).values.tolist() == list(text.encode())
+
+
 @pytest.mark.parametrize(
     ("ranks", "pattern"),
     [(RANKS, byte_bpe.SPLIT_PATTERN), ("byte_bpe_multi_50k.tiktoken", byte_bpe.SPLIT_PATTERN), (RANKS, r"\S+ ?|\s")],
