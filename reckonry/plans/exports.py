@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 
 from reckonry.model import DATE, FRACTION, LONG, MONEY, PERCENT, TARGETS, TEXT, schema_of
-from reckonry.operators.issues import ISSUE_ORDER, kpis_and_issues
+from reckonry.operators.issues import ISSUE_ORDER, Reconcile, kpis_and_issues
 from reckonry.operators.targets import TARGET_FACTOR, TARGET_RATE, derive_targets
 from reckonry.runtime.scratch import temporary_folder
 from reckonry.runtime.session import together
@@ -35,11 +35,13 @@ def export_quality_issues(draft: Draft, issues: DataFrame) -> int:
     return write_csv(issues, draft.new_folder(ISSUE_EXPORT), ISSUE_ORDER)
 
 
-def export_ledger(draft: Draft, orders: DataFrame, payments: DataFrame) -> tuple[int, int]:
+def export_ledger(
+    draft: Draft, orders: DataFrame, payments: DataFrame, reconcile: Reconcile = kpis_and_issues
+) -> tuple[int, int]:
     """Write a ledger's KPIs by attempt and its issues, and return the numbers of days and of issues."""
     spark = draft.store.spark
     with temporary_folder(spark, "export") as scratch:
-        kpis, issues = kpis_and_issues(orders, payments, scratch)
+        kpis, issues = reconcile(orders, payments, scratch)
         day_count, issue_count = together(
             spark, lambda: export_daily_kpis(draft, kpis), lambda: export_quality_issues(draft, issues)
         )

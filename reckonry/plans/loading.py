@@ -20,11 +20,12 @@ from reckonry.errors import InvalidInput
 from reckonry.model import ORDERS, PAYMENTS, RUN_EVENT_SCHEMA, TABLES, TEXT, Table, schema_of
 from reckonry.operators.audit import run_history
 from reckonry.operators.constraints import as_typed, screen
-from reckonry.operators.joins import unmatched
+from reckonry.operators.issues import Reconcile, kpis_and_issues
+from reckonry.operators.joins import fits_broadcast, sift, unmatched
 from reckonry.operators.keys import unknown_references
 from reckonry.plans.exports import export_ledger
 from reckonry.plans.ledger import begin_ledger, commit_ledger
-from reckonry.plans.upserts import upsert_rows
+from reckonry.plans.upserts import parquet_options, upsert_rows
 from reckonry.runtime import files
 from reckonry.runtime.scratch import materialize, materialize_measured, temporary_folder
 from reckonry.runtime.session import concurrently, in_background, no_rows, together
@@ -32,6 +33,7 @@ from reckonry.sources.csv_files import read_delivered
 from reckonry.sources.store import Draft, Store, Version
 
 _LOG_SCHEMA = StructType([*RUN_EVENT_SCHEMA, *schema_of(delivery=TEXT, is_settled=BooleanType())])
+_ROOTS = [table for table in TABLES if not table.parent]
 _CHILDREN = [table for table in TABLES if table.parent]
 
 # Writes a batch into one table of a draft, like ``upsert_rows``.
@@ -79,20 +81,31 @@ def _reject_if_any(problems: Iterable[str | None]) -> None:
         raise InvalidInput(message)
 
 
-def _read_batch(spark: SparkSession, delivery: str, scratch: str) -> _Batch:
-    """Type the delivery and check its fields. It is stored first, so that what is loaded is what was checked."""
+def _faults(screened: DataFrame) -> DataFrame:
+    return screened.select("line_id", "reason").dropna(subset="reason")
+
 
-    def read(table: Table) -> tuple[DataFrame, str | None]:
-        raw = read_delivered(spark, delivery, table, scratch=scratch)
-        rows, faults = materialize_measured(as_typed(screen(raw, table), table), scratch, count=F.count("reason"))
-        if not faults["count"]:
-            return rows, None
-        line, reason = rows.select("line_id", "reason").dropna(subset="reason").orderBy("line_id").first()
-        return rows, f"{table.file_name}: {faults['count']} rows break a field rule, first line {line} ({reason})"
+def _read_batch(spark: SparkSession, delivery: str, scratch: str) -> _Batch:
+    """Type the delivery and check its fields. It is stored first, so that what is loaded is what was checked.
 
-    tables, problems = zip(*concurrently(spark, read, TABLES), strict=True)
-    _reject_if_any(problems)
-    typed = dict(zip(TABLES, tables, strict=True))
+    The tables without a parent are the small ones and go first. Once they have a fault, nothing will be loaded:
+    the others are still checked in full, but only their faults are stored.
+    """
+    read = partial(read_delivered, spark, delivery, scratch=scratch)
+    raw = dict(zip(TABLES, concurrently(spark, read, TABLES), strict=True))
+    typed, problems = {}, {}
+
+    def check(table: Table, is_rejected: bool) -> None:
+        rows = as_typed(screen(raw[table], table), table)
+        kept = _faults(rows) if is_rejected else rows
+        typed[table], faults = materialize_measured(kept, scratch, parquet_options(table), count=F.count("reason"))
+        if count := faults["count"]:
+            line, reason = _faults(typed[table]).orderBy("line_id").first()
+            problems[table] = f"{table.file_name}: {count} rows break a field rule, first line {line} ({reason})"
+
+    for tables in (_ROOTS, _CHILDREN):
+        concurrently(spark, partial(check, is_rejected=bool(problems)), tables)
+    _reject_if_any(map(problems.get, TABLES))
 
     def outside_references(child: Table) -> DataFrame:
         return materialize(unknown_references(typed[child], child.parent.key, typed[child.parent]), scratch)
@@ -104,30 +117,39 @@ def _check_references(draft: Draft, batch: _Batch) -> None:
     def check(child: Table) -> str | None:
         # The wanted keys are stored, so Spark knows their size and can scan the ledger without shuffling it.
         parent, key, wanted = child.parent, child.parent.key, batch.outside_references[child]
-        unknown = unmatched(wanted, draft.read(parent.name).join(wanted, key, "left_semi"), key)
+        stored = draft.read(parent.name)
+        if not fits_broadcast(wanted):
+            stored, _ = sift(stored, wanted.select(key))
+        unknown = unmatched(wanted, stored.join(wanted, key, "left_semi"), key)
         count, example = unknown.agg(F.sum("count"), F.min(key)).first()
         return f"{child.file_name}: {count} rows name unknown {parent.name}, such as {example}" if count else None
 
     _reject_if_any(concurrently(draft.store.spark, check, _CHILDREN))
 
 
-def _load_and_export(draft: Draft, batch: _Batch, upsert: Upsert) -> dict[str, int]:
+def _load_and_export(draft: Draft, batch: _Batch, upsert: Upsert, reconcile: Reconcile) -> dict[str, int]:
     spark = draft.store.spark
     _check_references(draft, batch)
     concurrently(spark, lambda table: upsert(draft, table, batch.rows[table], "line_id"), TABLES)
     orders, payments = draft.read(ORDERS.name), draft.read(PAYMENTS.name)
     order_count, payment_count, (_, issue_count) = together(
-        spark, orders.count, payments.count, lambda: export_ledger(draft, orders, payments)
+        spark, orders.count, payments.count, lambda: export_ledger(draft, orders, payments, reconcile)
     )
     return {"orders_loaded": order_count, "payments_loaded": payment_count, "issues_exported": issue_count}
 
 
-def _run(store: Store, delivery_name: str, read_batch: Callable[[], _Batch], upsert: Upsert = upsert_rows) -> Run:
+def _run(
+    store: Store,
+    delivery_name: str,
+    read_batch: Callable[[], _Batch],
+    upsert: Upsert = upsert_rows,
+    reconcile: Reconcile = kpis_and_issues,
+) -> Run:
     draft = begin_ledger(store)
     run = _publish_with_event(draft, Run(draft.notes.get("last_run_id", 0) + 1, delivery_name))
     try:
         draft = store.begin()
-        counts = _load_and_export(draft, read_batch(), upsert)
+        counts = _load_and_export(draft, read_batch(), upsert, reconcile)
     except Exception as error:
         failure = {"is_settled": isinstance(error, InvalidInput), "error_message": str(error) or repr(error)}
         _publish_with_event(store.begin(), replace(run, status="failed", **failure))
@@ -174,7 +196,14 @@ def waiting_deliveries(store: Store, inbox: str) -> list[str]:
     return list(deliveries.values())
 
 
-def load_deliveries(store: Store, inbox: str, upsert: Upsert = upsert_rows, *, read_ahead: int = 1) -> Version:
+def load_deliveries(
+    store: Store,
+    inbox: str,
+    upsert: Upsert = upsert_rows,
+    *,
+    read_ahead: int = 1,
+    reconcile: Reconcile = kpis_and_issues,
+) -> Version:
     """Load the ``waiting_deliveries`` one after the other, each while the next ``read_ahead`` are being read.
 
     A rejected delivery does not hold up the later ones. Any other failure does, and the next call starts again at
@@ -197,7 +226,7 @@ def load_deliveries(store: Store, inbox: str, upsert: Upsert = upsert_rows, *, r
         for number, delivery in enumerate(deliveries):
             with lifetimes[number]:
                 try:
-                    _run(store, files.base_name(delivery), partial(read_and_look_ahead, number), upsert)
+                    _run(store, files.base_name(delivery), partial(read_and_look_ahead, number), upsert, reconcile)
                 except InvalidInput as rejection:
                     logger.info("%s was rejected: %s", delivery, rejection)
     return store.current()

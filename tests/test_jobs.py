@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from reckonry.errors import ControlTotalMismatch, InvalidInput
 from reckonry.model import CUSTOMERS, ORDERS, PAYMENTS, REVIEW_INBOX_SCHEMA, REVIEW_LOG, TABLES, TARGETS
+from reckonry.operators import issues
 from reckonry.operators.constraints import ledger_integrity
 from reckonry.operators.investigation import report_headline
+from reckonry.operators.joins import lookup_join, sift
 from reckonry.operators.kpis import daily_revenue
 from reckonry.plans import dashboard, database, exports, history, investigation, ledger, loading, marts, quarantine
 from reckonry.plans.drill import load_until_stopped
 from reckonry.plans.reviews import REJECTED_SUBMISSIONS, record_reviews
+from reckonry.runtime.scratch import materialize_measured
 from reckonry.sources.csv_files import read_delivered
 from reckonry.sources.jdbc import Database, embedded_database
 from reckonry.sources.reports import read_report
@@ -104,6 +107,38 @@ class TestControlledLoad:
         assert data_of(store.current()) == before
         assert run_statuses(store) == [("first", "success"), ("bad0", "failed"), ("bad1", "failed")]
 
+    def test_a_delivery_known_to_be_rejected_is_checked_in_full_but_not_stored(self, store, tmp_path, monkeypatch):
+        def counting(*arguments, **measures):
+            rows, measured = materialize_measured(*arguments, **measures)
+            stored.append(rows.count())
+            return rows, measured
+
+        stored = []
+        monkeypatch.setattr(loading, "materialize_measured", counting)
+        # The faults are made up for this test.
+        faulty = {ORDERS: [*SOUND[ORDERS], order("O3", "-1"), order("O4", "many")], TARGETS: [target(rate="2")]}
+        with pytest.raises(InvalidInput) as rejection:
+            loading.load_delivery(store, write_delivery(tmp_path / "in", SOUND | faulty))
+        assert str(rejection.value) == (
+            "orders.csv: 2 rows break a field rule, first line 4 (order_amount: range); "
+            "daily_kpi_targets.csv: 1 rows break a field rule, first line 1 (target_payment_success_rate: range)"
+        )
+        assert sorted(stored) == [0, 1, 1, 2]
+
+    def test_references_too_many_to_broadcast_meet_only_their_own_parents(self, strained_spark, tmp_path, monkeypatch):
+        def noting(rows, wanted):
+            parts = sift(rows, wanted)
+            joined.extend(row[0] for row in parts[0].collect())
+            return parts
+
+        joined, store = [], Store(strained_spark, str(tmp_path / "store"))
+        loading.load_delivery(store, write_delivery(tmp_path / "first", SOUND))
+        monkeypatch.setattr(loading, "sift", noting)
+        later = write_delivery(tmp_path / "later", {PAYMENTS: [payment("P2", "O1"), payment("P3", "O9")]})
+        with pytest.raises(InvalidInput, match="1 rows name unknown orders, such as O9"):
+            loading.load_delivery(store, later)
+        assert joined == ["O1"]
+
     def test_a_stopped_load_is_invisible_and_is_finished_by_the_restart(self, store, tmp_path):
         inbox = tmp_path / "inbox"
         write_delivery(inbox / "1", {ORDERS: [order("O9")]})
@@ -262,6 +297,20 @@ class TestInvestigation:
         replaced = investigation.investigate(typed_tables(spark, {}), store)
         assert read_report(replaced).findings.isEmpty() and investigation.EXPLANATIONS not in replaced.tables
 
+    def test_the_whole_flow_joins_each_state_of_the_ledger_once(self, spark, store, tmp_path, monkeypatch):
+        def findings():
+            published = investigation.load_and_investigate(store, str(tmp_path / "inbox"), out, NOW)
+            return tuples(read_report(published).findings.select("finding_date", "quality_issue_keys"))
+
+        joins, out = [], Store(spark, str(tmp_path / "out"))
+        monkeypatch.setattr(issues, "lookup_join", lambda *sides: joins.append(sides) or lookup_join(*sides))
+        write_delivery(tmp_path / "inbox" / "1", SOUND)
+        write_delivery(tmp_path / "inbox" / "2", {ORDERS: [order("O3", day="2030-01-05")], PAYMENTS: [payment("P2")]})
+        write_delivery(tmp_path / "inbox" / "3", {PAYMENTS: [payment("P3", "O3"), payment("P4", "O9")]})
+        assert (findings(), len(joins)) == ([(date(2030, 1, 5), ["O3"])], 2)
+        # With nothing to load there is no export, so the investigation joins for itself.
+        assert (findings(), len(joins)) == ([(date(2030, 1, 5), ["O3"])], 3)
+
     def test_a_day_with_very_many_issues_is_one_finding_with_one_whole_packet(self, strained_spark, tmp_path):
         keys = sorted(f"O{number}" for number in range(250_000))
         tables = typed_tables(strained_spark, {ORDERS: [order("NEXT", day="2030-01-02")]})

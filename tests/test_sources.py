@@ -6,8 +6,9 @@ from decimal import Decimal
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,12 @@ class TestUpserts:
         assert merged == [(1, 3)]
         assert_same_rows(store.current().read("orders"), frame(spark, ORDERS, [correction, *stored[1:], *added]))
 
+    def test_ids_and_amounts_are_written_without_a_dictionary(self, store):
+        (path,) = self.upserted(store, [order(f"O{number}") for number in range(50)])["01"]
+        chunks = pq.read_metadata(unquote(urlparse(path).path)).row_group(0).to_dict()["columns"]
+        plain = [chunk["path_in_schema"] for chunk in chunks if not chunk["has_dictionary_page"]]
+        assert plain == ["order_id", "customer_id", "order_amount"]
+
     def test_a_month_of_many_small_files_is_gathered_again(self, spark, store, monkeypatch):
         monkeypatch.setattr(upserts, "_MOST_SMALL_FILES", 1)
         rows = [order(f"O{number}") for number in range(3)]
